@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Temporary arrays are cut to about this many numbers, which keeps them near the processor's cache.
 _NUMBERS_PER_CHUNK = 1 << 20
@@ -50,12 +51,9 @@ def to_vectors(rows: Rows) -> Vectors:
     return Vectors(numbers(ordered, "id"), to_matrix(ordered))
 
 
-def locate(sorted_ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The position of each wanted id among the sorted ones, or -1 where it is absent."""
-    if not len(sorted_ids):
-        return np.full(len(wanted), -1)
-    positions = np.searchsorted(sorted_ids, wanted).clip(max=len(sorted_ids) - 1)
-    return np.where(sorted_ids[positions] == wanted, positions, -1)
+def locate(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The position of each wanted id among distinct `ids`, or -1 where it is absent."""
+    return pc.index_in(wanted, pa.array(ids)).fill_null(-1).to_numpy().astype(np.int64)
 
 
 def chunks(n_rows: int, width: int) -> Iterator[slice]:

@@ -11,7 +11,7 @@ from tastegrid.settings import Settings
 
 
 class LiveVectors:
-    """Vectors under training, by ascending id, with the number of steps each has taken."""
+    """Vectors under training, with the number of steps each has taken."""
 
     def __init__(self, rows: Rows, id_column: str, rank: int) -> None:
         self.id_column = id_column

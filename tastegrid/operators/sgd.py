@@ -1,20 +1,17 @@
 """Stochastic gradient descent on the squared error of `dot(user, item) - rating`.
 
 A pass visits ratings by ascending `(stratum, user_id, item_id)`, and gives the same vectors as
-doing so one at a time. It runs as a chain of *waves*, each one Spark stage whose tasks share no
+doing so one at a time. It runs as a chain of waves, each one Spark stage whose tasks share no
 vector (Gemulla et al., "Large-Scale Matrix Factorization with Distributed Stochastic Gradient
-Descent", KDD 2011). Normally a wave is a stratum and a task is a block. When blocks grow too large
-for a task, both axes are cut into id ranges and a stratum runs as a wavefront over them, which
-keeps the order of any two steps that touch the same vector.
+Descent", KDD 2011).
 
 No exact schedule can finish sooner than the steps of the most rated id, one after another.
 `Settings.shard_ratings` lifts that bound by training shards independently and averaging them
 (Zinkevich et al., "Parallelized Stochastic Gradient Descent", NIPS 2010).
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -29,25 +26,16 @@ from tastegrid.operators import tiles
 from tastegrid.operators.descent import LiveVectors, descend, train_sorted
 from tastegrid.operators.factors import VECTOR_KEY
 from tastegrid.operators.scoring import with_vectors
-from tastegrid.scaling.aggregates import count_rows, sum_vectors
+from tastegrid.operators.waves import Waves
+from tastegrid.scaling.aggregates import sum_vectors
 from tastegrid.scaling.cells import pack_groups, run_cells, vectors_for
-from tastegrid.scaling.limits import (
-    CELL_ROWS,
-    TRAINING_TASK_RATINGS,
-    core_count,
-    is_small,
-    limit,
-    parts_needed,
-    spread,
-)
+from tastegrid.scaling.limits import spread
 from tastegrid.scaling.scratch import materialize
 from tastegrid.schemas import PAIR
 from tastegrid.settings import Settings
 
 # Losing an executor repeats at most this many stages.
-_WAVES_PER_CHECKPOINT = 10
-
-_CUT_RANK_ERROR = 1e-3
+_WAVES_PER_CHECKPOINT = 12
 
 
 def sgd_step(ratings: DataFrame, model: Model) -> DataFrame:
@@ -64,87 +52,31 @@ def sgd_step(ratings: DataFrame, model: Model) -> DataFrame:
 
 def sgd_stratum(ratings: DataFrame, model: Model, stratum: int) -> DataFrame:
     """Train on one stratum. Gives `side, id, n_visits, features` for every vector of the model."""
-    return _train_in_order(ratings.where(f"{tiles.stratum(model.settings)} = {stratum}"), model, [stratum])
+    ratings = ratings.where(f"{tiles.stratum(model.settings)} = {stratum}")
+    waves = replace(Waves.sized_for(ratings, model), blocks_per_group=1)
+    return _train_in_waves(ratings, model, waves, waves.of_stratum(stratum))
 
 
 def sgd_epoch(ratings: DataFrame, model: Model, epochs: int = 1) -> DataFrame:
     """Visit every rating that has both vectors once per epoch.
 
     Args:
-        ratings: One row per pair, with an optional `weight` that scales its step. It is read once
-            per stratum, so it should be a stored or materialized table.
+        ratings: One row per pair, with an optional `weight` that scales its step. It is read
+            several times, so it should be a stored or materialized table.
 
     Returns:
         `side, id, n_visits, features` for every vector of the model.
     """
     if model.settings.shard_ratings:
         return _train_in_shards(ratings, model, epochs)
-    return _train_in_order(ratings, model, list(range(model.settings.num_blocks)) * epochs)
-
-
-@dataclass(frozen=True)
-class _Wavefront:
-    """Cuts both id axes into the same number of bands. With no cuts, a wave is a whole stratum."""
-
-    settings: Settings
-    user_cuts: Sequence[int] = ()
-    item_cuts: Sequence[int] = ()
-
-    @classmethod
-    def sized_for(cls, ratings: DataFrame, model: Model) -> "_Wavefront":
-        """Bands that limit the ratings that a task streams and the item vectors that it holds."""
-        spark, blocks = ratings.sparkSession, model.settings.num_blocks
-        n_ratings, n_items = count_rows(ratings, model.items)
-        cells_per_block = parts_needed(n_ratings, blocks**2 * limit(spark, TRAINING_TASK_RATINGS))
-        by_work = _even_cuts(ratings, "item_id", math.ceil(math.sqrt(cells_per_block)))
-        by_memory = _even_cuts(
-            model.items, "id", parts_needed(n_items, blocks * limit(spark, CELL_ROWS))
-        )
-        item_cuts = sorted({*by_work, *by_memory}) if n_ratings else []
-        return cls(model.settings, _even_cuts(ratings, "user_id", len(item_cuts) + 1), item_cuts)
-
-    @property
-    def n_bands(self) -> int:
-        return len(self.item_cuts) + 1
-
-    @property
-    def n_cells(self) -> int:
-        return self.settings.num_blocks * self.n_bands
-
-    @property
-    def n_diagonals(self) -> int:
-        return 2 * self.n_bands - 1
-
-    def waves(self, strata: Sequence[int]) -> list[int]:
-        return [s * self.n_diagonals + d for s in strata for d in range(self.n_diagonals)]
-
-    def wave_of_rating(self) -> str:
-        diagonal = f"{_band('user_id', self.user_cuts)} + {_band('item_id', self.item_cuts)}"
-        return f"{tiles.stratum(self.settings)} * {self.n_diagonals} + {diagonal}"
-
-    def cell_in(self, wave: int) -> str:
-        """Users and their ratings keep their cell; items go to meet the users of this wave."""
-        stratum, diagonal = divmod(wave, self.n_diagonals)
-        settings, bands = self.settings, self.n_bands
-        of_user = f"{tiles.block_no(settings)} * {bands} + {_band('user_id', self.user_cuts)}"
-        item_block = f"pmod({tiles.tile_col(settings)} - {stratum}, {settings.num_blocks})"
-        item_band = f"pmod({diagonal} - {_band('item_id', self.item_cuts)}, {bands})"
-        return f"int(if(user_id IS NULL, {item_block} * {bands} + {item_band}, {of_user}))"
+    waves = Waves.sized_for(ratings, model)
+    return _train_in_waves(ratings, model, waves, list(waves.of_pass()) * epochs)
 
 
-def _even_cuts(rows: DataFrame, key: str, n_bands: int) -> list[int]:
-    shares = [band / n_bands for band in range(1, n_bands)]
-    return [int(cut) for cut in rows.approxQuantile(key, shares, _CUT_RANK_ERROR)] if shares else []
-
-
-def _band(key: str, cuts: Sequence[int]) -> str:
-    return f"size(filter(array({', '.join(map(str, cuts))}), cut -> cut < {key}))" if cuts else "0"
-
-
-def _train_in_order(ratings: DataFrame, model: Model, strata: Sequence[int]) -> DataFrame:
-    settings = model.settings
+def _train_in_waves(
+    ratings: DataFrame, model: Model, waves: Waves, numbers_to_run: Sequence[int]
+) -> DataFrame:
     # Ratings and vectors share one row layout, in which a vector has only one of the two ids.
-    ratings = _weighted(ratings).selectExpr("*", "0L n_visits", "CAST(NULL AS ARRAY<DOUBLE>) features")
     vectors = model.factors.selectExpr(
         "if(side = 'u', id, NULL) AS user_id",
         "if(side = 'v', id, NULL) AS item_id",
@@ -153,25 +85,24 @@ def _train_in_order(ratings: DataFrame, model: Model, strata: Sequence[int]) ->
         "0L AS n_visits",
         "features",
     )
-    if is_small(ratings) and is_small(model.items):
-        front = _Wavefront(settings)
-        ratings = ratings.withColumn("wave", F.expr(front.wave_of_rating()))
-    else:
-        front = _Wavefront.sized_for(ratings, model)
-        ratings = ratings.withColumn("wave", F.expr(front.wave_of_rating()))
+    ratings = _weighted(ratings).selectExpr(
+        "*",
+        "0L AS n_visits",
+        "CAST(NULL AS ARRAY<DOUBLE>) AS features",
+        f"{waves.wave_of_rating()} AS wave",
+    )
+    if len(waves.of_pass()) > _WAVES_PER_CHECKPOINT:
+        # With many waves, each should read its own ratings only.
         ratings = materialize(ratings.hint("rebalance", "wave"), partition_by=["wave"])
 
-    # Cells of one wave are independent, so those that would queue for a core share a task instead.
-    cells_per_task = parts_needed(front.n_cells, core_count(ratings.sparkSession))
-    n_tasks = parts_needed(front.n_cells, cells_per_task) if is_small(ratings) else front.n_cells
-    for done, wave in enumerate(front.waves(strata)):
+    for done, wave in enumerate(numbers_to_run):
         if done and done % _WAVES_PER_CHECKPOINT == 0:
             vectors = materialize(vectors)
         rows = vectors.union(ratings.where(f"wave = {wave}").drop("wave"))
         vectors = (
-            rows.repartitionById(n_tasks, F.expr(front.cell_in(wave)))
-            .sortWithinPartitions(*PAIR)
-            .mapInArrow(partial(train_sorted, settings=settings), rows.schema)
+            rows.repartitionById(waves.n_groups, F.expr(waves.cell_in(wave)))
+            .sortWithinPartitions(*waves.order_in_cell())
+            .mapInArrow(partial(train_sorted, settings=model.settings), rows.schema)
         )
     return vectors.selectExpr(
         "if(user_id IS NULL, 'v', 'u') AS side",
@@ -218,8 +149,8 @@ def _shard_copies(shards: DataFrame, key: str, vectors: DataFrame) -> DataFrame:
 def _train_shard(
     ratings: pa.Table, users: pa.Table, items: pa.Table, settings: Settings
 ) -> Iterator[tuple]:
-    live_users = LiveVectors(users.sort_by("user_id"), "user_id", settings.rank)
-    live_items = LiveVectors(items.sort_by("item_id"), "item_id", settings.rank)
+    live_users = LiveVectors(users, "user_id", settings.rank)
+    live_items = LiveVectors(items, "item_id", settings.rank)
     descend(live_users, live_items, ratings.sort_by([(key, "ascending") for key in PAIR]), settings)
     split_users = numbers(ratings.filter(ratings["is_split"]), "user_id")
     for side, live, shared in ("u", live_users, split_users), ("v", live_items, live_items.ids):

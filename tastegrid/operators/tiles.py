@@ -28,11 +28,16 @@ def tile_col(settings: Settings) -> str:
     return f"item_id DIV {settings.tile_width}"
 
 
-def block_no(settings: Settings) -> str:
-    """SQL for the block of a rating."""
+def user_block(settings: Settings) -> str:
+    """SQL for the block of `user_id`, which is also that of the user's ratings."""
     return f"int(pmod({tile_row(settings)}, {settings.num_blocks}))"
 
 
+def item_block(settings: Settings) -> str:
+    """SQL for the block that `item_id` trains with in stratum 0."""
+    return f"int(pmod({tile_col(settings)}, {settings.num_blocks}))"
+
+
 def stratum(settings: Settings) -> str:
     """SQL for the stratum of a rating."""
     return f"int(pmod({tile_col(settings)} - {tile_row(settings)}, {settings.num_blocks}))"
@@ -51,7 +56,7 @@ def assign_tiles(ratings: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
 
 def assign_strata(ratings: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Add each rating's `block_no` and `stratum`."""
-    labels = f"{block_no(settings)} AS block_no", f"{stratum(settings)} AS stratum"
+    labels = f"{user_block(settings)} AS block_no", f"{stratum(settings)} AS stratum"
     return ratings.selectExpr("*", *labels)
 
 
@@ -89,7 +94,7 @@ def block_load(
 ) -> DataFrame:
     """For each candidate `num_blocks` and stratum, the load in total and of the heaviest block."""
     candidates = (replace(settings, num_blocks=count) for count in block_counts)
-    places = ", ".join(f"({s.num_blocks}, {stratum(s)}, {block_no(s)})" for s in candidates)
+    places = ", ".join(f"({s.num_blocks}, {stratum(s)}, {user_block(s)})" for s in candidates)
     block = ["num_blocks", "stratum", "block_no"]
     placed = ratings.selectExpr(*PAIR, f"inline(array({places})) AS ({', '.join(block)})")
     vectors = per_side(placed, *block).groupBy(*block, "side", "id").count()

@@ -46,11 +46,15 @@ def stage_width(spark: SparkSession) -> int:
     return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether the sources of a frame are known to be small. Runs no job."""
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of a frame's sources, which is huge where it is unknown. Runs no job."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
-    return size <= limit(frame.sparkSession, SMALL_INPUT_BYTES)
+    return sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether the sources of a frame are known to be small."""
+    return input_bytes(frame) <= limit(frame.sparkSession, SMALL_INPUT_BYTES)
 
 
 def is_auto_broadcast(frame: DataFrame) -> bool:
