@@ -47,8 +47,8 @@ def rmse(spark: SparkSession, args: Arguments) -> None:
 
 def predict(spark: SparkSession, args: Arguments) -> None:
     """Answer request files."""
-    requests = read_requests(spark, args.files)
-    write_predictions(Recommender(spark, args.model).predict(requests, args.cold_start), args.output)
+    recommender, requests = Recommender(spark, args.model), read_requests(spark, args.files)
+    write_predictions(recommender.predict(requests, args.cold_start), args.output)
 
 
 def serve(spark: SparkSession, args: Arguments) -> None:

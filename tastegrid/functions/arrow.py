@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Temporary arrays are cut to about this many numbers, which keeps them near the processor's cache.
-_NUMBERS_PER_CHUNK = 1 << 20
+_NUMBERS_PER_CHUNK = 1 << 19
 
 Rows = pa.Table | pa.RecordBatch
 

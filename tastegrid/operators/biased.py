@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from tastegrid.functions.ratings import clamp
 from tastegrid.functions.vectors import seeded_vector
 from tastegrid.model import Model, both_sides
-from tastegrid.operators.least_squares import Penalty, pack_both_sides, solve
+from tastegrid.operators.least_squares import Layout, Penalty, alternate, solve
 from tastegrid.operators.recommend import top_items
 from tastegrid.operators.scoring import predict
 from tastegrid.scaling.aggregates import stack
 from tastegrid.scaling.joins import lookup
-from tastegrid.scaling.limits import is_small
-from tastegrid.scaling.scratch import materialize
+from tastegrid.scaling.scratch import materialize, materialize_if_large
 from tastegrid.scaling.threads import run_together
 from tastegrid.schemas import PAIR
 from tastegrid.settings import LIKED_RATING, MAX_RATING, MIN_RATING, Settings
@@ -83,11 +82,11 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 5.0) -> Da
             F.expr("count(*) AS n_ratings"),
             F.expr(f"{left_over} / (count(*) + {float(damping)}D) AS bias"),
         )
-        return biases if is_small(ratings) else materialize(biases)
+        return materialize_if_large(biases)
 
     users = ratings.limit(0).selectExpr("user_id AS id", "0D AS bias")
     for _ in range(sweeps):
-        items = refit("item_id", users, "user_id")
+        items = materialize(refit("item_id", users, "user_id"))
         users = refit("user_id", items, "item_id")
     return both_sides(users, items).selectExpr("*", f"{mean}D AS global_mean")
 
@@ -103,13 +102,12 @@ def fit_biased_model(
     """Learn biases and vectors together. Ratings off the scale count as its nearest end."""
     ratings = materialize(ratings.select(*PAIR, clamp("rating").alias("rating")))
     mean = _mean_rating(ratings)
-    by_user, by_item = pack_both_sides(ratings)
     penalty = Penalty(fixed=settings.penalty)
 
-    def refit(packing, others: DataFrame) -> DataFrame:
+    def refit(layout: Layout, others: DataFrame) -> DataFrame:
         # The bias is one more unknown, whose coefficient in every rating is 1.
         design = "id", "concat(array(1D), features) AS features", f"{mean}D + bias AS offset"
-        fitted = solve(packing, others.selectExpr(*design), penalty)
+        fitted = solve(layout, others.selectExpr(*design), penalty)
         return fitted.selectExpr(
             "id", f"slice(features, 2, {settings.rank}) AS features", "features[0] AS bias"
         )
@@ -121,16 +119,14 @@ def fit_biased_model(
         .withColumn("start", start)
         .selectExpr("item_id AS id", "transform(start, x -> x - 0.5) AS features", "0D AS bias")
     )
-    for _ in range(settings.sweeps):
-        users = materialize(refit(by_user, items))
-        items = refit(by_item, users)
-    return BiasedModel(both_sides(users, materialize(items)), mean, settings)
+    factors = materialize(alternate(ratings, items, refit, settings.sweeps))
+    return BiasedModel(factors, mean, settings)
 
 
 def cross_validate(
     ratings: DataFrame, n_folds: int = 3, settings: BiasedSettings = DEFAULT_BIASED_SETTINGS
 ) -> DataFrame:
-    """Predict every rating with a model of the other folds; its fold is the sum of its ids mod n."""
+    """Predict each rating with a model of the other folds. Its fold is the sum of its ids mod n."""
     fold = f"int((user_id % {n_folds} + item_id % {n_folds}) % {n_folds}) AS fold"
     folded = materialize(ratings.selectExpr(*PAIR, fold, "rating"))
 

@@ -19,6 +19,7 @@ from tastegrid.scaling.limits import CELL_ROWS, limit, parts_needed, stage_width
 from tastegrid.scaling.ordering import index_rows
 from tastegrid.scaling.scratch import arrow_schema, materialize
 from tastegrid.schemas import PAIR
+from tastegrid.session import use_fast_arrow_batches
 
 _SUMS = ("n", "x", "y", "xx", "yy", "xy")
 _PARTIAL_SUMS = f"a BIGINT, b BIGINT, {', '.join(f'{name} DOUBLE' for name in _SUMS)}"
@@ -95,8 +96,9 @@ def _pair_sums(slotted: DataFrame, group_size: int, n_shards: int) -> DataFrame:
         a, b = a + key[0].as_py() * group_size, b + key[1].as_py() * group_size
         yield pa.record_batch([a, b, *sums[:, occupied]], schema=fields).filter(a < b)
 
+    use_fast_arrow_batches(slotted.sparkSession)
     cell = "group_a", "group_b", "shard"
-    cells = products.repartition(stage_width(slotted.sparkSession), *cell).groupBy(*cell)
+    cells = products.repartition(stage_width(slotted), *cell).groupBy(*cell)
     partial_sums = cells.applyInArrow(add_up, _PARTIAL_SUMS)
     if n_shards == 1:
         return partial_sums

@@ -49,7 +49,7 @@ def descend(users: LiveVectors, items: LiveVectors, ratings: Rows, settings: Set
     mix = np.empty((2, 2))
     entries = memoryview(mix.reshape(4))
     reg_user, reg_item = settings.reg_user, settings.reg_item
-    visits = zip(user_rows.tolist(), (item_rows + n_users).tolist(), values.tolist(), steps.tolist())
+    visits = zip(*(column.tolist() for column in (user_rows, item_rows + n_users, values, steps)))
     with np.errstate(over="ignore", invalid="ignore"):
         for u, v, rating, step in visits:
             entries[0] = 1 - step * reg_user

@@ -48,7 +48,7 @@ def training_loss(ratings: DataFrame, model: Model) -> DataFrame:
     """One row with the objective of training: squared errors plus a penalty per scored rating."""
     settings = model.settings
     squares = model.factors.withColumn("square", dot("features", "features", settings.rank))
-    penalty = f"{float(settings.reg_user)}D * user_square + {float(settings.reg_item)}D * item_square"
+    penalty = f"{settings.reg_user}D * user_square + {settings.reg_item}D * item_square"
     return (
         with_errors(ratings, model.with_factors(squares))
         .selectExpr(
@@ -84,7 +84,9 @@ def with_share(rows: DataFrame, amount: str, name: str) -> DataFrame:
 def error_by_activity(ratings: DataFrame, model: Model, trained_on: DataFrame) -> DataFrame:
     """The error by `min_ratings`, the power of two at or below a user's training ratings."""
     errors = residuals(ratings, model).groupBy("user_id").agg(
-        F.expr("count(*) AS n_scored"), F.expr("sum(err) AS total"), F.expr("sum(err * err) squared")
+        F.expr("count(*) AS n_scored"),
+        F.expr("sum(err) AS total"),
+        F.expr("sum(err * err) AS squared"),
     )
     band = "coalesce(shiftleft(1L, length(bin(count)) - 1), 0) AS min_ratings"
     users = errors.join(trained_on.groupBy("user_id").count(), "user_id", "left")
@@ -205,6 +207,6 @@ def _concordant(groups: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, {last_bit})) AS bit")
         .selectExpr("*", "shiftright(level, bit + 1) AS prefix", "getbit(level, bit) AS is_high")
     )
-    by_score = ["prediction", F.desc("is_high")]
-    beaten = running_total(halves, ["user_id", "bit", "prefix"], by_score, "n * (1 - is_high)", "low")
-    return beaten.selectExpr("user_id", "n * is_high * low AS n_concordant")
+    alike, by_score = ["user_id", "bit", "prefix"], ["prediction", F.desc("is_high")]
+    counted = running_total(halves, alike, by_score, "n * (1 - is_high)", "n_beaten")
+    return counted.selectExpr("user_id", "n * is_high * n_beaten AS n_concordant")

@@ -50,9 +50,8 @@ def explain_requests(
     meetings = meetings.selectExpr("*", cell)
     named = meetings.selectExpr("cell", "explode(concat(asked, liked)) AS item_id")
 
-    reasons = run_cells(
-        _explain_cell, _REASONS, n_cells, meetings=meetings, items=vectors_for(named, "item_id", items)
-    )
+    vectors = vectors_for(named, "item_id", items)
+    reasons = run_cells(_explain_cell, _REASONS, n_cells, meetings=meetings, items=vectors)
     ranked = reasons.selectExpr("*", "~because_item_id AS smaller_id")
     best = last_per_key(ranked, PAIR, ["compared", "smaller_id"])
     return lookup(requests, best.drop("compared", "smaller_id"), PAIR)

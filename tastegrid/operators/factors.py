@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import distance, is_all_zero, is_sound, norm, seeded_vector, unit
 from tastegrid.model import Model, both_sides
-from tastegrid.operators.ratings import per_side, rating_counts
+from tastegrid.operators.ratings import observed_ratings, per_side, rating_counts
 from tastegrid.scaling.aggregates import last_per_key
-from tastegrid.scaling.limits import spread
+from tastegrid.scaling.limits import spread, stage_width
 from tastegrid.settings import Settings
 
 VECTOR_KEY = ["side", "id"]
@@ -25,7 +25,8 @@ def damaged_vectors(vectors: DataFrame, rank: int) -> DataFrame:
 
 def directions(vectors: DataFrame) -> DataFrame:
     """Sound vectors scaled to length 1, whose dot products are cosines. All-zero ones have none."""
-    return vectors.where(~is_all_zero("features")).withColumn("features", unit("features"))
+    directed = spread(vectors.where(~is_all_zero("features")), "id")
+    return directed.withColumn("features", unit("features"))
 
 
 def vector_counts(factors: DataFrame) -> DataFrame:
@@ -36,7 +37,8 @@ def vector_counts(factors: DataFrame) -> DataFrame:
 def seed_vectors(ids: DataFrame, settings: Settings) -> DataFrame:
     """Add the starting vector of each `side, id` as `features`."""
     seeded = seeded_vector("side", "id", settings.rank, settings.seed)
-    return spread(ids).withColumn("features", seeded)
+    # Judged by their bytes the ids would fit a few tasks, but each costs `rank` digests.
+    return ids.repartition(stage_width(ids), "id").withColumn("features", seeded)
 
 
 def init_factors(pairs: DataFrame, model: Model) -> DataFrame:
@@ -108,8 +110,10 @@ def vector_problems(unchecked: DataFrame, ratings: DataFrame, rank: int) -> Data
     return examined.where("problem != 'none'")
 
 
-def supported_factors(factors: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Keep the vectors of rated ids, with `n_ratings` and the `last_batch` among those ratings."""
+def prune(model: Model) -> Model:
+    """Keep the observed ratings and the vectors that they support, with `n_ratings, last_batch`."""
+    ratings = observed_ratings(model.ratings, model.settings.min_abs_rating)
     support = per_side(ratings, "batch_no").groupBy(*VECTOR_KEY)
     totals = support.agg(F.expr("count(*) AS n_ratings"), F.expr("max(batch_no) AS last_batch"))
-    return totals.join(factors, VECTOR_KEY)
+    kept = model.factors.selectExpr(*VECTOR_KEY, "features").join(totals, VECTOR_KEY)
+    return Model(kept, model.settings, ratings)

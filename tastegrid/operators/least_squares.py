@@ -4,7 +4,7 @@ Unlike gradient descent this depends on no visiting order, so it spreads over an
 The normal equations of an id are sums over its ratings, which lets a hot id be split.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from tastegrid.functions.arrow import chunks, locate, numbers, to_lists, to_matrix
 from tastegrid.model import Model, both_sides
 from tastegrid.scaling.aggregates import sum_vectors
-from tastegrid.scaling.cells import Packing, map_batches, pack_groups, run_cells, vectors_for
+from tastegrid.scaling.cells import Packing, bundle, map_batches, pack_groups, run_cells, wanted_ids
 from tastegrid.scaling.joins import lookup
-from tastegrid.scaling.scratch import materialize
+from tastegrid.scaling.scratch import materialize, materialize_if_large
 from tastegrid.scaling.threads import run_together
 from tastegrid.schemas import PAIR
 
@@ -42,20 +42,36 @@ class Penalty:
 DEFAULT_PENALTY = Penalty(per_rating=0.1)
 
 
-def pack_ratings(ratings: DataFrame, key: str) -> Packing:
-    """Lay ratings out for fitting the ids in `key`, which is "user_id" or "item_id"."""
+@dataclass(frozen=True)
+class Layout:
+    """Ratings packed into cells by the id to fit, and the fixed vectors that each cell needs."""
+
+    packing: Packing
+    wanted: DataFrame
+
+
+def lay_out(ratings: DataFrame, key: str) -> Layout:
+    """Lay stored ratings out for fitting the ids in `key`, which is "user_id" or "item_id"."""
     (other,) = set(PAIR) - {key}
     rows = ratings.selectExpr(f"{key} AS id", f"{other} AS other_id", "rating")
     packing = pack_groups(rows, "id", "other_id")
-    return replace(packing, rows=materialize(packing.rows)) if packing.any_split else packing
+    return Layout(packing, wanted_ids(packing.rows, "other_id"))
+
 
+def lay_out_both_sides(ratings: DataFrame) -> list[Layout]:
+    """The layouts for fitting users and for fitting items, prepared for many sweeps."""
+    spark = ratings.sparkSession
 
-def pack_both_sides(ratings: DataFrame) -> list[Packing]:
-    """The layouts for fitting users and for fitting items."""
-    return run_together(ratings.sparkSession, *(partial(pack_ratings, ratings, key) for key in PAIR))
+    def prepare(key: str) -> Layout:
+        layout = lay_out(ratings, key)
+        parts = bundle(layout.packing.rows), layout.wanted
+        rows, wanted = run_together(spark, *(partial(materialize, part) for part in parts))
+        return Layout(replace(layout.packing, rows=rows), wanted)
 
+    return run_together(spark, *(partial(prepare, key) for key in PAIR))
 
-def solve(packing: Packing, fixed: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
+
+def solve(layout: Layout, fixed: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
     """For each id, the x that minimizes `sum((rating - dot(x, w))^2) + penalty * |x|^2`.
 
     Args:
@@ -65,13 +81,14 @@ def solve(packing: Packing, fixed: DataFrame, penalty: Penalty = DEFAULT_PENALTY
     Returns:
         `FITTED`, for the ids that have a rating left.
     """
+    packing = layout.packing
     offset = "offset" if "offset" in fixed.columns else "0D AS offset"
     results = run_cells(
         partial(_solve_cell, penalty=penalty),
         f"{FITTED}, is_split BOOLEAN",
         packing.n_cells,
         ratings=packing.rows,
-        fixed=vectors_for(packing.rows, "other_id", fixed.selectExpr("id", "features", offset)),
+        fixed=fixed.selectExpr("id", "features", offset).join(layout.wanted, "id"),
     )
     if not packing.any_split:
         return results.drop("is_split")
@@ -140,8 +157,8 @@ def fold_in(model: Model, ratings: DataFrame, penalty: Penalty = DEFAULT_PENALTY
     rows = lookup(rows, model.users.selectExpr("id AS user_id", "true AS user_known"), "user_id")
     rows = lookup(rows, model.items.selectExpr("id AS item_id", "true AS item_known"), "item_id")
     half_known = materialize(rows.where("user_known IS DISTINCT FROM item_known"))
-    users = solve(pack_ratings(half_known.where("item_known"), "user_id"), model.items, penalty)
-    items = solve(pack_ratings(half_known.where("user_known"), "item_id"), model.users, penalty)
+    users = solve(lay_out(half_known.where("item_known"), "user_id"), model.items, penalty)
+    items = solve(lay_out(half_known.where("user_known"), "item_id"), model.users, penalty)
     return both_sides(users, items)
 
 
@@ -153,12 +170,21 @@ def alternating_refit(
     Returns:
         `side` and `FITTED`. Only the ratings of items that start with a vector are used.
     """
+    used = lookup(ratings, items.selectExpr("id AS item_id"), "item_id", "inner")
+    return alternate(materialize_if_large(used), items, partial(solve, penalty=penalty), sweeps)
+
+
+def alternate(
+    ratings: DataFrame,
+    items: DataFrame,
+    refit: Callable[[Layout, DataFrame], DataFrame],
+    sweeps: int,
+) -> DataFrame:
+    """Refit the users from the items and then the items from the users, `sweeps` times over."""
     if sweeps < 1:
         raise ValueError(f"sweeps must be positive, not {sweeps}")
-    by_user, by_item = pack_both_sides(ratings)
-    known_items = items.selectExpr("id")
-    by_item = replace(by_item, rows=materialize(lookup(by_item.rows, known_items, "id", "inner")))
-    for _ in range(sweeps):
-        users = materialize(solve(by_user, items, penalty))
-        items = solve(by_item, users, penalty)
-    return both_sides(users, items)
+    by_user, by_item = lay_out_both_sides(ratings)
+    for _ in range(sweeps - 1):
+        items = materialize_if_large(refit(by_item, refit(by_user, items)))
+    users = materialize(refit(by_user, items))
+    return both_sides(users, refit(by_item, users))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.ratings import is_observed
 from tastegrid.scaling.aggregates import last_per_key
+from tastegrid.scaling.limits import spread
 from tastegrid.schemas import ARRIVAL_ORDER, PAIR
 
 VALID = "(rating IS NOT NULL AND user_id >= 0 AND item_id >= 0)"
@@ -57,7 +58,7 @@ def upsert_ratings(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         rows = rows.selectExpr(*PAIR, *ARRIVAL_ORDER)
     else:
         rows = stored.union(rows.selectExpr(*stored.columns))
-    return last_per_key(rows, PAIR, ARRIVAL_ORDER)
+    return last_per_key(spread(rows, *PAIR), PAIR, ARRIVAL_ORDER)
 
 
 def upsert_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def rating_history(log: DataFrame) -> DataFrame:
     A run lasts from `from_batch` up to but excluding `to_batch`, which is null while it stands.
     """
     rows = valid_ratings(log).selectExpr(*PAIR, *ARRIVAL_ORDER)
-    per_batch = last_per_key(rows, [*PAIR, "batch_no"], ["seq", "rating"])
+    per_batch = last_per_key(spread(rows, *PAIR), [*PAIR, "batch_no"], ["seq", "rating"])
     in_order = Window.partitionBy(*PAIR).orderBy("batch_no")
     return (
         per_batch.withColumn("rating", F.when(is_observed("rating"), F.col("rating")))

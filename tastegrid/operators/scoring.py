@@ -12,15 +12,12 @@ from tastegrid.operators.factors import init_factors
 from tastegrid.operators.ratings import mean_ratings
 from tastegrid.scaling.aggregates import stack
 from tastegrid.scaling.joins import lookup
-from tastegrid.scaling.limits import BROADCAST_BYTES, limit
 from tastegrid.scaling.ordering import place_within
 from tastegrid.schemas import PAIR
 from tastegrid.settings import MAX_RATING, MIN_RATING
 
 ColdStart = Literal["null", "init"]
 
-_ROW_OVERHEAD_BYTES = 64
-
 
 def with_vectors(rows: DataFrame, model: Model, how: str = "left") -> DataFrame:
     """Add `user_features` and `item_features`, and likewise any further column of the factors.
@@ -28,10 +25,8 @@ def with_vectors(rows: DataFrame, model: Model, how: str = "left") -> DataFrame:
     Users come first: their join shuffles rows while these are still narrow, and the item vectors
     are usually few enough to be broadcast.
     """
-    row_bytes = 8 * model.settings.rank + _ROW_OVERHEAD_BYTES
-    broadcast_rows = limit(rows.sparkSession, BROADCAST_BYTES) // row_bytes
     rows = lookup(rows, _prefixed(model.users, "user"), "user_id", how)
-    return lookup(rows, _prefixed(model.items, "item"), "item_id", how, broadcast_rows)
+    return lookup(rows, _prefixed(model.items, "item"), "item_id", how, 8 * model.settings.rank)
 
 
 def _prefixed(vectors: DataFrame, prefix: str) -> DataFrame:

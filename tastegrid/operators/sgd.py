@@ -13,6 +13,7 @@ No exact schedule can finish sooner than the steps of the most rated id, one aft
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,24 +26,33 @@ from tastegrid.model import Model
 from tastegrid.operators import tiles
 from tastegrid.operators.descent import LiveVectors, descend, train_sorted
 from tastegrid.operators.factors import VECTOR_KEY
+from tastegrid.operators.ratings import per_side
 from tastegrid.operators.scoring import with_vectors
 from tastegrid.operators.waves import Waves
 from tastegrid.scaling.aggregates import sum_vectors
 from tastegrid.scaling.cells import pack_groups, run_cells, vectors_for
-from tastegrid.scaling.limits import spread
 from tastegrid.scaling.scratch import materialize
 from tastegrid.schemas import PAIR
+from tastegrid.session import use_fast_arrow_batches
 from tastegrid.settings import Settings
 
-# Losing an executor repeats at most this many stages.
-_WAVES_PER_CHECKPOINT = 12
+# Vectors are written down between legs, so losing an executor repeats at most this many stages.
+_WAVES_PER_LEG = 12
+
+# With this many ratings per vector, a leg visits too many of the vectors to leave any behind.
+_BUSY_RATINGS_PER_VECTOR = 2
+
+_WAVE_ROWS = (
+    "user_id BIGINT, item_id BIGINT, rating DOUBLE, weight DOUBLE, n_visits BIGINT, "
+    "features ARRAY<DOUBLE>"
+)
 
 
 def sgd_step(ratings: DataFrame, model: Model) -> DataFrame:
     """For each rating with both vectors, those vectors after one step that sees no other step."""
     settings = model.settings
     user, item = "user_features", "item_features"
-    pairs = with_vectors(spread(ratings.selectExpr(*PAIR, "rating")), model, "inner")
+    pairs = with_vectors(ratings.selectExpr(*PAIR, "rating"), model, "inner")
     return pairs.withColumn("excess", dot(user, item, settings.rank) - F.col("rating")).select(
         *PAIR,
         stepped(user, item, "excess", settings.step_size, settings.reg_user).alias(user),
@@ -54,7 +64,7 @@ def sgd_stratum(ratings: DataFrame, model: Model, stratum: int) -> DataFrame:
     """Train on one stratum. Gives `side, id, n_visits, features` for every vector of the model."""
     ratings = ratings.where(f"{tiles.stratum(model.settings)} = {stratum}")
     waves = replace(Waves.sized_for(ratings, model), blocks_per_group=1)
-    return _train_in_waves(ratings, model, waves, waves.of_stratum(stratum))
+    return train_in_waves(ratings, model, waves, waves.of_stratum(stratum))
 
 
 def sgd_epoch(ratings: DataFrame, model: Model, epochs: int = 1) -> DataFrame:
@@ -70,39 +80,52 @@ def sgd_epoch(ratings: DataFrame, model: Model, epochs: int = 1) -> DataFrame:
     if model.settings.shard_ratings:
         return _train_in_shards(ratings, model, epochs)
     waves = Waves.sized_for(ratings, model)
-    return _train_in_waves(ratings, model, waves, list(waves.of_pass()) * epochs)
+    return train_in_waves(ratings, model, waves, list(waves.of_pass()) * epochs)
 
 
-def _train_in_waves(
-    ratings: DataFrame, model: Model, waves: Waves, numbers_to_run: Sequence[int]
+def train_in_waves(
+    ratings: DataFrame, model: Model, waves: Waves, sequence: Sequence[int]
 ) -> DataFrame:
+    """Run the given waves one after another, with the result of `sgd_epoch`."""
+    ratings = _weighted(ratings).selectExpr("*", f"{waves.wave_of_rating()} AS wave")
+    if len(waves.of_pass()) > _WAVES_PER_LEG:
+        # With many waves, each should read its own ratings only.
+        ratings = materialize(ratings.hint("rebalance", "wave"), partition_by=["wave"])
+
+    vectors = model.factors.selectExpr(*VECTOR_KEY, "0L AS n_visits", "features")
+    share_per_leg = min(1, _WAVES_PER_LEG / len(waves.of_pass()))
+    for leg_no, leg in enumerate(batched(sequence, _WAVES_PER_LEG)):
+        if waves.ratings_per_vector * share_per_leg >= _BUSY_RATINGS_PER_VECTOR:
+            vectors = _run_leg(ratings, materialize(vectors) if leg_no else vectors, waves, leg)
+            continue
+        # Vectors that the leg doesn't visit stay behind instead of being shuffled in each wave.
+        visited = per_side(ratings.where(F.col("wave").isin(*leg))).distinct()
+        marked = vectors.join(visited.selectExpr("*", "1 AS in_leg"), VECTOR_KEY, "left")
+        marked = materialize(marked.fillna({"in_leg": 0}), partition_by=["in_leg"])
+        trained = _run_leg(ratings, marked.where("in_leg = 1"), waves, leg)
+        vectors = trained.union(marked.where("in_leg = 0").drop("in_leg"))
+    return vectors
+
+
+def _run_leg(ratings: DataFrame, vectors: DataFrame, waves: Waves, leg: Sequence[int]) -> DataFrame:
     # Ratings and vectors share one row layout, in which a vector has only one of the two ids.
-    vectors = model.factors.selectExpr(
+    ratings = ratings.selectExpr("*", "0L AS n_visits", "CAST(NULL AS ARRAY<DOUBLE>) AS features")
+    vectors = vectors.selectExpr(
         "if(side = 'u', id, NULL) AS user_id",
         "if(side = 'v', id, NULL) AS item_id",
         "double(NULL) AS rating",
         "double(NULL) AS weight",
-        "0L AS n_visits",
+        "n_visits",
         "features",
     )
-    ratings = _weighted(ratings).selectExpr(
-        "*",
-        "0L AS n_visits",
-        "CAST(NULL AS ARRAY<DOUBLE>) AS features",
-        f"{waves.wave_of_rating()} AS wave",
-    )
-    if len(waves.of_pass()) > _WAVES_PER_CHECKPOINT:
-        # With many waves, each should read its own ratings only.
-        ratings = materialize(ratings.hint("rebalance", "wave"), partition_by=["wave"])
-
-    for done, wave in enumerate(numbers_to_run):
-        if done and done % _WAVES_PER_CHECKPOINT == 0:
-            vectors = materialize(vectors)
-        rows = vectors.union(ratings.where(f"wave = {wave}").drop("wave"))
+    use_fast_arrow_batches(vectors.sparkSession)
+    order, train = waves.order_in_cell(), partial(train_sorted, settings=waves.settings)
+    for wave in leg:
         vectors = (
-            rows.repartitionById(waves.n_groups, F.expr(waves.cell_in(wave)))
-            .sortWithinPartitions(*waves.order_in_cell())
-            .mapInArrow(partial(train_sorted, settings=model.settings), rows.schema)
+            vectors.union(ratings.where(f"wave = {wave}").drop("wave"))
+            .repartitionById(waves.n_groups, F.expr(waves.cell_in(wave)))
+            .sortWithinPartitions(*order)
+            .mapInArrow(train, _WAVE_ROWS)
         )
     return vectors.selectExpr(
         "if(user_id IS NULL, 'v', 'u') AS side",
@@ -120,7 +143,7 @@ def _weighted(ratings: DataFrame) -> DataFrame:
 def _train_in_shards(ratings: DataFrame, model: Model, epochs: int) -> DataFrame:
     settings = model.settings
     packing = pack_groups(_weighted(ratings), "user_id", "item_id", settings.shard_ratings)
-    shards = materialize(packing.rows)
+    shards = materialize(packing.rows.selectExpr("*", f"{tiles.stratum(settings)} AS stratum"))
     factors = model.factors.selectExpr(*VECTOR_KEY, "0L AS n_visits", "features")
     for _ in range(epochs):
         start = Model(materialize(factors))
@@ -151,7 +174,8 @@ def _train_shard(
 ) -> Iterator[tuple]:
     live_users = LiveVectors(users, "user_id", settings.rank)
     live_items = LiveVectors(items, "item_id", settings.rank)
-    descend(live_users, live_items, ratings.sort_by([(key, "ascending") for key in PAIR]), settings)
+    in_order = ratings.sort_by([(key, "ascending") for key in ("stratum", *PAIR)])
+    descend(live_users, live_items, in_order, settings)
     split_users = numbers(ratings.filter(ratings["is_split"]), "user_id")
     for side, live, shared in ("u", live_users, split_users), ("v", live_items, live_items.ids):
         sides = pa.repeat(side, len(live.ids))

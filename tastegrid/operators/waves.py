@@ -12,7 +12,7 @@ there is little work, and cutting blocks into id ranges keeps tasks bounded wher
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,32 +45,38 @@ class Waves:
         blocks_per_group: How many blocks are joined. More than 1 only where there are no cuts.
         user_cuts: The last user id of each of a block's ranges but the last.
         item_cuts: As many cuts for the item ids.
+        ratings_per_vector: How busy the vectors are in a pass, if that was counted.
     """
 
     settings: Settings
     blocks_per_group: int = 1
     user_cuts: Sequence[int] = ()
     item_cuts: Sequence[int] = ()
+    ratings_per_vector: float = math.inf
 
     @classmethod
     def sized_for(cls, ratings: DataFrame, model: Model) -> "Waves":
         """Groups that bound the ratings that a task streams and the item vectors that it holds."""
         spark, blocks = ratings.sparkSession, model.settings.num_blocks
         if is_small(ratings) and is_small(model.factors):
-            worthwhile = min(core_count(spark), parts_needed(input_bytes(ratings), _MIN_GROUP_BYTES))
-            return cls(model.settings, parts_needed(blocks, max(worthwhile, 2)))
+            worthwhile = max(2, parts_needed(input_bytes(ratings), _MIN_GROUP_BYTES))
+            return cls(model.settings, parts_needed(blocks, min(worthwhile, core_count(spark))))
 
-        n_ratings, n_items = count_rows(ratings, model.items)
-        for_work = math.ceil(math.sqrt(parts_needed(n_ratings, limit(spark, TRAINING_TASK_RATINGS))))
+        n_ratings, n_users, n_items = count_rows(ratings, model.users, model.items)
+        counted = cls(model.settings, ratings_per_vector=n_ratings / max(n_users + n_items, 1))
+        n_cells = parts_needed(n_ratings, limit(spark, TRAINING_TASK_RATINGS))
+        for_work = math.ceil(math.sqrt(n_cells))
         for_memory = parts_needed(n_items, limit(spark, CELL_ROWS))
         if max(for_work, for_memory) <= blocks or not n_ratings:
             allowed = max(1, blocks // max(for_work, for_memory))
-            return cls(model.settings, min(allowed, parts_needed(blocks, core_count(spark))))
+            sharing_a_core = parts_needed(blocks, core_count(spark))
+            return replace(counted, blocks_per_group=min(allowed, sharing_a_core))
 
         work_cuts = _even_cuts(ratings, "item_id", parts_needed(for_work, blocks))
         memory_cuts = _even_cuts(model.items, "id", parts_needed(for_memory, blocks))
         item_cuts = sorted(work_cuts + memory_cuts)
-        return cls(model.settings, 1, _even_cuts(ratings, "user_id", len(item_cuts) + 1), item_cuts)
+        user_cuts = _even_cuts(ratings, "user_id", len(item_cuts) + 1)
+        return replace(counted, user_cuts=user_cuts, item_cuts=item_cuts)
 
     @property
     def ranges_per_block(self) -> int:

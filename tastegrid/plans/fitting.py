@@ -30,7 +30,8 @@ def fold_in_new_ids(spark: SparkSession, data_dir: str, output_dir: str | None =
     draft = Output(spark, output_dir, "fold_in_new_ids").store("model").begin()
     stored = draft.replace(RATINGS, latest_ratings(tables["rating_log"]))
     fitted = least_squares.fold_in(saved, observed_ratings(stored))
-    enlarged = stage_factors(draft, saved.with_factors(stack(saved.factors, fitted)), _FITTED_FACTORS)
+    enlarged = saved.with_factors(stack(saved.factors, fitted))
+    enlarged = stage_factors(draft, enlarged, _FITTED_FACTORS)
     draft.commit()
     return enlarged.factors.where("n_ratings IS NOT NULL").selectExpr(*_FITTED_COLUMNS)
 
@@ -38,7 +39,7 @@ def fold_in_new_ids(spark: SparkSession, data_dir: str, output_dir: str | None =
 def alternating_refit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refit all users and items in turn, and commit a version that online training can go on from."""
+    """Refit all users and items in turn, into a version that online training can go on from."""
     tables = Tables(spark, data_dir)
     saved = tables.saved_items()
     draft = Output(spark, output_dir, "alternating_refit").store("model").begin()

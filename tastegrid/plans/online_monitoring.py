@@ -35,7 +35,7 @@ STREAM_CHANGE_COUNTS_SQL = with_terms("""
 def stream_item_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each item's rating count and mean current as ratings arrive, change and are retracted."""
+    """Keep each item's rating count and mean current as ratings come, change and go."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir, "stream_item_ratings")
     job = ItemRatingTracker(output.store("items"))
     backfill_ratings(job, tables["rating_log"], output.path("rating_feed"), one_by_one=False)
@@ -52,7 +52,7 @@ STREAM_ITEM_RATINGS_SQL = with_terms("""
 def approx_matrix_growth(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track, with state of fixed size, about how many users, items and pairs the model must hold."""
+    """Track, with fixed-size state, about how many users, items and pairs the model must hold."""
     output = Output(spark, output_dir, "approx_matrix_growth")
     job = GrowthMonitor(output.store("growth"))
     backfill_ratings(job, Tables(spark, data_dir)["rating_log"], output.path("rating_feed"))

@@ -88,7 +88,9 @@ BLOCK_LOAD_REPORT_SQL = with_terms("""
     GROUP BY ALL""")
 
 
-def rating_log_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rating_log_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count each batch's invalid, repeated, late, untrainable and off-scale rows."""
     log = Tables(spark, data_dir)["rating_log"]
     Output(spark, output_dir, "rating_log_audit").publish("invalid", ratings.invalid_ratings(log))
@@ -98,11 +100,11 @@ def rating_log_audit(spark: SparkSession, data_dir: str, output_dir: str | None
 RATING_LOG_AUDIT_SQL = with_terms("""
     WITH marked AS (
         SELECT *, coalesce(rating IS NOT NULL AND user_id >= 0 AND item_id >= 0, false) AS ok,
-            row_number() OVER (PARTITION BY seq, user_id, item_id, rating ORDER BY batch_no) AS copy,
+            row_number() OVER (PARTITION BY seq, user_id, item_id, rating ORDER BY batch_no) AS nth,
             (SELECT max(seq) FROM valid WHERE valid.batch_no < log.batch_no) AS seen_seq
         FROM rating_log log)
     SELECT batch_no, count(*) AS n_rows, count(*) FILTER (NOT ok) AS n_invalid,
-        count(*) FILTER (ok AND copy > 1) AS n_repeats,
+        count(*) FILTER (ok AND nth > 1) AS n_repeats,
         count(*) FILTER (ok AND seq < seen_seq) AS n_late,
         count(*) FILTER (ok AND (NOT isfinite(rating) OR abs(rating) < 1)) AS n_untrainable,
         count(*) FILTER (ok AND isfinite(rating) AND (rating <= -1 OR rating > 5)) AS n_off_scale

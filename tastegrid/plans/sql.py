@@ -29,7 +29,7 @@ def _classified(lines: str, n_fields: int) -> str:
         FROM {lines})"""
 
 
-# DuckDB's dot product rejects the null elements of rows that a filter dropped, unless it gets a copy.
+# DuckDB's dot product rejects the null elements of filtered-out rows, unless it gets a copy.
 _COPIED = "[x FOR x IN features]"
 
 _TERMS = f"""

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastegrid.scaling.aggregates import count_rows, stack
 from tastegrid.scaling.joins import lookup
@@ -21,7 +22,8 @@ from tastegrid.scaling.limits import (
     parts_needed,
     stage_width,
 )
-from tastegrid.scaling.scratch import arrow_schema
+from tastegrid.scaling.scratch import arrow_schema, materialize_if_large
+from tastegrid.session import use_fast_arrow_batches
 
 # Groups are cut into pieces well below the size of a cell, so that hashing fills cells evenly.
 PIECES_PER_CELL = 8
@@ -42,17 +44,33 @@ def run_cells(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell = pa.Table.from_batches(batches)
         tables = {
-            name: cell.select(names).filter(pc.equal(cell["_input"], index))
+            name: _unbundled(cell.select(names).filter(pc.equal(cell["_input"], index)))
             for index, (name, names) in enumerate(columns.items())
         }
         for result in kernel(**tables):
             yield pa.record_batch(list(result), schema=fields)
 
     tagged = stack(*(rows.selectExpr("*", f"{i} _input") for i, rows in enumerate(inputs.values())))
-    n_tasks = min(n_cells, _TASKS_PER_SLOT * stage_width(tagged.sparkSession))
+    use_fast_arrow_batches(tagged.sparkSession)
+    n_tasks = min(n_cells, _TASKS_PER_SLOT * stage_width(tagged))
     return tagged.repartitionById(n_tasks, "cell").groupBy("cell").applyInArrow(run, schema)
 
 
+def bundle(rows: DataFrame) -> DataFrame:
+    """Gather each cell's rows into one, which is far cheaper to shuffle again and again.
+
+    `run_cells` hands a bundled input to its kernel as the original rows.
+    """
+    columns = ", ".join(name for name in rows.columns if name != "cell")
+    return rows.groupBy("cell").agg(F.expr(f"collect_list(struct({columns})) AS _bundle"))
+
+
+def _unbundled(table: pa.Table) -> pa.Table:
+    if table.column_names != ["_bundle"]:
+        return table
+    return pa.Table.from_struct_array(table["_bundle"].combine_chunks().flatten())
+
+
 def map_batches(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str
 ) -> DataFrame:
@@ -64,6 +82,7 @@ def map_batches(
             for result in kernel(batch):
                 yield pa.record_batch(list(result), schema=fields)
 
+    use_fast_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -73,9 +92,14 @@ def cells_for(rows: DataFrame, n_rows: int) -> int:
     return max(core_count(spark), parts_needed(n_rows, limit(spark, CELL_ROWS)))
 
 
-def vectors_for(rows: DataFrame, wanted_id: str, vectors: DataFrame) -> DataFrame:
-    """Label a copy of each vector for every cell whose rows name it in `wanted_id`."""
-    return vectors.join(rows.selectExpr("cell", f"{wanted_id} AS id").distinct(), "id")
+def wanted_ids(rows: DataFrame, column: str) -> DataFrame:
+    """`cell, id` for each id that a cell's rows name in `column`."""
+    return rows.selectExpr("cell", f"{column} AS id").distinct()
+
+
+def vectors_for(rows: DataFrame, column: str, vectors: DataFrame) -> DataFrame:
+    """Label a copy of each vector for every cell whose rows name it in `column`."""
+    return vectors.join(wanted_ids(rows, column), "id")
 
 
 def group_sizes(rows: DataFrame, key: str) -> tuple[int, int]:
@@ -109,8 +133,7 @@ def pack_groups(rows: DataFrame, key: str, member: str, cell_rows: int | None =
     hot = rows.groupBy(key).count().where(f"count > {piece_rows}")
     pieces = hot.selectExpr(key, f"ceil(count / {piece_rows}) AS _pieces")
     piece = f"pmod(xxhash64({member}), coalesce(_pieces, 1))"
-    labelled = lookup(rows, pieces, key, broadcast_rows=limit(rows.sparkSession, CELL_ROWS))
-    labelled = labelled.selectExpr(
+    labelled = lookup(rows, materialize_if_large(pieces), key).selectExpr(
         *rows.columns,
         f"int(pmod({home} + {piece}, {n_cells})) AS cell",
         "_pieces IS NOT NULL AS is_split",
@@ -147,7 +170,8 @@ class Grid:
 
     def place_right(self, vectors: DataFrame, block: str | None = None) -> DataFrame:
         """Label a copy of each right vector for every left block. `block` replaces the id hash."""
-        cells = f"sequence({block or _block('id', self.n_right)}, {self.n_cells - 1}, {self.n_right})"
+        first = block or _block("id", self.n_right)
+        cells = f"sequence({first}, {self.n_cells - 1}, {self.n_right})"
         return vectors.selectExpr("*", f"explode({cells}) AS cell")
 
     def place_pairs(self, pairs: DataFrame, left_id: str, right_id: str) -> DataFrame:

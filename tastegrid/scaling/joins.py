@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.scaling.limits import CELL_ROWS, is_auto_broadcast, is_small, limit, stage_width
+from tastegrid.scaling.limits import (
+    BROADCAST_BYTES,
+    CELL_ROWS,
+    is_auto_broadcast,
+    is_small,
+    limit,
+    stage_width,
+)
 from tastegrid.scaling.scratch import materialize
 
 # A key outside the busiest 10,000 holds less than a ten-thousandth of the rows.
@@ -14,24 +21,28 @@ _MAX_HOT_KEYS = 10_000
 # Sampled rows by which a key that just fills one task is recognized.
 _SAMPLED_PER_TASK = 100
 
+_ROW_OVERHEAD_BYTES = 48
+
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str | Sequence[str],
     how: str = "left",
-    broadcast_rows: int = 0,
+    row_bytes: int | None = None,
 ) -> DataFrame:
     """Add the columns of `table`, which has one row per key, after those of `rows`.
 
-    The table is broadcast if it passes Spark's size check or if a count finds no more than
-    `broadcast_rows` rows in it. Otherwise both sides are shuffled, with the hot keys salted.
+    The table is broadcast if it passes a size check. Otherwise both sides are shuffled, with the
+    hot keys salted.
 
     Args:
         how: "left" keeps the rows without a match, "inner" drops them.
+        row_bytes: The size of one row of the table. With it, a table that fails Spark's own check
+            is counted, and still broadcast if it is within `BROADCAST_BYTES`.
     """
     key = [key] if isinstance(key, str) else list(key)
-    if broadcast_rows and not is_auto_broadcast(table) and _has_at_most(table, broadcast_rows):
+    if row_bytes and not is_auto_broadcast(table) and _fits_broadcast(table, row_bytes):
         joined = rows.join(F.broadcast(table), key, how)
     elif rows.isStreaming or is_small(rows) or is_auto_broadcast(table):
         joined = rows.join(table, key, how)
@@ -41,7 +52,8 @@ def lookup(
     return joined.selectExpr(*(f"`{name}`" for name in columns))
 
 
-def _has_at_most(table: DataFrame, n_rows: int) -> bool:
+def _fits_broadcast(table: DataFrame, row_bytes: int) -> bool:
+    n_rows = limit(table.sparkSession, BROADCAST_BYTES) // (row_bytes + _ROW_OVERHEAD_BYTES)
     return table.limit(n_rows + 1).count() <= n_rows
 
 
@@ -63,12 +75,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) ->
 
 def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """Estimate which keys fill more than one task, and over how many tasks to spread each."""
-    spark = rows.sparkSession
-    task_rows = limit(spark, CELL_ROWS)
+    task_rows = limit(rows.sparkSession, CELL_ROWS)
     fraction = min(1.0, _SAMPLED_PER_TASK / task_rows)
     counts = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
     busiest = counts.where(f"count > {fraction * task_rows}").orderBy(F.desc("count"))
-    salts = f"int(least(ceil(count / {fraction * task_rows}), {stage_width(spark)})) AS _salts"
+    salts = f"int(least(ceil(count / {fraction * task_rows}), {stage_width(rows)})) AS _salts"
     # Written down so that both sides of the join see the same sample.
     return materialize(
         busiest.limit(_MAX_HOT_KEYS).selectExpr(f"struct({', '.join(key)}) AS _hot", salts)

@@ -14,7 +14,7 @@ BLOCK_VECTORS = "spark.tastegrid.blockVectors"
 # Ratings that one training task streams through.
 TRAINING_TASK_RATINGS = "spark.tastegrid.trainingTaskRatings"
 
-# Item vectors up to this size in memory are sent to every executor for scoring.
+# A counted table up to this size in memory may be sent to every executor.
 BROADCAST_BYTES = "spark.tastegrid.broadcastBytes"
 
 _DEFAULTS = {
@@ -25,6 +25,10 @@ _DEFAULTS = {
     BROADCAST_BYTES: 128 << 20,
 }
 
+# Spark gives a scan task no less than the first, though the second is already worth a task.
+_MIN_SCAN_BYTES = 4 << 20
+_MIN_TASK_BYTES = 256 << 10
+
 
 def limit(spark: SparkSession, name: str) -> int:
     """The session's value of one of the limits above."""
@@ -41,9 +45,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def stage_width(spark: SparkSession) -> int:
-    """The number of tasks for a stage that should use the whole cluster."""
-    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+def stage_width(frame: DataFrame) -> int:
+    """The number of tasks for a stage over a frame that should use the whole cluster."""
+    spark = frame.sparkSession
+    configured = 1 if is_small(frame) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(core_count(spark), configured)
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -63,6 +69,9 @@ def is_auto_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small frame out to all cores before costly work per row. A large one already is."""
-    return frame.repartition(core_count(frame.sparkSession)) if is_small(frame) else frame
+def spread(frame: DataFrame, *by: str) -> DataFrame:
+    """Deal a frame out by some columns if its files are too few to keep the cores busy."""
+    cores, size = core_count(frame.sparkSession), input_bytes(frame)
+    if not _MIN_TASK_BYTES < size < cores * _MIN_SCAN_BYTES / 2 or not is_small(frame):
+        return frame
+    return frame.repartition(min(cores, parts_needed(size, _MIN_TASK_BYTES)), *by)

@@ -1,9 +1,11 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -11,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastegrid.scaling.limits import is_small
 from tastegrid.sources.folder import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -28,13 +33,25 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path that is removed when the application ends."""
-    return f"{_scratch_root(spark.sparkContext, shared_root(spark))}/{uuid.uuid4().hex}"
+    """An unused path that is removed when the enclosing `scratch_scope` or the application ends."""
+    return f"{_scope.get() or _scratch_root(spark.sparkContext, shared_root(spark))}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables materialized in a block at its end, so that a stream doesn't pile them up."""
+    context = spark.sparkContext
+    with Folder(context, _scratch_root(context, shared_root(spark))).temporary() as path:
+        token = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 @cache
 def _scratch_root(context: SparkContext, root: str) -> str:
-    return Folder(context, root).make_temporary("tastegrid-scratch")
+    return Folder(context, root).make_until_exit("tastegrid-scratch")
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -44,10 +61,21 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """
     spark = frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    write_parquet(frame, path, partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_if_large(frame: DataFrame) -> DataFrame:
+    """Materialize a frame unless computing it again would cost less than writing it."""
+    return frame if is_small(frame) else materialize(frame)
+
+
+def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write to a new folder. Learned numbers never repeat, so no dictionary is tried on them."""
+    writer = frame.write.option("parquet.enable.dictionary#features.list.element", False)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+
+
 @cache
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a DDL schema."""

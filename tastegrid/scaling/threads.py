@@ -1,32 +1,34 @@
 """Submitting independent Spark jobs at the same time, so the idle cores of one serve another."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_MAX_AT_ONCE = 4
 
+class Background:
+    """Actions that run on other threads, with the job group and scratch scope of their caller."""
 
-@contextmanager
-def background(spark: SparkSession, at_once: int = 1) -> Iterator[Callable[[Callable], Future]]:
-    """Give a function that starts an action. The block ends when all have, and raises their errors."""
-    futures = []
+    def __init__(self, spark: SparkSession, at_once: int = 4) -> None:
+        self._spark = spark
+        self._pool = ThreadPoolExecutor(at_once)
+        self._started: list[Future] = []
 
-    def submit(action: Callable) -> Future:
-        futures.append(pool.submit(inheritable_thread_target(spark)(action)))
-        return futures[-1]
+    def start(self, action: Callable) -> None:
+        inheriting = inheritable_thread_target(self._spark)(action)
+        self._started.append(self._pool.submit(copy_context().run, inheriting))
 
-    with ThreadPoolExecutor(at_once) as pool:
-        yield submit
-    for future in futures:
-        future.result()
+    def finish(self) -> list:
+        """Wait for all actions, and give their results or raise the first of their errors."""
+        self._pool.shutdown()
+        return [future.result() for future in self._started]
 
 
-def run_together[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def run_together(spark: SparkSession, *actions: Callable) -> list:
     """Run actions side by side and give their results."""
-    with background(spark, _MAX_AT_ONCE) as submit:
-        futures = [submit(action) for action in actions]
-    return [future.result() for future in futures]
+    background = Background(spark)
+    for action in actions:
+        background.start(action)
+    return background.finish()

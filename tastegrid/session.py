@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -13,6 +16,11 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_NO_BYTE_LIMIT = str(2**31 - 1)
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(
     master: str | None = None, overrides: dict[str, str] | None = None
@@ -22,3 +30,26 @@ def build_session(
     if master:
         conf.setMaster(master)
     return SparkSession.builder.appName("tastegrid").config(conf=conf).getOrCreate()
+
+
+def use_fast_arrow_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches by rows alone, unless the session sets a limit in bytes of its own.
+
+    To keep to a limit in bytes Spark measures the batch after every row, which makes handing
+    narrow rows to Python over twenty times slower.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, _NO_BYTE_LIMIT)
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams that start in the block keep their state in RocksDB, unless a store is chosen."""
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 
@@ -28,13 +30,22 @@ class Folder:
     def make(self, name: str) -> None:
         self._files.mkdirs(self._resolve(name))
 
-    def make_temporary(self, prefix: str) -> str:
+    def make_until_exit(self, prefix: str) -> str:
         """Make a folder under a new name that is removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self.make(name)
         self._files.deleteOnExit(self._resolve(name))
         return self.path(name)
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Give a path under a new name, and remove what was written there when the block ends."""
+        name = uuid.uuid4().hex
+        try:
+            yield self.path(name)
+        finally:
+            self._files.delete(self._resolve(name), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename an entry. An existing target is never replaced."""
         if self.exists(target):

@@ -35,12 +35,12 @@ def ingest_files(store: Store, source: str | DataFrame) -> DataFrame:
     draft = store.begin()
     seen = draft.read(INGESTED_FILES).selectExpr("file_name", "true AS seen")
     lines = lookup(as_lines(store.spark, source), seen, "file_name").where("seen IS NULL")
-    parsed = materialize(parse_ratings(spread(lines.drop("seen"))))
+    parsed = materialize(parse_ratings(spread(lines.drop("seen"), *LINE_ORDER)))
     if not parsed.isEmpty():
+        draft.meanwhile(draft.append, MALFORMED_LINES, malformed_lines(parsed))
+        draft.meanwhile(draft.upsert, INGESTED_FILES, parsed.select("file_name").distinct())
         next_seq = draft.info.get("next_seq", 0)
         ratings = index_rows(valid_lines(parsed), LINE_ORDER, "seq", next_seq)
         draft.info["next_seq"] = next_seq + draft.append(INGESTED_RATINGS, ratings).count()
-        draft.append(MALFORMED_LINES, malformed_lines(parsed))
-        draft.upsert(INGESTED_FILES, parsed.select("file_name").distinct())
         draft.commit()
     return store.read_log(INGESTED_RATINGS)

@@ -9,7 +9,9 @@ from tastegrid import schemas
 from tastegrid.functions.vectors import is_sound
 from tastegrid.model import Model
 from tastegrid.operators.biased import BiasedModel, BiasedSettings
-from tastegrid.operators.ratings import invalid_ratings, latest_ratings
+from tastegrid.operators.ratings import invalid_ratings, latest_ratings, upsert_ratings
+from tastegrid.scaling.scratch import materialize
+from tastegrid.scaling.threads import run_together
 from tastegrid.settings import DEFAULT_SETTINGS, Settings
 from tastegrid.sources.store import Draft, Store, Table, Version
 
@@ -50,17 +52,16 @@ def stage_changed_factors(draft: Draft, changed: Model, table: Table = FACTORS)
     draft.upsert(table, _insist_on_sound(changed))
 
 
-def save_model(store: Store, model: Model, table: Table = FACTORS, published: bool = True) -> Model:
+def save_model(store: Store, model: Model, table: Table = FACTORS) -> Model:
     """Commit a model as the next version and give it as read back.
 
     A vector that is not finite fails the write, so a diverged model is never committed.
     """
     draft = store.begin()
     if model.ratings is not None:
-        model = model.with_ratings(draft.replace(RATINGS, model.ratings))
-    saved = stage_factors(draft, model, table)
-    draft.commit(published=published)
-    return saved
+        draft.meanwhile(draft.replace, RATINGS, model.ratings)
+    stage_factors(draft, model, table)
+    return load_model(draft.commit(), factors=table)
 
 
 def import_model(store: Store, factors: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Model:
@@ -71,16 +72,27 @@ def import_model(store: Store, factors: DataFrame, settings: Settings = DEFAULT_
     if not store.count():
         sound = is_sound("features", settings.rank)
         draft = store.begin()
-        draft.append(DAMAGED_VECTORS, factors.where(~sound))
+        draft.meanwhile(draft.append, DAMAGED_VECTORS, factors.where(~sound))
         stage_factors(draft, Model(factors.where(sound), settings))
         draft.commit()
     return load_model(store.current())
 
 
+def import_with_ratings(
+    store: Store, factors: DataFrame, log: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> Model:
+    """Like `import_model`, and give the model the latest ratings of a log, not yet committed."""
+    ratings = upsert_ratings(load_model(store.current()).ratings, log)
+    model, ratings = run_together(
+        store.spark, lambda: import_model(store, factors, settings), lambda: materialize(ratings)
+    )
+    return model.with_ratings(ratings)
+
+
 def merge_ratings(store: Store, log: DataFrame) -> Version:
     """Commit a version with log rows merged into the stored ratings and invalid ones set aside."""
     draft = store.begin()
-    draft.append(SKIPPED_RATINGS, invalid_ratings(log))
+    draft.meanwhile(draft.append, SKIPPED_RATINGS, invalid_ratings(log))
     draft.upsert(RATINGS, latest_ratings(log))
     return draft.commit()
 

@@ -8,9 +8,9 @@ failed attempt is invisible and a reader never loses its files. A store has one
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from tastegrid.scaling.aggregates import last_per_key
 from tastegrid.scaling.joins import lookup
-from tastegrid.scaling.scratch import arrow_schema, small_table
+from tastegrid.scaling.limits import is_small
+from tastegrid.scaling.scratch import arrow_schema, small_table, write_parquet
+from tastegrid.scaling.threads import Background
 from tastegrid.sources.folder import Folder
 
 # A table with this many upserts on top of each other is rewritten as one.
@@ -69,6 +71,10 @@ class Version:
     tables: dict[str, list[Layer]] = field(default_factory=dict)
     appended: dict[str, list[Layer]] = field(default_factory=dict)
 
+    @property
+    def next_batch_no(self) -> int:
+        return 0 if self.batch_no is None else self.batch_no + 1
+
     def covers(self, batch_no: int) -> bool:
         """Whether the stream had come as far as this batch."""
         return self.batch_no is not None and batch_no <= self.batch_no
@@ -131,9 +137,11 @@ class Store:
         """Read written layers as one table, in which every key has its winning row."""
         rows = self._scan(table, [folder for layer in layers for folder in layer])
         if keys is not None:
-            rows = lookup(rows, keys, keys.columns, "inner")
+            # Counting the keys pays off where broadcasting them spares a large table the shuffle.
+            key_bytes = None if is_small(rows) else 8 * len(keys.columns)
+            rows = lookup(rows, keys, keys.columns, "inner", key_bytes)
         if table.key and len(layers) > 1:
-            rows = last_per_key(rows, table.key, table.order_by or ["_version"])
+            rows = last_per_key(rows, table.key, table.order_by or ["_layer"])
         return rows.selectExpr(*table.columns)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
@@ -169,6 +177,7 @@ class Draft:
         self._store = base.store
         self._tables = dict(base.tables)
         self._appended: dict[str, list[Layer]] = {}
+        self._background = Background(self._store.spark)
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """Read a table as it will be after the commit."""
@@ -184,8 +193,9 @@ class Draft:
         """Lay `rows`, one per key, over the table without reading or rewriting what it holds."""
         if len(self._tables.get(table.name, [])) >= MAX_LAYERS:
             self.replace(table, self.read(table))
-        layer = self._write(table, rows)
-        self._tables[table.name] = [*self._tables.get(table.name, []), layer]
+        below = self._tables.get(table.name, [])
+        layer = self._write(table, rows, layer_no=len(below))
+        self._tables[table.name] = [*below, layer]
         return self._store.read_layers(table, [layer])
 
     def append(self, log: Table, rows: DataFrame) -> DataFrame:
@@ -194,8 +204,13 @@ class Draft:
         self._appended.setdefault(log.name, []).append(layer)
         return self._store.read_layers(log, [layer])
 
+    def meanwhile(self, write: Callable, table: Table, rows: DataFrame) -> None:
+        """Run one of the writing methods while the caller goes on with other tables."""
+        self._background.start(partial(write, table, rows))
+
     def commit(self, batch_no: int | None = None, published: bool = True) -> Version:
         """Make the version visible. Raises FileExistsError if another writer took its number."""
+        self._background.finish()
         manifest = {
             "batch_no": self.base.batch_no if batch_no is None else batch_no,
             "published": published,
@@ -206,12 +221,12 @@ class Draft:
         self._store.folder.publish_text(_manifest(self.number), json.dumps(manifest, indent=1))
         return Version(self._store, self.number, **manifest)
 
-    def _write(self, table: Table, rows: DataFrame) -> Layer:
+    def _write(self, table: Table, rows: DataFrame, layer_no: int = 0) -> Layer:
         folder = self._store.folder
         target = f"data/{table.name}/{self.number:06d}-{uuid.uuid4().hex}"
-        stamped = rows.selectExpr(*table.columns, f"{self.number} AS _version")
+        stamped = rows.selectExpr(*table.columns, f"{layer_no} AS _layer")
         typed = stamped.to(StructType.fromDDL(_file_schema(table)))
-        typed.write.parquet(folder.path(target), partitionBy=table.divide_by)
+        write_parquet(typed, folder.path(target), [table.divide_by] if table.divide_by else [])
         if table.divide_by:
             return [f"{target}/{division}" for division in folder.subfolders(target)]
         return [target]
@@ -223,4 +238,4 @@ def _manifest(number: int) -> str:
 
 def _file_schema(table: Table) -> str:
     newest_wins = table.key and not table.order_by
-    return f"{table.schema}, _version INT" if newest_wins else table.schema
+    return f"{table.schema}, _layer INT" if newest_wins else table.schema

@@ -54,18 +54,18 @@ class FeedbackJoin(StreamJob):
         requests = draft.read(WAITING_REQUESTS).union(served.selectExpr(*WAITING_REQUESTS.columns))
         arrived = usable_ratings(rows.where("NOT is_request")).selectExpr(*RECENT_RATINGS.columns)
         ratings = draft.read(RECENT_RATINGS).union(arrived)
+        passed = f"batch_no <= {draft.info.get('requests_through', 'NULL')}"
+        draft.meanwhile(draft.replace, RECENT_RATINGS, ratings.where(f"({passed}) IS NOT TRUE"))
+
         key = [*schemas.PAIR, "batch_no"]
         matched = materialize(lookup(requests, self._first_ratings(ratings), key))
-
         ratings_through = draft.info.get("ratings_through", "NULL")
         done = f"(rating IS NOT NULL OR batch_no + {self.patience}L <= {ratings_through}) IS TRUE"
+        draft.meanwhile(draft.replace, WAITING_REQUESTS, matched.where(f"NOT ({done})"))
         draft.append(FEEDBACK, matched.where(done).selectExpr("*", "rating - prediction AS err"))
-        draft.replace(WAITING_REQUESTS, matched.where(f"NOT ({done})"))
-        passed = f"batch_no <= {draft.info.get('requests_through', 'NULL')}"
-        draft.replace(RECENT_RATINGS, ratings.where(f"({passed}) IS NOT TRUE"))
 
     def _first_ratings(self, ratings: DataFrame) -> DataFrame:
-        """For each pair and each batch whose requests a rating could serve, the first such rating."""
+        """For each pair and each batch of requests, the first rating that could serve them."""
         serves = f"explode(sequence(batch_no - {self.patience}L, batch_no)) AS batch_no"
         offers = ratings.selectExpr(*schemas.PAIR, "struct(batch_no, seq, rating) AS offer", serves)
         first = offers.groupBy(*schemas.PAIR, "batch_no").agg(F.expr("min(offer) AS offer"))

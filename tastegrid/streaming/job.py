@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.scaling.limits import is_small
-from tastegrid.scaling.scratch import materialize
+from tastegrid.scaling.scratch import materialize, scratch_scope
+from tastegrid.session import state_on_disk, use_fast_arrow_batches
 from tastegrid.sources.store import Draft, Store
 
 logger = logging.getLogger(__name__)
 
+_QUERY_ID = "sql.streaming.queryId"
+
 
 class StreamJob(ABC):
     """A job whose state and output live in a store, along with the checkpoint of its stream.
@@ -29,26 +32,34 @@ class StreamJob(ABC):
         """Write what a batch changes into the next version."""
 
     def after_commit(self) -> None:
-        """Act on what is committed. This also runs after a skipped batch, so it must be idempotent."""
+        """Act on what is committed. It also runs after a skipped batch, so must be idempotent."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job, for example with `processingTime="3 seconds"` or `availableNow=True`."""
         writer = stream.writeStream.foreachBatch(self.on_trigger)
         writer = writer.option("checkpointLocation", self.store.folder.path("checkpoint"))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query runs in a copy of the session, which it takes when it starts.
+        use_fast_arrow_batches(stream.sparkSession)
+        with state_on_disk(stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def on_trigger(self, rows: DataFrame, trigger_no: int) -> None:
-        """Handle what one trigger delivers. By default that is a batch, numbered by Spark."""
-        self.apply(rows, trigger_no)
+        """Handle what one trigger delivers. By default that is the store's next batch."""
+        trigger = f"{rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)}/{trigger_no}"
+        current = self.store.current()
+        replayed = current.info.get("trigger") == trigger
+        self.apply(rows, current.batch_no if replayed else current.next_batch_no, trigger=trigger)
 
-    def apply(self, rows: DataFrame, batch_no: int) -> None:
+    def apply(self, rows: DataFrame, batch_no: int, **info: str) -> None:
         """Commit one batch, unless the store has come that far already."""
         draft = self.store.begin()
         if draft.base.covers(batch_no):
             logger.warning("skipping batch %d: %s has it already", batch_no, self.store.folder.root)
         else:
-            self.step(draft, rows, batch_no)
-            draft.commit(batch_no)
+            draft.info.update(info)
+            with scratch_scope(self.store.spark):
+                self.step(draft, rows, batch_no)
+                draft.commit(batch_no)
         self.after_commit()
 
 
@@ -56,12 +67,12 @@ class NumberedBatchJob(StreamJob):
     """A job whose result depends on where batches end, so it follows the rows' own `batch_no`.
 
     A backlog that arrives in one trigger is applied batch by batch, and a batch that the producer
-    delivers a second time is skipped.
+    delivers a second time is skipped. A stream without `batch_no` has one batch per trigger.
     """
 
     def on_trigger(self, rows: DataFrame, trigger_no: int) -> None:
         if "batch_no" not in rows.columns:
-            self.apply(rows, trigger_no)
+            super().on_trigger(rows, trigger_no)
             return
         batch_nos = sorted(row.batch_no for row in rows.select("batch_no").distinct().collect())
         if len(batch_nos) > 1 and not is_small(rows):

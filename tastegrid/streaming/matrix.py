@@ -1,7 +1,7 @@
 """Keeping the rating matrix, and figures derived from it, current as ratings arrive.
 
-A batch writes only the pairs that it holds and shuffles only their stored rows, so its cost in
-writing and shuffling doesn't grow with the matrix.
+A batch writes only the pairs that it holds. Finding their earlier ratings takes a scan of the
+matrix, but no shuffle of it as long as the batch's pairs are few enough to be broadcast.
 """
 
 from pyspark.sql import DataFrame
@@ -56,7 +56,7 @@ class RatingFileUpserter(StreamJob):
 
     def step(self, draft: Draft, rows: DataFrame, batch_no: int) -> None:
         parsed = parse_ratings(number_lines(rows))
-        draft.append(MALFORMED_LINES, malformed_lines(parsed))
+        draft.meanwhile(draft.append, MALFORMED_LINES, malformed_lines(parsed))
         draft.upsert(FILE_RATINGS, last_per_key(valid_lines(parsed), PAIR, LINE_ORDER))
 
 
@@ -86,8 +86,9 @@ class ItemRatingTracker(StreamJob):
     def step(self, draft: Draft, rows: DataFrame, batch_no: int) -> None:
         arrived, changes = merge_batch(draft, rows)
         items = materialize(arrived.select("item_id").distinct())
-        moves = changes.selectExpr("item_id", "stack(2, old_rating, -1L, new_rating, 1L) (rating, n)")
-        counts = draft.read(ITEM_HISTOGRAM, keys=items).union(moves.where("rating IS NOT NULL"))
+        out_and_in = "stack(2, old_rating, -1L, new_rating, 1L) AS (rating, n)"
+        moves = changes.selectExpr("item_id", out_and_in).where("rating IS NOT NULL")
+        counts = draft.read(ITEM_HISTOGRAM, keys=items).union(moves)
         histogram = counts.groupBy("item_id", "rating").agg(F.expr("sum(n) AS n"))
         histogram = draft.upsert(ITEM_HISTOGRAM, histogram)
         totals = items.join(histogram, "item_id", "left").groupBy("item_id").agg(

@@ -75,7 +75,8 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
         return user, HOT_ITEM if chance.random() < 1 / 3 else chance.choice(ITEMS)
 
     def dirty_pair() -> tuple:
-        return tuple(chance.choice([None, -1, 777]) if chance.random() < 0.04 else n for n in pair())
+        odd = [None, -1, 777]
+        return tuple(chance.choice(odd) if chance.random() < 0.04 else key for key in pair())
 
     def rating() -> float | None:
         if chance.random() < 0.15:
@@ -89,7 +90,8 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
         copied = vector()
         special = [vector(), copied, copied, copied, [2 * x for x in copied], [0.0] * 100, *damaged]
         vectors = special + [vector() for _ in ids[len(special) :]]
-        return [(key, v) for key, v in zip(ids, vectors) if key not in ids[20:24]] + [(-1, vector())]
+        rows = list(zip(ids, vectors))
+        return [*rows[:20], *rows[24:], (-1, vector())]
 
     def lines(n_fields: int) -> list[tuple]:
         rows = []
@@ -103,7 +105,8 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
             rows += [(name, number, text) for number, text in zip(numbers, texts)]
         return chance.sample(rows, len(rows))
 
-    damaged = [None, [], [0.1] * 99, [0.1] * 101, *([0.1] * 99 + [x] for x in (None, NAN, INF, -INF))]
+    damaged = [None, [], [0.1] * 99, [0.1] * 101]
+    damaged += [[0.1] * 99 + [last] for last in (None, NAN, INF, -INF)]
 
     # The clock runs through an hour that New York skips.
     def moment() -> datetime | None:

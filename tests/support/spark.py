@@ -1,6 +1,7 @@
 """Small helpers around a session."""
 
 from contextlib import contextmanager
+from pathlib import Path
 
 from tastegrid import Model, Settings, schemas
 from tastegrid.scaling.scratch import small_table
@@ -29,6 +30,11 @@ def table_rows(table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def log_of(spark, *rows):
+    """Rows of `user_id, item_id, batch_no, seq, rating`."""
+    return small_table(spark, rows, schemas.RATINGS)
+
+
 def model_of(spark, vectors: dict, **settings) -> Model:
     """A model from `{(side, id): vector}`."""
     rows = [(*key, [float(x) for x in vector]) for key, vector in vectors.items()]
@@ -40,3 +46,9 @@ def final_plan(frame) -> str:
     """The physical plan after adaptive execution has run it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The lines that Spark wrote anywhere under a folder, in the order of the files."""
+    files = sorted(folder.rglob("part-*"))
+    return [line for file in files for line in file.read_text().splitlines()]
