@@ -57,9 +57,11 @@ def seeded_vector(side: str, key: str, rank: int, seed: int) -> Column:
 
     Component k is the first 32 bits of the MD5 of `seed:side:id:k`, divided by 2^32.
     """
-    digest = f"md5(concat_ws(':', '{seed}', {side}, string({key}), string(k)))"
-    component = f"bigint(conv(substr({digest}, 1, 8), 16, 10)) / 4294967296D"
-    return F.expr(f"transform(sequence(0, {rank - 1}), k -> {component})")
+    component = "bigint(conv(left(md5(concat(prefix, k)), 8), 16, 10)) / 4294967296D"
+    vector = f"transform(CAST(sequence(0, {rank - 1}) AS ARRAY<STRING>), k -> {component})"
+    # The outer lambda builds the prefix once per vector instead of once per component.
+    prefix = f"concat('{seed}:', {side}, ':', {key}, ':')"
+    return F.expr(f"transform(array({prefix}), prefix -> {vector})[0]")
 
 
 def stepped(own: str, other: str, excess: str, step_size: float, reg: float) -> Column:

@@ -12,7 +12,7 @@ from tastegrid.operators.factors import init_factors
 from tastegrid.operators.ratings import observed_ratings, upsert_ratings
 from tastegrid.operators.sgd import sgd_epoch
 from tastegrid.scaling.aggregates import stack
-from tastegrid.scaling.scratch import materialize
+from tastegrid.scaling.scratch import materialize, materialize_if_large
 from tastegrid.scaling.threads import run_together
 from tastegrid.settings import Settings
 
@@ -28,7 +28,8 @@ class Trial:
 
 def with_new_ids(model: Model, ratings: DataFrame) -> Model:
     """The model with a starting vector for every rated id that it lacks."""
-    return model.with_factors(stack(model.factors, init_factors(ratings, model)))
+    new = materialize_if_large(init_factors(ratings, model))
+    return model.with_factors(stack(model.factors, new))
 
 
 def run_epochs(model: Model, ratings: DataFrame, epochs: int) -> Model:

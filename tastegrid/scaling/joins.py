@@ -9,7 +9,7 @@ from tastegrid.scaling.limits import (
     BROADCAST_BYTES,
     CELL_ROWS,
     is_auto_broadcast,
-    is_small,
+    is_skew_safe,
     limit,
     stage_width,
 )
@@ -44,7 +44,7 @@ def lookup(
     key = [key] if isinstance(key, str) else list(key)
     if row_bytes and not is_auto_broadcast(table) and _fits_broadcast(table, row_bytes):
         joined = rows.join(F.broadcast(table), key, how)
-    elif rows.isStreaming or is_small(rows) or is_auto_broadcast(table):
+    elif rows.isStreaming or is_skew_safe(rows) or is_auto_broadcast(table):
         joined = rows.join(table, key, how)
     else:
         joined = _salted_join(rows, table, key, how)

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# An input up to this size cannot overload a task, however skewed it is.
+# An input up to this size is neither counted nor written down for the sake of planning.
 SMALL_INPUT_BYTES = "spark.tastegrid.smallInputBytes"
 
+# An input up to this size cannot overload a task, however skewed it is.
+SKEW_SAFE_BYTES = "spark.tastegrid.skewSafeBytes"
+
 # Rows that one task holds in memory at a time, each with up to one vector.
 CELL_ROWS = "spark.tastegrid.cellRows"
 
@@ -19,6 +22,7 @@ BROADCAST_BYTES = "spark.tastegrid.broadcastBytes"
 
 _DEFAULTS = {
     SMALL_INPUT_BYTES: 64 << 20,
+    SKEW_SAFE_BYTES: 8 << 20,
     CELL_ROWS: 200_000,
     BLOCK_VECTORS: 16_384,
     TRAINING_TASK_RATINGS: 20_000_000,
@@ -63,6 +67,11 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= limit(frame.sparkSession, SMALL_INPUT_BYTES)
 
 
+def is_skew_safe(frame: DataFrame) -> bool:
+    """Whether a frame is so small that its hot keys need no care."""
+    return input_bytes(frame) <= limit(frame.sparkSession, SKEW_SAFE_BYTES)
+
+
 def is_auto_broadcast(frame: DataFrame) -> bool:
     """Whether a frame passes Spark's own size check for a broadcast join. Runs no job."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

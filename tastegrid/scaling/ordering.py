@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.scaling.limits import is_small
+from tastegrid.scaling.limits import is_skew_safe
 from tastegrid.scaling.scratch import materialize, small_table
 
 
@@ -48,7 +48,7 @@ def running_total(
         window = Window.partitionBy(*keys).orderBy(*order_by)
         return F.sum(F.expr(amount)).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    if is_small(rows):
+    if is_skew_safe(rows):
         return rows.withColumn(name, total_within(*group_by))
 
     ranged = rows.repartitionByRange(*group_by, *order_by)

@@ -19,7 +19,7 @@ from tastegrid.sources.folder import Folder
 from tastegrid.sources.streams import read_rating_stream
 from tastegrid.streaming.job import StreamJob
 
-_SEGMENT_LINES = 1_000_000
+_SEGMENT_LINES = 100_000
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from tests.support.spark import session_settings
 # With these, a few hundred rows take every path that is meant for large and skewed tables.
 TIGHT_LIMITS = {
     limits.SMALL_INPUT_BYTES: 0,
+    limits.SKEW_SAFE_BYTES: 0,
     limits.CELL_ROWS: 96,
     limits.BLOCK_VECTORS: 16,
     limits.TRAINING_TASK_RATINGS: 30,
