@@ -1,6 +1,7 @@
 """The part of gradient descent that runs inside a task, where each step must see the one before."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -10,14 +11,26 @@ from tastegrid.functions.arrow import Rows, locate, numbers, to_lists, to_matrix
 from tastegrid.settings import Settings
 
 
+@dataclass
 class LiveVectors:
-    """Vectors under training, with the number of steps each has taken."""
+    """Vectors under training, with the number of steps that each has taken."""
 
-    def __init__(self, rows: Rows, id_column: str, rank: int) -> None:
-        self.id_column = id_column
-        self.ids = numbers(rows, id_column)
-        self.matrix = to_matrix(rows).reshape(-1, rank)
-        self.n_visits = numbers(rows, "n_visits")
+    id_column: str
+    ids: np.ndarray
+    matrix: np.ndarray
+    n_visits: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Rows, id_column: str, rank: int) -> "LiveVectors":
+        matrix = to_matrix(rows).reshape(-1, rank).copy()
+        return cls(id_column, numbers(rows, id_column), matrix, numbers(rows, "n_visits").copy())
+
+    def __getitem__(self, part: slice) -> "LiveVectors":
+        return LiveVectors(self.id_column, self.ids[part], self.matrix[part], self.n_visits[part])
+
+    def followed_by(self, other: "LiveVectors") -> "LiveVectors":
+        pairs = (self.ids, other.ids), (self.matrix, other.matrix), (self.n_visits, other.n_visits)
+        return LiveVectors(self.id_column, *map(np.concatenate, pairs))
 
     def to_batch(self, schema: pa.Schema) -> pa.RecordBatch:
         """The vectors as rows of `schema`, with null in the columns that describe a rating."""
@@ -38,13 +51,15 @@ def descend(users: LiveVectors, items: LiveVectors, ratings: Rows, settings: Set
     user_rows = locate(users.ids, numbers(ratings, "user_id"))
     item_rows = locate(items.ids, numbers(ratings, "item_id"))
     known = (user_rows >= 0) & (item_rows >= 0)
-    user_rows, item_rows = user_rows[known], item_rows[known]
     values = numbers(ratings, "rating")[known]
     steps = 2 * settings.step_size * numbers(ratings, "weight")[known]
 
     # With both sides in one matrix, a strided slice is the pair (u, v) and a step is one product.
-    n_users = len(users.ids)
-    matrix = np.concatenate([users.matrix, items.matrix])
+    # It holds the visited vectors only, so a batch costs nothing for the items that it skips.
+    seen_users, user_rows, user_visits = _distinct(user_rows[known])
+    seen_items, item_rows, item_visits = _distinct(item_rows[known])
+    n_users = len(seen_users)
+    matrix = np.concatenate([users.matrix[seen_users], items.matrix[seen_items]])
     vectors = list(matrix)
     mix = np.empty((2, 2))
     entries = memoryview(mix.reshape(4))
@@ -58,37 +73,41 @@ def descend(users: LiveVectors, items: LiveVectors, ratings: Rows, settings: Set
             pair = matrix[u : v + 1 : v - u]
             pair[...] = mix.dot(pair)
 
-    users.matrix, items.matrix = matrix[:n_users], matrix[n_users:]
-    users.n_visits = users.n_visits + np.bincount(user_rows, minlength=n_users)
-    items.n_visits = items.n_visits + np.bincount(item_rows, minlength=len(items.ids))
+    users.matrix[seen_users], items.matrix[seen_items] = matrix[:n_users], matrix[n_users:]
+    users.n_visits[seen_users] += user_visits
+    items.n_visits[seen_items] += item_visits
+
+
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.unique(rows, return_inverse=True, return_counts=True)
 
 
-def train_sorted(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
+def train_sorted(
+    batches: Iterator[pa.RecordBatch], settings: Settings, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """Train on a sorted stream of rows and yield every vector in it, stepped or not.
 
     The stream holds the item vectors (no `user_id`) and then, user by user, the user's vector (no
     `item_id`) followed by that user's ratings. Only the item vectors and one batch are in memory.
     """
     item_rows = []
-    for first in batches:
-        n_items = first["user_id"].null_count
-        item_rows.append(first.slice(0, n_items))
-        if n_items < len(first):
+    for batch in batches:
+        n_items = batch["user_id"].null_count
+        item_rows.append(batch[:n_items])
+        if n_items < len(batch):
+            batches = chain([batch[n_items:]], batches)
             break
-    else:
-        yield from item_rows
+    if not item_rows:
         return
 
-    schema = pa.schema(field.with_nullable(True) for field in first.schema)
-    items = LiveVectors(pa.Table.from_batches(item_rows), "item_id", settings.rank)
-    unfinished = pa.RecordBatch.from_pylist([], schema)
-    for batch in chain([first.slice(n_items)], batches):
-        arrived = batch.filter(batch["item_id"].is_null()).cast(schema)
-        users = LiveVectors(pa.concat_batches([unfinished, arrived]), "user_id", settings.rank)
+    items = LiveVectors.of(pa.Table.from_batches(item_rows), "item_id", settings.rank)
+    unfinished = LiveVectors.of(schema.empty_table(), "user_id", settings.rank)
+    for batch in batches:
+        arrived = LiveVectors.of(batch.filter(batch["item_id"].is_null()), "user_id", settings.rank)
+        users = unfinished.followed_by(arrived)
         descend(users, items, batch.filter(batch["item_id"].is_valid()), settings)
         # The last user's ratings may go on in the next batch.
-        stepped = users.to_batch(schema)
-        yield stepped[:-1]
-        unfinished = stepped[-1:]
-    yield unfinished
+        yield users[:-1].to_batch(schema)
+        unfinished = users[-1:]
+    yield unfinished.to_batch(schema)
     yield items.to_batch(schema)

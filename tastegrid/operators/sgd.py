@@ -31,7 +31,7 @@ from tastegrid.operators.scoring import with_vectors
 from tastegrid.operators.waves import Waves
 from tastegrid.scaling.aggregates import sum_vectors
 from tastegrid.scaling.cells import pack_groups, run_cells, vectors_for
-from tastegrid.scaling.scratch import materialize
+from tastegrid.scaling.scratch import arrow_schema, materialize
 from tastegrid.schemas import PAIR
 from tastegrid.session import use_fast_arrow_batches
 from tastegrid.settings import Settings
@@ -109,7 +109,7 @@ def train_in_waves(
 
 def _run_leg(ratings: DataFrame, vectors: DataFrame, waves: Waves, leg: Sequence[int]) -> DataFrame:
     # Ratings and vectors share one row layout, in which a vector has only one of the two ids.
-    ratings = ratings.selectExpr("*", "0L AS n_visits", "CAST(NULL AS ARRAY<DOUBLE>) AS features")
+    ratings = ratings.selectExpr("*", "0L AS n_visits", "NULL AS features")
     vectors = vectors.selectExpr(
         "if(side = 'u', id, NULL) AS user_id",
         "if(side = 'v', id, NULL) AS item_id",
@@ -119,7 +119,8 @@ def _run_leg(ratings: DataFrame, vectors: DataFrame, waves: Waves, leg: Sequence
         "features",
     )
     use_fast_arrow_batches(vectors.sparkSession)
-    order, train = waves.order_in_cell(), partial(train_sorted, settings=waves.settings)
+    order = waves.order_in_cell()
+    train = partial(train_sorted, settings=waves.settings, schema=arrow_schema(_WAVE_ROWS))
     for wave in leg:
         vectors = (
             vectors.union(ratings.where(f"wave = {wave}").drop("wave"))
@@ -172,8 +173,8 @@ def _shard_copies(shards: DataFrame, key: str, vectors: DataFrame) -> DataFrame:
 def _train_shard(
     ratings: pa.Table, users: pa.Table, items: pa.Table, settings: Settings
 ) -> Iterator[tuple]:
-    live_users = LiveVectors(users, "user_id", settings.rank)
-    live_items = LiveVectors(items, "item_id", settings.rank)
+    live_users = LiveVectors.of(users, "user_id", settings.rank)
+    live_items = LiveVectors.of(items, "item_id", settings.rank)
     in_order = ratings.sort_by([(key, "ascending") for key in ("stratum", *PAIR)])
     descend(live_users, live_items, in_order, settings)
     split_users = numbers(ratings.filter(ratings["is_split"]), "user_id")

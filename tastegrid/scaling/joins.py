@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tastegrid.scaling.limits import (
     BROADCAST_BYTES,
     CELL_ROWS,
+    input_bytes,
     is_auto_broadcast,
     is_skew_safe,
+    is_small,
     limit,
     stage_width,
 )
@@ -22,6 +24,7 @@ _MAX_HOT_KEYS = 10_000
 _SAMPLED_PER_TASK = 100
 
 _ROW_OVERHEAD_BYTES = 48
+_DWARFING = 100
 
 
 def lookup(
@@ -42,12 +45,14 @@ def lookup(
             is counted, and still broadcast if it is within `BROADCAST_BYTES`.
     """
     key = [key] if isinstance(key, str) else list(key)
-    if row_bytes and not is_auto_broadcast(table) and _fits_broadcast(table, row_bytes):
-        joined = rows.join(F.broadcast(table), key, how)
-    elif rows.isStreaming or is_skew_safe(rows) or is_auto_broadcast(table):
+    if rows.isStreaming or is_auto_broadcast(table):
         joined = rows.join(table, key, how)
+    elif row_bytes and _fits_broadcast(table, row_bytes):
+        joined = rows.join(F.broadcast(table), key, how)
+    elif is_skew_safe(rows):
+        joined = rows.join(_narrowed(table, rows, key), key, how)
     else:
-        joined = _salted_join(rows, table, key, how)
+        joined = _salted_join(rows, _narrowed(table, rows, key), key, how)
     columns = rows.columns + [name for name in table.columns if name not in key]
     return joined.selectExpr(*(f"`{name}`" for name in columns))
 
@@ -57,6 +62,16 @@ def _fits_broadcast(table: DataFrame, row_bytes: int) -> bool:
     return table.limit(n_rows + 1).count() <= n_rows
 
 
+def _narrowed(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Cut a table that dwarfs the rows down to their keys, so that most of it isn't shuffled."""
+    if is_small(table) or input_bytes(table) < _DWARFING * input_bytes(rows):
+        return table
+    wanted = rows.select(*key).distinct()
+    if not _fits_broadcast(wanted, 8 * len(key)):
+        return table
+    return table.join(F.broadcast(wanted), key, "left_semi")
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
     hot = _hot_keys(rows, key)
     if hot.isEmpty():

@@ -9,9 +9,8 @@ from tastegrid import schemas
 from tastegrid.functions.vectors import is_sound
 from tastegrid.model import Model
 from tastegrid.operators.biased import BiasedModel, BiasedSettings
-from tastegrid.operators.ratings import invalid_ratings, latest_ratings, upsert_ratings
-from tastegrid.scaling.scratch import materialize
-from tastegrid.scaling.threads import run_together
+from tastegrid.operators.factors import damaged_vectors, sound_vectors
+from tastegrid.operators.ratings import invalid_ratings, latest_ratings
 from tastegrid.settings import DEFAULT_SETTINGS, Settings
 from tastegrid.sources.store import Draft, Store, Table, Version
 
@@ -55,7 +54,8 @@ def stage_changed_factors(draft: Draft, changed: Model, table: Table = FACTORS)
 def save_model(store: Store, model: Model, table: Table = FACTORS) -> Model:
     """Commit a model as the next version and give it as read back.
 
-    A vector that is not finite fails the write, so a diverged model is never committed.
+    For a model without ratings, the stored ones stay. A vector that is not finite fails the write,
+    so a diverged model is never committed.
     """
     draft = store.begin()
     if model.ratings is not None:
@@ -64,31 +64,27 @@ def save_model(store: Store, model: Model, table: Table = FACTORS) -> Model:
     return load_model(draft.commit(), factors=table)
 
 
-def import_model(store: Store, factors: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Model:
-    """Start a store from vectors that were made elsewhere, setting the damaged ones aside.
+def import_model(
+    store: Store,
+    factors: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    log: DataFrame | None = None,
+) -> Model:
+    """Start a store from vectors that were made elsewhere, and from the log of their ratings.
 
-    A store that already holds a model keeps it. Either way the current model is returned.
+    Damaged vectors are set aside. A store that already holds a model keeps it. Either way the
+    current model is returned.
     """
     if not store.count():
-        sound = is_sound("features", settings.rank)
         draft = store.begin()
-        draft.meanwhile(draft.append, DAMAGED_VECTORS, factors.where(~sound))
-        stage_factors(draft, Model(factors.where(sound), settings))
+        if log is not None:
+            draft.meanwhile(draft.replace, RATINGS, latest_ratings(log))
+        draft.meanwhile(draft.append, DAMAGED_VECTORS, damaged_vectors(factors, settings.rank))
+        stage_factors(draft, Model(sound_vectors(factors, settings.rank), settings))
         draft.commit()
     return load_model(store.current())
 
 
-def import_with_ratings(
-    store: Store, factors: DataFrame, log: DataFrame, settings: Settings = DEFAULT_SETTINGS
-) -> Model:
-    """Like `import_model`, and give the model the latest ratings of a log, not yet committed."""
-    ratings = upsert_ratings(load_model(store.current()).ratings, log)
-    model, ratings = run_together(
-        store.spark, lambda: import_model(store, factors, settings), lambda: materialize(ratings)
-    )
-    return model.with_ratings(ratings)
-
-
 def merge_ratings(store: Store, log: DataFrame) -> Version:
     """Commit a version with log rows merged into the stored ratings and invalid ones set aside."""
     draft = store.begin()

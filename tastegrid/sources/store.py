@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,14 @@ from pyspark.sql.types import StructType
 
 from tastegrid.scaling.aggregates import last_per_key
 from tastegrid.scaling.joins import lookup
-from tastegrid.scaling.limits import is_small
+from tastegrid.scaling.limits import input_bytes, is_small
 from tastegrid.scaling.scratch import arrow_schema, small_table, write_parquet
 from tastegrid.scaling.threads import Background
 from tastegrid.sources.folder import Folder
 
-# A table with this many upserts on top of each other is rewritten as one.
+# With this many upserts on top of each other, a table's layers are merged.
 MAX_LAYERS = 16
+_SPARED_BOTTOM_RATIO = 4
 
 # The folders that one write produced.
 Layer = list[str]
@@ -79,6 +81,11 @@ class Version:
         """Whether the stream had come as far as this batch."""
         return self.batch_no is not None and batch_no <= self.batch_no
 
+    def folders(self) -> set[str]:
+        """The data folders that must be kept for this version to stay readable."""
+        layers = chain(*self.tables.values(), *self.appended.values())
+        return {self.store.folder.path(folder) for layer in layers for folder in layer}
+
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """Read a table, or only its rows that match the distinct rows of `keys`."""
         return self.store.read_layers(table, self.tables.get(table.name, []), keys)
@@ -192,7 +199,7 @@ class Draft:
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Lay `rows`, one per key, over the table without reading or rewriting what it holds."""
         if len(self._tables.get(table.name, [])) >= MAX_LAYERS:
-            self.replace(table, self.read(table))
+            self._compact(table)
         below = self._tables.get(table.name, [])
         layer = self._write(table, rows, layer_no=len(below))
         self._tables[table.name] = [*below, layer]
@@ -221,6 +228,16 @@ class Draft:
         self._store.folder.publish_text(_manifest(self.number), json.dumps(manifest, indent=1))
         return Version(self._store, self.number, **manifest)
 
+    def _compact(self, table: Table) -> None:
+        """Merge a table's layers, but spare a bottom layer that is much larger than the rest."""
+        bottom, *upper = self._tables[table.name]
+        recent = self._store.read_layers(table, upper)
+        bottom_bytes = input_bytes(self._store.read_layers(table, [bottom]))
+        if bottom_bytes > _SPARED_BOTTOM_RATIO * input_bytes(recent):
+            self._tables[table.name] = [bottom, self._write(table, recent, layer_no=1)]
+        else:
+            self.replace(table, self.read(table))
+
     def _write(self, table: Table, rows: DataFrame, layer_no: int = 0) -> Layer:
         folder = self._store.folder
         target = f"data/{table.name}/{self.number:06d}-{uuid.uuid4().hex}"

@@ -62,6 +62,18 @@ def test_the_second_of_two_writers_fails(store):
         second.commit()
 
 
+def test_compaction_spares_a_large_bottom_layer(spark, store):
+    draft = store.begin()
+    draft.replace(COUNTS, spark.range(50_000).selectExpr("int(id) AS key", "hash(id) AS n"))
+    bottom = draft.commit().folders()
+    draft = store.begin()
+    for n in range(MAX_LAYERS):
+        draft.upsert(COUNTS, counts(spark, (n % 2, -n)))
+    version = draft.commit()
+    assert bottom < version.folders() and len(version.folders()) == 3
+    assert_rows(version.read(COUNTS).where("key < 2"), [(0, 1 - n), (1, -n)])
+
+
 def test_upserts_are_compacted_and_old_versions_stay_readable(spark, store):
     for n in range(MAX_LAYERS + 2):
         draft = store.begin()

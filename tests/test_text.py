@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from tastegrid import schemas
 from tastegrid.operators.audit import MalformedFileError
+from tastegrid.operators.batching import slice_batch
 from tastegrid.plans.catalog import JOBS
 from tastegrid.scaling.scratch import small_table
 from tastegrid.sources import exports
@@ -26,6 +27,7 @@ from tastegrid.streaming.backfill import Feed, backfill
 from tastegrid.streaming.matrix import FILE_RATINGS, RatingFileUpserter
 from tests.support.brute_force import parse_rating
 from tests.support.compare import assert_rows
+from tests.support.jobs import load
 from tests.support.spark import model_of, rows_of, session_settings, text_lines
 
 FIELDS = st.sampled_from(["1", "23", "+4", "007", "0", "-5", "", " 6", "9" * 18, "9" * 19, "1e3"])
@@ -70,6 +72,13 @@ def test_lines_keep_their_numbers_when_a_file_arrives_in_segments(spark, tmp_pat
     assert_rows(job.store.current().read(FILE_RATINGS), [(n - 1, 0, 5.0, "f", n) for n in numbers])
 
 
+def test_any_batch_of_lines_can_be_fetched(spark, awkward_dir, tmp_path):
+    JOBS["index_and_slice_lines"](spark, awkward_dir, str(tmp_path))
+    batch = slice_batch(spark.read.parquet(str(tmp_path / "lines")), 1, 40)
+    lines = sorted(load(awkward_dir).rows("rating_lines"))
+    assert_rows(batch.drop("row_index"), lines[40:80])
+
+
 def test_a_strict_read_names_the_malformed_line(spark, tmp_path):
     (tmp_path / "bad.txt").write_text("1\t1\t1\n8\t9\n")
     with pytest.raises(PySparkException, match="bad.txt line 2 is malformed: short"):
