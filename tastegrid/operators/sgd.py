@@ -6,35 +6,29 @@ vector (Gemulla et al., "Large-Scale Matrix Factorization with Distributed Stoch
 Descent", KDD 2011).
 
 No exact schedule can finish sooner than the steps of the most rated id, one after another.
-`Settings.shard_ratings` lifts that bound by training shards independently and averaging them
-(Zinkevich et al., "Parallelized Stochastic Gradient Descent", NIPS 2010).
+`Settings.shard_ratings` lifts that bound by training shards independently and averaging them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import batched
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrow import numbers, to_lists
 from tastegrid.functions.vectors import dot, stepped
 from tastegrid.model import Model
 from tastegrid.operators import tiles
-from tastegrid.operators.descent import LiveVectors, descend, train_sorted
+from tastegrid.operators.descent import train_sorted
 from tastegrid.operators.factors import VECTOR_KEY
 from tastegrid.operators.ratings import per_side
 from tastegrid.operators.scoring import with_vectors
+from tastegrid.operators.shards import train_in_shards
 from tastegrid.operators.waves import Waves
-from tastegrid.scaling.aggregates import sum_vectors
-from tastegrid.scaling.cells import pack_groups, run_cells, vectors_for
 from tastegrid.scaling.scratch import arrow_schema, materialize
 from tastegrid.schemas import PAIR
 from tastegrid.session import use_fast_arrow_batches
-from tastegrid.settings import Settings
 
 # Vectors are written down between legs, so losing an executor repeats at most this many stages.
 _WAVES_PER_LEG = 12
@@ -78,7 +72,7 @@ def sgd_epoch(ratings: DataFrame, model: Model, epochs: int = 1) -> DataFrame:
         `side, id, n_visits, features` for every vector of the model.
     """
     if model.settings.shard_ratings:
-        return _train_in_shards(ratings, model, epochs)
+        return train_in_shards(_weighted(ratings), model, epochs)
     waves = Waves.sized_for(ratings, model)
     return train_in_waves(ratings, model, waves, list(waves.of_pass()) * epochs)
 
@@ -139,56 +133,3 @@ def _run_leg(ratings: DataFrame, vectors: DataFrame, waves: Waves, leg: Sequence
 def _weighted(ratings: DataFrame) -> DataFrame:
     weight = "double(weight)" if "weight" in ratings.columns else "1D"
     return ratings.selectExpr(*PAIR, "rating", f"{weight} AS weight")
-
-
-def _train_in_shards(ratings: DataFrame, model: Model, epochs: int) -> DataFrame:
-    settings = model.settings
-    packing = pack_groups(_weighted(ratings), "user_id", "item_id", settings.shard_ratings)
-    shards = materialize(packing.rows.selectExpr("*", f"{tiles.stratum(settings)} AS stratum"))
-    factors = model.factors.selectExpr(*VECTOR_KEY, "0L AS n_visits", "features")
-    for _ in range(epochs):
-        start = Model(materialize(factors))
-        copies = run_cells(
-            partial(_train_shard, settings=settings),
-            "side STRING, id BIGINT, is_shared BOOLEAN, n_visits BIGINT, features ARRAY<DOUBLE>",
-            packing.n_cells,
-            ratings=shards,
-            users=_shard_copies(shards, "user_id", start.users),
-            items=_shard_copies(shards, "item_id", start.items),
-        )
-        averaged = _average_copies(materialize(copies.where("n_visits > 0")))
-        factors = start.factors.join(averaged, VECTOR_KEY, "left").selectExpr(
-            *VECTOR_KEY,
-            "n_visits + coalesce(n_steps, 0) AS n_visits",
-            "coalesce(average, features) AS features",
-        )
-    return factors
-
-
-def _shard_copies(shards: DataFrame, key: str, vectors: DataFrame) -> DataFrame:
-    copies = vectors_for(shards, key, vectors)
-    return copies.selectExpr("cell", f"id AS {key}", "0L AS n_visits", "features")
-
-
-def _train_shard(
-    ratings: pa.Table, users: pa.Table, items: pa.Table, settings: Settings
-) -> Iterator[tuple]:
-    live_users = LiveVectors.of(users, "user_id", settings.rank)
-    live_items = LiveVectors.of(items, "item_id", settings.rank)
-    in_order = ratings.sort_by([(key, "ascending") for key in ("stratum", *PAIR)])
-    descend(live_users, live_items, in_order, settings)
-    split_users = numbers(ratings.filter(ratings["is_split"]), "user_id")
-    for side, live, shared in ("u", live_users, split_users), ("v", live_items, live_items.ids):
-        sides = pa.repeat(side, len(live.ids))
-        yield sides, live.ids, np.isin(live.ids, shared), live.n_visits, to_lists(live.matrix)
-
-
-def _average_copies(copies: DataFrame) -> DataFrame:
-    """Average the copies of a vector that several shards trained, weighted by their steps."""
-    weighted = copies.where("is_shared").selectExpr(
-        *VECTOR_KEY, "n_visits AS n_steps", "transform(features, x -> x * n_visits) AS total"
-    )
-    shared = sum_vectors(weighted, VECTOR_KEY, "total", "n_steps").selectExpr(
-        *VECTOR_KEY, "n_steps", "transform(total, x -> x / n_steps) AS average"
-    )
-    return shared.union(copies.where("NOT is_shared").drop("is_shared"))

@@ -32,7 +32,7 @@ RESIDUALS_SQL = with_terms("FROM scored")
 def training_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the regularized objective that training minimizes, over the stored ratings."""
     tables = Tables(spark, data_dir)
-    return evaluation.training_loss(tables.observed_ratings(), tables.saved_model())
+    return evaluation.training_loss(tables.reusable_ratings(), tables.saved_model())
 
 
 TRAINING_LOSS_SQL = with_terms("""
@@ -93,7 +93,7 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the model's error with that of simple averages on the same evaluation rows."""
     tables = Tables(spark, data_dir)
     return evaluation.compare_with_averages(
-        tables["eval_ratings"], tables.saved_model(), tables.observed_ratings()
+        tables["eval_ratings"], tables.saved_model(), tables.reusable_ratings()
     )
 
 

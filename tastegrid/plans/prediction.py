@@ -60,7 +60,7 @@ def predict_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request, falling back to rating averages where the model cannot."""
     tables = Tables(spark, data_dir)
     answers = scoring.predict_with_fallback(
-        tables["query_log"], tables.saved_model(), tables.observed_ratings()
+        tables["query_log"], tables.saved_model(), tables.reusable_ratings()
     )
     return answers.selectExpr("query_id", "basis", "prediction")
 
@@ -110,7 +110,7 @@ COLD_START_REPORT_SQL = with_terms("""
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request the user's well-rated item that is closest to the requested one."""
     tables = Tables(spark, data_dir)
-    reasons = explain_requests(tables["query_log"], tables.saved_items(), tables.observed_ratings())
+    reasons = explain_requests(tables["query_log"], tables.saved_items(), tables.reusable_ratings())
     return reasons.selectExpr("query_id", "because_item_id", "similarity")
 
 

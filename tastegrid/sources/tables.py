@@ -8,6 +8,8 @@ from tastegrid import schemas
 from tastegrid.model import Model
 from tastegrid.operators.factors import sound_vectors
 from tastegrid.operators.ratings import current_ratings
+from tastegrid.scaling.limits import is_skew_safe
+from tastegrid.scaling.scratch import materialize
 from tastegrid.settings import DEFAULT_SETTINGS, Settings
 
 SCHEMAS = {
@@ -37,6 +39,11 @@ class Tables:
         """The ratings that stand at the end of `rating_log`."""
         return current_ratings(self["rating_log"], settings.min_abs_rating)
 
+    def reusable_ratings(self, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+        """The same for a job that reads them several times. Unless tiny, they are written down."""
+        ratings = self.observed_ratings(settings).selectExpr(*schemas.PAIR, "rating")
+        return ratings if is_skew_safe(ratings) else materialize(ratings)
+
     def unchecked_factors(self) -> DataFrame:
         """All saved vectors as `side, id, features`, damaged ones included."""
         return self._side("u", "user").union(self._side("v", "item"))

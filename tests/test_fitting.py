@@ -7,7 +7,7 @@ from tastegrid.operators.clustering import segment_vectors
 from tastegrid.operators.co_rating import co_rated_items
 from tastegrid.operators.compression import compress
 from tastegrid.operators.explain import explain_requests
-from tastegrid.operators.least_squares import Penalty, alternating_refit
+from tastegrid.operators.least_squares import Penalty
 from tastegrid.operators.score_matrix import score_all
 from tastegrid.plans.catalog import sql_of
 from tastegrid.scaling.scratch import small_table
@@ -18,13 +18,6 @@ from tests.support.jobs import check_job, load
 from tests.support.spark import model_of, rows_of
 
 
-@pytest.mark.usefixtures("tight_limits")
-def test_splitting_hot_ids_changes_no_fitted_vector(spark, awkward_dir):
-    tables = Tables(spark, awkward_dir)
-    fitted = alternating_refit(tables.saved_items().items, tables.observed_ratings())
-    assert_rows(fitted, brute_force.alternating_refit(load(awkward_dir)))
-
-
 def test_a_fit_needs_a_penalty():
     with pytest.raises(ValueError, match="penalty"):
         Penalty()

@@ -75,6 +75,8 @@ def test_a_models_life_on_the_command_line(spark, tmp_path, capsys):
     _, error = run("train", history, model, "--batch-size", 3, "--warm-up", 1, "--rank", RANK)
     assert float(error) == pytest.approx(brute_force.rmse(trained_on(*BATCHES[:2]), seen)[1])
 
+    with pytest.raises(ValueError, match="other ratings"):
+        run("train", write_file(tmp_path / "other" / "ratings.txt", BATCHES[2]), model)
     run("watch", write_file(tmp_path / "inbox" / "new.txt", BATCHES[2]), model, "--once")
     run("refine", model)
     vectors = trained_on(*BATCHES, [], [])
