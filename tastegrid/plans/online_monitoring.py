@@ -96,5 +96,5 @@ def stream_feedback_join(
 STREAM_FEEDBACK_JOIN_SQL = with_terms("""
     SELECT query_id, prediction, r.batch_no AS feedback_batch, rating, rating - prediction AS err
     FROM answered q LEFT JOIN usable r ON r.user_id = q.user_id AND r.item_id = q.item_id
-        AND r.batch_no BETWEEN q.batch_no AND q.batch_no + 2
+        AND r.batch_no BETWEEN q.batch_no AND q.batch_no::BIGINT + 2
     QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY r.batch_no, seq, rating) = 1""")

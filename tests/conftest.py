@@ -1,4 +1,5 @@
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -28,8 +29,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
-        # On tiny tables the optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the time zone, and this one has daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -45,25 +44,28 @@ def tight_limits(spark):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def folder_of(tmp_path_factory):
+    """Gives the folder of a set of input tables, either a built one or a supplied scale."""
 
+    @cache
+    def folder(name: str) -> str:
+        if name in built_tables.BUILDERS:
+            return built_tables.write(tmp_path_factory.mktemp(name), built_tables.BUILDERS[name]())
+        return str(Path(os.environ["TEST_DATA_DIR"], name))
 
-@pytest.fixture(scope="session")
-def small_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
+    return folder
 
 
 @pytest.fixture(scope="session")
-def medium_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def awkward_dir(folder_of) -> str:
+    return folder_of("awkward")
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return built_tables.write(tmp_path_factory.mktemp("awkward"), built_tables.awkward())
+def small_dir(folder_of) -> str:
+    return folder_of("sf0.001")
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return built_tables.write(tmp_path_factory.mktemp("empty"), {})
+def medium_dir(folder_of) -> str:
+    return folder_of("sf0.01")

@@ -142,3 +142,43 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
         "factor_updates": updates + chance.sample(updates, 10),
         "tile_picks": picks + [(None, 4), (0, None), (-1, -1), (55, 55)],
     }
+
+
+def nothing_usable() -> dict[str, list[tuple]]:
+    """Every rating is missing or a retraction, and every line is malformed."""
+    tables = awkward()
+    log = [(*row[:4], None if row[0] % 2 else 0.0, row[5]) for row in tables["rating_log"]]
+    for name in "rating_lines", "query_lines":
+        tables[name] = [(*row[:2], f"x{row[2]}") for row in tables[name]]
+    return tables | {"rating_log": log}
+
+
+def extremes() -> dict[str, list[tuple]]:
+    """Ids and batch numbers at the ends of their types, odd file names and sparse line numbers."""
+    tables = awkward(seed=7)
+    batches = {0: -(2**31), 1: -(2**31), 2: -1, 6: 2**31 - 1, 9: 2**31 - 1}
+
+    def ids(*keys: int | None) -> list:
+        return [2**63 - 1 if key in (HOT_USER, HOT_ITEM) else key for key in keys]
+
+    for name in "rating_log", "query_log":
+        tables[name] = [
+            (number - 2**63, batches.get(batch_no, 0), *ids(user, item), *rest)
+            for number, batch_no, user, item, *rest in tables[name]
+        ]
+    for name in "eval_ratings", "user_factors", "item_factors":
+        tables[name] = [(*ids(*row[:-1]), row[-1]) for row in tables[name]]
+    for name in "rating_lines", "query_lines":
+        renamed = {"B.txt": "", "b.txt": "."}
+        tables[name] = [(renamed.get(f, f), 1000 * n - 5000, text) for f, n, text in tables[name]]
+    return tables
+
+
+BUILDERS = {
+    "awkward": awkward,
+    "empty": dict,
+    "no_items": lambda: awkward() | {"item_factors": [], "factor_updates": [], "query_log": []},
+    "no_users": lambda: awkward() | {"user_factors": [], "eval_ratings": [], "tile_picks": []},
+    "nothing_usable": nothing_usable,
+    "extremes": extremes,
+}

@@ -2,6 +2,8 @@
 
 from functools import cache
 
+import pytest
+
 from tastegrid.plans.catalog import JOBS, sql_of
 from tests.support import brute_force, quality
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -10,6 +12,11 @@ from tests.support.spark import rows_of
 load = cache(brute_force.Data)
 
 
+def case(*values, quick: bool = True):
+    """Parameters of a test that, unless quick, runs only with `-m thorough`."""
+    return pytest.param(*values, marks=[] if quick else [pytest.mark.thorough])
+
+
 def check_result(job: str, result, data_dir: str) -> float | None:
     """Assert that a result is right. Gives its measure of quality, if it has one."""
     if sql_of(job):

@@ -17,7 +17,7 @@ from tastegrid.streaming.personalization import ListRefresher
 from tastegrid.streaming.training import WEIGHTED_ERRORS, ForgetfulTrainer, Forgetting, Trainer
 from tests.support import brute_force
 from tests.support.compare import assert_rows
-from tests.support.jobs import check_result, load
+from tests.support.jobs import case, check_result, load
 from tests.support.spark import log_of, model_of, rows_of, text_lines
 
 
@@ -31,31 +31,27 @@ def tables(spark, awkward_dir):
     return Tables(spark, awkward_dir)
 
 
-def thorough(*values):
-    return pytest.param(*values, marks=pytest.mark.thorough)
-
-
 @pytest.mark.parametrize(
     ("job", "failing_store"),
     [
-        ("resume_training", "model"),
-        ("predict_on_stream", "answers"),
-        ("stream_hourly_rmse", "hours"),
-        ("stream_feedback_join", "feedback"),
-        ("stream_adapt_users", "users"),
-        thorough("train_on_stream", "model"),
-        thorough("learning_curve", "model"),
-        thorough("stream_test_then_train", "model"),
-        thorough("stream_train_new_only", "model"),
-        thorough("stream_train_with_forgetting", "model"),
-        thorough("train_and_predict_streams", "model"),
-        thorough("train_and_predict_streams", "answers"),
-        thorough("stream_predict_with_updates", "answers"),
-        thorough("stream_rating_files_upsert", "ratings"),
-        thorough("stream_change_counts", "matrix"),
-        thorough("stream_item_ratings", "items"),
-        thorough("stream_refresh_recommendations", "lists"),
-        thorough("approx_matrix_growth", "growth"),
+        case("resume_training", "model"),
+        case("predict_on_stream", "answers"),
+        case("stream_hourly_rmse", "hours"),
+        case("stream_feedback_join", "feedback"),
+        case("stream_adapt_users", "users"),
+        case("train_on_stream", "model", quick=False),
+        case("learning_curve", "model", quick=False),
+        case("stream_test_then_train", "model", quick=False),
+        case("stream_train_new_only", "model", quick=False),
+        case("stream_train_with_forgetting", "model", quick=False),
+        case("train_and_predict_streams", "model", quick=False),
+        case("train_and_predict_streams", "answers", quick=False),
+        case("stream_predict_with_updates", "answers", quick=False),
+        case("stream_rating_files_upsert", "ratings", quick=False),
+        case("stream_change_counts", "matrix", quick=False),
+        case("stream_item_ratings", "items", quick=False),
+        case("stream_refresh_recommendations", "lists", quick=False),
+        case("approx_matrix_growth", "growth", quick=False),
     ],
 )
 def test_failures_around_a_commit(spark, awkward_dir, tmp_path, monkeypatch, job, failing_store):
