@@ -37,17 +37,17 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 
 def refine(spark: SparkSession, args: Arguments) -> None:
     """Run more passes over a model's stored ratings."""
-    Recommender(spark, args.model).refine(args.epochs)
+    _trained(spark, args).refine(args.epochs)
 
 
 def rmse(spark: SparkSession, args: Arguments) -> None:
     """Print a model's error on rating files."""
-    print(Recommender(spark, args.model).rmse(read_ratings(spark, args.files)))
+    print(_trained(spark, args).rmse(read_ratings(spark, args.files)))
 
 
 def predict(spark: SparkSession, args: Arguments) -> None:
     """Answer request files."""
-    recommender, requests = Recommender(spark, args.model), read_requests(spark, args.files)
+    recommender, requests = _trained(spark, args), read_requests(spark, args.files)
     write_predictions(recommender.predict(requests, args.cold_start), args.output)
 
 
@@ -59,12 +59,12 @@ def serve(spark: SparkSession, args: Arguments) -> None:
 
 def export_factors(spark: SparkSession, args: Arguments) -> None:
     """Write a model's vectors as text and as a table."""
-    Recommender(spark, args.model).export_factors(args.output)
+    _trained(spark, args).export_factors(args.output)
 
 
 def export_scores(spark: SparkSession, args: Arguments) -> None:
     """Write every user's score for every item."""
-    Recommender(spark, args.model).export_score_matrix(args.output)
+    _trained(spark, args).export_score_matrix(args.output)
 
 
 def validate(spark: SparkSession, args: Arguments) -> None:
@@ -84,7 +84,7 @@ def run(spark: SparkSession, args: Arguments) -> None:
     offered = {"output_dir": args.output, "settings": _settings(args, DEFAULT_SETTINGS)}
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     if "settings" not in taken and offered["settings"] != DEFAULT_SETTINGS:
-        raise SystemExit(f"{args.job} takes no training settings")
+        raise ValueError(f"{args.job} takes no training settings")
     job(spark, args.tables, **taken).write.parquet(f"{args.output}/result")
 
 
@@ -98,6 +98,13 @@ def _recommender(spark: SparkSession, args: Arguments) -> Recommender:
     return Recommender(spark, args.model, _settings(args, stored))
 
 
+def _trained(spark: SparkSession, args: Arguments) -> Recommender:
+    recommender = Recommender(spark, args.model)
+    if not recommender.store.count():
+        raise ValueError(f"there is no model in {args.model}")
+    return recommender
+
+
 def _trigger(args: Arguments) -> dict[str, str | bool]:
     return {"availableNow": True} if args.once else {"processingTime": args.interval}
 
@@ -143,4 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    args.action(SparkSession.getActiveSession() or build_session(args.master), args)
+    try:
+        args.action(SparkSession.getActiveSession() or build_session(args.master), args)
+    except ValueError as error:
+        raise SystemExit(f"tastegrid: {error}") from error

@@ -11,7 +11,7 @@ from tastegrid.model import Model
 from tastegrid.operators.factors import init_factors
 from tastegrid.operators.ratings import mean_ratings
 from tastegrid.scaling.aggregates import stack
-from tastegrid.scaling.joins import lookup
+from tastegrid.scaling.joins import lookup, lookup_two
 from tastegrid.scaling.ordering import place_within
 from tastegrid.schemas import PAIR
 from tastegrid.settings import MAX_RATING, MIN_RATING
@@ -20,13 +20,9 @@ ColdStart = Literal["null", "init"]
 
 
 def with_vectors(rows: DataFrame, model: Model, how: str = "left") -> DataFrame:
-    """Add `user_features` and `item_features`, and likewise any further column of the factors.
-
-    Users come first: their join shuffles rows while these are still narrow, and the item vectors
-    are usually few enough to be broadcast.
-    """
-    rows = lookup(rows, _prefixed(model.users, "user"), "user_id", how)
-    return lookup(rows, _prefixed(model.items, "item"), "item_id", how, 8 * model.settings.rank)
+    """Add `user_features` and `item_features`, and likewise any further column of the factors."""
+    vectors = {"user_id": _prefixed(model.users, "user"), "item_id": _prefixed(model.items, "item")}
+    return lookup_two(rows, vectors, how, row_bytes=8 * model.settings.rank)
 
 
 def _prefixed(vectors: DataFrame, prefix: str) -> DataFrame:

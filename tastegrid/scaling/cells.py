@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.scaling.aggregates import count_rows, stack
@@ -29,6 +29,7 @@ from tastegrid.session import use_fast_arrow_batches
 PIECES_PER_CELL = 8
 
 _TASKS_PER_SLOT = 4
+_COPIES_IN_PLACE = 16
 
 
 def run_cells(
@@ -87,9 +88,21 @@ def map_batches(
 
 
 def cells_for(rows: DataFrame, n_rows: int) -> int:
-    """The number of cells that `n_rows` rows need, and at least one for every core."""
-    spark = rows.sparkSession
-    return max(core_count(spark), parts_needed(n_rows, limit(spark, CELL_ROWS)))
+    """Enough cells for `n_rows` rows, and up to twice as many where that occupies idle cores."""
+    needed = parts_needed(n_rows, limit(rows.sparkSession, CELL_ROWS))
+    return min(2 * needed, _for_all_cores(rows.sparkSession, needed))
+
+
+def _for_all_cores(spark: SparkSession, n_cells: int) -> int:
+    return parts_needed(n_cells, core_count(spark)) * core_count(spark)
+
+
+def copy_to_cells(vectors: DataFrame, cells: str, n_copies: int) -> DataFrame:
+    """Label a copy of each vector for each of the up to `n_copies` cells in an SQL array."""
+    if n_copies > _COPIES_IN_PLACE:
+        # A short table is read by one task, which would otherwise write all the copies.
+        vectors = vectors.repartition(stage_width(vectors), "id")
+    return vectors.selectExpr("*", f"explode({cells}) AS cell")
 
 
 def wanted_ids(rows: DataFrame, column: str) -> DataFrame:
@@ -154,9 +167,10 @@ class Grid:
         spark = left.sparkSession
         counts = count_rows(left, right)
         n_left, n_right = (parts_needed(count, limit(spark, BLOCK_VECTORS)) for count in counts)
+        n_cells = _for_all_cores(spark, n_left * n_right)
         if counts[0] >= counts[1]:
-            return cls(max(n_left, parts_needed(core_count(spark), n_right)), n_right)
-        return cls(n_left, max(n_right, parts_needed(core_count(spark), n_left)))
+            return cls(n_cells // n_right, n_right)
+        return cls(n_left, n_cells // n_left)
 
     @property
     def n_cells(self) -> int:
@@ -166,13 +180,13 @@ class Grid:
         """Label a copy of each left vector for every right block."""
         first = f"{_block('id', self.n_left)} * {self.n_right}"
         cells = f"sequence({first}, {first} + {self.n_right - 1})"
-        return vectors.selectExpr("*", f"explode({cells}) AS cell")
+        return copy_to_cells(vectors, cells, self.n_right)
 
     def place_right(self, vectors: DataFrame, block: str | None = None) -> DataFrame:
         """Label a copy of each right vector for every left block. `block` replaces the id hash."""
         first = block or _block("id", self.n_right)
         cells = f"sequence({first}, {self.n_cells - 1}, {self.n_right})"
-        return vectors.selectExpr("*", f"explode({cells}) AS cell")
+        return copy_to_cells(vectors, cells, self.n_left)
 
     def place_pairs(self, pairs: DataFrame, left_id: str, right_id: str) -> DataFrame:
         """Label each pair of ids with the one cell in which their vectors meet."""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.scaling.aggregates import stack
 from tastegrid.scaling.limits import (
     BROADCAST_BYTES,
     CELL_ROWS,
@@ -21,9 +22,11 @@ from tastegrid.scaling.scratch import materialize
 _MAX_HOT_KEYS = 10_000
 
 # Sampled rows by which a key that just fills one task is recognized.
-_SAMPLED_PER_TASK = 100
+_SAMPLED_PER_TASK = 1_000
 
 _ROW_OVERHEAD_BYTES = 48
+
+# A table this many times the size of the rows is assumed to have mostly unwanted keys.
 _DWARFING = 100
 
 
@@ -37,7 +40,7 @@ def lookup(
     """Add the columns of `table`, which has one row per key, after those of `rows`.
 
     The table is broadcast if it passes a size check. Otherwise both sides are shuffled, with the
-    hot keys salted.
+    hot keys salted. Sampling only finds those keys; every row is joined.
 
     Args:
         how: "left" keeps the rows without a match, "inner" drops them.
@@ -45,37 +48,75 @@ def lookup(
             is counted, and still broadcast if it is within `BROADCAST_BYTES`.
     """
     key = [key] if isinstance(key, str) else list(key)
-    if rows.isStreaming or is_auto_broadcast(table):
+    if rows.isStreaming:
         joined = rows.join(table, key, how)
-    elif row_bytes and _fits_broadcast(table, row_bytes):
-        joined = rows.join(F.broadcast(table), key, how)
+    elif (whole := _broadcast_if_it_fits(table, row_bytes)) is not None:
+        joined = rows.join(whole, key, how)
     elif is_skew_safe(rows):
         joined = rows.join(_narrowed(table, rows, key), key, how)
     else:
         joined = _salted_join(rows, _narrowed(table, rows, key), key, how)
-    columns = rows.columns + [name for name in table.columns if name not in key]
-    return joined.selectExpr(*(f"`{name}`" for name in columns))
+    return joined.selectExpr(*_columns(rows), *_columns(table, without=key))
+
+
+def lookup_two(
+    rows: DataFrame, tables: dict[str, DataFrame], how: str, row_bytes: int
+) -> DataFrame:
+    """Look up two tables of wide rows, given by their keys, and shuffle few rows once wide.
+
+    The first table is joined while the rows are narrow, and the second is broadcast after that. If
+    it is too large, its most used rows are broadcast, and only the rare keys are looked up ahead.
+    """
+    (first_key, first), (key, second) = tables.items()
+    columns = [*_columns(rows), *_columns(first, without=[first_key])]
+    values = _columns(second, without=[key])
+    whole = second if rows.isStreaming else _broadcast_if_it_fits(second, row_bytes)
+    if whole is not None:
+        joined = lookup(rows, first, first_key, how).join(whole, key, how)
+        return joined.selectExpr(*columns, *values)
+
+    popular = _busiest_keys(rows, [key], _broadcast_capacity(rows, row_bytes)).select(key)
+    second = second.selectExpr(key, f"struct({', '.join(values)}) AS _rare")
+    head = second.join(F.broadcast(popular), key).toDF(key, "_popular")
+    rare_rows = lookup(rows.join(F.broadcast(popular), key, "left_anti"), second, key)
+    all_rows = stack(rows.join(F.broadcast(popular), key, "left_semi"), rare_rows)
+    joined = lookup(all_rows, first, first_key, how).join(F.broadcast(head), key, "left")
+    joined = joined.selectExpr(*columns, "coalesce(_popular, _rare) AS _found")
+    matched = joined.where("_found IS NOT NULL") if how == "inner" else joined
+    return matched.selectExpr(*columns, "_found.*")
 
 
-def _fits_broadcast(table: DataFrame, row_bytes: int) -> bool:
-    n_rows = limit(table.sparkSession, BROADCAST_BYTES) // (row_bytes + _ROW_OVERHEAD_BYTES)
-    return table.limit(n_rows + 1).count() <= n_rows
+def _columns(frame: DataFrame, without: Sequence[str] = ()) -> list[str]:
+    return [f"`{name}`" for name in frame.columns if name not in without]
+
+
+def _broadcast_capacity(frame: DataFrame, row_bytes: int) -> int:
+    return limit(frame.sparkSession, BROADCAST_BYTES) // (row_bytes + _ROW_OVERHEAD_BYTES)
+
+
+def _broadcast_if_it_fits(table: DataFrame, row_bytes: int | None) -> DataFrame | None:
+    if is_auto_broadcast(table):
+        return table
+    if row_bytes is None:
+        return None
+    capacity = _broadcast_capacity(table, row_bytes)
+    return F.broadcast(table) if table.count() <= capacity else None
 
 
 def _narrowed(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
     """Cut a table that dwarfs the rows down to their keys, so that most of it isn't shuffled."""
     if is_small(table) or input_bytes(table) < _DWARFING * input_bytes(rows):
         return table
-    wanted = rows.select(*key).distinct()
-    if not _fits_broadcast(wanted, 8 * len(key)):
-        return table
-    return table.join(F.broadcast(wanted), key, "left_semi")
+    wanted = _broadcast_if_it_fits(rows.select(*key).distinct(), 8 * len(key))
+    return table if wanted is None else table.join(wanted, key, "left_semi")
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
-    hot = _hot_keys(rows, key)
+    hot = _busiest_keys(rows, key, _MAX_HOT_KEYS, min_tasks=1)
     if hot.isEmpty():
         return rows.join(table, key, how)
+    salts = f"int(least(ceil(_tasks), {stage_width(rows)})) AS _salts"
+    hot = hot.selectExpr(f"struct({', '.join(key)}) AS _hot", salts)
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         same_key = F.expr(" AND ".join(f"{name} <=> _hot.{name}" for name in key))
@@ -88,14 +129,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) ->
     return left.join(right, [*key, "_salt"], how)
 
 
-def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Estimate which keys fill more than one task, and over how many tasks to spread each."""
+def _busiest_keys(rows: DataFrame, key: list[str], n_keys: int, min_tasks: int = 0) -> DataFrame:
+    """Up to `n_keys` keys with the most rows, and about how many `_tasks` each would fill."""
     task_rows = limit(rows.sparkSession, CELL_ROWS)
     fraction = min(1.0, _SAMPLED_PER_TASK / task_rows)
-    counts = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
-    busiest = counts.where(f"count > {fraction * task_rows}").orderBy(F.desc("count"))
-    salts = f"int(least(ceil(count / {fraction * task_rows}), {stage_width(rows)})) AS _salts"
-    # Written down so that both sides of the join see the same sample.
-    return materialize(
-        busiest.limit(_MAX_HOT_KEYS).selectExpr(f"struct({', '.join(key)}) AS _hot", salts)
-    )
+    sampled = rows.select(*key).sample(fraction, seed=0)
+    loads = sampled.groupBy(*key).agg(F.expr(f"count(*) / {fraction * task_rows}D AS _tasks"))
+    # Written down so that every join that uses it sees the same sample.
+    return materialize(loads.where(f"_tasks > {min_tasks}").sort(F.desc("_tasks")).limit(n_keys))

@@ -16,7 +16,7 @@ TIGHT_LIMITS = {
     limits.CELL_ROWS: 96,
     limits.BLOCK_VECTORS: 16,
     limits.TRAINING_TASK_RATINGS: 30,
-    limits.BROADCAST_BYTES: 0,
+    limits.BROADCAST_BYTES: 3000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,

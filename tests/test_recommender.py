@@ -5,7 +5,6 @@ import pytest
 
 from tastegrid import Recommender, Settings
 from tastegrid.cli import main
-from tastegrid.operators.audit import MalformedFileError
 from tastegrid.scaling.scratch import small_table
 from tests.support import brute_force
 from tests.support.compare import assert_rows
@@ -75,7 +74,7 @@ def test_a_models_life_on_the_command_line(spark, tmp_path, capsys):
     _, error = run("train", history, model, "--batch-size", 3, "--warm-up", 1, "--rank", RANK)
     assert float(error) == pytest.approx(brute_force.rmse(trained_on(*BATCHES[:2]), seen)[1])
 
-    with pytest.raises(ValueError, match="other ratings"):
+    with pytest.raises(SystemExit, match="other ratings"):
         run("train", write_file(tmp_path / "other" / "ratings.txt", BATCHES[2]), model)
     run("watch", write_file(tmp_path / "inbox" / "new.txt", BATCHES[2]), model, "--once")
     run("refine", model)
@@ -84,6 +83,8 @@ def test_a_models_life_on_the_command_line(spark, tmp_path, capsys):
     assert float(error) == pytest.approx(brute_force.rmse(vectors, seen)[1])
 
     requests = write_file(tmp_path / "requests" / "asked.txt", [(3, 11), (8, 11)])
+    with pytest.raises(SystemExit, match="no model"):
+        run("predict", requests, tmp_path / "mistyped", tmp_path / "batch")
     run("predict", requests, model, tmp_path / "batch")
     run("serve", requests, model, tmp_path / "live", "--once")
     for answers in tmp_path / "batch", tmp_path / "live" / "text":
@@ -98,7 +99,7 @@ def test_a_models_life_on_the_command_line(spark, tmp_path, capsys):
     assert len(text_lines(tmp_path / "matrix" / "scores")) == 4
 
     assert run("ingest", history, tmp_path / "table") == ["6"]
-    with pytest.raises(MalformedFileError, match="asked.txt line 1"):
+    with pytest.raises(SystemExit, match="asked.txt line 1"):
         run("validate", requests, tmp_path / "report")
 
 

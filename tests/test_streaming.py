@@ -2,19 +2,21 @@
 
 from itertools import count
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
 from tastegrid import Settings
+from tastegrid.operators.evaluation import rmse
 from tastegrid.plans.catalog import JOBS
-from tastegrid.sources.models import FACTORS, SKIPPED_RATINGS
+from tastegrid.sources.models import FACTORS, SKIPPED_RATINGS, load_model, save_model
 from tastegrid.sources.store import Draft, Store
 from tastegrid.sources.streams import read_query_stream, read_rating_stream
 from tastegrid.sources.tables import Tables
 from tastegrid.streaming.backfill import Feed
 from tastegrid.streaming.feedback import FEEDBACK, RECENT_RATINGS, WAITING_REQUESTS, FeedbackJoin
 from tastegrid.streaming.personalization import ListRefresher
-from tastegrid.streaming.training import WEIGHTED_ERRORS, ForgetfulTrainer, Forgetting, Trainer
+from tastegrid.streaming.training import ForgetfulTrainer, Forgetting, NewRatingsTrainer, Trainer
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.jobs import case, check_result, load
@@ -106,12 +108,37 @@ def test_a_trainer_refuses_a_model_of_another_rank(spark, store):
         Trainer(store, Settings(rank=3)).apply(log_of(spark), 1)
 
 
-def test_forgetting_per_rating(awkward_dir, tables, store):
-    data, trainer = load(awkward_dir), ForgetfulTrainer(store, Forgetting(0.998, "points"))
-    for batch_no in data.batch_nos:
-        trainer.apply(tables["rating_log"].where(f"batch_no = {batch_no}"), batch_no)
-    expected = brute_force.stream_train_with_forgetting(data, 0.998, "points")
-    assert_rows(store.read_log(WEIGHTED_ERRORS), expected)
+def test_forgetting_per_rating(spark, awkward_dir):
+    per_rating = Forgetting(0.998, "points")
+    errors = JOBS["stream_train_with_forgetting"](spark, awkward_dir, forgetting=per_rating)
+    expected = brute_force.stream_train_with_forgetting(load(awkward_dir), 0.998, "points")
+    assert_rows(errors, expected)
+
+
+def test_a_forgetful_model_follows_a_change_of_taste(spark, tmp_path):
+    """Everyone loves all items, until user 0 turns against the half that is rated again."""
+    loved = [(user, item, 0, 0, 5.0) for user in range(10) for item in range(80)]
+    turned = [(u, item, 1, 1, 5.0 if u else 1.0) for u in range(10) for item in range(0, 80, 2)]
+    errors = {}
+    for decay in 0.1, 1.0:
+        store = Store(spark, str(tmp_path / str(decay)))
+        trainer = ForgetfulTrainer(store, Forgetting(decay), Settings(rank=4))
+        for batch_no, batch in enumerate([loved, turned]):
+            trainer.apply(log_of(spark, *batch), batch_no)
+        new_taste = log_of(spark, *((0, item, 2, 2, 1.0) for item in range(1, 80, 2)))
+        errors[decay] = rmse(new_taste, load_model(store.current())).first().rmse
+    assert errors[0.1] < errors[1.0] / 2
+
+
+def test_a_small_batch_writes_only_the_vectors_that_it_moves(spark, store):
+    chance = np.random.default_rng(0)
+    vectors = {(side, key): chance.random(4) for side in "uv" for key in range(50)}
+    save_model(store, model_of(spark, vectors))
+    NewRatingsTrainer(store).apply(log_of(spark, (3, 99, 0, 0, 4.0)), 0)
+
+    brute_force.run_pass(brute_force.add_new_ids(vectors, [(3, 99)], rank=4), {(3, 99): 4.0})
+    assert_rows(store.current().read(FACTORS), brute_force.vector_rows(vectors))
+    assert store.read_layers(FACTORS, store.current().tables[FACTORS.name][1:]).count() == 2
 
 
 @pytest.mark.parametrize("leading", ["query_log", "rating_log"])
