@@ -6,13 +6,15 @@ the strips of two groups and adds them up over many users before anything become
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrow import chunks, flattened
+from tastegrid.functions.arrow import flattened, numbers
 from tastegrid.operators.recommend import SIMILARITY_DECIMALS
 from tastegrid.scaling.joins import lookup
 from tastegrid.scaling.limits import CELL_ROWS, limit, parts_needed, stage_width
@@ -27,6 +29,20 @@ _PARTIAL_SUMS = f"a BIGINT, b BIGINT, {', '.join(f'{name} DOUBLE' for name in _S
 # A spread below this share of the raw sum of squares is what rounding leaves of equal ratings.
 _NO_SPREAD = 1e-12
 
+# Strips are streamed and carry no vectors, so a shard can be several times the size of a cell.
+_CELLS_PER_SHARD = 5
+
+_TERMS_AT_ONCE = 1 << 18
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Nearly every user has strips in the first groups, so their products are sharded by user."""
+
+    group_size: int
+    busy_groups: int
+    n_shards: int
+
 
 def co_rated_items(
     ratings: DataFrame, k: int = 10, min_common: int = 5, group_size: int = 256
@@ -40,10 +56,17 @@ def co_rated_items(
     ratings = materialize(ratings.selectExpr(*PAIR, "rating"))
     # An item with fewer raters than `min_common` cannot have a neighbor.
     raters = ratings.groupBy("item_id").count().where(f"count >= {min_common}")
-    slots = index_rows(raters, [F.desc("count"), "item_id"], "slot").drop("count")
-    n_shards = parts_needed(ratings.count(), len(_SUMS) * limit(ratings.sparkSession, CELL_ROWS))
-
-    sums = _pair_sums(lookup(ratings, slots, "item_id", "inner"), group_size, n_shards)
+    slots = index_rows(raters, [F.desc("count"), "item_id"], "slot")
+    shard_ratings = _CELLS_PER_SHARD * limit(ratings.sparkSession, CELL_ROWS)
+    n_ratings, n_busy = slots.selectExpr(
+        "coalesce(sum(count), 0)", f"count_if(count * {group_size} > {shard_ratings})"
+    ).first()
+    n_shards = parts_needed(n_ratings, shard_ratings)
+    busy_groups = parts_needed(n_busy, group_size) if n_shards > 1 else 0
+
+    slots = slots.drop("count")
+    layout = _Layout(group_size, busy_groups, n_shards)
+    sums = _pair_sums(lookup(ratings, slots, "item_id", "inner"), layout, min_common)
     correlated = (
         sums.where(f"n >= {min_common}")
         .selectExpr("*", "n * xx - x * x AS spread_x", "n * yy - y * y AS spread_y")
@@ -70,54 +93,71 @@ def co_rated_items(
     )
 
 
-def _pair_sums(slotted: DataFrame, group_size: int, n_shards: int) -> DataFrame:
-    """The six sums for every two slots `a < b` that have a common rater."""
-    entry = f"struct(int(slot % {group_size}) AS column, rating)"
-    strips = slotted.groupBy("user_id", F.expr(f"slot DIV {group_size} AS group")).agg(
-        F.expr(f"collect_list({entry}) AS strip")
+def _pair_sums(slotted: DataFrame, layout: _Layout, min_common: int) -> DataFrame:
+    """The six sums for at least those slots `a < b` that have `min_common` common raters."""
+    strips = (
+        slotted.groupBy("user_id", F.expr(f"slot DIV {layout.group_size} AS group"))
+        .agg(F.expr("collect_list(struct(slot, rating)) AS strip"))
+        .selectExpr("user_id", "group", "strip.slot", "strip.rating")
     )
-    strips = strips.selectExpr("user_id", "group", "strip.column", "strip.rating")
-    products = (
-        strips.toDF("user_id", "group_a", "columns_a", "ratings_a")
-        .join(strips.toDF("user_id", "group_b", "columns_b", "ratings_b"), "user_id")
+    meetings = (
+        strips.toDF("user_id", "group_a", "slots_a", "ratings_a")
+        .join(strips.toDF("user_id", "group_b", "slots_b", "ratings_b"), "user_id")
         .where("group_a <= group_b")
-        .selectExpr("* EXCEPT (user_id)", f"pmod(xxhash64(user_id), {n_shards}) AS shard")
     )
-    fields = arrow_schema(_PARTIAL_SUMS)
-
-    def add_up(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(_SUMS), group_size * group_size))
-        for batch in batches:
-            _add_products(sums, batch, group_size)
-        occupied = np.flatnonzero(sums[0])
-        a, b = np.divmod(occupied, group_size)
-        a, b = a + key[0].as_py() * group_size, b + key[1].as_py() * group_size
-        yield pa.record_batch([a, b, *sums[:, occupied]], schema=fields).filter(a < b)
-
+    n_shards = f"if(group_b < {layout.busy_groups}, {layout.n_shards}, 1)"
+    shard = F.expr(f"pmod(xxhash64(user_id), {n_shards})")
     use_fast_arrow_batches(slotted.sparkSession)
-    cell = "group_a", "group_b", "shard"
-    cells = products.repartition(stage_width(slotted), *cell).groupBy(*cell)
-    partial_sums = cells.applyInArrow(add_up, _PARTIAL_SUMS)
-    if n_shards == 1:
+    schema = arrow_schema(_PARTIAL_SUMS)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sums in _add_up(batches, layout.group_size, schema):
+            is_partial = numbers(sums, "b") < layout.busy_groups * layout.group_size
+            yield from sums.filter(is_partial | (numbers(sums, "n") >= min_common)).to_batches()
+
+    partial_sums = (
+        meetings.repartition(stage_width(slotted), "group_a", "group_b", shard)
+        .sortWithinPartitions("group_a", "group_b")
+        .mapInArrow(add_up, _PARTIAL_SUMS)
+    )
+    if not layout.busy_groups:
         return partial_sums
     return partial_sums.groupBy("a", "b").agg(*(F.expr(f"sum({s}) AS {s}") for s in _SUMS))
 
 
-def _add_products(sums: np.ndarray, strips: pa.RecordBatch, group_size: int) -> None:
-    """Add the outer product of each row's two strips to the sums of their two groups."""
-    columns_a, lengths_a = flattened(strips, "columns_a")
-    columns_b, lengths_b = flattened(strips, "columns_b")
+def _add_up(
+    batches: Iterator[pa.RecordBatch], group_size: int, schema: pa.Schema
+) -> Iterator[pa.Table]:
+    """Sum the products of strips that are sorted by their groups, holding only the open groups."""
+    held = schema.empty_table()
+    for products in chain.from_iterable(_products(batch, schema) for batch in batches):
+        by_pair = pa.concat_tables([held, products]).group_by(["a", "b"], use_threads=False)
+        sums = by_pair.aggregate([(name, "sum") for name in _SUMS]).rename_columns(schema.names)
+        in_last_a, in_last_b = (
+            numbers(sums, slot) // group_size == products[slot][-1].as_py() // group_size
+            for slot in "ab"
+        )
+        held = sums.filter(in_last_a & in_last_b)
+        yield sums.filter(~(in_last_a & in_last_b))
+    yield held
+
+
+def _products(strips: pa.RecordBatch, schema: pa.Schema) -> Iterator[pa.Table]:
+    """The terms of the outer product of each row's two strips, a bounded number at a time."""
+    slots_a, lengths_a = flattened(strips, "slots_a")
+    slots_b, lengths_b = flattened(strips, "slots_b")
     ratings_a, ratings_b = flattened(strips, "ratings_a")[0], flattened(strips, "ratings_b")[0]
     n_partners = np.repeat(lengths_b, lengths_a)
     first_partner = np.repeat(np.cumsum(lengths_b) - lengths_b, lengths_a)
-    for chunk in chunks(len(columns_a), int(lengths_b.max())):
+    borders = np.flatnonzero(np.diff(np.cumsum(n_partners) // _TERMS_AT_ONCE)) + 1
+    for chunk in np.split(np.arange(len(slots_a)), borders):
         repeats = n_partners[chunk]
         shift = first_partner[chunk] - (np.cumsum(repeats) - repeats)
-        partners = np.arange(repeats.sum()) + np.repeat(shift, repeats)
-        entries = np.repeat(columns_a[chunk].astype(np.int64) * group_size, repeats)
-        entries += columns_b[partners]
-        x, y = np.repeat(ratings_a[chunk], repeats), ratings_b[partners]
-        for total, amounts in zip(sums, (1.0, x, y, x * x, y * y, x * y)):
-            np.add.at(total, entries, amounts)
+        left = np.repeat(chunk, repeats)
+        right = np.arange(len(left)) + np.repeat(shift, repeats)
+        ordered = slots_a[left] < slots_b[right]
+        left, right = left[ordered], right[ordered]
+        x, y = ratings_a[left], ratings_b[right]
+        if len(x):
+            terms = np.ones(len(x)), x, y, x * x, y * y, x * y
+            yield pa.table([slots_a[left], slots_b[right], *terms], schema=schema)

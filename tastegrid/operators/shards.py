@@ -12,13 +12,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastegrid.functions.arrow import numbers, to_lists
 from tastegrid.model import Model
 from tastegrid.operators import tiles
 from tastegrid.operators.descent import LiveVectors, descend
 from tastegrid.operators.factors import VECTOR_KEY
-from tastegrid.scaling.aggregates import sum_vectors
 from tastegrid.scaling.cells import pack_groups, run_cells, vectors_for
 from tastegrid.scaling.scratch import materialize
 from tastegrid.schemas import PAIR
@@ -31,8 +31,8 @@ def train_in_shards(ratings: DataFrame, model: Model, epochs: int) -> DataFrame:
     packing = pack_groups(ratings, "user_id", "item_id", settings.shard_ratings)
     shards = materialize(packing.rows.selectExpr("*", f"{tiles.stratum(settings)} AS stratum"))
     factors = model.factors.selectExpr(*VECTOR_KEY, "0L AS n_visits", "features")
-    for _ in range(epochs):
-        start = Model(materialize(factors))
+    for epoch in range(epochs):
+        start = Model(materialize(factors) if epoch else factors)
         copies = run_cells(
             partial(_train_shard, settings=settings),
             "side STRING, id BIGINT, is_shared BOOLEAN, n_visits BIGINT, features ARRAY<DOUBLE>",
@@ -41,7 +41,7 @@ def train_in_shards(ratings: DataFrame, model: Model, epochs: int) -> DataFrame:
             users=_shard_copies(shards, "user_id", start.users),
             items=_shard_copies(shards, "item_id", start.items),
         )
-        averaged = _average_copies(materialize(copies.where("n_visits > 0")))
+        averaged = _average_copies(materialize(copies.where("n_visits > 0")), settings.rank)
         factors = start.factors.join(averaged, VECTOR_KEY, "left").selectExpr(
             *VECTOR_KEY,
             "n_visits + coalesce(n_steps, 0) AS n_visits",
@@ -68,12 +68,9 @@ def _train_shard(
         yield sides, live.ids, np.isin(live.ids, shared), live.n_visits, to_lists(live.matrix)
 
 
-def _average_copies(copies: DataFrame) -> DataFrame:
+def _average_copies(copies: DataFrame, rank: int) -> DataFrame:
     """Average the copies of a vector that several shards trained, weighted by their steps."""
-    weighted = copies.where("is_shared").selectExpr(
-        *VECTOR_KEY, "n_visits AS n_steps", "transform(features, x -> x * n_visits) AS total"
-    )
-    shared = sum_vectors(weighted, VECTOR_KEY, "total", "n_steps").selectExpr(
-        *VECTOR_KEY, "n_steps", "transform(total, x -> x / n_steps) AS average"
-    )
-    return shared.union(copies.where("NOT is_shared").drop("is_shared"))
+    means = ", ".join(f"sum(n_visits * get(features, {k})) / sum(n_visits)" for k in range(rank))
+    shared = copies.where("is_shared").groupBy(*VECTOR_KEY)
+    averaged = shared.agg(F.expr("sum(n_visits) AS n_steps"), F.expr(f"array({means}) AS average"))
+    return averaged.union(copies.where("NOT is_shared").drop("is_shared"))

@@ -31,34 +31,42 @@ _DWARFING = 100
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str | Sequence[str],
-    how: str = "left",
-    row_bytes: int | None = None,
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Add the columns of `table`, which has one row per key, after those of `rows`.
 
-    The table is broadcast if it passes a size check. Otherwise both sides are shuffled, with the
-    hot keys salted. Sampling only finds those keys; every row is joined.
+    The table is broadcast if it passes Spark's size check. Otherwise both sides are shuffled, with
+    the hot keys salted. Sampling only finds those keys; every row is joined.
 
     Args:
         how: "left" keeps the rows without a match, "inner" drops them.
-        row_bytes: The size of one row of the table. With it, a table that fails Spark's own check
-            is counted, and still broadcast if it is within `BROADCAST_BYTES`.
     """
     key = [key] if isinstance(key, str) else list(key)
-    if rows.isStreaming:
+    if rows.isStreaming or is_auto_broadcast(table):
         joined = rows.join(table, key, how)
-    elif (whole := _broadcast_if_it_fits(table, row_bytes)) is not None:
-        joined = rows.join(whole, key, how)
-    elif is_skew_safe(rows):
-        joined = rows.join(_narrowed(table, rows, key), key, how)
     else:
-        joined = _salted_join(rows, _narrowed(table, rows, key), key, how)
+        if not is_small(table) and input_bytes(table) > _DWARFING * input_bytes(rows):
+            table = narrow_to(table, rows.select(*key))
+        join = DataFrame.join if is_skew_safe(rows) else _salted_join
+        joined = join(rows, table, key, how)
     return joined.selectExpr(*_columns(rows), *_columns(table, without=key))
 
 
+def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most rows of a table that match none of the keys, without shuffling the table.
+
+    The keys become a Bloom filter, a table of 64-bit words. There are never more words than may be
+    broadcast, and each serves about ten keys well.
+    """
+    keys = keys.to(table.select(*keys.columns).schema.toNullable())
+    key = ", ".join(_columns(keys))
+    word = f"pmod(xxhash64({key}), {max(1, _broadcast_capacity(keys, row_bytes=16))})"
+    bits = " | ".join(f"shiftleft(1L, hash({key}) >> {shift})" for shift in (0, 6, 12))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    is_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return table.join(F.broadcast(words), is_set, "left_semi")
+
+
 def lookup_two(
     rows: DataFrame, tables: dict[str, DataFrame], how: str, row_bytes: int
 ) -> DataFrame:
@@ -70,12 +78,14 @@ def lookup_two(
     (first_key, first), (key, second) = tables.items()
     columns = [*_columns(rows), *_columns(first, without=[first_key])]
     values = _columns(second, without=[key])
-    whole = second if rows.isStreaming else _broadcast_if_it_fits(second, row_bytes)
-    if whole is not None:
+    capacity = _broadcast_capacity(second, row_bytes)
+    left_to_spark = rows.isStreaming or is_auto_broadcast(second)
+    if left_to_spark or second.count() <= capacity:
+        whole = second if left_to_spark else F.broadcast(second)
         joined = lookup(rows, first, first_key, how).join(whole, key, how)
         return joined.selectExpr(*columns, *values)
 
-    popular = _busiest_keys(rows, [key], _broadcast_capacity(rows, row_bytes)).select(key)
+    popular = _busiest_keys(rows, [key], capacity).select(key)
     second = second.selectExpr(key, f"struct({', '.join(values)}) AS _rare")
     head = second.join(F.broadcast(popular), key).toDF(key, "_popular")
     rare_rows = lookup(rows.join(F.broadcast(popular), key, "left_anti"), second, key)
@@ -94,23 +104,6 @@ def _broadcast_capacity(frame: DataFrame, row_bytes: int) -> int:
     return limit(frame.sparkSession, BROADCAST_BYTES) // (row_bytes + _ROW_OVERHEAD_BYTES)
 
 
-def _broadcast_if_it_fits(table: DataFrame, row_bytes: int | None) -> DataFrame | None:
-    if is_auto_broadcast(table):
-        return table
-    if row_bytes is None:
-        return None
-    capacity = _broadcast_capacity(table, row_bytes)
-    return F.broadcast(table) if table.count() <= capacity else None
-
-
-def _narrowed(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
-    """Cut a table that dwarfs the rows down to their keys, so that most of it isn't shuffled."""
-    if is_small(table) or input_bytes(table) < _DWARFING * input_bytes(rows):
-        return table
-    wanted = _broadcast_if_it_fits(rows.select(*key).distinct(), 8 * len(key))
-    return table if wanted is None else table.join(wanted, key, "left_semi")
-
-
 def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
     hot = _busiest_keys(rows, key, _MAX_HOT_KEYS, min_tasks=1)
     if hot.isEmpty():

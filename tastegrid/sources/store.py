@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tastegrid.scaling.aggregates import last_per_key
-from tastegrid.scaling.joins import lookup
-from tastegrid.scaling.limits import input_bytes, is_small
-from tastegrid.scaling.scratch import arrow_schema, small_table, write_parquet
+from tastegrid.scaling.joins import lookup, narrow_to
+from tastegrid.scaling.limits import input_bytes, is_auto_broadcast, is_small
+from tastegrid.scaling.scratch import arrow_schema, materialize, small_table, write_parquet
 from tastegrid.scaling.threads import Background
 from tastegrid.sources.folder import Folder
 
@@ -144,9 +144,9 @@ class Store:
         """Read written layers as one table, in which every key has its winning row."""
         rows = self._scan(table, [folder for layer in layers for folder in layer])
         if keys is not None:
-            # Counting the keys pays off where broadcasting them spares a large table the shuffle.
-            key_bytes = None if is_small(rows) else 8 * len(keys.columns)
-            rows = lookup(rows, keys, keys.columns, "inner", key_bytes)
+            if not is_small(rows) and not is_auto_broadcast(keys):
+                rows = materialize(narrow_to(rows, keys))
+            rows = lookup(rows, keys, keys.columns, "inner")
         if table.key and len(layers) > 1:
             rows = last_per_key(rows, table.key, table.order_by or ["_layer"])
         return rows.selectExpr(*table.columns)

@@ -1,7 +1,7 @@
 """Keeping the rating matrix, and figures derived from it, current as ratings arrive.
 
 A batch writes only the pairs that it holds. Finding their earlier ratings takes a scan of the
-matrix, but no shuffle of it as long as the batch's pairs are few enough to be broadcast.
+matrix, of which only the rows that pass a Bloom filter of the batch are shuffled.
 """
 
 from pyspark.sql import DataFrame

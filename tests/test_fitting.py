@@ -10,12 +10,13 @@ from tastegrid.operators.explain import explain_requests
 from tastegrid.operators.least_squares import Penalty
 from tastegrid.operators.score_matrix import score_all
 from tastegrid.plans.catalog import sql_of
+from tastegrid.scaling import limits
 from tastegrid.scaling.scratch import small_table
 from tastegrid.sources.tables import Tables
 from tests.support import brute_force, built_tables
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.jobs import check_job, load
-from tests.support.spark import model_of, rows_of
+from tests.support.spark import model_of, rows_of, session_settings
 
 
 def test_a_fit_needs_a_penalty():
@@ -34,9 +35,11 @@ def test_a_folds_own_ratings_do_not_reach_its_predictions(spark, awkward_dir):
     assert predictions_of_fold_zero(lambda r: r) == predictions_of_fold_zero(lambda r: 6 - r)
 
 
-def test_correlations_do_not_depend_on_the_item_groups(spark, awkward_dir):
-    neighbors = co_rated_items(Tables(spark, awkward_dir).observed_ratings(), group_size=7)
-    assert_matches_sql(neighbors, sql_of("co_rated_items"), awkward_dir)
+@pytest.mark.usefixtures("tight_limits")
+def test_correlations_do_not_depend_on_groups_and_shards(spark, awkward_dir):
+    with session_settings(spark, {limits.CELL_ROWS: 16}):
+        neighbors = co_rated_items(Tables(spark, awkward_dir).observed_ratings(), group_size=7)
+        assert_matches_sql(neighbors, sql_of("co_rated_items"), awkward_dir)
 
 
 def test_an_item_whose_common_ratings_are_all_equal_has_no_neighbor(spark):

@@ -130,6 +130,14 @@ def test_a_forgetful_model_follows_a_change_of_taste(spark, tmp_path):
     assert errors[0.1] < errors[1.0] / 2
 
 
+def test_a_stream_can_be_trained_in_shards(spark, awkward_dir):
+    progress = JOBS["resume_training"](spark, awkward_dir, settings=Settings(shard_ratings=200))
+    exact = brute_force.resume_training(load(awkward_dir))
+    for sharded_row, exact_row in zip(sorted(rows_of(progress)), exact, strict=True):
+        assert sharded_row[:4] == exact_row[:4]
+        assert sharded_row[4] < 1.5 * exact_row[4]
+
+
 def test_a_small_batch_writes_only_the_vectors_that_it_moves(spark, store):
     chance = np.random.default_rng(0)
     vectors = {(side, key): chance.random(4) for side in "uv" for key in range(50)}
