@@ -17,7 +17,7 @@ BLOCK_VECTORS = "spark.tastegrid.blockVectors"
 # Ratings that one training task streams through.
 TRAINING_TASK_RATINGS = "spark.tastegrid.trainingTaskRatings"
 
-# A counted table up to this size in memory may be sent to every executor.
+# Up to this much of a table, counted or cut to size, may be sent to every executor.
 BROADCAST_BYTES = "spark.tastegrid.broadcastBytes"
 
 _DEFAULTS = {
