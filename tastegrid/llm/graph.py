@@ -8,7 +8,7 @@ from tastegrid.scaling.joins import lookup
 from tastegrid.scaling.limits import BROADCAST_BYTES, limit
 from tastegrid.scaling.scratch import materialize
 
-_BROADCAST_BYTES_PER_ID = 64
+_BROADCAST_BYTES_PER_ROW = 80
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,22 +21,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     Args:
         links: Two columns of ids. Loops, repeated links and links with a null are ignored.
     """
-    edges = _downward(links.toDF("a", "b").withColumn("moved", F.lit(True)))
-    while not edges.where("moved").isEmpty():
-        parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        known = lookup(lookup(edges, parents, "high"), parents.toDF("low", "above"), "low")
-        lifted = known.selectExpr(
-            "if(low = parent, high, parent) AS a",
-            "coalesce(above, low) AS b",
-            "low != parent OR above IS NOT NULL AS moved",
-        )
-        edges = _downward(lifted)
-    return edges.selectExpr("high AS node", "low AS component")
-
-
-def _downward(links: DataFrame) -> DataFrame:
-    ends = F.expr("greatest(a, b) AS high"), F.expr("least(a, b) AS low")
-    return materialize(links.where("a != b").groupBy(*ends).agg(F.max("moved").alias("moved")))
+    while True:
+        edges = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+        edges = materialize(edges.where("high != low").distinct())
+        ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, below)").groupBy("node")
+        nodes = ends.agg(F.expr("min(below) AS parent"), F.expr("count(*) = 1 AS is_leaf"))
+        children = materialize(nodes.where("parent IS NOT NULL"))
+        parents = children.drop("is_leaf")
+        if children.where("NOT is_leaf").isEmpty():
+            return parents.toDF("node", "component")
+        known = lookup(edges, parents.toDF("high", "parent"), "high")
+        known = lookup(known, parents.toDF("low", "above"), "low")
+        links = known.selectExpr("if(low = parent, high, parent)", "coalesce(above, low)")
 
 
 def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
@@ -46,12 +42,14 @@ def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
     return labelled.selectExpr(*rows.columns, component, "smaller IS NULL AS kept")
 
 
-def match_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join with a column of ids. If a count shows them to be few, no row is moved."""
-    ids = materialize(ids.distinct())
-    few = ids.count() * _BROADCAST_BYTES_PER_ID <= limit(rows.sparkSession, BROADCAST_BYTES)
-    (key,) = ids.columns
-    return rows.join(F.broadcast(ids) if few else ids, rows[key] == ids[key], how)
+def id_list(ids: DataFrame) -> DataFrame:
+    """Write down a few columns of numbers, and broadcast them in joins if a count shows that safe.
+
+    Spark's own threshold is lower, and past it a join would move every text that it filters.
+    """
+    ids = materialize(ids)
+    few = ids.count() * _BROADCAST_BYTES_PER_ROW <= limit(ids.sparkSession, BROADCAST_BYTES)
+    return F.broadcast(ids) if few else ids
 
 
 def merge_labels(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

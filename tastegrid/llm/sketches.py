@@ -70,7 +70,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles, as sorted 64-bit hashes."""
     words = split_words(texts)
     distinct, places = words.distinct()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_pylist()), np.uint64)[places]
+    each = distinct.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, each), np.uint64, len(each))[places]
     words_left = np.repeat(words.bounds[1:], np.diff(words.bounds)) - np.arange(len(hashes))
     shingles = hashes.copy()
     for ahead in range(1, width):

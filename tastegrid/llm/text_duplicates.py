@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm import sketches
-from tastegrid.llm.graph import connected_components, match_ids, merge_labels, with_components
+from tastegrid.llm.graph import connected_components, id_list, merge_labels, with_components
 from tastegrid.llm.sketches import Similarity
 from tastegrid.llm.texts import chunks, ids_and_texts, lists, owners, spans_by_size
 from tastegrid.llm.tiles import cut_into_tiles, map_tiles
@@ -83,11 +83,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     """
     groups = near_duplicates(docs, similarity).where("doc_id IS NOT NULL")
     counts = groups.groupBy("doc_id", "kept").count()
-    surplus = materialize(counts.where("NOT kept OR count > 1"))
-    single = match_ids(docs, surplus.select("doc_id"), "left_anti")
+    surplus = id_list(counts.where("NOT kept OR count > 1").select("doc_id", "kept"))
+    single = docs.join(surplus, docs.doc_id == surplus.doc_id, "left_anti")
     if surplus.where("kept").isEmpty():
         return single
-    repeated = match_ids(docs, surplus.where("kept").select("doc_id"), "left_semi")
+    repeated = docs.join(surplus, (docs.doc_id == surplus.doc_id) & surplus.kept, "left_semi")
     first = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
     return single.union(repeated.groupBy("doc_id").agg(first).select("row.*"))
 
@@ -113,9 +113,9 @@ def _links_between_sets(
 ) -> DataFrame:
     """Enough confirmed links between documents with different sets to connect every component."""
     members = _shared_buckets(sets)
-    candidates = materialize(members.select("doc_id").distinct())
-    profiles = match_ids(sets.select("doc_id", "keys", "sketch"), candidates, "left_semi")
-    texts = materialize(match_ids(texts, candidates, "left_semi").distinct())
+    candidates = id_list(members.select("doc_id").distinct())
+    profiles = sets.select("doc_id", "keys", "sketch").join(candidates, "doc_id", "left_semi")
+    texts = materialize(texts.join(candidates, "doc_id", "left_semi").distinct())
 
     def confirmed(seats: DataFrame) -> DataFrame:
         seats = seats.join(profiles, "doc_id").select(*_SEAT_COLUMNS)
@@ -135,12 +135,12 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     """
     weight = f"n_shingles + {_SHINGLES_PER_ROW} AS weight"
     members = sets.selectExpr("doc_id", weight, "posexplode(keys) AS (band, bucket)")
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = materialize(match_ids(members, shared, "left_semi"))
     buckets = members.groupBy("bucket").agg(
-        F.expr("min_by(doc_id, xxhash64(doc_id)) AS leader"), F.expr("sum(weight) AS bucket_weight")
+        F.expr("min_by(doc_id, xxhash64(doc_id)) AS leader"),
+        F.expr("sum(weight) AS bucket_weight"),
+        F.expr("count(*) > 1 AS is_shared"),
     )
-    return materialize(lookup(members, materialize(buckets), "bucket"))
+    return materialize(members.join(id_list(buckets.where("is_shared").drop("is_shared")), "bucket"))
 
 
 def _seats_by_leader(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -162,13 +162,14 @@ def _seats_across(components: DataFrame, members: DataFrame, block_shingles: int
     labelled = lookup(members, components.toDF("doc_id", "root"), "doc_id")
     component = "coalesce(root, doc_id) AS component"
     members = materialize(labelled.selectExpr("bucket group", "band", "doc_id", "weight", component))
-    sizes = members.groupBy("group", "component").count()
-    buckets = sizes.groupBy("group").agg(
-        F.expr("max_by(component, count) AS largest"), F.expr("count(*) > 1 AS mixed")
+    parts = members.groupBy("group", "component").agg(F.expr("sum(weight) AS weight"))
+    loads = parts.groupBy("group").agg(
+        F.expr("max_by(component, weight) AS largest"),
+        F.expr("max(weight) AS passive_weight"),
+        F.expr("sum(weight) - max(weight) AS active_weight"),
     )
-    mixed = lookup(members, materialize(buckets.where("mixed")), "group", "inner")
-    mixed = materialize(mixed.selectExpr("*", "component != largest AS active"))
-    return cut_into_tiles(mixed, "doc_id", block_shingles)
+    mixed = loads.where("active_weight > 0")
+    return cut_into_tiles(members, mixed, "component != largest", "doc_id", block_shingles)
 
 
 class _Seats:

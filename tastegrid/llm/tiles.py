@@ -10,34 +10,32 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tastegrid.scaling.joins import lookup
 from tastegrid.scaling.limits import stage_width
 from tastegrid.scaling.scratch import materialize
 
 
-def cut_into_tiles(rows: DataFrame, member: str, block_weight: int) -> DataFrame:
+def cut_into_tiles(
+    rows: DataFrame, loads: DataFrame, active: str, member: str, block_weight: int
+) -> DataFrame:
     """Add `tile` and `side`, repeating rows so that every pair to compare meets exactly once.
 
+    An active row is compared with all rows of its `group`, any other only with the active ones.
+
     Args:
-        rows: They have `group`, `weight` and `active`. An active row is compared with all rows of
-            its group, any other only with the active ones.
+        loads: The groups to cut, with their positive `active_weight` and their `passive_weight`.
+        active: An SQL condition over both tables.
         member: The column that tells the rows of a group apart.
         block_weight: About how much weight each of the two blocks of a tile has.
     """
-    sizes = rows.groupBy("group").agg(
-        F.expr(f"ceil(sum(if(active, weight, 0)) / {block_weight}) AS n_active"),
-        F.expr(f"ceil(sum(if(active, 0, weight)) / {block_weight}) AS n_passive"),
-        F.expr("count(*) AS n_rows"),
-    )
-    sizes = materialize(sizes.where("n_active > 0 AND n_rows > 1").drop("n_rows"))
+    sizes = (f"ceil({kind}_weight / {block_weight}) AS n_{kind}" for kind in ("active", "passive"))
     draw = f"xxhash64({member})"
-    block = f"if(active, pmod({draw}, n_active), n_active + pmod({draw}, n_passive)) AS block"
-    other = "explode(sequence(0, n_active + if(active, n_passive, 0) - 1)) AS other"
+    block = f"if({active}, pmod({draw}, n_active), n_active + pmod({draw}, n_passive)) AS block"
+    other = f"explode(sequence(0, n_active + if({active}, n_passive, 0) - 1)) AS other"
     tile = "xxhash64(group, least(block, other), greatest(block, other)) AS tile"
     return (
-        lookup(rows, sizes, "group", "inner")
+        lookup(rows, materialize(loads.selectExpr("*", *sizes)), "group", "inner")
         .selectExpr("*", block, other)
         .selectExpr(*rows.columns, tile, "int(sign(block - other)) AS side")
     )

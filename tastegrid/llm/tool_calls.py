@@ -42,16 +42,15 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         tools: As `TOOLS`, with a JSON Schema in `parameters`. Of several, the greatest applies.
     """
     events = _events(messages)
-    calls = materialize(_mark_first(events.where("kind = 'call'")))
-    results = materialize(_mark_first(events.where("kind = 'result'")))
+    marked = materialize(_mark_first(events.where("kind != 'message'")))
+    calls, results = marked.where("kind = 'call'"), marked.where("kind = 'result'")
     answers = results.where("is_first").selectExpr(*_CALL, "text AS result", "true AS answered")
     # Each side has an id at most once, so this join cannot be skewed.
     exchanges = calls.where("is_first").join(answers.hint("shuffle_hash"), _CALL, "left")
     exchanges = exchanges.join(_dependency_order(calls.where("is_first")), _CALL, "left")
     exchanges = exchanges.unionByName(calls.where("NOT is_first"), allowMissingColumns=True)
 
-    called = calls.where("is_first").selectExpr(*_CALL, "true AS called")
-    strays = lookup(results, called, _CALL).where("NOT is_first OR called IS NULL")
+    strays = results.where("NOT (is_first AND called)")
     steps = (
         _call_steps(exchanges, tools)
         .unionByName(_stray_steps(strays))
@@ -90,10 +89,14 @@ def _events(messages: DataFrame) -> DataFrame:
 
 
 def _mark_first(events: DataFrame) -> DataFrame:
-    named = events.where("call_id IS NOT NULL")
-    earliest = materialize(named.groupBy(*_CALL).agg(F.min("position").alias("earliest")))
-    marked = lookup(events, earliest, _CALL)
-    return marked.selectExpr(*events.columns, "position <=> earliest AS is_first")
+    """Add whether a call or result `is_first` of its kind with its id, and that id is `called`."""
+    earliest = events.where("call_id IS NOT NULL").groupBy(*_CALL).agg(
+        F.expr("min(position) FILTER (WHERE kind = 'call') AS first_call"),
+        F.expr("min(position) FILTER (WHERE kind = 'result') AS first_result"),
+    )
+    is_first = "position <=> first_call OR position <=> first_result AS is_first"
+    marked = lookup(events, materialize(earliest), _CALL)
+    return marked.selectExpr(*events.columns, is_first, "first_call IS NOT NULL AS called")
 
 
 def _dependency_order(calls: DataFrame) -> DataFrame:

@@ -101,10 +101,13 @@ def _findings(
     seats = (
         materialize(vectors.mapInArrow(place, schema))
         .selectExpr("*", "explode(array_append(visits, home)) AS cell")
-        .selectExpr("*", "xxhash64(kind, cell) AS group", "cell = home AS active", "1 AS weight")
+        .selectExpr("*", "xxhash64(kind, cell) AS group", "cell = home AS at_home")
     )
-    tiles = cut_into_tiles(seats, "fingerprint", block_rows)
-    tiles = tiles.drop("kind", "cell", "group", "active", "weight")
+    loads = seats.groupBy("group").agg(
+        F.expr("count_if(at_home) AS active_weight"), F.expr("count_if(NOT at_home) passive_weight")
+    )
+    tiles = cut_into_tiles(seats, loads.where("active_weight > 0"), "at_home", "fingerprint", block_rows)
+    tiles = tiles.drop("kind", "cell", "group", "at_home")
     return materialize(map_tiles(tiles, partial(_compare, threshold), _FINDINGS))
 
 
