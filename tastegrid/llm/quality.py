@@ -7,6 +7,8 @@ the ledger is built without a shuffle.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,35 +130,49 @@ def ablate_rules(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> Da
 
 
 def _with_failures(rows: DataFrame, key: str) -> DataFrame:
-    window = ", ".join(f"words[i + {ahead}]" for ahead in range(_WINDOW_WORDS))
-    last_start = f"size(words) - {_WINDOW_WORDS}"
-    split = _computed_once(
+    spaced = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(9, 14), "text")
+    parts = _computed_once(
         rows.selectExpr(key, "coalesce(text, '') AS text"),
-        words=f"regexp_extract_all(text, r'{_WORD}', 0)",
+        words=f"array_remove(split({spaced}, ' '), '')",
         lines=f"filter(split(text, '\\n'), line -> line RLIKE r'{_WORD}')",
+        # Characters are classified in what is left without the commonest, a small part of a text.
+        marked="regexp_replace(text, '[a-z ]+', '')",
     )
-    windowed = _computed_once(
-        split,
-        word_chars="length(concat_ws('', words))",
-        windows=f"""if({last_start} < 0, array(),
-            transform(sequence(0, {last_start}), i -> concat_ws(' ', {window})))""",
-    )
+    forms = product((str.lower, str.capitalize), INSULTS, ("", "s", ",", ".", "!"))
+    insults = ", ".join(f"'{case(word)}{ending}'" for case, word, ending in forms)
     measured = _computed_once(
-        windowed,
+        parts.drop("text"),
         n_words="size(words)",
-        n_symbols="regexp_count(text, r'[#*$%&|<>]')",
+        word_chars="length(concat_ws('', words))",
+        n_symbols="regexp_count(marked, r'[#*$%&|<>]')",
         n_lines="size(lines)",
         n_dup_lines="size(lines) - size(array_distinct(lines))",
+        n_other=r"regexp_count(marked, r'[^\p{L}\p{M}\x09-\x0D]')",
+        n_capitals=r"regexp_count(marked, r'\p{Lu}')",
+        n_insults=f"size(array_intersect(words, array({insults})))",
+        windows=_window_hashes("words"),
+    )
+    measured = _computed_once(
+        measured.drop("words", "lines", "marked"),
+        n_letters="word_chars - n_other",
         n_repeat_words=f"if(size(array_distinct(windows)) = size(windows), 0, {_REPEATED_WORDS})",
-        n_letters=r"word_chars - regexp_count(text, r'[^\p{L}\p{M}\x20\x09-\x0D]')",
-        n_capitals=r"regexp_count(text, r'\p{Lu}')",
-        n_insults=rf"regexp_count(text, r'(?i)\b(?:{'|'.join(INSULTS)})s?\b')",
     )
     ledger = measured.select(key, *(F.col(name).cast("long") for name in MEASUREMENTS))
     bits = (f"if({fails}, {mask_of([rule])}L, 0L)" for rule, fails in RULES.items())
     return ledger.withColumn("failures", F.expr(" | ".join(bits)))
 
 
+def _window_hashes(words: str) -> str:
+    """SQL for a 64-bit hash of every run of eight words, made from those of one, two and four."""
+    hashes = f"transform({words}, word -> xxhash64(word))"
+    for width in 1, 2, 4:
+        n_runs = f"greatest(size(runs) - {width}, 0)"
+        halves = f"slice(runs, 1, {n_runs}), slice(runs, {width + 1}, {n_runs})"
+        doubled = f"zip_with({halves}, (first, second) -> first ^ shiftleft(second, {width}))"
+        hashes = f"transform(array({hashes}), runs -> {doubled})[0]"
+    return hashes
+
+
 # Sorting brings equal windows together. Those with an equal neighbor are put back in text order,
 # where each adds the words that the one before it did not cover.
 _REPEATED_WORDS = f"""
