@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
-    """Add `component_id`, the smallest id that links lead to, and `kept` where that is the row's."""
+    """Add `component_id`, the smallest id that links lead to, and `kept` if that is the row's."""
     labelled = lookup(rows, connected_components(links).toDF(key, "smaller"), key)
     component = f"coalesce(smaller, {key}) AS component_id"
     return labelled.selectExpr(*rows.columns, component, "smaller IS NULL AS kept")

@@ -197,7 +197,7 @@ def _run_at(bounds: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _by_text(text_bounds: np.ndarray, name: str, words: np.ndarray, **fields) -> pa.ListArray:
-    """Group findings at ascending words by text, and count each one's word from its text's start."""
+    """Group findings at ascending words by text, and count their words from the text's start."""
     within = words - text_bounds[_run_at(text_bounds, words)]
     findings = pa.record_batch({name: within, **fields}).to_struct_array()
     return lists(findings, np.searchsorted(words, text_bounds))

@@ -28,7 +28,9 @@ class Evidence:
     n_spans: np.ndarray
 
     @classmethod
-    def of(cls, log_likelihoods: np.ndarray, weights: np.ndarray, n_spans: np.ndarray) -> "Evidence":
+    def of(
+        cls, log_likelihoods: np.ndarray, weights: np.ndarray, n_spans: np.ndarray
+    ) -> "Evidence":
         relative = np.exp(log_likelihoods - log_likelihoods.max(axis=0))
         return cls(np.maximum(relative, _LEAST_LIKELIHOOD), weights + _LEAST_LIKELIHOOD, n_spans)
 

@@ -87,7 +87,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     Words are split at ASCII white space, and lines at line feeds; only lines with a word count.
     `n_dup_lines` counts lines equal to an earlier one, and `n_repeat_words` the words in any run of
     eight that the text has more than once. A null or empty text measures zero throughout and is
-    too short. Each row is measured whole and on its own, whatever its id. Other columns are ignored.
+    too short. Each row is measured whole and alone, whatever its id. Other columns are ignored.
     """
     return _with_failures(spread(docs.select("doc_id", "text"), "doc_id"), "doc_id")
 

@@ -84,7 +84,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def minhash_samples(sets: list[np.ndarray], n_samples: int) -> np.ndarray:
-    """One row per set: its least element under each of some fixed permutations; 0 if it is empty."""
+    """One row per set: its least element under each of some fixed permutations, or 0 if empty."""
     sizes = np.array([len(members) for members in sets])
     starts = bounds_of(sizes)[:-1][sizes > 0]
     members = np.concatenate(sets).astype(np.uint32) | 1

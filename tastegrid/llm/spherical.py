@@ -16,7 +16,7 @@ _PRODUCT_SIZE = 1 << 22
 
 
 def unit_vectors(embeddings: pa.ListArray, width: int) -> np.ndarray:
-    """Scale finite, non-zero vectors to length 1 in double precision, then cut or pad to a width."""
+    """Scale finite, non-zero vectors to length 1 as doubles, then cut or pad them to a width."""
     values = embeddings.flatten().to_numpy().astype(np.float64)
     bounds = bounds_of(embeddings.value_lengths().to_numpy())
     row = owners(bounds)

@@ -92,7 +92,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     return single.union(repeated.groupBy("doc_id").agg(first).select("row.*"))
 
 
-def _profiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profiles(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _CHUNK_BYTES):
         sets = sketches.shingle_sets(chunk["text"], similarity.shingle_words)
         samples = sketches.minhash_samples(sets, similarity.samples)
@@ -140,7 +142,8 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
         F.expr("sum(weight) AS bucket_weight"),
         F.expr("count(*) > 1 AS is_shared"),
     )
-    return materialize(members.join(id_list(buckets.where("is_shared").drop("is_shared")), "bucket"))
+    shared = id_list(buckets.where("is_shared").drop("is_shared"))
+    return materialize(members.join(shared, "bucket"))
 
 
 def _seats_by_leader(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -161,7 +164,8 @@ def _seats_across(components: DataFrame, members: DataFrame, block_shingles: int
     """Tiles with all pairs of a bucket, but for those inside its largest component."""
     labelled = lookup(members, components.toDF("doc_id", "root"), "doc_id")
     component = "coalesce(root, doc_id) AS component"
-    members = materialize(labelled.selectExpr("bucket group", "band", "doc_id", "weight", component))
+    labelled = labelled.selectExpr("bucket AS group", "band", "doc_id", "weight", component)
+    members = materialize(labelled)
     parts = members.groupBy("group", "component").agg(F.expr("sum(weight) AS weight"))
     loads = parts.groupBy("group").agg(
         F.expr("max_by(component, weight) AS largest"),

@@ -106,7 +106,8 @@ def _findings(
     loads = seats.groupBy("group").agg(
         F.expr("count_if(at_home) AS active_weight"), F.expr("count_if(NOT at_home) passive_weight")
     )
-    tiles = cut_into_tiles(seats, loads.where("active_weight > 0"), "at_home", "fingerprint", block_rows)
+    inhabited = loads.where("active_weight > 0")
+    tiles = cut_into_tiles(seats, inhabited, "at_home", "fingerprint", block_rows)
     tiles = tiles.drop("kind", "cell", "group", "at_home")
     return materialize(map_tiles(tiles, partial(_compare, threshold), _FINDINGS))
 
@@ -126,7 +127,9 @@ def _place(
         yield rows.append_column("home", pa.array(home)).append_column("visits", visits)
 
 
-def _compare(threshold: float, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _compare(
+    threshold: float, rows: pa.RecordBatch, bounds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     sides, copies = rows["side"].to_numpy(), rows["n_copies"].to_numpy()
     n_near, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for start, end in pairwise(bounds.tolist()):

@@ -240,7 +240,7 @@ class WrittenFiles(datasource.WriterCommitMessage):
 
 @dataclass
 class WarcWriter(datasource.DataSourceArrowWriter):
-    """Every attempt of a task writes hidden files, and only those of the committed ones are shown."""
+    """Every attempt of a task writes hidden files, and only the committed ones are shown."""
 
     path: str
     level: int = 1
