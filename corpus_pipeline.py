@@ -20,7 +20,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, null and empty ones among them."""
+    """Drop the documents that the current quality policy rejects, null and empty ones too."""
     return quality.keep_passing(docs)
 
 
