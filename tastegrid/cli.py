@@ -54,7 +54,9 @@ def predict(spark: SparkSession, args: Arguments) -> None:
 def serve(spark: SparkSession, args: Arguments) -> None:
     """Answer the request files that appear in a folder, always with the newest model."""
     recommender = Recommender(spark, args.model)
-    recommender.predict_on_files(args.inbox, args.output, **_trigger(args)).awaitTermination()
+    answering = args.inbox, args.output, args.cold_start
+    recommender.predict_on_files(*answering, **_trigger(args)).awaitTermination()
+    serving.awaitTermination()
 
 
 def export_factors(spark: SparkSession, args: Arguments) -> None:
@@ -128,6 +130,8 @@ def build_parser() -> argparse.ArgumentParser:
         if action in (watch, serve):
             sub.add_argument("--interval", default="3 seconds", help="time between micro-batches")
             sub.add_argument("--once", action="store_true", help="stop after the files now there")
+        if action in (predict, serve):
+            sub.add_argument("--cold-start", choices=["null", "init"], default="null")
         return sub
 
     training = command(train, "files", "model")
@@ -137,8 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(watch, "inbox", "model")
     command(refine, "model").add_argument("--epochs", type=int, default=2)
     command(rmse, "files", "model")
-    predicting = command(predict, "files", "model", "output")
-    predicting.add_argument("--cold-start", choices=["null", "init"], default="null")
+    command(predict, "files", "model", "output")
     command(serve, "inbox", "model", "output")
     command(export_factors, "model", "output")
     command(export_scores, "model", "output")

@@ -3,37 +3,42 @@
 The correlations need six sums per pair of items, which are sparse matrix products. Items are cut
 into groups by popularity, a user's ratings within one group form a *strip*, and a task multiplies
 the strips of two groups and adds them up over many users before anything becomes a row.
+
+The sums are of the ratings' excess over the least common rating of each item. So they are zero
+exactly if all those ratings are equal, and lose no digits however close or large the ratings are.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrow import flattened, numbers
+from tastegrid.functions.arrow import flattened
 from tastegrid.operators.recommend import SIMILARITY_DECIMALS
-from tastegrid.scaling.joins import lookup
+from tastegrid.scaling.joins import lookup, meet_parts
 from tastegrid.scaling.limits import CELL_ROWS, limit, parts_needed, stage_width
-from tastegrid.scaling.ordering import index_rows
+from tastegrid.scaling.ordering import index_rows, place_within
 from tastegrid.scaling.scratch import arrow_schema, materialize
 from tastegrid.schemas import PAIR
-from tastegrid.session import use_fast_arrow_batches
-
-_SUMS = ("n", "x", "y", "xx", "yy", "xy")
-_PARTIAL_SUMS = f"a BIGINT, b BIGINT, {', '.join(f'{name} DOUBLE' for name in _SUMS)}"
 
-# A spread below this share of the raw sum of squares is what rounding leaves of equal ratings.
-_NO_SPREAD = 1e-12
+_PARTIAL_SUMS = (
+    "a BIGINT, b BIGINT, least_x DOUBLE, least_y DOUBLE, "
+    "n DOUBLE, x DOUBLE, y DOUBLE, xx DOUBLE, yy DOUBLE, xy DOUBLE"
+)
 
 # Strips are streamed and carry no vectors, so a shard can be several times the size of a cell.
 _CELLS_PER_SHARD = 5
 
 _TERMS_AT_ONCE = 1 << 18
 
+# Inside a task, the slots a and b are the one number a * _SLOTS + b.
+_SLOTS = 1 << 31
+
 
 @dataclass(frozen=True)
 class _Layout:
@@ -44,6 +49,23 @@ class _Layout:
     n_shards: int
 
 
+class _Sums(NamedTuple):
+    """A count and the sums of two variables and their products, as arrays or as columns."""
+
+    n: np.ndarray | Column
+    x: np.ndarray | Column
+    y: np.ndarray | Column
+    xx: np.ndarray | Column
+    yy: np.ndarray | Column
+    xy: np.ndarray | Column
+
+    def shifted(self, dx: np.ndarray | Column, dy: np.ndarray | Column) -> "_Sums":
+        """The sums after adding `dx` to every x and `dy` to every y."""
+        x, y = self.x + self.n * dx, self.y + self.n * dy
+        xx, yy = self.xx + dx * (self.x + x), self.yy + dy * (self.y + y)
+        return _Sums(self.n, x, y, xx, yy, self.xy + dx * y + dy * self.x)
+
+
 def co_rated_items(
     ratings: DataFrame, k: int = 10, min_common: int = 5, group_size: int = 256
 ) -> DataFrame:
@@ -68,9 +90,8 @@ def co_rated_items(
     layout = _Layout(group_size, busy_groups, n_shards)
     sums = _pair_sums(lookup(ratings, slots, "item_id", "inner"), layout, min_common)
     correlated = (
-        sums.where(f"n >= {min_common}")
+        sums.where(f"n >= {min_common} AND x > 0 AND y > 0")
         .selectExpr("*", "n * xx - x * x AS spread_x", "n * yy - y * y AS spread_y")
-        .where(f"spread_x > {_NO_SPREAD} * n * xx AND spread_y > {_NO_SPREAD} * n * yy")
         .selectExpr("*", "try_divide(n * xy - x * y, sqrt(spread_x * spread_y)) AS similarity")
         .selectExpr("*", f"rint(similarity * 1e{SIMILARITY_DECIMALS}) AS compared")
         .where("compared > 0")
@@ -93,27 +114,32 @@ def co_rated_items(
     )
 
 
-def _pair_sums(slotted: DataFrame, layout: _Layout, min_common: int) -> DataFrame:
-    """The six sums for at least those slots `a < b` that have `min_common` common raters."""
+def strip_pairs(slotted: DataFrame, group_size: int) -> DataFrame:
+    """Every two strips of each user, with `group_a <= group_b`. A busy user spans many tasks."""
     strips = (
-        slotted.groupBy("user_id", F.expr(f"slot DIV {layout.group_size} AS group"))
+        slotted.groupBy("user_id", F.expr(f"slot DIV {group_size} AS group"))
         .agg(F.expr("collect_list(struct(slot, rating)) AS strip"))
         .selectExpr("user_id", "group", "strip.slot", "strip.rating")
     )
-    meetings = (
-        strips.toDF("user_id", "group_a", "slots_a", "ratings_a")
-        .join(strips.toDF("user_id", "group_b", "slots_b", "ratings_b"), "user_id")
-        .where("group_a <= group_b")
-    )
+    strips = materialize(place_within(strips, ["user_id"], ["group"]))
+    later = strips.toDF("user_id", "group_b", "slots_b", "ratings_b", "n_parts")
+    earlier = strips.toDF("user_id", "group_a", "slots_a", "ratings_a", "part")
+    return meet_parts(later, earlier, "user_id")
+
+
+def _pair_sums(slotted: DataFrame, layout: _Layout, min_common: int) -> DataFrame:
+    """The six sums for at least those slots `a < b` that have `min_common` common raters."""
+    meetings = strip_pairs(slotted, layout.group_size)
     n_shards = f"if(group_b < {layout.busy_groups}, {layout.n_shards}, 1)"
     shard = F.expr(f"pmod(xxhash64(user_id), {n_shards})")
-    use_fast_arrow_batches(slotted.sparkSession)
     schema = arrow_schema(_PARTIAL_SUMS)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sums in _add_up(batches, layout.group_size, schema):
-            is_partial = numbers(sums, "b") < layout.busy_groups * layout.group_size
-            yield from sums.filter(is_partial | (numbers(sums, "n") >= min_common)).to_batches()
+        for pairs, table in _add_up(batches, layout.group_size):
+            a, b = np.divmod(pairs, _SLOTS)
+            is_partial = b < layout.busy_groups * layout.group_size
+            wanted = is_partial | (_Sums(*table[2:]).n >= min_common)
+            yield pa.record_batch([a, b, *table], schema=schema).filter(wanted)
 
     partial_sums = (
         meetings.repartition(stage_width(slotted), "group_a", "group_b", shard)
@@ -122,28 +148,44 @@ def _pair_sums(slotted: DataFrame, layout: _Layout, min_common: int) -> DataFram
     )
     if not layout.busy_groups:
         return partial_sums
-    return partial_sums.groupBy("a", "b").agg(*(F.expr(f"sum({s}) AS {s}") for s in _SUMS))
+    pair = Window.partitionBy("a", "b")
+    shifts = {f"d{v}": F.col(f"least_{v}") - F.min(f"least_{v}").over(pair) for v in "xy"}
+    shifted = _Sums(*map(F.col, _Sums._fields)).shifted(F.col("dx"), F.col("dy"))
+    totals = (F.sum(column).alias(name) for name, column in shifted._asdict().items())
+    return partial_sums.withColumns(shifts).groupBy("a", "b").agg(*totals)
 
 
 def _add_up(
-    batches: Iterator[pa.RecordBatch], group_size: int, schema: pa.Schema
-) -> Iterator[pa.Table]:
-    """Sum the products of strips that are sorted by their groups, holding only the open groups."""
-    held = schema.empty_table()
-    for products in chain.from_iterable(_products(batch, schema) for batch in batches):
-        by_pair = pa.concat_tables([held, products]).group_by(["a", "b"], use_threads=False)
-        sums = by_pair.aggregate([(name, "sum") for name in _SUMS]).rename_columns(schema.names)
-        in_last_a, in_last_b = (
-            numbers(sums, slot) // group_size == products[slot][-1].as_py() // group_size
-            for slot in "ab"
-        )
-        held = sums.filter(in_last_a & in_last_b)
-        yield sums.filter(~(in_last_a & in_last_b))
-    yield held
-
-
-def _products(strips: pa.RecordBatch, schema: pa.Schema) -> Iterator[pa.Table]:
-    """The terms of the outer product of each row's two strips, a bounded number at a time."""
+    batches: Iterator[pa.RecordBatch], group_size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sum the products of strips that are sorted by their groups, holding only the open groups.
+
+    Gives pairs of slots, and a table with a row for each other column of `_PARTIAL_SUMS`.
+    """
+    pairs, table = np.zeros(0, np.int64), np.zeros((2 + len(_Sums._fields), 0))
+    for term_pairs, x, y in chain.from_iterable(map(_products, batches)):
+        encoded = pa.array(np.concatenate([pairs, term_pairs])).dictionary_encode()
+        n_held, pairs = len(pairs), encoded.dictionary.to_numpy()
+        places = encoded.indices.to_numpy()[n_held:]
+        least = np.full((2, len(pairs)), np.inf)
+        least[:, :n_held] = table[:2]
+        np.minimum.at(least[0], places, x)
+        np.minimum.at(least[1], places, y)
+        x, y = x - least[0, places], y - least[1, places]
+        terms = np.ones(len(x)), x, y, x * x, y * y, x * y
+        sums = np.array([np.bincount(places, term, len(pairs)) for term in terms])
+        sums[:, :n_held] += _Sums(*table[2:]).shifted(*(table[:2] - least[:, :n_held]))
+        table = np.concatenate([least, sums])
+
+        groups = np.array(np.divmod(pairs, _SLOTS)) // group_size
+        is_open = (groups == groups[:, places[-1:]]).all(axis=0)
+        yield pairs[~is_open], table.compress(~is_open, axis=1)
+        pairs, table = pairs[is_open], table.compress(is_open, axis=1)
+    yield pairs, table
+
+
+def _products(strips: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The outer product of each row's two strips, as slots and ratings, a part at a time."""
     slots_a, lengths_a = flattened(strips, "slots_a")
     slots_b, lengths_b = flattened(strips, "slots_b")
     ratings_a, ratings_b = flattened(strips, "ratings_a")[0], flattened(strips, "ratings_b")[0]
@@ -157,7 +199,5 @@ def _products(strips: pa.RecordBatch, schema: pa.Schema) -> Iterator[pa.Table]:
         right = np.arange(len(left)) + np.repeat(shift, repeats)
         ordered = slots_a[left] < slots_b[right]
         left, right = left[ordered], right[ordered]
-        x, y = ratings_a[left], ratings_b[right]
-        if len(x):
-            terms = np.ones(len(x)), x, y, x * x, y * y, x * y
-            yield pa.table([slots_a[left], slots_b[right], *terms], schema=schema)
+        if len(left):
+            yield slots_a[left] * _SLOTS + slots_b[right], ratings_a[left], ratings_b[right]

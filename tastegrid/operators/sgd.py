@@ -28,7 +28,6 @@ from tastegrid.operators.shards import train_in_shards
 from tastegrid.operators.waves import Waves
 from tastegrid.scaling.scratch import arrow_schema, materialize
 from tastegrid.schemas import PAIR
-from tastegrid.session import use_fast_arrow_batches
 
 # Vectors are written down between legs, so losing an executor repeats at most this many stages.
 _WAVES_PER_LEG = 12
@@ -56,7 +55,7 @@ def sgd_step(ratings: DataFrame, model: Model) -> DataFrame:
 
 def sgd_stratum(ratings: DataFrame, model: Model, stratum: int) -> DataFrame:
     """Train on one stratum. Gives `side, id, n_visits, features` for every vector of the model."""
-    ratings = ratings.where(f"{tiles.stratum(model.settings)} = {stratum}")
+    ratings = _prepared(ratings, model).where(f"stratum = {stratum}")
     waves = replace(Waves.sized_for(ratings, model), blocks_per_group=1)
     return train_in_waves(ratings, model, waves, waves.of_stratum(stratum))
 
@@ -66,13 +65,14 @@ def sgd_epoch(ratings: DataFrame, model: Model, epochs: int = 1) -> DataFrame:
 
     Args:
         ratings: One row per pair, with an optional `weight` that scales its step. It is read
-            several times, so it should be a stored or materialized table.
+            several times, so it should be a stored or materialized table. If it has the model's
+            `stratum` as a partition column, each wave reads only its own partitions.
 
     Returns:
         `side, id, n_visits, features` for every vector of the model.
     """
     if model.settings.shard_ratings:
-        return train_in_shards(_weighted(ratings), model, epochs)
+        return train_in_shards(_prepared(ratings, model), model, epochs)
     waves = Waves.sized_for(ratings, model)
     return train_in_waves(ratings, model, waves, list(waves.of_pass()) * epochs)
 
@@ -81,7 +81,7 @@ def train_in_waves(
     ratings: DataFrame, model: Model, waves: Waves, sequence: Sequence[int]
 ) -> DataFrame:
     """Run the given waves one after another, with the result of `sgd_epoch`."""
-    ratings = _weighted(ratings).selectExpr("*", f"{waves.wave_of_rating()} AS wave")
+    ratings = _prepared(ratings, model).selectExpr("*", f"{waves.wave_of_rating()} AS wave")
     if len(waves.of_pass()) > _WAVES_PER_LEG:
         # With many waves, each should read its own ratings only.
         ratings = materialize(ratings.hint("rebalance", "wave"), partition_by=["wave"])
@@ -93,7 +93,7 @@ def train_in_waves(
             vectors = _run_leg(ratings, materialize(vectors) if leg_no else vectors, waves, leg)
             continue
         # Vectors that the leg doesn't visit stay behind instead of being shuffled in each wave.
-        visited = per_side(ratings.where(F.col("wave").isin(*leg))).distinct()
+        visited = per_side(_ratings_in(ratings, waves, leg)).distinct()
         marked = vectors.join(visited.selectExpr("*", "1 AS in_leg"), VECTOR_KEY, "left")
         marked = materialize(marked.fillna({"in_leg": 0}), partition_by=["in_leg"])
         trained = _run_leg(ratings, marked.where("in_leg = 1"), waves, leg)
@@ -112,12 +112,11 @@ def _run_leg(ratings: DataFrame, vectors: DataFrame, waves: Waves, leg: Sequence
         "n_visits",
         "features",
     )
-    use_fast_arrow_batches(vectors.sparkSession)
     order = waves.order_in_cell()
     train = partial(train_sorted, settings=waves.settings, schema=arrow_schema(_WAVE_ROWS))
     for wave in leg:
         vectors = (
-            vectors.union(ratings.where(f"wave = {wave}").drop("wave"))
+            vectors.union(_ratings_in(ratings, waves, [wave]))
             .repartitionById(waves.n_groups, F.expr(waves.cell_in(wave)))
             .sortWithinPartitions(*order)
             .mapInArrow(train, _WAVE_ROWS)
@@ -130,6 +129,13 @@ def _run_leg(ratings: DataFrame, vectors: DataFrame, waves: Waves, leg: Sequence
     )
 
 
-def _weighted(ratings: DataFrame) -> DataFrame:
+def _ratings_in(ratings: DataFrame, waves: Waves, wanted: Sequence[int]) -> DataFrame:
+    strata = sorted({stratum for wave in wanted for stratum in waves.strata_in(wave)})
+    own = ratings.where(F.col("stratum").isin(strata) & F.col("wave").isin(*wanted))
+    return own.drop("stratum", "wave")
+
+
+def _prepared(ratings: DataFrame, model: Model) -> DataFrame:
     weight = "double(weight)" if "weight" in ratings.columns else "1D"
-    return ratings.selectExpr(*PAIR, "rating", f"{weight} AS weight")
+    stratum = "stratum" if "stratum" in ratings.columns else tiles.stratum(model.settings)
+    return ratings.selectExpr(*PAIR, "rating", f"{weight} AS weight", f"{stratum} AS stratum")

@@ -1,9 +1,11 @@
-"""Gradient descent in independent shards whose vectors are averaged after each pass.
+"""Gradient descent in independent shards whose vectors are averaged after each stratum.
 
-A shard holds some users with all their ratings, and its own copy of the items they rated; a hot
-user is split over several shards like an item. A pass is one stage of any width, at the price of
-a result that differs from that of the exact order (Zinkevich et al., "Parallelized Stochastic
-Gradient Descent", NIPS 2010).
+A shard holds some users of one block with all their ratings, and its own copy of the items they
+rated; a hot user is split over several shards like an item. Within a stratum, blocks share no item,
+so only the shards of one block have copies to average. A pass takes one stage per stratum, each of
+any width, at the price of a result that differs from that of the exact order once blocks have
+several shards (McDonald et al., "Distributed Training Strategies for the Structured Perceptron",
+NAACL 2010).
 """
 
 from collections.abc import Iterator
@@ -11,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,58 +22,65 @@ from tastegrid.model import Model
 from tastegrid.operators import tiles
 from tastegrid.operators.descent import LiveVectors, descend
 from tastegrid.operators.factors import VECTOR_KEY
-from tastegrid.scaling.cells import pack_groups, run_cells, vectors_for
+from tastegrid.operators.ratings import per_side
+from tastegrid.scaling.cells import pack_groups, run_cells
 from tastegrid.scaling.scratch import materialize
 from tastegrid.schemas import PAIR
 from tastegrid.settings import Settings
 
+_COPIES = (
+    "side STRING, id BIGINT, n_visits BIGINT, features ARRAY<DOUBLE>, "
+    "n_steps BIGINT, is_shared BOOLEAN"
+)
+
 
 def train_in_shards(ratings: DataFrame, model: Model, epochs: int) -> DataFrame:
-    """Train on weighted ratings. Gives `side, id, n_visits, features` for every vector."""
-    settings = model.settings
-    packing = pack_groups(ratings, "user_id", "item_id", settings.shard_ratings)
-    shards = materialize(packing.rows.selectExpr("*", f"{tiles.stratum(settings)} AS stratum"))
+    """Train on ratings with `weight` and `stratum`, with the result of `sgd_epoch`."""
+    settings, blocks = model.settings, model.settings.num_blocks
+    packing = pack_groups(ratings, "user_id", "item_id", blocks * settings.shard_ratings)
+    cell = F.expr(f"cell * {blocks} + {tiles.user_block(settings)}")
+    shards = packing.rows.withColumn("cell", cell).hint("rebalance", "stratum")
+    shards = materialize(shards, partition_by=["stratum"])
+    strata = sorted(stratum for (stratum,) in shards.select("stratum").distinct().collect())
+
+    rated = per_side(shards).distinct().selectExpr("*", "true AS is_rated")
     factors = model.factors.selectExpr(*VECTOR_KEY, "0L AS n_visits", "features")
-    for epoch in range(epochs):
-        start = Model(materialize(factors) if epoch else factors)
-        copies = run_cells(
-            partial(_train_shard, settings=settings),
-            "side STRING, id BIGINT, is_shared BOOLEAN, n_visits BIGINT, features ARRAY<DOUBLE>",
-            packing.n_cells,
-            ratings=shards,
-            users=_shard_copies(shards, "user_id", start.users),
-            items=_shard_copies(shards, "item_id", start.items),
-        )
-        averaged = _average_copies(materialize(copies.where("n_visits > 0")), settings.rank)
-        factors = start.factors.join(averaged, VECTOR_KEY, "left").selectExpr(
-            *VECTOR_KEY,
-            "n_visits + coalesce(n_steps, 0) AS n_visits",
-            "coalesce(average, features) AS features",
-        )
-    return factors
+    marked = materialize(factors.join(rated, VECTOR_KEY, "left"))
+    vectors = marked.where("is_rated").drop("is_rated")
+    for stratum in strata * epochs:
+        own = shards.where(f"stratum = {stratum}")
+        vectors = _train_stratum(own, vectors, blocks * packing.n_cells, settings)
+    return vectors.union(marked.where("is_rated IS NULL").drop("is_rated"))
 
 
-def _shard_copies(shards: DataFrame, key: str, vectors: DataFrame) -> DataFrame:
-    copies = vectors_for(shards, key, vectors)
-    return copies.selectExpr("cell", f"id AS {key}", "0L AS n_visits", "features")
+def _train_stratum(
+    shards: DataFrame, vectors: DataFrame, n_shards: int, settings: Settings
+) -> DataFrame:
+    # A vector that sits this stratum out passes through some shard untouched.
+    anywhere = F.expr(f"coalesce(cell, int(pmod(xxhash64(id), {n_shards})))")
+    wanted = per_side(shards, "cell").distinct()
+    dealt = vectors.join(wanted, VECTOR_KEY, "left").withColumn("cell", anywhere)
+    train = partial(_train_shard, settings=settings)
+    copies = materialize(run_cells(train, _COPIES, n_shards, ratings=shards, vectors=dealt))
+    return _average_copies(copies, settings.rank)
 
 
-def _train_shard(
-    ratings: pa.Table, users: pa.Table, items: pa.Table, settings: Settings
-) -> Iterator[tuple]:
-    live_users = LiveVectors.of(users, "user_id", settings.rank)
-    live_items = LiveVectors.of(items, "item_id", settings.rank)
-    in_order = ratings.sort_by([(key, "ascending") for key in ("stratum", *PAIR)])
-    descend(live_users, live_items, in_order, settings)
+def _train_shard(ratings: pa.Table, vectors: pa.Table, settings: Settings) -> Iterator[tuple]:
+    sides = {side: vectors.filter(pc.equal(vectors["side"], side)) for side in "uv"}
+    users, items = (LiveVectors.of(rows, "id", settings.rank) for rows in sides.values())
+    descend(users, items, ratings.sort_by([(key, "ascending") for key in PAIR]), settings)
     split_users = numbers(ratings.filter(ratings["is_split"]), "user_id")
-    for side, live, shared in ("u", live_users, split_users), ("v", live_items, live_items.ids):
-        sides = pa.repeat(side, len(live.ids))
-        yield sides, live.ids, np.isin(live.ids, shared), live.n_visits, to_lists(live.matrix)
+    for side, live, elsewhere in ("u", users, split_users), ("v", items, items.ids):
+        n_steps = live.n_visits - numbers(sides[side], "n_visits")
+        is_shared = np.isin(live.ids, elsewhere) & (n_steps > 0)
+        features = to_lists(live.matrix)
+        yield pa.repeat(side, len(live.ids)), live.ids, live.n_visits, features, n_steps, is_shared
 
 
 def _average_copies(copies: DataFrame, rank: int) -> DataFrame:
     """Average the copies of a vector that several shards trained, weighted by their steps."""
-    means = ", ".join(f"sum(n_visits * get(features, {k})) / sum(n_visits)" for k in range(rank))
+    means = ", ".join(f"sum(n_steps * get(features, {k})) / sum(n_steps)" for k in range(rank))
     shared = copies.where("is_shared").groupBy(*VECTOR_KEY)
-    averaged = shared.agg(F.expr("sum(n_visits) AS n_steps"), F.expr(f"array({means}) AS average"))
-    return averaged.union(copies.where("NOT is_shared").drop("is_shared"))
+    n_visits = F.expr("max(n_visits - n_steps) + sum(n_steps) AS n_visits")
+    averaged = shared.agg(n_visits, F.expr(f"array({means}) AS features"))
+    return averaged.union(copies.where("NOT is_shared").select(*averaged.columns))

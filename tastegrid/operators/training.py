@@ -37,10 +37,15 @@ def run_epochs(model: Model, ratings: DataFrame, epochs: int) -> Model:
     return model.with_factors(sgd_epoch(ratings, model, epochs).drop("n_visits"))
 
 
-def fit(model: Model, ratings: DataFrame) -> Model:
-    """Add vectors for new ids, then run the passes of one batch over the observed ratings."""
+def fit(model: Model, ratings: DataFrame, arrived: DataFrame | None = None) -> Model:
+    """Add vectors for new ids, then run the passes of one batch over the observed ratings.
+
+    Args:
+        arrived: The only ratings that can bring new ids, if the model has those of all others.
+    """
     observed = observed_ratings(ratings, model.settings.min_abs_rating)
-    return run_epochs(with_new_ids(model, observed), observed, model.settings.epochs_per_batch)
+    model = with_new_ids(model, observed if arrived is None else arrived)
+    return run_epochs(model, observed, model.settings.epochs_per_batch)
 
 
 def partial_fit(model: Model, batch: DataFrame) -> Model:

@@ -13,6 +13,7 @@ there is little work, and cutting blocks into id ranges keeps tasks bounded wher
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tastegrid.model import Model
 from tastegrid.operators import tiles
 from tastegrid.scaling.aggregates import count_rows
+from tastegrid.scaling.cells import group_sizes
 from tastegrid.scaling.limits import (
     CELL_ROWS,
     TRAINING_TASK_RATINGS,
@@ -31,9 +33,10 @@ from tastegrid.scaling.limits import (
 )
 from tastegrid.settings import Settings
 
-# With fewer stored bytes of ratings than this, a group costs more in stages than it saves in work.
-_MIN_GROUP_BYTES = 768 << 10
+# A stage costs about as much time as training this many ratings in one task.
+_RATINGS_PER_STAGE = 125_000
 
+_STORED_BYTES_PER_RATING = 8
 _CUT_RANK_ERROR = 1e-3
 
 
@@ -56,23 +59,25 @@ class Waves:
 
     @classmethod
     def sized_for(cls, ratings: DataFrame, model: Model) -> "Waves":
-        """Groups that bound the ratings that a task streams and the item vectors that it holds."""
+        """As many groups as make a pass fastest, or more where a task would get too large."""
         spark, blocks = ratings.sparkSession, model.settings.num_blocks
         if is_small(ratings) and is_small(model.factors):
-            worthwhile = max(2, parts_needed(input_bytes(ratings), _MIN_GROUP_BYTES))
-            return cls(model.settings, parts_needed(blocks, min(worthwhile, core_count(spark))))
+            n_ratings = input_bytes(ratings) // _STORED_BYTES_PER_RATING
+            width = fastest_width(n_ratings, 1, core_count(spark))
+            return cls(model.settings, parts_needed(blocks, width))
 
-        n_ratings, n_users, n_items = count_rows(ratings, model.users, model.items)
+        n_ratings, longest_chain = group_sizes(ratings, "item_id")
+        n_users, n_items = count_rows(model.users, model.items)
         counted = cls(model.settings, ratings_per_vector=n_ratings / max(n_users + n_items, 1))
+        for_speed = fastest_width(n_ratings, longest_chain, core_count(spark))
         n_cells = parts_needed(n_ratings, limit(spark, TRAINING_TASK_RATINGS))
         for_work = math.ceil(math.sqrt(n_cells))
         for_memory = parts_needed(n_items, limit(spark, CELL_ROWS))
-        if max(for_work, for_memory) <= blocks or not n_ratings:
+        if max(for_speed, for_work, for_memory) <= blocks or not n_ratings:
             allowed = max(1, blocks // max(for_work, for_memory))
-            sharing_a_core = parts_needed(blocks, core_count(spark))
-            return replace(counted, blocks_per_group=min(allowed, sharing_a_core))
+            return replace(counted, blocks_per_group=min(allowed, parts_needed(blocks, for_speed)))
 
-        work_cuts = _even_cuts(ratings, "item_id", parts_needed(for_work, blocks))
+        work_cuts = _even_cuts(ratings, "item_id", parts_needed(max(for_speed, for_work), blocks))
         memory_cuts = _even_cuts(model.items, "id", parts_needed(for_memory, blocks))
         item_cuts = sorted(work_cuts + memory_cuts)
         user_cuts = _even_cuts(ratings, "user_id", len(item_cuts) + 1)
@@ -95,6 +100,18 @@ class Waves:
         ranges = self.ranges_per_block
         return range((stratum - 1) * ranges + 1, (stratum + 1) * ranges)
 
+    def strata_in(self, wave: int) -> list[int]:
+        """The strata that can have ratings in a wave."""
+        blocks, joined = self.settings.num_blocks, self.blocks_per_group
+        if joined == 1:
+            return [stratum for stratum in range(blocks) if wave in self.of_stratum(stratum)]
+        strata = {
+            (item - user) % blocks
+            for user, item in product(range(blocks), repeat=2)
+            if item // joined - user // joined + self.n_groups * (item < user) == wave
+        }
+        return sorted(strata)
+
     def wave_of_rating(self) -> str:
         wrapped = f"{tiles.item_block(self.settings)} < {tiles.user_block(self.settings)}"
         return f"{self._item_group()} - {self._user_group()} + if({wrapped}, {self.n_groups}, 0)"
@@ -123,6 +140,16 @@ class Waves:
         return f"int(({block} * {self.ranges_per_block} + {offset}) DIV {self.blocks_per_group})"
 
 
+def fastest_width(n_ratings: int, longest_chain: int, cores: int) -> int:
+    """The tasks per wave, and so about the number of waves, with which a pass ends soonest.
+
+    Doubling them halves the work of a task but doubles the stages, which evens out at a square
+    root. Nothing is gained beyond the cores, or once a task has only the most rated item's steps.
+    """
+    balanced = round(math.sqrt(n_ratings / _RATINGS_PER_STAGE))
+    return min(cores, max(2, min(balanced, parts_needed(n_ratings, max(longest_chain, 1)))))
+
+
 def _even_cuts(rows: DataFrame, key: str, n_ranges: int) -> list[int]:
     shares = [index / n_ranges for index in range(1, n_ranges)]
     return [int(cut) for cut in rows.approxQuantile(key, shares, _CUT_RANK_ERROR)] if shares else []

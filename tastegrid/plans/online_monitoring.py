@@ -38,7 +38,7 @@ def stream_item_ratings(
     """Keep each item's rating count and mean current as ratings come, change and go."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir, "stream_item_ratings")
     job = ItemRatingTracker(output.store("items"))
-    backfill_ratings(job, tables["rating_log"], output.path("rating_feed"), one_by_one=False)
+    backfill_ratings(job, tables["rating_log"], output.path("rating_feed"))
     return job.store.current().read(ITEM_RATINGS)
 
 
@@ -65,7 +65,7 @@ def stream_hourly_rmse(
     """Monitor the saved model's error by the hour of rating, despite late and redelivered rows."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir, "stream_hourly_rmse")
     job = HourlyErrorMonitor(output.store("hours"), tables.saved_model())
-    backfill_ratings(job, tables["rating_log"], output.path("rating_feed"), one_by_one=False)
+    backfill_ratings(job, tables["rating_log"], output.path("rating_feed"))
     return job.store.current().read(HOURLY_ERRORS).drop("squared_error")
 
 
@@ -88,7 +88,7 @@ def stream_feedback_join(
     ratings = Feed.of_batches(tables["rating_log"], output.path("rating_feed"))
     job = FeedbackJoin(output.store("feedback"), tables.saved_model())
     streams = read_query_stream(spark, requests.inbox), read_rating_stream(spark, ratings.inbox)
-    backfill(lambda: job.start_on(*streams), requests, ratings, one_by_one=False)
+    backfill(lambda: job.start_on(*streams), requests, ratings)
     job.close()
     return job.store.read_log(FEEDBACK)
 

@@ -23,7 +23,6 @@ from tastegrid.scaling.limits import (
     stage_width,
 )
 from tastegrid.scaling.scratch import arrow_schema, materialize_if_large
-from tastegrid.session import use_fast_arrow_batches
 
 # Groups are cut into pieces well below the size of a cell, so that hashing fills cells evenly.
 PIECES_PER_CELL = 8
@@ -52,7 +51,6 @@ def run_cells(
             yield pa.record_batch(list(result), schema=fields)
 
     tagged = stack(*(rows.selectExpr("*", f"{i} _input") for i, rows in enumerate(inputs.values())))
-    use_fast_arrow_batches(tagged.sparkSession)
     n_tasks = min(n_cells, _TASKS_PER_SLOT * stage_width(tagged))
     return tagged.repartitionById(n_tasks, "cell").groupBy("cell").applyInArrow(run, schema)
 
@@ -83,7 +81,6 @@ def map_batches(
             for result in kernel(batch):
                 yield pa.record_batch(list(result), schema=fields)
 
-    use_fast_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

@@ -9,10 +9,8 @@ from tastegrid.scaling.aggregates import stack
 from tastegrid.scaling.limits import (
     BROADCAST_BYTES,
     CELL_ROWS,
-    input_bytes,
     is_auto_broadcast,
     is_skew_safe,
-    is_small,
     limit,
     stage_width,
 )
@@ -26,9 +24,6 @@ _SAMPLED_PER_TASK = 1_000
 
 _ROW_OVERHEAD_BYTES = 48
 
-# A table this many times the size of the rows is assumed to have mostly unwanted keys.
-_DWARFING = 100
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left"
@@ -42,29 +37,22 @@ def lookup(
         how: "left" keeps the rows without a match, "inner" drops them.
     """
     key = [key] if isinstance(key, str) else list(key)
-    if rows.isStreaming or is_auto_broadcast(table):
+    if rows.isStreaming or is_auto_broadcast(table) or is_skew_safe(rows):
         joined = rows.join(table, key, how)
     else:
-        if not is_small(table) and input_bytes(table) > _DWARFING * input_bytes(rows):
-            table = narrow_to(table, rows.select(*key))
-        join = DataFrame.join if is_skew_safe(rows) else _salted_join
-        joined = join(rows, table, key, how)
+        joined = _salted_join(rows, table, key, how)
     return joined.selectExpr(*_columns(rows), *_columns(table, without=key))
 
 
-def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop most rows of a table that match none of the keys, without shuffling the table.
+def meet_parts(rows: DataFrame, parts: DataFrame, key: str) -> DataFrame:
+    """Join each row with the first `n_parts` of its key's `parts`, which count `part` from 1.
 
-    The keys become a Bloom filter, a table of 64-bit words. There are never more words than may be
-    broadcast, and each serves about ten keys well.
+    A join on the key alone would build all pairs of a hot key in one task. Here the rows are dealt
+    out before they are copied, and each copy goes to the task of the part that it meets.
     """
-    keys = keys.to(table.select(*keys.columns).schema.toNullable())
-    key = ", ".join(_columns(keys))
-    word = f"pmod(xxhash64({key}), {max(1, _broadcast_capacity(keys, row_bytes=16))})"
-    bits = " | ".join(f"shiftleft(1L, hash({key}) >> {shift})" for shift in (0, 6, 12))
-    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    is_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return table.join(F.broadcast(words), is_set, "left_semi")
+    dealt = rows.repartition(stage_width(rows), *rows.columns)
+    copies = dealt.selectExpr("* EXCEPT (n_parts)", "explode(sequence(1, n_parts)) AS part")
+    return copies.join(parts, [key, "part"]).drop("part")
 
 
 def lookup_two(

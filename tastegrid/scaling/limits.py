@@ -20,6 +20,9 @@ TRAINING_TASK_RATINGS = "spark.tastegrid.trainingTaskRatings"
 # Up to this much of a table, counted or cut to size, may be sent to every executor.
 BROADCAST_BYTES = "spark.tastegrid.broadcastBytes"
 
+# Stored bytes of a keyed table for each of its buckets, which an upsert rewrites whole.
+PARTITION_BYTES = "spark.tastegrid.partitionBytes"
+
 _DEFAULTS = {
     SMALL_INPUT_BYTES: 64 << 20,
     SKEW_SAFE_BYTES: 8 << 20,
@@ -27,6 +30,7 @@ _DEFAULTS = {
     BLOCK_VECTORS: 16_384,
     TRAINING_TASK_RATINGS: 20_000_000,
     BROADCAST_BYTES: 128 << 20,
+    PARTITION_BYTES: 256 << 20,
 }
 
 # Spark gives a scan task no less than the first, though the second is already worth a task.

@@ -14,10 +14,11 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch of training compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Limits Arrow batches by rows alone. To keep to a limit in bytes Spark measures the batch after
+    # every row, which makes handing narrow rows to Python over twenty times slower.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_NO_BYTE_LIMIT = str(2**31 - 1)
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -32,16 +33,6 @@ def build_session(
     return SparkSession.builder.appName("tastegrid").config(conf=conf).getOrCreate()
 
 
-def use_fast_arrow_batches(spark: SparkSession) -> None:
-    """Limit Arrow batches by rows alone, unless the session sets a limit in bytes of its own.
-
-    To keep to a limit in bytes Spark measures the batch after every row, which makes handing
-    narrow rows to Python over twenty times slower.
-    """
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, _NO_BYTE_LIMIT)
-
-
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let streams that start in the block keep their state in RocksDB, unless a store is chosen."""

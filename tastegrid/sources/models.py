@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from tastegrid import schemas
 from tastegrid.functions.vectors import is_sound
 from tastegrid.model import Model
+from tastegrid.operators import tiles
 from tastegrid.operators.biased import BiasedModel, BiasedSettings
 from tastegrid.operators.factors import damaged_vectors, sound_vectors
-from tastegrid.operators.ratings import invalid_ratings, latest_ratings
+from tastegrid.operators.ratings import invalid_ratings, valid_ratings
 from tastegrid.settings import DEFAULT_SETTINGS, Settings
 from tastegrid.sources.store import Draft, Store, Table, Version
 
-FACTORS = Table("factors", schemas.FACTORS, key=["side", "id"], divide_by="side")
-RATINGS = Table("ratings", schemas.RATINGS, key=schemas.PAIR, order_by=schemas.ARRIVAL_ORDER)
+FACTORS = Table("factors", schemas.FACTORS, key=["id", "side"], divide_by="side")
+RATINGS = Table(
+    "ratings",
+    schemas.RATINGS,
+    key=schemas.PAIR,
+    order_by=schemas.ARRIVAL_ORDER,
+    stripe=tiles.stratum(DEFAULT_SETTINGS),
+)
 
 DAMAGED_VECTORS = Table("damaged_vectors", schemas.FACTORS)
 SKIPPED_RATINGS = Table("skipped_ratings", f"{schemas.RATINGS}, reason STRING")
@@ -26,6 +33,16 @@ def factors_with(columns: str) -> Table:
     return replace(FACTORS, schema=f"{schemas.FACTORS}, {columns}")
 
 
+def by_stratum(ratings: Table, settings: Settings) -> Table:
+    """A rating table that is partitioned by the strata of some settings."""
+    return replace(ratings, stripe=tiles.stratum(settings))
+
+
+def stratified_ratings(version: Version, settings: Settings, table: Table = RATINGS) -> DataFrame:
+    """The stored ratings with their `stratum`, so that each wave of a pass reads only its own."""
+    return version.read_striped(by_stratum(table, settings), "stratum")
+
+
 def stored_settings(version: Version, default: Settings = DEFAULT_SETTINGS) -> Settings:
     """The settings that were saved with the model in a version."""
     return Settings(**version.info["settings"]) if "settings" in version.info else default
@@ -46,7 +63,7 @@ def stage_factors(draft: Draft, model: Model, table: Table = FACTORS) -> Model:
 
 
 def stage_changed_factors(draft: Draft, changed: Model, table: Table = FACTORS) -> None:
-    """Write only the vectors that changed into a draft, which keeps all others."""
+    """Merge the vectors that changed into a draft, which keeps all others."""
     draft.info["settings"] = asdict(changed.settings)
     draft.upsert(table, _insist_on_sound(changed))
 
@@ -59,7 +76,7 @@ def save_model(store: Store, model: Model, table: Table = FACTORS) -> Model:
     """
     draft = store.begin()
     if model.ratings is not None:
-        draft.meanwhile(draft.replace, RATINGS, model.ratings)
+        draft.meanwhile(draft.replace, by_stratum(RATINGS, model.settings), model.ratings)
     stage_factors(draft, model, table)
     return load_model(draft.commit(), factors=table)
 
@@ -78,7 +95,7 @@ def import_model(
     if not store.count():
         draft = store.begin()
         if log is not None:
-            draft.meanwhile(draft.replace, RATINGS, latest_ratings(log))
+            draft.meanwhile(draft.upsert, by_stratum(RATINGS, settings), valid_ratings(log))
         draft.meanwhile(draft.append, DAMAGED_VECTORS, damaged_vectors(factors, settings.rank))
         stage_factors(draft, Model(sound_vectors(factors, settings.rank), settings))
         draft.commit()
@@ -89,7 +106,7 @@ def merge_ratings(store: Store, log: DataFrame) -> Version:
     """Commit a version with log rows merged into the stored ratings and invalid ones set aside."""
     draft = store.begin()
     draft.meanwhile(draft.append, SKIPPED_RATINGS, invalid_ratings(log))
-    draft.upsert(RATINGS, latest_ratings(log))
+    draft.upsert(RATINGS, valid_ratings(log))
     return draft.commit()
 
 

@@ -1,35 +1,40 @@
-"""Parquet tables that change together, in numbered versions.
+"""Partitioned Parquet tables that change together, in numbered versions.
 
-Every write goes to a new folder under `data/`. A version comes into being when its manifest,
-which names those folders, appears under `versions/`. Nothing is overwritten or removed, so a
+Every write goes to a new folder under `data/`. A version comes into being when its manifest, which
+names the folder of every partition, appears under `versions/`. An upsert writes the partitions that
+it touches anew and shares the others with earlier versions. Nothing is overwritten or removed, so a
 failed attempt is invisible and a reader never loses its files. A store has one writer at a time.
 """
 
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.scaling.aggregates import last_per_key
-from tastegrid.scaling.joins import lookup, narrow_to
-from tastegrid.scaling.limits import input_bytes, is_auto_broadcast, is_small
-from tastegrid.scaling.scratch import arrow_schema, materialize, small_table, write_parquet
+from tastegrid.scaling.joins import lookup
+from tastegrid.scaling.limits import (
+    PARTITION_BYTES,
+    input_bytes,
+    is_small,
+    limit,
+    parts_needed,
+    spread,
+)
+from tastegrid.scaling.scratch import arrow_schema, small_table, write_parquet
 from tastegrid.scaling.threads import Background
 from tastegrid.sources.folder import Folder
 
-# With this many upserts on top of each other, a table's layers are merged.
-MAX_LAYERS = 16
-_SPARED_BOTTOM_RATIO = 4
-
-# The folders that one write produced.
-Layer = list[str]
+# A manifest lists up to this many folders of a log, and names the version that lists those before.
+LOG_PAGE = 512
 
 
 @dataclass(frozen=True)
@@ -37,9 +42,11 @@ class Table:
     """The declaration of a stored table.
 
     Attributes:
-        key: For a table that takes upserts, the columns that identify a row.
+        key: For a table that takes upserts, the columns that identify a row. As the table grows,
+            it is partitioned into more and more buckets by the hash of the first.
         order_by: The columns by which a key's greatest row wins. Without them the newest wins.
         divide_by: A string column with a few values, each of which is read as a table of its own.
+        stripe: SQL over the key for a small INT that the table is partitioned by as well.
     """
 
     name: str
@@ -47,11 +54,23 @@ class Table:
     key: Sequence[str] = ()
     order_by: Sequence[str] = ()
     divide_by: str | None = None
+    stripe: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return arrow_schema(self.schema).names
 
+    def layout(self, n_buckets: int = 1) -> dict[str, str]:
+        """The partition columns, each with the SQL that gives it."""
+        bucket = f"int(pmod(xxhash64({self.key[0]}), {n_buckets}))" if n_buckets > 1 else None
+        columns = {self.divide_by: self.divide_by, "stripe": self.stripe, "bucket": bucket}
+        return {name: expression for name, expression in columns.items() if expression}
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Those of the table's columns that the rows have, in the table's order and types."""
+        fields = [each for each in StructType.fromDDL(self.schema) if each.name in rows.columns]
+        return rows.to(StructType(fields))
+
 
 @dataclass(frozen=True)
 class Version:
@@ -61,7 +80,8 @@ class Version:
         batch_no: The last batch of a stream that went into it.
         published: False for a version that is kept but never becomes the current one.
         info: Small facts, such as the settings of a model.
-        tables: The layers of every table, those of earlier versions included.
+        tables: Every table's `layout`, `n_buckets` and the folder of each of its `partitions`.
+        logs: Every log's latest `folders`, and the `earlier` version that lists those before.
         appended: What this version alone added to each log.
     """
 
@@ -70,8 +90,9 @@ class Version:
     batch_no: int | None = None
     published: bool = True
     info: dict[str, Any] = field(default_factory=dict)
-    tables: dict[str, list[Layer]] = field(default_factory=dict)
-    appended: dict[str, list[Layer]] = field(default_factory=dict)
+    tables: dict[str, dict] = field(default_factory=dict)
+    logs: dict[str, dict] = field(default_factory=dict)
+    appended: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def next_batch_no(self) -> int:
@@ -82,17 +103,38 @@ class Version:
         return self.batch_no is not None and batch_no <= self.batch_no
 
     def folders(self) -> set[str]:
-        """The data folders that must be kept for this version to stay readable."""
-        layers = chain(*self.tables.values(), *self.appended.values())
-        return {self.store.folder.path(folder) for layer in layers for folder in layer}
+        """The folders of this version's partitions, and of what it appended."""
+        partitions = (stored["partitions"].values() for stored in self.tables.values())
+        return set(map(self.store.folder.path, chain(*partitions, *self.appended.values())))
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
-        """Read a table, or only its rows that match the distinct rows of `keys`."""
-        return self.store.read_layers(table, self.tables.get(table.name, []), keys)
+        """Read a table, or only its rows that match the distinct rows of `keys`.
+
+        Only the buckets of those keys are scanned, so they must have the first column of the key.
+        """
+        rows = self.scan(table)
+        if keys is not None:
+            if "bucket" in rows.columns:
+                bucket = self.tables[table.name]["layout"]["bucket"]
+                wanted = table.conform(keys).selectExpr(bucket).distinct().collect()
+                rows = rows.where(F.col("bucket").isin([number for (number,) in wanted]))
+            rows = lookup(rows, keys, keys.columns, "inner")
+        return rows.selectExpr(*table.columns)
+
+    def read_striped(self, table: Table, name: str) -> DataFrame:
+        """Read a table with its stripe as one more column, by which a filter skips partitions."""
+        stored = self.tables.get(table.name, {"layout": {}})["layout"].get("stripe")
+        stripe = "stripe" if stored == table.stripe else table.stripe
+        return self.scan(table).selectExpr(*table.columns, f"{stripe} AS {name}")
 
     def read_appended(self, log: Table) -> DataFrame:
         """Read the rows that this version added to a log."""
-        return self.store.read_layers(log, self.appended.get(log.name, []))
+        return self.store.scan(log, self.appended.get(log.name, []))
+
+    def scan(self, table: Table) -> DataFrame:
+        """Read a table with its partition columns."""
+        stored = self.tables.get(table.name, {"layout": {}, "partitions": {}})
+        return self.store.scan(table, stored["partitions"].values(), stored["layout"])
 
 
 class Store:
@@ -115,6 +157,8 @@ class Store:
         return known
 
     def version(self, number: int) -> Version:
+        if number < 0:
+            return Version(self)
         return Version(self, number, **json.loads(self.folder.read_text(_manifest(number))))
 
     def versions(self, start: int = 0) -> Iterator[Version]:
@@ -128,54 +172,37 @@ class Store:
                 return version
         return Version(self)
 
-    def begin(self) -> "Draft":
-        """Start the next version from the current one."""
+    def begin(self, base: Version | None = None) -> "Draft":
+        """Start the next version from the current one, or from an earlier one to redo the rest."""
         number = self.count()
-        return Draft(self.current(), number)
+        return Draft(base or self.current(), number)
 
     def read_log(self, log: Table) -> DataFrame:
-        """Read everything that committed versions appended to a log."""
-        layers = [layer for each in self.versions() for layer in each.appended.get(log.name, [])]
-        return self.read_layers(log, layers)
-
-    def read_layers(
-        self, table: Table, layers: list[Layer], keys: DataFrame | None = None
-    ) -> DataFrame:
-        """Read written layers as one table, in which every key has its winning row."""
-        rows = self._scan(table, [folder for layer in layers for folder in layer])
-        if keys is not None:
-            if not is_small(rows) and not is_auto_broadcast(keys):
-                rows = materialize(narrow_to(rows, keys))
-            rows = lookup(rows, keys, keys.columns, "inner")
-        if table.key and len(layers) > 1:
-            rows = last_per_key(rows, table.key, table.order_by or ["_layer"])
-        return rows.selectExpr(*table.columns)
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = _file_schema(table)
-        if not folders:
-            return small_table(self.spark, [], schema)
-        paths = [self.folder.path(folder) for folder in folders]
-        if not table.divide_by:
-            return self.spark.read.schema(schema).parquet(*paths)
+        """Read all that the current version and those that it rests on appended to a log."""
+        version, folders = self.current(), []
+        while page := version.logs.get(log.name):
+            folders += page["folders"]
+            version = self.version(page["earlier"])
+        return self.scan(log, folders)
+
+    def scan(self, table: Table, folders: Iterable[str], layout: Iterable[str] = ()) -> DataFrame:
+        """Read some folders of a table, with the partition columns that they were written by."""
+        derived = [name for name in layout if name != table.divide_by]
+        schema = ", ".join([table.schema, *(f"{name} INT" for name in derived)])
         # Separate scans let the planner see that one division is small though another is huge.
         divisions = defaultdict(list)
-        for path in paths:
-            divisions[path.rpartition("=")[2]].append(path)
-        scans = (
-            self.spark.read.schema(schema)
-            .parquet(*paths)
-            .selectExpr(f"'{value}' AS {table.divide_by}", f"* EXCEPT ({table.divide_by})")
-            for value, paths in divisions.items()
-        )
-        return reduce(DataFrame.union, scans)
+        for folder in folders:
+            divisions[table.divide_by and folder.split("/")[3]].append(self.folder.path(folder))
+        if not divisions:
+            return small_table(self.spark, [], schema)
+        base_path = self.folder.path(f"data/{table.name}")
+        reader = self.spark.read.schema(schema).option("basePath", base_path)
+        scans = (reader.parquet(*paths) for paths in divisions.values())
+        return reduce(DataFrame.union, scans).selectExpr(*table.columns, *derived)
 
 
 class Draft:
-    """The next version of a store. Its tables are written at once but count only after `commit`.
-
-    Each writing method returns the rows that it wrote, as read back.
-    """
+    """The next version of a store. Its tables are written at once but count only after `commit`."""
 
     def __init__(self, base: Version, number: int) -> None:
         self.base = base
@@ -183,33 +210,56 @@ class Draft:
         self.info = dict(base.info)
         self._store = base.store
         self._tables = dict(base.tables)
-        self._appended: dict[str, list[Layer]] = {}
+        self._appended: dict[str, list[str]] = {}
         self._background = Background(self._store.spark)
 
+    @property
+    def pending(self) -> Version:
+        """The tables as they will be after the commit."""
+        return Version(self._store, self.number, info=self.info, tables=dict(self._tables))
+
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """Read a table as it will be after the commit."""
-        return self._store.read_layers(table, self._tables.get(table.name, []), keys)
+        return self.pending.read(table, keys)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table."""
-        layer = self._write(table, rows)
-        self._tables[table.name] = [layer]
-        return self._store.read_layers(table, [layer])
-
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Lay `rows`, one per key, over the table without reading or rewriting what it holds."""
-        if len(self._tables.get(table.name, [])) >= MAX_LAYERS:
-            self._compact(table)
-        below = self._tables.get(table.name, [])
-        layer = self._write(table, rows, layer_no=len(below))
-        self._tables[table.name] = [*below, layer]
-        return self._store.read_layers(table, [layer])
+        """Make `rows` the whole table, and give it as read back."""
+        layout = table.layout()
+        written = self._write(table, _labelled(table, rows, layout), layout)
+        self._tables[table.name] = {"layout": layout, "n_buckets": 1, "partitions": written}
+        return self.read(table)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Merge rows into the partitions that they belong to, and leave all others as they are.
+
+        The rows may be read twice, and must be one per key unless the table has an `order_by`.
+        A table is rewritten whole while it is small, and each time that it has doubled in size.
+        """
+        stored, before = self.pending.scan(table), self._tables.get(table.name, {"n_buckets": 1})
+        needed = parts_needed(input_bytes(stored), limit(self._store.spark, PARTITION_BYTES))
+        n_buckets = max(before["n_buckets"], 1 << (needed - 1).bit_length())
+        layout, untouched = table.layout(n_buckets), {}
+        arrived = _labelled(table, rows, layout)
+        if layout and layout == before.get("layout") and not is_small(stored):
+            untouched = dict(before["partitions"])
+            touched = map(_partition_name, arrived.select(*layout).distinct().collect())
+            folders = [untouched.pop(name) for name in touched if name in untouched]
+            stored = self._store.scan(table, folders, layout)
+
+        stored = _labelled(table, stored, layout)
+        if not table.order_by:
+            stored, arrived = stored.selectExpr("*", "0 _age"), arrived.selectExpr("*", "1 _age")
+        both = spread(stored.union(arrived), *(["stripe"] if table.stripe else table.key))
+        key = list(dict.fromkeys([*layout, *table.key]))
+        merged = last_per_key(both, key, table.order_by or ["_age"]).drop("_age")
+        written = untouched | self._write(table, merged, layout)
+        self._tables[table.name] = {"layout": layout, "n_buckets": n_buckets, "partitions": written}
 
     def append(self, log: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a log, which `Store.read_log` reads across all versions."""
-        layer = self._write(log, rows)
-        self._appended.setdefault(log.name, []).append(layer)
-        return self._store.read_layers(log, [layer])
+        """Add `rows` to a log, which `Store.read_log` reads whole, and give them as read back."""
+        (folder,) = self._write(log, _labelled(log, rows, {}), {}).values()
+        self._appended.setdefault(log.name, []).append(folder)
+        return self._store.scan(log, [folder])
 
     def meanwhile(self, write: Callable, table: Table, rows: DataFrame) -> None:
         """Run one of the writing methods while the caller goes on with other tables."""
@@ -223,36 +273,40 @@ class Draft:
             "published": published,
             "info": self.info,
             "tables": self._tables,
+            "logs": self.base.logs | {name: self._log_page(name) for name in self._appended},
             "appended": self._appended,
         }
         self._store.folder.publish_text(_manifest(self.number), json.dumps(manifest, indent=1))
         return Version(self._store, self.number, **manifest)
 
-    def _compact(self, table: Table) -> None:
-        """Merge a table's layers, but spare a bottom layer that is much larger than the rest."""
-        bottom, *upper = self._tables[table.name]
-        recent = self._store.read_layers(table, upper)
-        bottom_bytes = input_bytes(self._store.read_layers(table, [bottom]))
-        if bottom_bytes > _SPARED_BOTTOM_RATIO * input_bytes(recent):
-            self._tables[table.name] = [bottom, self._write(table, recent, layer_no=1)]
-        else:
-            self.replace(table, self.read(table))
-
-    def _write(self, table: Table, rows: DataFrame, layer_no: int = 0) -> Layer:
+    def _log_page(self, name: str) -> dict:
+        page = self.base.logs.get(name, {"folders": [], "earlier": -1})
+        if len(page["folders"]) >= LOG_PAGE:
+            page = {"folders": [], "earlier": self.base.number}
+        return {**page, "folders": page["folders"] + self._appended[name]}
+
+    def _write(self, table: Table, rows: DataFrame, layout: dict[str, str]) -> dict[str, str]:
+        """Write labelled rows, and give the folder of each partition."""
         folder = self._store.folder
-        target = f"data/{table.name}/{self.number:06d}-{uuid.uuid4().hex}"
-        stamped = rows.selectExpr(*table.columns, f"{layer_no} AS _layer")
-        typed = stamped.to(StructType.fromDDL(_file_schema(table)))
-        write_parquet(typed, folder.path(target), [table.divide_by] if table.divide_by else [])
-        if table.divide_by:
-            return [f"{target}/{division}" for division in folder.subfolders(target)]
-        return [target]
+        target = f"data/{table.name}/write=v{self.number:06d}-{uuid.uuid4().hex}"
+        if layout.keys() - {table.divide_by} and not is_small(rows):
+            # Otherwise every task would write a small file into every partition.
+            rows = rows.hint("rebalance", *layout)
+        write_parquet(rows, folder.path(target), list(layout))
+        names = [""]
+        for _ in layout:
+            names = [f"{name}/{sub}" for name in names for sub in folder.subfolders(target + name)]
+        return {name: target + name for name in names}
 
 
 def _manifest(number: int) -> str:
     return f"versions/{number:06d}.json"
 
 
-def _file_schema(table: Table) -> str:
-    newest_wins = table.key and not table.order_by
-    return f"{table.schema}, _layer INT" if newest_wins else table.schema
+def _labelled(table: Table, rows: DataFrame, layout: dict[str, str]) -> DataFrame:
+    derived = (f"{sql} AS {name}" for name, sql in layout.items() if name != table.divide_by)
+    return table.conform(rows.selectExpr(*table.columns)).selectExpr("*", *derived)
+
+
+def _partition_name(values) -> str:
+    return "".join(f"/{name}={value}" for name, value in values.asDict().items())

@@ -1,7 +1,7 @@
 """Streams of Parquet files with declared schemas.
 
-A producer delivers each `batch_no` whole, for example by renaming a finished folder into the
-inbox, and in ascending order. `options` go to Spark's file source.
+A producer delivers finished files in the order of their `batch_no`, for example by renaming them
+into the inbox. `options` go to Spark's file source, such as `maxFilesPerTrigger`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -5,10 +5,12 @@ moved into the job's inbox in order. Everything is kept in files, so a backfill
 interrupted can simply be run again.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
@@ -101,33 +103,32 @@ def running(started: StreamingQuery | Sequence[StreamingQuery]) -> Iterator[list
 def backfill(
     start: Callable[[], StreamingQuery | Sequence[StreamingQuery]],
     *feeds: Feed,
-    runs: int = 2,
-    one_by_one: bool = True,
+    micro_batches: int | None = None,
+    through: float = math.inf,
 ) -> None:
     """Deliver feeds to the queries that `start` starts, until all is processed.
 
     Args:
-        runs: The queries are stopped after each such share of the deliveries and started anew
-            from what they have stored.
-        one_by_one: Make the next delivery only when the first query is done with the last one.
-            Otherwise a run gets its deliveries at once, as one micro-batch, which is cheaper.
+        micro_batches: Hand the deliveries over in this many lots instead of one by one. Each lot
+            waits until the first query is done with the one before.
+        through: Stop after the delivery with this number. A later backfill goes on from there.
     """
-    numbers = delivery_numbers(feeds)
-    per_run = parts_needed(len(numbers), runs)
-    for first in range(0, len(numbers), per_run):
-        share = numbers[first : first + per_run]
-        opening, *later = share if one_by_one else share[-1:]
-        for feed in feeds:
-            feed.deliver(opening)
-        with running(start()) as queries:
-            for number in later:
-                queries[0].processAllAvailable()
-                for feed in feeds:
-                    feed.deliver(number)
-
-
-def backfill_ratings(job: StreamJob, log: DataFrame, path: str, one_by_one: bool = True) -> None:
-    """Stream a rating log through a job, by way of a feed at `path`."""
+    numbers = [number for number in delivery_numbers(feeds) if number <= through]
+    if not numbers:
+        return
+    lots = batched(numbers, parts_needed(len(numbers), micro_batches or len(numbers)))
+    opening, *later = (lot[-1] for lot in lots)
+    for feed in feeds:
+        feed.deliver(opening)
+    with running(start()) as queries:
+        for number in later:
+            queries[0].processAllAvailable()
+            for feed in feeds:
+                feed.deliver(number)
+
+
+def backfill_ratings(job: StreamJob, log: DataFrame, path: str, through: float = math.inf) -> None:
+    """Stream a rating log through a job, one micro-batch per `batch_no`, by way of a feed."""
     feed = Feed.of_batches(log, path)
     stream = read_rating_stream(log.sparkSession, feed.inbox)
-    backfill(lambda: job.start(stream), feed, one_by_one=one_by_one)
+    backfill(lambda: job.start(stream), feed, through=through)

@@ -17,20 +17,28 @@ from tastegrid.streaming.job import StreamJob
 FEEDBACK = Table(
     "feedback", "query_id BIGINT, prediction DOUBLE, feedback_batch INT, rating DOUBLE, err DOUBLE"
 )
+
+# `offer` is the first rating of the request's pair so far.
 WAITING_REQUESTS = Table(
     "waiting_requests",
-    "query_id BIGINT, batch_no INT, user_id BIGINT, item_id BIGINT, prediction DOUBLE",
+    "query_id BIGINT, batch_no INT, user_id BIGINT, item_id BIGINT, prediction DOUBLE, "
+    "offer STRUCT<batch_no: INT, seq: BIGINT, rating: DOUBLE>",
 )
 RECENT_RATINGS = Table("recent_ratings", schemas.RATINGS)
+LATE_ARRIVALS = Table("late_arrivals", f"query_id BIGINT, {schemas.RATINGS}, reason STRING")
 
 
 class FeedbackJoin(StreamJob):
     """Logs each request once in `FEEDBACK`, with the first rating of its pair that came soon after.
 
     Soon means in the request's own batch or in the next `patience`. Either stream may run ahead:
-    a request waits until the ratings have passed its window, and a rating is kept until the
-    requests have passed its batch. Spark's own stream-stream join would pair every request with
-    every rating of a hot pair before the first could be picked.
+    a request waits until no earlier rating can come, and a rating is kept until no request that it
+    could serve can. A batch is over only when its stream has begun a later one, so it may span any
+    number of triggers. A row that arrives after that is matched with what is still held, and is
+    also listed in `LATE_ARRIVALS`, since its partner may be gone.
+
+    Spark's own stream-stream join would pair every request with every rating of a hot pair before
+    the first could be picked.
     """
 
     def __init__(self, store: Store, model: Model, patience: int = 2) -> None:
@@ -41,41 +49,52 @@ class FeedbackJoin(StreamJob):
     def start_on(
         self, requests: DataFrame, ratings: DataFrame, **trigger: str | bool
     ) -> StreamingQuery:
-        """Start the job on its two streams, both delivered in whole batches and in order."""
+        """Start the job on its two streams, each in the order of its batches."""
         requests = requests.selectExpr("true AS is_request", "query_id", "batch_no", *schemas.PAIR)
         ratings = ratings.selectExpr("false AS is_request", *RECENT_RATINGS.columns)
         return self.start(stack(requests, ratings), **trigger)
 
     def step(self, draft: Draft, rows: DataFrame, batch_no: int) -> None:
-        for is_request, last_batch in rows.groupBy("is_request").agg(F.max("batch_no")).collect():
-            draft.info["requests_through" if is_request else "ratings_through"] = last_batch
+        spans = rows.groupBy("is_request").agg(F.min("batch_no"), F.max("batch_no")).dropna()
+        for is_request, oldest, newest in spans.collect():
+            kind = "request" if is_request else "rating"
+            was_open = draft.info.get(f"open_{kind}_batch", oldest)
+            draft.info[f"open_{kind}_batch"] = max(was_open, newest)
+            if oldest < was_open:
+                late = rows.where(f"is_request = {is_request} AND batch_no < {was_open}")
+                draft.append(LATE_ARRIVALS, late.withColumn("reason", F.lit(f"late_{kind}")))
+        open_requests = draft.info.get("open_request_batch", "NULL")
+        open_ratings = draft.info.get("open_rating_batch", "NULL")
 
-        served = predict(rows.where("is_request"), self.model)
+        served = predict(rows.where("is_request"), self.model).selectExpr("*", "NULL AS offer")
         requests = draft.read(WAITING_REQUESTS).union(served.selectExpr(*WAITING_REQUESTS.columns))
         arrived = usable_ratings(rows.where("NOT is_request")).selectExpr(*RECENT_RATINGS.columns)
         ratings = draft.read(RECENT_RATINGS).union(arrived)
-        passed = f"batch_no <= {draft.info.get('requests_through', 'NULL')}"
-        draft.meanwhile(draft.replace, RECENT_RATINGS, ratings.where(f"({passed}) IS NOT TRUE"))
+        still_useful = ratings.where(f"(batch_no < {open_requests}) IS NOT TRUE")
+        draft.meanwhile(draft.replace, RECENT_RATINGS, still_useful)
 
-        key = [*schemas.PAIR, "batch_no"]
-        matched = materialize(lookup(requests, self._first_ratings(ratings), key))
-        ratings_through = draft.info.get("ratings_through", "NULL")
-        done = f"(rating IS NOT NULL OR batch_no + {self.patience}L <= {ratings_through}) IS TRUE"
+        matched = lookup(requests, self._first_ratings(ratings), [*schemas.PAIR, "batch_no"])
+        matched = materialize(matched.withColumn("offer", F.least("offer", "new_offer")))
+        decisive_batch = f"coalesce(offer.batch_no, batch_no + {self.patience}L)"
+        done = f"({decisive_batch} < {open_ratings}) IS TRUE"
         draft.meanwhile(draft.replace, WAITING_REQUESTS, matched.where(f"NOT ({done})"))
-        draft.append(FEEDBACK, matched.where(done).selectExpr("*", "rating - prediction AS err"))
+        draft.append(FEEDBACK, _as_feedback(matched.where(done)))
 
     def _first_ratings(self, ratings: DataFrame) -> DataFrame:
         """For each pair and each batch of requests, the first rating that could serve them."""
         serves = f"explode(sequence(batch_no - {self.patience}L, batch_no)) AS batch_no"
         offers = ratings.selectExpr(*schemas.PAIR, "struct(batch_no, seq, rating) AS offer", serves)
-        first = offers.groupBy(*schemas.PAIR, "batch_no").agg(F.expr("min(offer) AS offer"))
-        return first.selectExpr("* EXCEPT (offer)", "offer.batch_no feedback_batch", "offer.rating")
+        return offers.groupBy(*schemas.PAIR, "batch_no").agg(F.expr("min(offer) AS new_offer"))
 
     def close(self) -> None:
-        """After both streams have ended, log the requests that still wait as having no feedback."""
+        """After both streams have ended, log the requests that still wait with what they have."""
         draft = self.store.begin()
         waiting = draft.read(WAITING_REQUESTS)
-        nothing = "int(NULL) AS feedback_batch", "double(NULL) AS rating", "double(NULL) AS err"
-        draft.append(FEEDBACK, waiting.selectExpr("*", *nothing))
+        draft.append(FEEDBACK, _as_feedback(waiting))
         draft.replace(WAITING_REQUESTS, waiting.limit(0))
         draft.commit()
+
+
+def _as_feedback(requests: DataFrame) -> DataFrame:
+    found = "offer.batch_no AS feedback_batch", "offer.rating", "offer.rating - prediction AS err"
+    return requests.selectExpr("query_id", "prediction", *found)

@@ -1,15 +1,17 @@
-"""Applying every micro-batch to a store exactly once."""
+"""Applying every row of a stream to a store exactly once."""
 
 import logging
 from abc import ABC, abstractmethod
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.scaling.limits import is_small
 from tastegrid.scaling.scratch import materialize, scratch_scope
-from tastegrid.session import state_on_disk, use_fast_arrow_batches
-from tastegrid.sources.store import Draft, Store
+from tastegrid.session import state_on_disk
+from tastegrid.sources.store import Draft, Store, Table, Version
 
 logger = logging.getLogger(__name__)
 
@@ -19,8 +21,8 @@ _QUERY_ID = "sql.streaming.queryId"
 class StreamJob(ABC):
     """A job whose state and output live in a store, along with the checkpoint of its stream.
 
-    After a failure Spark hands over the last micro-batch again. All that a batch writes is
-    committed together with its number, so a batch that was committed is recognized and skipped.
+    After a failure Spark hands over the last trigger again. All that a trigger writes is committed
+    together with the query's id and the trigger's number, by which that replay is recognized.
     The object holds no state: a new one on the same store goes on where the last one stopped.
     """
 
@@ -32,51 +34,150 @@ class StreamJob(ABC):
         """Write what a batch changes into the next version."""
 
     def after_commit(self) -> None:
-        """Act on what is committed. It also runs after a skipped batch, so must be idempotent."""
+        """Act on what is committed. It also runs after a replay, so must be idempotent."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job, for example with `processingTime="3 seconds"` or `availableNow=True`."""
         writer = stream.writeStream.foreachBatch(self.on_trigger)
         writer = writer.option("checkpointLocation", self.store.folder.path("checkpoint"))
         # A query runs in a copy of the session, which it takes when it starts.
-        use_fast_arrow_batches(stream.sparkSession)
         with state_on_disk(stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def on_trigger(self, rows: DataFrame, trigger_no: int) -> None:
         """Handle what one trigger delivers. By default that is the store's next batch."""
-        trigger = f"{rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)}/{trigger_no}"
-        current = self.store.current()
-        replayed = current.info.get("trigger") == trigger
-        self.apply(rows, current.batch_no if replayed else current.next_batch_no, trigger=trigger)
-
-    def apply(self, rows: DataFrame, batch_no: int, **info: str) -> None:
-        """Commit one batch, unless the store has come that far already."""
-        draft = self.store.begin()
-        if draft.base.covers(batch_no):
-            logger.warning("skipping batch %d: %s has it already", batch_no, self.store.folder.root)
+        source, current = _source(rows), self.store.current()
+        if current.info.get(source, {}).get("trigger_no", -1) >= trigger_no:
+            self.after_commit()
         else:
-            draft.info.update(info)
-            with scratch_scope(self.store.spark):
-                self.step(draft, rows, batch_no)
-                draft.commit(batch_no)
+            self.apply(rows, current.next_batch_no, {source: {"trigger_no": trigger_no}})
+
+    def apply(
+        self, rows: DataFrame, batch_no: int, info: dict | None = None, base: Version | None = None
+    ) -> None:
+        """Commit one batch on top of `base`, by default the current version, which must lack it."""
+        draft = self.store.begin(base)
+        if draft.base.covers(batch_no):
+            raise ValueError(f"{self.store.folder.root} is past batch {batch_no} already")
+        draft.info.update(info or {})
+        with scratch_scope(self.store.spark):
+            self.write_batch(draft, rows, batch_no)
+            draft.commit(batch_no)
         self.after_commit()
 
+    def write_batch(self, draft: Draft, rows: DataFrame, batch_no: int) -> None:
+        """Run `step`, with whatever else this kind of job keeps about a batch."""
+        self.step(draft, rows, batch_no)
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """How far a numbered stream has come. It is kept with each version that the stream commits.
+
+    Attributes:
+        trigger_no: The last trigger, of which all rows up to the number `newest` are in the store.
+        shift: What turns the stream's numbers into the store's, which other writers use up too.
+        version: The version that holds the newest batch, and `base` the one that it was built on.
+        digests: The sum of the hashes of the newest batch's rows, by their number.
+    """
+
+    trigger_no: int
+    newest: int
+    shift: int
+    version: int
+    base: int
+    digests: dict[str, int]
+
+    @classmethod
+    def of(cls, version: Version, source: str) -> "_Progress | None":
+        return cls(**version.info[source]) if source in version.info else None
+
 
 class NumberedBatchJob(StreamJob):
     """A job whose result depends on where batches end, so it follows the rows' own `batch_no`.
 
-    A backlog that arrives in one trigger is applied batch by batch, and a batch that the producer
-    delivers a second time is skipped. A stream without `batch_no` has one batch per trigger.
+    Triggers need not respect batches. A backlog is applied batch by batch. The newest batch stays
+    open: when more of it arrives, it is done again from the version before it, with all its rows.
+    A late row of an earlier batch, or one without a number, joins the open batch. Only an exact
+    repeat of a whole committed batch is skipped. Without `batch_no`, each trigger is a batch.
     """
 
+    # Set by a job that cares about the order of rows but not about where batches end.
+    takes_backlog_at_once = False
+
     def on_trigger(self, rows: DataFrame, trigger_no: int) -> None:
         if "batch_no" not in rows.columns:
             super().on_trigger(rows, trigger_no)
             return
-        batch_nos = sorted(row.batch_no for row in rows.select("batch_no").distinct().collect())
+        progress = _Progress.of(self.store.current(), _source(rows))
+        rows, digests = _with_numbers(rows, progress.newest if progress else 0)
+        if progress and progress.trigger_no >= trigger_no:
+            digests = {n: digest for n, digest in digests.items() if n > progress.newest}
+        digests = {n: d for n, d in digests.items() if not self._repeats(_source(rows), n, d)}
+
+        ahead = sorted(n for n in digests if not progress or n > progress.newest)
+        parts = [ahead] if self.takes_backlog_at_once else [[n] for n in ahead]
+        parts = [part for part in (sorted(digests.keys() - set(ahead)), *parts) if part]
         with scratch_scope(self.store.spark):
-            if len(batch_nos) > 1 and not is_small(rows):
+            if len(parts) > 1 and not is_small(rows):
                 rows = materialize(rows, partition_by=["batch_no"])
-            for batch_no in batch_nos:
-                self.apply(rows.where(f"batch_no = {batch_no}"), batch_no)
+            for part in parts:
+                own = rows.where(F.col("batch_no").isin(part))
+                self._take(own, {n: digests[n] for n in part}, trigger_no)
+        if not parts:
+            self.after_commit()
+
+    def write_batch(self, draft: Draft, rows: DataFrame, batch_no: int) -> None:
+        if draft.info.get("open_version") == draft.number:
+            draft.meanwhile(draft.replace, _open_batch(rows), rows)
+        self.step(draft, rows, batch_no)
+
+    def _repeats(self, source: str, batch_no: int, digest: int) -> bool:
+        """Whether the rows with a number are just those that were committed under it before."""
+        progress = _Progress.of(self.store.current(), source)
+        while progress and batch_no <= progress.newest:
+            if progress.digests.get(str(batch_no)) == digest:
+                logger.warning("batch %d reached %s again", batch_no, self.store.folder.root)
+                return True
+            progress = _Progress.of(self.store.version(progress.base), source)
+        return False
+
+    def _take(self, rows: DataFrame, digests: dict[int, int], trigger_no: int) -> None:
+        """Commit rows as a new batch, or as more of the open one if no other writer closed it."""
+        source, base, number = _source(rows), self.store.current(), self.store.count()
+        before = _Progress.of(base, source)
+        newest, shift, earlier_rows = max(digests), before.shift if before else 0, None
+        totals = {str(n): digest for n, digest in digests.items()}
+        if before and newest <= before.newest:
+            newest = before.newest
+            if before.version == base.number:
+                earlier_rows, base = base.read(_open_batch(rows)), self.store.version(before.base)
+                totals.update({n: totals.get(n, 0) + d for n, d in before.digests.items()})
+        if base.covers(newest + shift):
+            shift = base.next_batch_no - newest
+        if shift:
+            rows = rows.withColumn("batch_no", F.col("batch_no") + shift)
+        if earlier_rows is not None:
+            rows = rows.unionByName(earlier_rows)
+        progress = _Progress(trigger_no, newest, shift, number, base.number, totals)
+        self.apply(rows, newest + shift, {source: asdict(progress), "open_version": number}, base)
+
+
+def _source(rows: DataFrame) -> str:
+    """The name under which a version keeps the progress of the query that is running."""
+    return f"stream {rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)}"
+
+
+def _open_batch(rows: DataFrame) -> Table:
+    return Table("open_batch", rows.schema.toNullable().toDDL())
+
+
+def _with_numbers(rows: DataFrame, newest: int) -> tuple[DataFrame, dict[int, int]]:
+    """Give rows without a `batch_no` the newest, and sum the hashes of the rows with each."""
+    hashed = (f"to_json(`{n}`)" if "map<" in kind else f"`{n}`" for n, kind in rows.dtypes)
+    digest = F.expr(f"sum(CAST(xxhash64({', '.join(hashed)}) AS DECIMAL(28)))")
+    digests = {n: int(total) for n, total in rows.groupBy("batch_no").agg(digest).collect()}
+    if None not in digests:
+        return rows, digests
+    newest = max(newest, *(newest if n is None else n for n in digests))
+    return _with_numbers(rows.fillna({"batch_no": newest}), newest)

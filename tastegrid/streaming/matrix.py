@@ -1,14 +1,12 @@
 """Keeping the rating matrix, and figures derived from it, current as ratings arrive.
 
-A batch writes only the pairs that it holds. Finding their earlier ratings takes a scan of the
-matrix, of which only the rows that pass a Bloom filter of the batch are shuffled.
+A batch reads and rewrites only the partitions of the matrix that hold its users.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.ratings import latest_ratings, rating_changes
-from tastegrid.scaling.aggregates import last_per_key
 from tastegrid.scaling.scratch import materialize
 from tastegrid.schemas import PAIR
 from tastegrid.settings import LIKED_RATING
@@ -46,7 +44,8 @@ ITEM_RATINGS = Table(
 
 def merge_batch(draft: Draft, log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert log rows into `RATINGS`. Gives their latest ratings and their `rating_changes`."""
-    arrived = draft.upsert(RATINGS, latest_ratings(log))
+    arrived = materialize(latest_ratings(log))
+    draft.upsert(RATINGS, arrived)
     stored = draft.base.read(RATINGS, keys=arrived.selectExpr(*PAIR))
     return arrived, rating_changes(stored, arrived)
 
@@ -57,7 +56,7 @@ class RatingFileUpserter(StreamJob):
     def step(self, draft: Draft, rows: DataFrame, batch_no: int) -> None:
         parsed = parse_ratings(number_lines(rows))
         draft.meanwhile(draft.append, MALFORMED_LINES, malformed_lines(parsed))
-        draft.upsert(FILE_RATINGS, last_per_key(valid_lines(parsed), PAIR, LINE_ORDER))
+        draft.upsert(FILE_RATINGS, valid_lines(parsed))
 
 
 class ChangeCounter(NumberedBatchJob):
@@ -89,8 +88,8 @@ class ItemRatingTracker(StreamJob):
         out_and_in = "stack(2, old_rating, -1L, new_rating, 1L) AS (rating, n)"
         moves = changes.selectExpr("item_id", out_and_in).where("rating IS NOT NULL")
         counts = draft.read(ITEM_HISTOGRAM, keys=items).union(moves)
-        histogram = counts.groupBy("item_id", "rating").agg(F.expr("sum(n) AS n"))
-        histogram = draft.upsert(ITEM_HISTOGRAM, histogram)
+        histogram = materialize(counts.groupBy("item_id", "rating").agg(F.expr("sum(n) AS n")))
+        draft.meanwhile(draft.upsert, ITEM_HISTOGRAM, histogram)
         totals = items.join(histogram, "item_id", "left").groupBy("item_id").agg(
             F.expr("coalesce(sum(n), 0) AS n_ratings"),
             F.expr(f"coalesce(sum(n) FILTER (WHERE rating >= {LIKED_RATING}), 0) AS n_liked"),

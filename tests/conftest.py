@@ -17,6 +17,7 @@ TIGHT_LIMITS = {
     limits.BLOCK_VECTORS: 16,
     limits.TRAINING_TASK_RATINGS: 30,
     limits.BROADCAST_BYTES: 3000,
+    limits.PARTITION_BYTES: 16_000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
@@ -29,6 +30,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        # No generated class runs long enough here to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         # No result may depend on the time zone, and this one has daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -51,6 +54,8 @@ def folder_of(tmp_path_factory):
     def folder(name: str) -> str:
         if name in built_tables.BUILDERS:
             return built_tables.write(tmp_path_factory.mktemp(name), built_tables.BUILDERS[name]())
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
         return str(Path(os.environ["TEST_DATA_DIR"], name))
 
     return folder

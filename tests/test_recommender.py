@@ -92,6 +92,10 @@ def test_a_models_life_on_the_command_line(spark, tmp_path, capsys):
         assert list(map(float, known)) == pytest.approx([4, 12, brute_force.score(vectors, 3, 11)])
         assert unknown == ["9", "12", ""]
 
+    run("serve", requests, model, tmp_path / "cold", "--once", "--cold-start", "init")
+    starting = brute_force.seeded("u", 8, RANK) @ vectors["v", 11]
+    assert float(max(text_lines(tmp_path / "cold" / "text")).split()[2]) == pytest.approx(starting)
+
     run("export-factors", model, tmp_path / "factors")
     dumped = [line.split()[1].split(",") for line in text_lines(tmp_path / "factors" / "text")]
     assert np.allclose(np.array(dumped, float), [vectors[key] for key in sorted(vectors)])

@@ -1,20 +1,31 @@
 import math
+import re
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
 from tastegrid.operators.factors import prune
+from tastegrid.operators.sgd import sgd_stratum
 from tastegrid.plans.catalog import JOBS
+from tastegrid.scaling import limits
 from tastegrid.scaling.scratch import small_table
-from tastegrid.sources.models import DAMAGED_VECTORS, FACTORS, load_model, save_model
-from tastegrid.sources.store import MAX_LAYERS, Store, Table
+from tastegrid.sources.models import (
+    DAMAGED_VECTORS,
+    FACTORS,
+    RATINGS,
+    load_model,
+    merge_ratings,
+    save_model,
+    stratified_ratings,
+)
+from tastegrid.sources.store import Store, Table
 from tastegrid.sources.tables import Tables
 from tastegrid.streaming.training import Trainer
 from tests.support import brute_force, built_tables
 from tests.support.compare import assert_rows
 from tests.support.jobs import load
-from tests.support.spark import model_of, rows_of
+from tests.support.spark import final_plan, log_of, model_of, rows_of, session_settings
 
 COUNTS = Table("counts", "key INT, n INT", key=["key"])
 EVENTS = Table("events", "key INT, n INT")
@@ -62,27 +73,59 @@ def test_the_second_of_two_writers_fails(store):
         second.commit()
 
 
-def test_compaction_spares_a_large_bottom_layer(spark, store):
-    draft = store.begin()
-    draft.replace(COUNTS, spark.range(50_000).selectExpr("int(id) AS key", "hash(id) AS n"))
-    bottom = draft.commit().folders()
-    draft = store.begin()
-    for n in range(MAX_LAYERS):
-        draft.upsert(COUNTS, counts(spark, (n % 2, -n)))
-    version = draft.commit()
-    assert bottom < version.folders() and len(version.folders()) == 3
-    assert_rows(version.read(COUNTS).where("key < 2"), [(0, 1 - n), (1, -n)])
-
-
-def test_upserts_are_compacted_and_old_versions_stay_readable(spark, store):
-    for n in range(MAX_LAYERS + 2):
+def test_the_newest_upsert_wins_and_old_versions_stay_readable(spark, store):
+    for n in range(5):
         draft = store.begin()
         draft.upsert(COUNTS, counts(spark, (n % 3, -n)))
         draft.commit(batch_no=2 * n)
-    assert len(store.current().tables[COUNTS.name]) == 3
-    assert_rows(store.current().read(COUNTS), [(n % 3, -n) for n in range(MAX_LAYERS - 1, n + 1)])
+    assert_rows(store.current().read(COUNTS), [(0, -3), (1, -4), (2, -2)])
     assert_rows(store.current(as_of_batch=7).read(COUNTS), [(0, -3), (1, -1), (2, -2)])
-    assert Store(spark, store.folder.root).count() == MAX_LAYERS + 2
+    assert Store(spark, store.folder.root).count() == 5
+
+
+def test_a_log_is_read_from_one_manifest_per_page(spark, store, monkeypatch):
+    monkeypatch.setattr("tastegrid.sources.store.LOG_PAGE", 4)
+    for n in range(10):
+        draft = store.begin()
+        draft.append(EVENTS, counts(spark, (n, n)))
+        draft.commit()
+    opened, read_text = [], store.folder.read_text
+    monkeypatch.setattr(store.folder, "read_text", lambda f: opened.append(f) or read_text(f))
+    assert_rows(store.read_log(EVENTS), [(n, n) for n in range(10)])
+    assert len(opened) == 3
+
+
+@pytest.fixture(scope="module")
+def bucketed(spark, tmp_path_factory):
+    """A version whose ratings have outgrown one bucket."""
+    store = Store(spark, str(tmp_path_factory.mktemp("bucketed")))
+    pair = "id DIV 100 AS user_id", "id % 100 AS item_id"
+    merge_ratings(store, spark.range(4000).selectExpr(*pair, "0 batch_no", "id seq", "3D rating"))
+    with session_settings(spark, {limits.SMALL_INPUT_BYTES: 0}):
+        size = limits.input_bytes(store.current().read(RATINGS))
+        with session_settings(spark, {limits.PARTITION_BYTES: size // 3}):
+            return merge_ratings(store, log_of(spark))
+
+
+def test_a_batch_of_one_row_rewrites_one_partition(spark, bucketed):
+    with session_settings(spark, {limits.SMALL_INPUT_BYTES: 0}):
+        merged = merge_ratings(bucketed.store, log_of(spark, (7, 42, 1, 0, 5.0)))
+    before, after = ({*v.tables[RATINGS.name]["partitions"].values()} for v in (bucketed, merged))
+    assert (len(before), len(after), len(after - before)) == (40, 40, 1)
+    assert_rows(merged.read(RATINGS).groupBy("rating").count(), [(3.0, 3999), (5.0, 1)])
+
+
+def test_a_keyed_read_scans_only_the_buckets_of_its_keys(spark, bucketed):
+    rows = bucketed.read(RATINGS, keys=small_table(spark, [(7,)], "user_id INT"))
+    assert re.search(r"PartitionFilters: \[[^]]*\(bucket#\d+ = \d\)", final_plan(rows))
+    assert_rows(rows.select("user_id", "item_id"), [(7, item) for item in range(100)])
+
+
+def test_a_wave_scans_only_its_stratum(spark, bucketed):
+    model = model_of(spark, {("u", 7): [1.0], ("v", 42): [1.0]})
+    trained = sgd_stratum(stratified_ratings(bucketed, model.settings), model, 4)
+    assert re.search(r"PartitionFilters: \[[^]]*\(stripe#\d+ = 4\)", final_plan(trained))
+    assert_rows(trained.select("n_visits"), [(1,), (1,)])
 
 
 def test_a_model_comes_back_with_its_settings(spark, store):

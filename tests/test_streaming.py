@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from tastegrid import Settings
 from tastegrid.operators.evaluation import rmse
 from tastegrid.plans.catalog import JOBS
+from tastegrid.scaling import limits
 from tastegrid.sources.models import FACTORS, SKIPPED_RATINGS, load_model, save_model
 from tastegrid.sources.store import Draft, Store
 from tastegrid.sources.streams import read_query_stream, read_rating_stream
@@ -20,7 +21,7 @@ from tastegrid.streaming.training import ForgetfulTrainer, Forgetting, NewRating
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.jobs import case, check_result, load
-from tests.support.spark import log_of, model_of, rows_of, text_lines
+from tests.support.spark import log_of, model_of, rows_of, session_settings, text_lines
 
 
 @pytest.fixture
@@ -41,7 +42,7 @@ def tables(spark, awkward_dir):
         case("stream_hourly_rmse", "hours"),
         case("stream_feedback_join", "feedback"),
         case("stream_adapt_users", "users"),
-        case("train_on_stream", "model", quick=False),
+        case("train_on_stream", "model"),
         case("learning_curve", "model", quick=False),
         case("stream_test_then_train", "model", quick=False),
         case("stream_train_new_only", "model", quick=False),
@@ -138,15 +139,24 @@ def test_a_stream_can_be_trained_in_shards(spark, awkward_dir):
         assert sharded_row[4] < 1.5 * exact_row[4]
 
 
-def test_a_small_batch_writes_only_the_vectors_that_it_moves(spark, store):
+def test_a_small_batch_writes_only_the_partitions_of_the_vectors_that_it_moves(spark, store):
     chance = np.random.default_rng(0)
     vectors = {(side, key): chance.random(4) for side in "uv" for key in range(50)}
     save_model(store, model_of(spark, vectors))
-    NewRatingsTrainer(store).apply(log_of(spark, (3, 99, 0, 0, 4.0)), 0)
+    with session_settings(spark, {limits.SMALL_INPUT_BYTES: 5_000, limits.PARTITION_BYTES: 2_000}):
+        for batch_no in range(2):
+            NewRatingsTrainer(store).apply(log_of(spark, (3, 99, batch_no, 0, 4.0)), batch_no)
+            brute_force.run_pass(brute_force.add_new_ids(vectors, [(3, 99)], 4), {(3, 99): 4.0})
+            spark.conf.set(limits.PARTITION_BYTES, 1 << 20)
 
-    brute_force.run_pass(brute_force.add_new_ids(vectors, [(3, 99)], rank=4), {(3, 99): 4.0})
     assert_rows(store.current().read(FACTORS), brute_force.vector_rows(vectors))
-    assert store.read_layers(FACTORS, store.current().tables[FACTORS.name][1:]).count() == 2
+    before, after = ({*v.tables[FACTORS.name]["partitions"].values()} for v in store.versions(1))
+    assert len(after - before) == 2 < len(after)
+
+
+@pytest.mark.parametrize("job", ["stream_rating_files_upsert", "predict_on_stream"])
+def test_files_give_the_same_result_one_by_one(spark, awkward_dir, job):
+    check_result(job, JOBS[job](spark, awkward_dir, micro_batches=None), awkward_dir)
 
 
 @pytest.mark.parametrize("leading", ["query_log", "rating_log"])
