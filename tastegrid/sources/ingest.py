@@ -1,6 +1,7 @@
 """Loading rating files into a typed table, each file once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastegrid.scaling.joins import lookup
 from tastegrid.scaling.limits import spread
@@ -10,9 +11,9 @@ from tastegrid.sources.store import Store, Table
 from tastegrid.sources.text import (
     LINE_ORDER,
     MALFORMED_LINES,
-    as_lines,
     malformed_lines,
     parse_ratings,
+    read_lines,
     valid_lines,
 )
 
@@ -20,27 +21,51 @@ INGESTED_RATINGS = Table(
     "ingested_ratings",
     "file_name STRING, line_no BIGINT, seq BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE",
 )
-INGESTED_FILES = Table("ingested_files", "file_name STRING", key=["file_name"])
+INGESTED_FILES = Table(
+    "ingested_files", "path STRING, file_name STRING, digest BIGINT", key=["path"]
+)
 
 
 def ingest_files(store: Store, source: str | DataFrame) -> DataFrame:
     """Load the files that a store has not seen yet, and give all the ratings that it then holds.
 
+    A file is known by its full path. Its rows carry its bare name, or the path if another file has
+    that name too. If a known file comes with other lines, ValueError names it and nothing loads.
+
     `seq` goes on without a gap from the previous load, by file name and line. Malformed lines are
     set aside in the same commit, so every line ends up in exactly one of the two tables.
 
     Args:
-        source: A path of text files, or a table of their lines.
+        source: A path of text files, or a table of their lines, whose names stand for the paths.
     """
     draft = store.begin()
-    seen = draft.read(INGESTED_FILES).selectExpr("file_name", "true AS seen")
-    lines = lookup(as_lines(store.spark, source), seen, "file_name").where("seen IS NULL")
-    parsed = materialize(parse_ratings(spread(lines.drop("seen"), *LINE_ORDER)))
-    if not parsed.isEmpty():
+    if isinstance(source, DataFrame):
+        lines, bare_name = source, "path"
+    else:
+        lines = read_lines(store.spark, source, full_names=True)
+        bare_name = "substring_index(path, '/', -1)"
+    lines = lines.withColumnRenamed("file_name", "path")
+    new_files = _new_files(lines, bare_name, draft.read(INGESTED_FILES))
+    if not new_files.isEmpty():
+        draft.meanwhile(draft.upsert, INGESTED_FILES, new_files)
+        lines = lookup(lines, new_files.drop("digest"), "path", "inner").drop("path")
+        parsed = materialize(parse_ratings(spread(lines, *LINE_ORDER)))
         draft.meanwhile(draft.append, MALFORMED_LINES, malformed_lines(parsed))
-        draft.meanwhile(draft.upsert, INGESTED_FILES, parsed.select("file_name").distinct())
         next_seq = draft.info.get("next_seq", 0)
         ratings = index_rows(valid_lines(parsed), LINE_ORDER, "seq", next_seq)
         draft.info["next_seq"] = next_seq + draft.append(INGESTED_RATINGS, ratings).count()
         draft.commit()
     return store.read_log(INGESTED_RATINGS)
+
+
+def _new_files(lines: DataFrame, bare_name: str, known: DataFrame) -> DataFrame:
+    digest = F.expr("bit_xor(xxhash64(line_no, line_text)) AS digest")
+    files = lines.groupBy("path").agg(digest).join(known, ["path", "digest"], "left_anti")
+    files = materialize(files.selectExpr("*", f"{bare_name} AS file_name"))
+    if changed := files.join(known, "path", "left_semi").first():
+        raise ValueError(f"{changed.path} was loaded with other lines; put new ones in a new file")
+    if bare_name == "path":
+        return files
+    uses = files.select("file_name").union(known.select("file_name")).groupBy("file_name").count()
+    named = "if(count > 1, path, file_name) AS file_name"
+    return materialize(files.join(uses, "file_name").selectExpr("path", named, "digest"))

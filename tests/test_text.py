@@ -105,6 +105,21 @@ def test_each_file_is_ingested_once(spark, tmp_path):
     assert_rows(store.read_log(MALFORMED_LINES), [header])
 
 
+def test_a_file_with_a_known_name_is_loaded_and_a_changed_one_refused(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    for day, text in {"d1": "1\t1\t5\n", "d2": "1\t1\t5\n2\t1\t3\n"}.items():
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "ratings.txt").write_text(text)
+        ratings = ingest_files(store, str(tmp_path / day))
+    second = f"file:{tmp_path}/d2/ratings.txt"
+    lines = [("ratings.txt", 1, 0), (second, 1, 1), (second, 2, 2)]
+    assert_rows(ratings.select("file_name", "line_no", "seq"), lines)
+
+    (tmp_path / "d1" / "ratings.txt").write_text("1\t1\t4\n")
+    with pytest.raises(ValueError, match="d1/ratings.txt was loaded with other lines"):
+        ingest_files(store, str(tmp_path / "d*"))
+
+
 def test_predictions_are_written_with_ids_from_one(spark, tmp_path):
     rows = [(0, 4, 2.5), (None, -1, None), (2**63 - 1, 0, 0.1), (None, None, None)]
     table = small_table(spark, rows, "user_id BIGINT, item_id BIGINT, prediction DOUBLE")
