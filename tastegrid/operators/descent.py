@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,9 @@ import pyarrow as pa
 from tastegrid.functions.arrow import Rows, locate, numbers, to_lists, to_matrix
 from tastegrid.settings import Settings
 
+# A level with fewer steps than this is done faster one step at a time.
+_MIN_LEVEL_STEPS = 4
+
 
 @dataclass
 class LiveVectors:
@@ -54,30 +57,83 @@ def descend(users: LiveVectors, items: LiveVectors, ratings: Rows, settings: Set
     values = numbers(ratings, "rating")[known]
     steps = 2 * settings.step_size * numbers(ratings, "weight")[known]
 
-    # With both sides in one matrix, a strided slice is the pair (u, v) and a step is one product.
-    # It holds the visited vectors only, so a batch costs nothing for the items that it skips.
+    # One matrix holds both sides, but only the vectors that are visited. So a batch costs nothing
+    # for the items that it skips.
     seen_users, user_rows, user_visits = _distinct(user_rows[known])
     seen_items, item_rows, item_visits = _distinct(item_rows[known])
     n_users = len(seen_users)
     matrix = np.concatenate([users.matrix[seen_users], items.matrix[seen_items]])
-    vectors = list(matrix)
-    mix = np.empty((2, 2))
-    entries = memoryview(mix.reshape(4))
-    reg_user, reg_item = settings.reg_user, settings.reg_item
-    visits = zip(*(column.tolist() for column in (user_rows, item_rows + n_users, values, steps)))
+    pairs = np.column_stack([user_rows, item_rows + n_users])
+    levels = _levels(pairs, len(matrix))
+    order = np.argsort(levels, kind="stable")
+    visits = pairs[order], values[order], steps[order]
+    spans = pairwise(np.cumsum(np.bincount(levels)).tolist())
+    regs = settings.reg_user, settings.reg_item
     with np.errstate(over="ignore", invalid="ignore"):
-        for u, v, rating, step in visits:
-            entries[0] = 1 - step * reg_user
-            entries[1] = entries[2] = step * (rating - float(vectors[u].dot(vectors[v])))
-            entries[3] = 1 - step * reg_item
-            pair = matrix[u : v + 1 : v - u]
-            pair[...] = mix.dot(pair)
+        for is_wide, run in groupby(spans, lambda span: span[1] - span[0] >= _MIN_LEVEL_STEPS):
+            starts, ends = zip(*run)
+            own = (column[starts[0] : ends[-1]] for column in visits)
+            if is_wide:
+                _step_by_level(matrix, *own, regs, [end - starts[0] for end in ends])
+            else:
+                _step_in_turn(matrix, *own, regs)
 
     users.matrix[seen_users], items.matrix[seen_items] = matrix[:n_users], matrix[n_users:]
     users.n_visits[seen_users] += user_visits
     items.n_visits[seen_items] += item_visits
 
 
+def _levels(pairs: np.ndarray, n_vectors: int) -> np.ndarray:
+    """Number each step one above the last steps of its two vectors.
+
+    The steps of one level share no vector, and need only the levels below.
+    """
+    reached, levels = [0] * n_vectors, []
+    for u, v in zip(*pairs.T.tolist()):
+        of_user, of_item = reached[u], reached[v]
+        reached[u] = reached[v] = level = (of_user if of_user > of_item else of_item) + 1
+        levels.append(level)
+    return np.array(levels, np.int64)
+
+
+def _step_by_level(
+    matrix: np.ndarray,
+    pairs: np.ndarray,
+    ratings: np.ndarray,
+    steps: np.ndarray,
+    regs: tuple[float, float],
+    level_ends: list[int],
+) -> None:
+    """A step multiplies its two vectors by a 2 x 2 matrix, so a level is one stacked product."""
+    mixes = np.empty((len(pairs), 2, 2))
+    mixes[:, [0, 1], [0, 1]] = 1 - np.outer(steps, regs)
+    across = mixes.reshape(-1, 4)[:, 1:3].T
+    for start, end in pairwise([0, *level_ends]):
+        rows = pairs[start:end]
+        both = matrix.take(rows, axis=0)
+        shortfall = ratings[start:end] - np.vecdot(both[:, 0], both[:, 1])
+        across[:, start:end] = steps[start:end] * shortfall
+        matrix[rows] = mixes[start:end] @ both
+
+
+def _step_in_turn(
+    matrix: np.ndarray,
+    pairs: np.ndarray,
+    ratings: np.ndarray,
+    steps: np.ndarray,
+    regs: tuple[float, float],
+) -> None:
+    """The same for a chain, as that of a hot item. A strided slice is the pair (u, v) in place."""
+    mix = np.empty((2, 2))
+    entries = memoryview(mix.reshape(4))
+    for u, v, rating, step in zip(*pairs.T.tolist(), ratings.tolist(), steps.tolist()):
+        entries[0] = 1 - step * regs[0]
+        entries[1] = entries[2] = step * (rating - float(matrix[u].dot(matrix[v])))
+        entries[3] = 1 - step * regs[1]
+        pair = matrix[u : v + 1 : v - u]
+        pair[...] = mix.dot(pair)
+
+
 def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.unique(rows, return_inverse=True, return_counts=True)
 
