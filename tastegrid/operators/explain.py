@@ -13,7 +13,7 @@ from tastegrid.operators.factors import directions
 from tastegrid.operators.recommend import SIMILARITY_DECIMALS
 from tastegrid.scaling.aggregates import last_per_key
 from tastegrid.scaling.cells import cells_for, run_cells, vectors_for
-from tastegrid.scaling.joins import lookup
+from tastegrid.scaling.joins import lookup, meet_parts
 from tastegrid.scaling.ordering import place_within
 from tastegrid.scaling.scratch import materialize
 from tastegrid.schemas import PAIR
@@ -38,12 +38,15 @@ def explain_requests(
     def bundles(pairs: DataFrame, name: str) -> DataFrame:
         known = lookup(pairs, items.selectExpr("id AS item_id"), "item_id", "inner")
         placed = place_within(known, ["user_id"], ["item_id"])
-        grouped = placed.groupBy("user_id", F.expr(f"(place - 1) DIV {bundle_size} AS bundle"))
-        return grouped.agg(F.expr(f"sort_array(collect_list(item_id)) AS {name}")).drop("bundle")
+        grouped = placed.groupBy("user_id", F.expr(f"(place - 1) DIV {bundle_size} + 1 AS part"))
+        return grouped.agg(F.expr(f"sort_array(collect_list(item_id)) AS {name}"))
 
     asked = bundles(requests.selectExpr(*PAIR).dropna().distinct(), "asked")
-    liked = bundles(rated.where(f"rating >= {LIKED_RATING}").selectExpr(*PAIR), "liked")
-    meetings = materialize(asked.join(liked, "user_id"))
+    favorites = rated.where(f"rating >= {LIKED_RATING}").selectExpr(*PAIR)
+    liked = materialize(bundles(favorites, "liked"))
+    n_liked = liked.groupBy("user_id").agg(F.expr("max(part) AS n_parts"))
+    asked = asked.drop("part").join(n_liked, "user_id")
+    meetings = materialize(meet_parts(asked, liked, "user_id"))
     n_ids = meetings.selectExpr("coalesce(sum(size(asked) + size(liked)), 0)").first()[0]
     n_cells = cells_for(meetings, n_ids)
     cell = f"int(pmod(xxhash64(user_id, asked[0], liked[0]), {n_cells})) AS cell"
