@@ -3,6 +3,7 @@
 import duckdb
 import numpy as np
 
+from tastegrid.plans.sql import with_terms
 from tastegrid.sources.tables import SCHEMAS
 from tests.support.spark import rows_of, table_rows
 
@@ -26,10 +27,19 @@ def assert_rows(frame, expected) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} is not {wanted}"
 
 
-def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
+def _run_sql(sql: str, data_dir: str):
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        expected = database.sql(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the shared terms."""
+    return table_rows(_run_sql(with_terms(sql), data_dir))
+
+
+def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
+    expected = _run_sql(sql, data_dir)
     assert frame.columns == expected.column_names
     assert_rows(frame, table_rows(expected))

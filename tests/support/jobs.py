@@ -5,7 +5,9 @@ from functools import cache
 import pytest
 
 from tastegrid.plans.catalog import JOBS, sql_of
-from tests.support import brute_force, quality
+from tastegrid.scaling.scratch import scratch_path
+from tastegrid.sources.output import Output
+from tests.support import brute_force, outputs, quality
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.spark import rows_of
 
@@ -27,4 +29,10 @@ def check_result(job: str, result, data_dir: str) -> float | None:
 
 
 def check_job(spark, job: str, data_dir: str) -> float | None:
-    return check_result(job, JOBS[job](spark, data_dir), data_dir)
+    """Run a job and check its result, and what else it writes."""
+    if not hasattr(outputs, job):
+        return check_result(job, JOBS[job](spark, data_dir), data_dir)
+    output = Output(spark, scratch_path(spark), job)
+    result = JOBS[job](spark, data_dir, output.folder)
+    getattr(outputs, job)(load(data_dir), output, rows_of(result))
+    return check_result(job, result, data_dir)

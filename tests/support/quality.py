@@ -178,7 +178,7 @@ def learn_item_ranking(data: Data, rows) -> float:
 def sharded_epoch_rmse(data: Data, rows) -> None:
     (actual,), (exact,) = rows, brute_force.sgd_epoch_rmse(data)
     assert actual[:4] == pytest.approx(exact[:4])
-    assert actual[4] is None if exact[4] is None else actual[4] < actual[3] / 4
+    assert actual[4] is None if exact[4] is None else actual[4] <= 1.1 * exact[4]
 
 
 def serve_while_training(data: Data, rows) -> None:
