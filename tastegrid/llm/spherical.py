@@ -42,14 +42,19 @@ def scored_batches(
             yield rows, vectors, vectors @ centroids.T
 
 
-def fit_centroids(vectors: DataFrame, n_centroids: int, width: int, passes: int) -> np.ndarray:
-    """Find unit centroids for the column `embedding`. Every pass reads all rows.
+def fit_centroids(
+    vectors: DataFrame, n_centroids: int, width: int, passes: int, max_cosine: float
+) -> np.ndarray:
+    """Find up to `n_centroids` unit centroids for the column `embedding`, of some vector's width.
 
-    Tasks add up their own vectors, so a pass shuffles and returns no more than the centroids.
+    Every pass reads all rows. Tasks add up their own vectors, so it shuffles and returns no more
+    than the centroids. Of two that reach `max_cosine` one is dropped, which leaves a tight group
+    with one centroid, however many rows it has.
     """
     vectors = vectors.select("embedding")
-    seeds = vectors.sort(F.xxhash64("embedding")).limit(n_centroids).toArrow()
-    centroids = unit_vectors(seeds["embedding"].combine_chunks(), width)
+    seeds = vectors.where(F.size("embedding") == width).sort(F.xxhash64("embedding"))
+    seeds = seeds.limit(n_centroids).toArrow()["embedding"].combine_chunks()
+    centroids = _kept_apart(unit_vectors(seeds, width), max_cosine)
     for _ in range(passes):
         shared = vectors.sparkSession.sparkContext.broadcast(centroids)
         sums = vectors.mapInArrow(partial(_sums, shared), "centroid BIGINT, total ARRAY<DOUBLE>")
@@ -58,11 +63,21 @@ def fit_centroids(vectors: DataFrame, n_centroids: int, width: int, passes: int)
         totals = np.zeros_like(centroids)
         totals[centroid.to_numpy(), axis.to_numpy()] = value.to_numpy()
         lengths = np.linalg.norm(totals, axis=1, keepdims=True)
-        centroids = np.divide(totals, lengths, out=centroids.copy(), where=lengths > 0)
+        moved = np.divide(totals, lengths, out=centroids.copy(), where=lengths > 0)
+        centroids = _kept_apart(moved, max_cosine)
         shared.unpersist()
     return centroids
 
 
+def _kept_apart(centroids: np.ndarray, max_cosine: float) -> np.ndarray:
+    """Drop each centroid that is too close to an earlier one."""
+    step, crowded = max(1, _PRODUCT_SIZE // len(centroids)), []
+    for start in range(0, len(centroids), step):
+        close = centroids[start : start + step] @ centroids[: start + step].T >= max_cosine
+        crowded.append(np.tril(close, start - 1).any(axis=1))
+    return centroids[~np.concatenate(crowded)]
+
+
 def _sums(centroids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros_like(centroids.value)
     for _, vectors, cosines in scored_batches(batches, centroids.value):

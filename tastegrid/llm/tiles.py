@@ -17,7 +17,12 @@ from tastegrid.scaling.scratch import materialize
 
 
 def cut_into_tiles(
-    rows: DataFrame, loads: DataFrame, active: str, member: str, block_weight: int
+    rows: DataFrame,
+    loads: DataFrame,
+    active: str,
+    member: str,
+    block_weight: int,
+    among_active: str = "true",
 ) -> DataFrame:
     """Add `tile` and `side`, repeating rows so that every pair to compare meets exactly once.
 
@@ -28,11 +33,14 @@ def cut_into_tiles(
         active: An SQL condition over both tables.
         member: The column that tells the rows of a group apart.
         block_weight: About how much weight each of the two blocks of a tile has.
+        among_active: An SQL condition for the groups whose active rows also meet each other.
     """
     sizes = (f"ceil({kind}_weight / {block_weight}) AS n_{kind}" for kind in ("active", "passive"))
     draw = f"xxhash64({member})"
     block = f"if({active}, pmod({draw}, n_active), n_active + pmod({draw}, n_passive)) AS block"
-    other = f"explode(sequence(0, n_active + if({active}, n_passive, 0) - 1)) AS other"
+    first = f"if({active} AND NOT ({among_active}), n_active, 0)"
+    last = f"n_active + if({active}, n_passive, 0) - 1"
+    other = f"explode(if({first} <= {last}, sequence({first}, {last}), array())) AS other"
     tile = "xxhash64(group, least(block, other), greatest(block, other)) AS tile"
     return (
         lookup(rows, materialize(loads.selectExpr("*", *sizes)), "group", "inner")

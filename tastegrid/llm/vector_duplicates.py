@@ -4,6 +4,10 @@ A vector lives in the cell of its nearest centroid. Two close vectors in differe
 either side of the plane between the two centroids, so one of them is within half their distance of
 it. A vector therefore also visits every cell whose border is that near, and no link is lost,
 however good or bad the centroids are.
+
+A large group of near copies draws a centroid onto itself. The vectors within half the linking angle
+of a centroid are all linked with each other, so they form a cell of their own, its *core*, whose
+links are counted instead of computed. Only vectors within one and a half times that angle visit it.
 """
 
 import math
@@ -32,6 +36,9 @@ _COMPARABLE = """
 _FINGERPRINT = "concat_ws(':', xxhash64(label, embedding), xxhash64(0, label, embedding))"
 _FINDINGS = "fingerprint STRING, n_near BIGINT, vec_id BIGINT, linked_to BIGINT"
 
+# Beyond this many centroids, cells grow and are cut into more tiles.
+_MAX_CENTROIDS = 32_768
+
 # Far more than the error of a cosine in double precision.
 _ROUNDING = 1e-9
 
@@ -92,38 +99,51 @@ def _findings(
         return small_table(spark, [], _FINDINGS)
     # The square root balances scoring against the centroids with comparing inside the cells.
     most = limit(spark, BROADCAST_BYTES) // (8 * largest.width)
-    n_centroids = max(1, min(math.isqrt(largest.n), most))
-    centroids = fit_centroids(vectors, n_centroids, largest.width, passes)
+    n_centroids = max(1, min(math.isqrt(largest.n), most, _MAX_CENTROIDS))
+    centroids = fit_centroids(vectors, n_centroids, largest.width, passes, threshold)
 
-    margin = reach * math.sqrt(2 - 2 * threshold) / 2
-    place = partial(_place, spark.sparkContext.broadcast(centroids), margin)
+    place = partial(_place, spark.sparkContext.broadcast(centroids), threshold, reach)
     schema = f"{vectors.schema.toDDL()}, home BIGINT, visits ARRAY<BIGINT>"
-    seats = (
-        materialize(vectors.mapInArrow(place, schema))
-        .selectExpr("*", "explode(array_append(visits, home)) AS cell")
-        .selectExpr("*", "xxhash64(kind, cell) AS group", "cell = home AS at_home")
-    )
+    placed = materialize(vectors.mapInArrow(place, schema))
+    compared = map_tiles(_tile_cells(placed, block_rows), partial(_compare, threshold), _FINDINGS)
+    return materialize(compared.union(_within_cores(placed)))
+
+
+def _tile_cells(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Seat every vector in its `home` and the cells that it `visits`, and cut those into tiles."""
+    seats = placed.selectExpr("*", "explode(array_append(visits, home)) AS cell")
+    seats = seats.selectExpr("*", "xxhash64(kind, cell) AS group", "cell = home AS at_home")
     loads = seats.groupBy("group").agg(
         F.expr("count_if(at_home) AS active_weight"), F.expr("count_if(NOT at_home) passive_weight")
     )
     inhabited = loads.where("active_weight > 0")
-    tiles = cut_into_tiles(seats, inhabited, "at_home", "fingerprint", block_rows)
-    tiles = tiles.drop("kind", "cell", "group", "at_home")
-    return materialize(map_tiles(tiles, partial(_compare, threshold), _FINDINGS))
+    tiles = cut_into_tiles(seats, inhabited, "at_home", "fingerprint", block_rows, "cell >= 0")
+    return tiles.drop("kind", "cell", "group", "at_home")
+
+
+def _within_cores(placed: DataFrame) -> DataFrame:
+    members = placed.where("home < 0").drop("embedding", "visits")
+    sizes = F.expr("sum(n_copies) AS n_members"), F.expr("min(vec_id) AS linked_to")
+    cores = materialize(members.groupBy("kind", "home").agg(*sizes))
+    counted = lookup(members, cores, ["kind", "home"])
+    return counted.selectExpr("fingerprint", "n_members - n_copies", "vec_id", "linked_to")
 
 
 def _place(
-    centroids: Broadcast, margin: float, batches: Iterator[pa.RecordBatch]
+    centroids: Broadcast, threshold: float, reach: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    points = centroids.value
-    squares = (points * points).sum(axis=1)
+    """Add `home` and `visits`. The cell of centroid `c` has that number, and its core `~c`."""
+    points, angle = centroids.value, math.acos(threshold)
+    cells = np.concatenate([np.arange(len(points)), ~np.arange(len(points))])
     for rows, _, cosines in scored_batches(batches, points):
-        home = cosines.argmax(axis=1)
-        squared_gaps = squares[home, None] + squares - 2 * points[home] @ points.T
-        behind = cosines.max(axis=1, keepdims=True) - cosines
-        near = behind <= margin * np.sqrt(np.maximum(squared_gaps, 0) + _ROUNDING)
-        near[np.arange(len(home)), home] = False
-        visits = lists(np.nonzero(near)[1], bounds_of(near.sum(axis=1)))
+        nearest, best = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True)
+        in_core = best >= math.cos(angle / 2) + _ROUNDING
+        home = np.where(in_core[:, 0], ~nearest, nearest)
+        gaps = np.sqrt(np.maximum(2 - 2 * points[nearest] @ points.T, 0) + _ROUNDING)
+        near_border = (best - cosines <= reach * math.sin(angle / 2) * gaps) & ~in_core
+        near_core = cosines >= math.cos(min(1.5 * angle, math.pi)) - _ROUNDING
+        near = np.hstack([near_border, near_core]) & (cells != home[:, None])
+        visits = lists(cells[np.nonzero(near)[1]], bounds_of(near.sum(axis=1)))
         yield rows.append_column("home", pa.array(home)).append_column("visits", visits)
 
 

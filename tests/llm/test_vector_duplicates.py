@@ -2,8 +2,9 @@ import math
 
 import numpy as np
 
-from tastegrid.llm import jobs
+from tastegrid.llm import jobs, vector_duplicates
 from tastegrid.llm.spherical import fit_centroids
+from tastegrid.llm.tiles import map_tiles
 from tastegrid.llm.vector_duplicates import near_duplicate_vectors
 from tests.llm import brute_force
 from tests.llm.samples import docs_of, stored
@@ -31,12 +32,28 @@ def test_links_equal_those_of_comparing_all_pairs(spark):
     """In four dimensions many links cross cell borders. A third of the rows are one tight group."""
     chance = np.random.default_rng(0)
     points = np.vstack([chance.normal(size=(400, 4)), 1 + chance.normal(size=(200, 4)) / 12])
+    points[500:] = 1 + (points[500:] - 1) / 3
     rows = [(n, point.tolist(), n % 2) for n, point in enumerate(points)]
     rows += [(1000 + n, *rows[450][1:]) for n in range(20)] + ODD_VECTORS
     found = near_duplicate_vectors(docs_of(spark, rows, EMBEDDINGS), block_rows=16)
     assert_rows(found, brute_force.near_duplicate_vectors(rows))
 
 
+def test_a_large_group_of_near_copies_is_counted_without_comparing_it(spark, monkeypatch):
+    chance, tiled = np.random.default_rng(1), []
+    points = np.vstack([1 + chance.normal(size=(1500, 64)) / 30, chance.normal(size=(3000, 64))])
+    rows = [(n, point, 0) for n, point in enumerate(points.tolist())]
+
+    def watched(tiles, *rest):
+        tiled.append(tiles)
+        return map_tiles(tiles, *rest)
+
+    monkeypatch.setattr(vector_duplicates, "map_tiles", watched)
+    found = near_duplicate_vectors(docs_of(spark, rows, EMBEDDINGS), block_rows=64)
+    assert_rows(found.where("n_links > 0"), [(n, 1499, 0, n == 0) for n in range(1500)])
+    assert tiled[0].where("vec_id < 1500").isEmpty()
+
+
 def test_the_job_covers_the_supplied_embeddings(spark, small_dir):
     rows = stored(small_dir, "embeddings", "vec_id", "embedding", "label")
     expected = brute_force.near_duplicate_vectors(rows)
@@ -50,6 +67,6 @@ def test_an_empty_table_has_no_rows(spark):
 def test_centroids_are_the_mean_directions_whatever_the_lengths(spark):
     vectors = [[10.0, 1.0], [1.0, -0.1], [-5.0, 0.5], [-100.0, -10.0]]
     table = docs_of(spark, [(0, vector, 0) for vector in vectors], EMBEDDINGS)
-    centroids = fit_centroids(table, n_centroids=2, width=2, passes=4)
+    centroids = fit_centroids(table, n_centroids=2, width=2, passes=4, max_cosine=0.999)
     assert np.allclose(np.linalg.norm(centroids, axis=1), 1)
     assert np.allclose(centroids[0], -centroids[1])
