@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.license_templates import PHRASES, TEMPLATES
@@ -68,9 +68,11 @@ def scan_licenses(
     scanned = spread(ids_and_texts(docs), "doc_id").mapInArrow(scanner.scan, _SCANNED)
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     blocks = scanned.selectExpr("row", "inline(blocks)")
-    label = _constant([label for label, _ in templates], "string")[F.col("template")]
-    match = F.struct("first_word", "n_words", label.alias("label"), "containment")
+    labels = enumerate(label for label, _ in templates)
+    labels = small_table(docs.sparkSession, labels, "template INT, label STRING")
     found = containment_join(blocks, scanner.template_tokens, percent)
+    found = found.join(F.broadcast(labels), "template")
+    match = F.struct("first_word", "n_words", "label", "containment")
     found = found.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("found"))
 
     def listed(labels: str) -> str:
@@ -104,31 +106,29 @@ def containment_join(blocks: DataFrame, templates: Sequence[set[int]], percent:
     frequency = dict(counted.collect())
     by_rarity = sorted(tokens, key=lambda token: frequency.get(token, 0))
     rank_of = np.argsort(by_rarity).tolist()
-    ranked = [sorted(rank_of[token] for token in template) for template in templates]
-
-    # A block that lacks all of a template's rarest tokens lacks too many.
-    prefixes = []
-    for template, ranks in enumerate(ranked):
-        needed = -(-percent * len(ranks) // 100)
-        prefixes += [(rank, template, needed) for rank in ranks[: len(ranks) - needed + 1]]
-    index = small_table(blocks.sparkSession, prefixes, "rank INT, template INT, needed INT")
-
-    rank = _constant(rank_of, "int")
-    own = F.sort_array(F.transform("tokens", lambda token: rank[token])).alias("ranks")
-    long_enough = blocks.where(F.size("tokens") >= min((row[2] for row in prefixes), default=0))
-    probes = long_enough.select("*", own).selectExpr("*", "posexplode(ranks) AS (position, rank)")
-    # From its first shared token on, a block must still have as many tokens as are needed.
+    ranked = enumerate(sorted(rank_of[token] for token in template) for template in templates)
+    ranked = small_table(blocks.sparkSession, ranked, "template INT, wanted ARRAY<INT>")
+
+    # Prefix filter: a block that lacks all of a template's rarest tokens lacks too many.
+    index = ranked.selectExpr("*", f"int(ceil({percent} * size(wanted) / 100)) AS needed")
+    prefix = "explode(slice(wanted, 1, size(wanted) - needed + 1)) AS rank"
+    index = index.selectExpr("template", "needed", prefix)
+
+    # Length filter: a block must be able to hold enough of the shortest template.
+    shortest = min(map(len, templates), default=0)
+    probes = blocks.where(f"100 * size(tokens) >= {percent * shortest}")
+    rank = F.split(F.lit(" ".join(map(str, rank_of))), " ").try_cast("array<int>")
+    probes = probes.withColumn("ranks", F.sort_array(F.transform("tokens", lambda t: rank[t])))
+    probes = probes.selectExpr("*", "posexplode(ranks) AS (position, rank)")
+
+    # Positional filter: from its first shared token on, it must still have as many as are needed.
     candidates = probes.join(F.broadcast(index), "rank").where("size(ranks) - position >= needed")
-    wanted = _constant(ranked, "array<int>")[F.col("template")]
-    shared = F.array_intersect("ranks", wanted)
-    once_each = candidates.where(F.array_min(shared) == F.col("rank"))
-    verified = once_each.where(F.size(shared) >= F.col("needed"))
-    containment = (F.size(shared) / F.size(wanted)).alias("containment")
-    return verified.select(*blocks.columns, "template", containment)
-
-
-def _constant(values: list, element_type: str) -> Column:
-    return F.lit(values).cast(f"array<{element_type}>")
+    return (
+        candidates.join(F.broadcast(ranked), "template")
+        .selectExpr("*", "array_intersect(ranks, wanted) AS shared")
+        .where("rank = array_min(shared) AND size(shared) >= needed")
+        .selectExpr(*blocks.columns, "template", "size(shared) / size(wanted) AS containment")
+    )
 
 
 class _Scanner:
