@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators import biased, least_squares
 from tastegrid.operators.factors import VECTOR_KEY
-from tastegrid.operators.ratings import latest_ratings, observed_ratings
+from tastegrid.operators.ratings import current_ratings, latest_ratings, observed_ratings
 from tastegrid.operators.recommend import with_hits
+from tastegrid.operators.shifts import taste_shifts
 from tastegrid.scaling.aggregates import stack
 from tastegrid.schemas import PAIR
 from tastegrid.sources.models import (
@@ -84,3 +85,9 @@ def learn_item_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn top-ten lists aimed at what users will pick and like, and mark the held-out hits."""
     tables = Tables(spark, data_dir)
     return with_hits(biased.likely_favorites(tables.observed_ratings()), tables["eval_ratings"])
+
+
+def detect_taste_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when and how strongly each user's taste changed, to see whose old ratings mislead."""
+    tables = Tables(spark, data_dir)
+    return taste_shifts(current_ratings(tables["drift_log"]), tables.saved_items().items)

@@ -9,6 +9,7 @@ RATING_LOG = (
     "seq BIGINT, batch_no INT, user_id BIGINT, item_id BIGINT, rating DOUBLE, "
     "rated_at TIMESTAMP_NTZ"
 )
+DRIFT_LOG = "seq BIGINT, batch_no INT, user_id BIGINT, item_id BIGINT, rating DOUBLE"
 EVAL_RATINGS = "user_id BIGINT, item_id BIGINT, rating DOUBLE"
 QUERY_LOG = "query_id BIGINT, batch_no INT, user_id BIGINT, item_id BIGINT, caller_note STRING"
 LINES = "file_name STRING, line_no BIGINT, line_text STRING"

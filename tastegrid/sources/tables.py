@@ -14,6 +14,7 @@ from tastegrid.settings import DEFAULT_SETTINGS, Settings
 
 SCHEMAS = {
     "rating_log": schemas.RATING_LOG,
+    "drift_log": schemas.DRIFT_LOG,
     "rating_lines": schemas.LINES,
     "eval_ratings": schemas.EVAL_RATINGS,
     "query_log": schemas.QUERY_LOG,

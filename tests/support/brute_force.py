@@ -22,22 +22,23 @@ Vectors = dict[tuple[str, int], np.ndarray]
 class Data:
     """The input tables of a folder as lists of tuples."""
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, folder: str, log_name: str = "rating_log") -> None:
         self.folder = folder
+        self.log_name = log_name
 
     def rows(self, name: str) -> list[tuple]:
         return table_rows(pq.read_table(f"{self.folder}/{name}.parquet"))
 
     @cached_property
     def batch_nos(self) -> list[int]:
-        return sorted({row[1] for row in self.rows("rating_log")})
+        return sorted({row[1] for row in self.rows(self.log_name)})
 
     @cached_property
     def log(self) -> list[tuple]:
         """The valid `batch_no, seq, user, item, rating` in arrival order."""
         valid = [
             (batch_no, seq, user, item, rating)
-            for seq, batch_no, user, item, rating, _ in self.rows("rating_log")
+            for seq, batch_no, user, item, rating, *_ in self.rows(self.log_name)
             if None not in (user, item, rating) and min(user, item) >= 0
         ]
         return sorted(valid, key=lambda row: (*row[:2], math.isnan(row[4]), row[4]))
@@ -329,3 +330,38 @@ def fit_bias_baseline(data: Data):
             if key[0] == side:
                 bias[key] = sum(r - mean - bias[other] for other, r in rated) / (len(rated) + 5)
     return [(*key, len(rated), bias[key], mean) for key, rated in partners.items()]
+
+
+def detect_taste_shifts(data: Data) -> list[tuple]:
+    def loss(history) -> float:
+        w, y = (np.array([row[column] for row in history]) for column in (1, 2))
+        x = np.linalg.solve(w.T @ w + 0.1 * len(y) * np.eye(100), w.T @ y)
+        return np.sum((y - w @ x) ** 2) + 0.1 * len(y) * x @ x
+
+    saved, histories, shifts = data.saved(), defaultdict(list), []
+    latest = {(u, i): (batch_no, r) for batch_no, _, u, i, r in Data(data.folder, "drift_log").log}
+    for (user, item), (batch_no, rating) in latest.items():
+        if is_observed(rating) and ("v", item) in saved:
+            histories[user].append((batch_no, saved["v", item], rating))
+    for user, history in histories.items():
+        cuts = []
+        for cut in sorted({row[0] for row in history}):
+            before = [row for row in history if row[0] < cut]
+            after = [row for row in history if row[0] >= cut]
+            if min(len(before), len(after)) >= 10:
+                gain = 1 - (loss(before) + loss(after)) / loss(history)
+                cuts.append((user, cut, len(before), len(after), gain))
+        shifts += sorted(cuts, key=lambda row: -round(row[4], 9))[:1]
+    return shifts
+
+
+def allocate_featured_items(data: Data) -> list[tuple]:
+    saved, rated = data.saved(), data.observed()
+    users, items = ([key for side, key in saved if side == wanted] for wanted in "uv")
+    unrated = (pair for pair in product(users, items) if pair not in rated)
+    featured, load = {}, Counter()
+    for negated, user, item in sorted((-score(saved, *pair), *pair) for pair in unrated):
+        if user not in featured and load[item] < math.ceil(2 * len(users) / len(items)):
+            featured[user] = item, -negated
+            load[item] += 1
+    return [(user, *featured.get(user, (None, None))) for user in users]

@@ -130,6 +130,7 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
     picks = [tuple(n // 10 for n in pair()) for _ in range(120)]
     return {
         "rating_log": chance.sample(log, len(log)),
+        "drift_log": [(seq, (item or 0) % 5, user, item, r) for seq, _, user, item, r, _ in log],
         "rating_lines": lines(3),
         "eval_ratings": [(*dirty_pair(), rating()) for _ in range(500)],
         "query_log": [
