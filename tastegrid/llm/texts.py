@@ -40,6 +40,12 @@ def flat_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[int(bounds[0]) : int(bounds[-1])].to_pybytes(), bounds - bounds[0]
 
 
+def binary_values(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The inverse of `flat_bytes`. Nothing is copied."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -85,6 +91,5 @@ def split_words(texts: pa.Array, separators: bytes = WHITESPACE, lower: bool = T
     starts = np.flatnonzero(in_word & ~joined[:-1])
     ends = np.flatnonzero(in_word & ~joined[1:]) + 1
     letters = data.translate(LOWER_CASE if lower else None, separators)
-    buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(letters)]
-    values = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+    values = binary_values(letters, bounds_of(ends - starts))
     return Words(values, starts, np.searchsorted(starts, text_bounds))

@@ -1,36 +1,16 @@
 """A tokenizer file as tasks use it: loaded once, and fed whole batches of texts."""
 
 import json
-import re
-from array import array
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tokenizers
 from pyspark.sql import SparkSession
 
 from tastegrid.llm.texts import bounds_of, flat_bytes, split_words
-
-# The front end of word-level BPE files: compose, collapse white space, lower-case, cut by this
-# pattern while dropping white space, and spell each part in bytes.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_WORD_PRE_TOKENIZERS = [
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-]
-
-# Printable Latin characters. They are composed already and mean the same in all Unicode versions.
-_PLAIN_WORD = re.compile("[!-~\u00a1-\u024f]+")
-
-_MAX_REMEMBERED_PARTS = 500_000
+from tastegrid.llm.word_bpe import WordEncoder, encodes_words_alone
 
 
 class SharedTokenizer:
@@ -41,10 +21,9 @@ class SharedTokenizer:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-        self._word_by_word = _encodes_words_alone(json.loads(self._definition.value))
 
     def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "_word_by_word": self._word_by_word}
+        return {"_definition": self._definition}
 
     @cached_property
     def library(self) -> tokenizers.Tokenizer:
@@ -62,66 +41,16 @@ class SharedTokenizer:
 
         Where no token depends on anything beyond white space, each distinct word is encoded once.
         """
-        if not self._word_by_word:
+        if self._word_encoder is None:
             each = [self.encode(text) for text in texts.to_pylist()]
             return np.concatenate(each), bounds_of([len(ids) for ids in each])
         words = split_words(texts, lower=False)
         distinct, places = words.distinct()
-        packed = pa.array(map(self._word_encoder, distinct.to_pylist()), pa.large_binary())
-        data, bounds = flat_bytes(packed.take(places))
+        data, bounds = flat_bytes(self._word_encoder(distinct).take(places))
         ids = np.frombuffer(data, np.int32)
         return ids, bounds[words.bounds] // ids.itemsize
 
     @cached_property
-    def _word_encoder(self) -> "_WordEncoder":
-        return _WordEncoder(self.library)
-
-
-def _encodes_words_alone(definition: dict) -> bool:
-    added = definition["added_tokens"]
-    return (
-        (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
-        and all(_PLAIN_WORD.fullmatch(each["content"]) and not each["normalized"] for each in added)
-    )
-
-
-class _WordEncoder:
-    """Turns a word into packed ids. A plain word skips the library's costly tracking of offsets."""
-
-    def __init__(self, tokenizer: tokenizers.Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._ids_of = _PartIds(tokenizer.model).__getitem__
-        self._parts = regex.compile(_WORD_PATTERN).findall
-        added = [re.escape(each.content) for each in tokenizer.get_added_tokens_decoder().values()]
-        self._holds_added = re.compile("|".join(added) or "(?!)").search
-
-    def __call__(self, utf8: bytes) -> bytes:
-        word = utf8.decode(errors="replace")
-        if utf8.isalpha():
-            parts = [word.lower()]
-        else:
-            parts = self._parts(word.lower()) if _PLAIN_WORD.fullmatch(word) else None
-        if parts is None or self._holds_added(word):
-            return array("i", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self._ids_of, parts))
-
-
-class _PartIds(dict):
-    """The packed ids of the parts of words that were merged lately."""
-
-    def __init__(self, model: tokenizers.models.Model) -> None:
-        self._merge = model.tokenize
-        # Byte-level vocabularies spell the unprintable bytes, in order, from U+0100 on.
-        printable = set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
-        unprintable = (byte for byte in range(256) if chr(byte) not in printable)
-        self._spelling = {byte: 256 + place for place, byte in enumerate(unprintable)}
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= _MAX_REMEMBERED_PARTS:
-            self.clear()
-        spelled = part
-        if not part.isascii():
-            spelled = part.encode().decode("latin-1").translate(self._spelling)
-        self[part] = packed = array("i", [token.id for token in self._merge(spelled)]).tobytes()
-        return packed
+    def _word_encoder(self) -> WordEncoder | None:
+        definition = json.loads(self._definition.value)
+        return WordEncoder(definition, self.encode) if encodes_words_alone(definition) else None
