@@ -70,17 +70,19 @@ def _train_shard(ratings: pa.Table, vectors: pa.Table, settings: Settings) -> It
     users, items = (LiveVectors.of(rows, "id", settings.rank) for rows in sides.values())
     descend(users, items, ratings.sort_by([(key, "ascending") for key in PAIR]), settings)
     split_users = numbers(ratings.filter(ratings["is_split"]), "user_id")
-    for side, live, elsewhere in ("u", users, split_users), ("v", items, items.ids):
+    rated_items = numbers(ratings, "item_id")
+    for side, live, elsewhere in ("u", users, split_users), ("v", items, rated_items):
         n_steps = live.n_visits - numbers(sides[side], "n_visits")
-        is_shared = np.isin(live.ids, elsewhere) & (n_steps > 0)
-        features = to_lists(live.matrix)
+        features, is_shared = to_lists(live.matrix), np.isin(live.ids, elsewhere)
         yield pa.repeat(side, len(live.ids)), live.ids, live.n_visits, features, n_steps, is_shared
 
 
 def _average_copies(copies: DataFrame, rank: int) -> DataFrame:
     """Average the copies of a vector that several shards trained, weighted by their steps."""
-    means = ", ".join(f"sum(n_steps * get(features, {k})) / sum(n_steps)" for k in range(rank))
-    shared = copies.where("is_shared").groupBy(*VECTOR_KEY)
+    # A copy whose ratings all lacked their other vector counts only if every copy is like that.
+    weighted = copies.selectExpr("*", "greatest(n_steps, pow(2, -100)) AS weight")
+    means = ", ".join(f"sum(weight * get(features, {k})) / sum(weight)" for k in range(rank))
+    shared = weighted.where("is_shared").groupBy(*VECTOR_KEY)
     n_visits = F.expr("max(n_visits - n_steps) + sum(n_steps) AS n_visits")
     averaged = shared.agg(n_visits, F.expr(f"array({means}) AS features"))
     return averaged.union(copies.where("NOT is_shared").select(*averaged.columns))
