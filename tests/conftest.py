@@ -30,8 +30,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
-        # No generated class runs long enough here to repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        # Hadoop starts a process for every file that it creates, checksum files included.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
         # No result may depend on the time zone, and this one has daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",
     }
