@@ -54,9 +54,8 @@ def predict(spark: SparkSession, args: Arguments) -> None:
 def serve(spark: SparkSession, args: Arguments) -> None:
     """Answer the request files that appear in a folder, always with the newest model."""
     recommender = Recommender(spark, args.model)
-    answering = args.inbox, args.output, args.cold_start
-    recommender.predict_on_files(*answering, **_trigger(args)).awaitTermination()
-    serving.awaitTermination()
+    query = recommender.predict_on_files(args.inbox, args.output, args.cold_start, **_trigger(args))
+    query.awaitTermination()
 
 
 def export_factors(spark: SparkSession, args: Arguments) -> None:
