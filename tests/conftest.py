@@ -47,6 +47,14 @@ def tight_limits(spark):
         yield
 
 
+@pytest.fixture(scope="session")
+def tight_session(spark):
+    """A second session with the tight limits, for work beside that of the first."""
+    session = spark.newSession()
+    with session_settings(session, TIGHT_LIMITS):
+        yield session
+
+
 @pytest.fixture(scope="session")
 def folder_of(tmp_path_factory):
     """Gives the folder of a set of input tables, either a built one or a supplied scale."""
