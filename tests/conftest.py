@@ -29,9 +29,8 @@ TIGHT_LIMITS = {
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
-        # Hadoop starts a process for every file that it creates, checksum files included.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.driver.memory": "4g",
+        # Hadoop starts a process for every file that it creates, and this is the cheapest way.
         "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
         # No result may depend on the time zone, and this one has daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",
