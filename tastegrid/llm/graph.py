@@ -43,7 +43,7 @@ def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
 
 
 def id_list(ids: DataFrame) -> DataFrame:
-    """Write down a few columns of numbers, and broadcast them in joins if a count shows that safe.
+    """Write down a table of ids, and broadcast it in joins if a count shows that to be safe.
 
     Spark's own threshold is lower, and past it a join would move every text that it filters.
     """

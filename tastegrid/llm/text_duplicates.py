@@ -142,8 +142,8 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
         F.expr("sum(weight) AS bucket_weight"),
         F.expr("count(*) > 1 AS is_shared"),
     )
-    shared = id_list(buckets.where("is_shared").drop("is_shared"))
-    return materialize(members.join(shared, "bucket"))
+    shared = materialize(buckets.where("is_shared").drop("is_shared"))
+    return materialize(lookup(members, shared, "bucket", "inner"))
 
 
 def _seats_by_leader(members: DataFrame, block_shingles: int) -> DataFrame:
