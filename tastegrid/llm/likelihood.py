@@ -26,7 +26,7 @@ from tastegrid.scaling.scratch import materialize
 _MEASURES = ("n_known", "base_score", "score", "vocabulary_score")
 _MEASURE_COLUMNS = ", ".join(f"{name} DOUBLE" for name in _MEASURES)
 
-_CHUNK_BYTES = 16 << 20
+_CHUNK_BYTES = 6 << 20
 _MAX_FREQUENT_WORD_BYTES = 64
 
 # The vocabulary's own scores weigh as much as this many pieces of training text.
@@ -38,7 +38,7 @@ def score_documents(
     vocabulary: Vocabulary,
     held_out: str = "false",
     passes: int = 1,
-    frequent_words: int = 500_000,
+    frequent_words: int = 250_000,
 ) -> DataFrame:
     """Give each row `doc_id, held_out, n_tokens, n_known, train_tokens` and three log10 scores.
 
