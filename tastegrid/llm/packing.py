@@ -28,7 +28,7 @@ SEQUENCES = (
 )
 _TOKEN = np.dtype("<u4")
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 2 << 20
 _OUTPUT_TOKENS = 1 << 20
 
 # Only the last sequence of a task can stay far from full, so a task gets at least this much input.
