@@ -110,7 +110,8 @@ def backfill(
 
     Args:
         micro_batches: Hand the deliveries over in this many lots instead of one by one. Each lot
-            waits until the first query is done with the one before.
+            waits until the first query is done with the one before. A trigger that fires while a
+            lot is being moved takes part of it.
         through: Stop after the delivery with this number. A later backfill goes on from there.
     """
     numbers = [number for number in delivery_numbers(feeds) if number <= through]
