@@ -65,11 +65,17 @@ class Feed:
         return self.folder.path("inbox")
 
     def deliver(self, through: int) -> None:
-        """Move the deliveries up to and including a number into the inbox."""
+        """Move the deliveries up to and including a number into the inbox, as one lot.
+
+        They are gathered in a folder that a single rename hands over, so no trigger sees a part.
+        """
         waiting = set(self.folder.subfolders("staged"))
+        self.folder.make("gathered")
         for number, name in sorted(self.deliveries.items()):
             if number <= through and name in waiting:
-                self.folder.move(f"staged/{name}", f"inbox/{name}")
+                self.folder.move(f"staged/{name}", f"gathered/{name}")
+        if self.folder.subfolders("gathered"):
+            self.folder.move("gathered", f"inbox/lot={len(self.folder.subfolders('inbox'))}")
 
 
 def _stage(table: DataFrame, writer: DataFrameWriter, path: str) -> tuple[Folder, list[str]]:
@@ -78,8 +84,10 @@ def _stage(table: DataFrame, writer: DataFrameWriter, path: str) -> tuple[Folder
         attempt = f"staging-{uuid.uuid4().hex}"
         writer.save(folder.path(attempt))
         folder.move(attempt, "staged")
+    folder.make("gathered")
     folder.make("inbox")
-    return folder, sorted(folder.subfolders("staged") + folder.subfolders("inbox"))
+    places = "staged", "gathered", *(f"inbox/{lot}" for lot in folder.subfolders("inbox"))
+    return folder, sorted(name for place in places for name in folder.subfolders(place))
 
 
 def delivery_numbers(feeds: Sequence[Feed]) -> list[int]:
@@ -110,8 +118,7 @@ def backfill(
 
     Args:
         micro_batches: Hand the deliveries over in this many lots instead of one by one. Each lot
-            waits until the first query is done with the one before. A trigger that fires while a
-            lot is being moved takes part of it.
+            waits until the first query is done with the one before.
         through: Stop after the delivery with this number. A later backfill goes on from there.
     """
     numbers = [number for number in delivery_numbers(feeds) if number <= through]

@@ -72,6 +72,32 @@ def test_lines_keep_their_numbers_when_a_file_arrives_in_segments(spark, tmp_pat
     assert_rows(job.store.current().read(FILE_RATINGS), [(n - 1, 0, 5.0, "f", n) for n in numbers])
 
 
+def one_line_files(spark, n_files: int):
+    rows = [(f"f{n:02d}", 1, f"{n + 1}\t1\t5") for n in range(n_files)]
+    return small_table(spark, rows, schemas.LINES)
+
+
+def test_each_lot_of_files_is_exactly_one_batch(spark, tmp_path):
+    feed = Feed.of_files(one_line_files(spark, 24), str(tmp_path / "feed"))
+    job = RatingFileUpserter(Store(spark, str(tmp_path / "store")))
+    backfill(lambda: job.start(watch_segments(spark, feed.inbox)), feed, micro_batches=2)
+    assert [version.read(FILE_RATINGS).count() for version in job.store.versions(0)] == [12, 24]
+
+
+def test_a_lot_that_was_gathered_but_not_handed_over_arrives_after_a_restart(spark, tmp_path):
+    lines, path = one_line_files(spark, 3), str(tmp_path / "feed")
+    interrupted = Feed.of_files(lines, path)
+    interrupted.deliver(through=0)
+    interrupted.folder.make("gathered")
+    interrupted.folder.move("staged/file=f01", "gathered/file=f01")
+
+    feed = Feed.of_files(lines, path)
+    job = RatingFileUpserter(Store(spark, str(tmp_path / "store")))
+    backfill(lambda: job.start(watch_segments(spark, feed.inbox)), feed, micro_batches=1)
+    assert feed.deliveries == interrupted.deliveries
+    assert_rows(job.store.current().read(FILE_RATINGS).select("user_id"), [(0,), (1,), (2,)])
+
+
 def test_any_batch_of_lines_can_be_fetched(spark, awkward_dir, tmp_path):
     JOBS["index_and_slice_lines"](spark, awkward_dir, str(tmp_path))
     batch = slice_batch(spark.read.parquet(str(tmp_path / "lines")), 1, 40)
