@@ -5,6 +5,7 @@ another policy, or asking what each rule costs, never touches a text again. All
 the ledger is built without a shuffle.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -81,20 +82,25 @@ CURRENT_POLICY = Policy(
 POLICIES = (BASE_POLICY, CURRENT_POLICY)
 
 
-def build_ledger(docs: DataFrame) -> DataFrame:
+def build_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
     """Give each row `doc_id`, the `MEASUREMENTS` and `failures`, the bits of the rules it fails.
 
     Words are split at ASCII white space, and lines at line feeds; only lines with a word count.
     `n_dup_lines` counts lines equal to an earlier one, and `n_repeat_words` the words in any run of
     eight that the text has more than once. A null or empty text measures zero throughout and is
     too short. Each row is measured whole and alone, whatever its id. Other columns are ignored.
+
+    Args:
+        insults: The words that `n_insults` counts. The default knows English only.
     """
-    return _with_failures(spread(docs.select("doc_id", "text"), "doc_id"), "doc_id")
+    return _with_failures(spread(docs.select("doc_id", "text"), "doc_id"), "doc_id", insults)
 
 
-def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+def keep_passing(
+    docs: DataFrame, policy: Policy = CURRENT_POLICY, insults: Sequence[str] = INSULTS
+) -> DataFrame:
     """Keep the rows, with all their columns, that a policy accepts."""
-    ledger = _with_failures(docs.select(F.struct("*").alias("row"), "text"), "row")
+    ledger = _with_failures(docs.select(F.struct("*").alias("row"), "text"), "row", insults)
     return ledger.where(policy.keeps(F.col("failures"))).select("row.*")
 
 
@@ -129,7 +135,7 @@ def ablate_rules(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> Da
     )
 
 
-def _with_failures(rows: DataFrame, key: str) -> DataFrame:
+def _with_failures(rows: DataFrame, key: str, insults: Sequence[str]) -> DataFrame:
     spaced = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(9, 14), "text")
     parts = _computed_once(
         rows.selectExpr(key, "coalesce(text, '') AS text"),
@@ -138,8 +144,6 @@ def _with_failures(rows: DataFrame, key: str) -> DataFrame:
         # Characters are classified in what is left without the commonest, a small part of a text.
         marked="regexp_replace(text, '[a-z ]+', '')",
     )
-    forms = product((str.lower, str.capitalize), INSULTS, ("", "s", ",", ".", "!"))
-    insults = ", ".join(f"'{case(word)}{ending}'" for case, word, ending in forms)
     measured = _computed_once(
         parts.drop("text"),
         n_words="size(words)",
@@ -149,7 +153,7 @@ def _with_failures(rows: DataFrame, key: str) -> DataFrame:
         n_dup_lines="size(lines) - size(array_distinct(lines))",
         n_other=r"regexp_count(marked, r'[^\p{L}\p{M}\x09-\x0D]')",
         n_capitals=r"regexp_count(marked, r'\p{Lu}')",
-        n_insults=f"size(array_intersect(words, array({insults})))",
+        n_insults=f"size(array_intersect(words, {_written_forms(insults)}))",
         windows=_window_hashes("words"),
     )
     measured = _computed_once(
@@ -162,6 +166,13 @@ def _with_failures(rows: DataFrame, key: str) -> DataFrame:
     return ledger.withColumn("failures", F.expr(" | ".join(bits)))
 
 
+def _written_forms(words: Sequence[str]) -> str:
+    """SQL for an array of the words as texts have them: capitalized, plural or ending a clause."""
+    ways = product((str.lower, str.capitalize), words, ("", "s", ",", ".", "!"))
+    forms = (re.sub(r"['\\]", r"\\\g<0>", case(word) + ending) for case, word, ending in ways)
+    return "array({})".format(", ".join(f"'{form}'" for form in forms))
+
+
 def _window_hashes(words: str) -> str:
     """SQL for a 64-bit hash of every run of eight words, made from those of one, two and four."""
     hashes = f"transform({words}, word -> xxhash64(word))"

@@ -44,6 +44,14 @@ def test_each_rule_sets_its_own_bit_without_python_or_a_shuffle(spark):
     assert not re.search("Python|Arrow|Exchange", final_plan(ledger))
 
 
+def test_a_caller_can_name_the_insults_of_another_language(spark):
+    # The words of abuse are made up for the test.
+    docs = docs_of(spark, [(0, SPOILED["insults"]), (1, f"{CLEAN} D'orp, gr\\\u00fcx!")])
+    kept = quality.keep_passing(docs, insults=["d'orp", "gr\\\u00fcx"])
+    assert_rows(kept.select("doc_id"), [(0,)])
+    assert_rows(quality.build_ledger(docs, insults=[]).select("n_insults"), [(0,), (0,)])
+
+
 def test_filtering_measures_once_and_keeps_all_columns(spark):
     texts = CLEAN, SPOILED["long_words"], SPOILED["shouting"], None
     docs = docs_of(spark, zip([0, 0, 1, 1], texts))
