@@ -1,14 +1,17 @@
 """Turning chat logs with tool use into ordered, validated steps of canonical JSON.
 
-It is all DataFrame operations. No conversation is ever gathered in one row or task: calls meet
-their results by id, and steps are numbered over ranges that may cut through a conversation.
+It is all DataFrame operations. No conversation is ever gathered in one row, and no long one in one
+task: calls meet their results by id, and its steps are numbered over ranges that cut through it.
+Plain messages, the bulk of a log, are shuffled once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastegrid.llm.graph import id_list
 from tastegrid.llm.json_schema import violations
 from tastegrid.scaling.joins import lookup
+from tastegrid.scaling.limits import CELL_ROWS, limit
 from tastegrid.scaling.ordering import running_total
 from tastegrid.scaling.scratch import materialize
 
@@ -22,6 +25,7 @@ TOOLS = "name STRING, parameters STRING"
 _PLACEHOLDER = r"\{\{([\w.:-]+)\}\}"
 
 _CALL = ["conv_id", "call_id"]
+_STEP_ORDER = ["anchor", "delay", "position"]
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -39,10 +43,11 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     Args:
         messages: As `MESSAGES`. A result has the role `tool` and names its call in `tool_call_id`.
+            It is read three times, so it should be a stored table.
         tools: As `TOOLS`, with a JSON Schema in `parameters`. Of several, the greatest applies.
     """
     events = _events(messages)
-    marked = materialize(_mark_first(events.where("kind != 'message'")))
+    marked = materialize(_mark_first(_told_apart(events.where("kind != 'message'"))))
     calls, results = marked.where("kind = 'call'"), marked.where("kind = 'result'")
     answers = results.where("is_first").selectExpr(*_CALL, "text AS result", "true AS answered")
     # Each side has an id at most once, so this join cannot be skewed.
@@ -56,15 +61,13 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         .unionByName(_stray_steps(strays))
         .unionByName(_message_steps(events.where("kind = 'message'")))
     )
-    order = ["anchor", "delay", "position"]
-    numbered = running_total(materialize(steps), ["conv_id"], order, "1", "step")
-    return numbered.selectExpr(
+    return _numbered(steps, _long_conversations(events)).selectExpr(
         "conv_id.id AS conv_id", "step", "turn", "kind", "call_id", "problems", "json"
     )
 
 
 def _events(messages: DataFrame) -> DataFrame:
-    """One row per text, call and result, with a `position` that no other row has."""
+    """One row per text, call and result, with a `position` that only its copies share."""
     calls = "coalesce(tool_calls, array())"
     is_result = "role <=> 'tool'"
     # Slot 0 is the message itself. One that only carries calls is no step of its own.
@@ -73,7 +76,7 @@ def _events(messages: DataFrame) -> DataFrame:
     parts = parts.selectExpr("*", "xxhash64(*) AS content")
     parts = parts.selectExpr("*", f"explode({slots}) AS slot")
     call = "get(tool_calls, slot - 1)"
-    events = parts.selectExpr(
+    return parts.selectExpr(
         # In a struct, a null id joins like any other.
         "struct(conv_id AS id) AS conv_id",
         "turn",
@@ -83,9 +86,14 @@ def _events(messages: DataFrame) -> DataFrame:
         f"{call}.name AS name",
         f"if(slot > 0, {call}.arguments, text) AS text",
         f"""struct(turn IS NULL AS undated, turn, {is_result} AS is_result, content, slot,
-            monotonically_increasing_id() AS copy) AS position""",
+            0L AS copy) AS position""",
     )
-    return materialize(events)
+
+
+def _told_apart(events: DataFrame) -> DataFrame:
+    """Give copies different positions. It is written down, since a second run could swap them."""
+    position = F.col("position").withField("copy", F.monotonically_increasing_id())
+    return materialize(events.withColumn("position", position))
 
 
 def _mark_first(events: DataFrame) -> DataFrame:
@@ -93,10 +101,35 @@ def _mark_first(events: DataFrame) -> DataFrame:
     earliest = events.where("call_id IS NOT NULL").groupBy(*_CALL).agg(
         F.expr("min(position) FILTER (WHERE kind = 'call') AS first_call"),
         F.expr("min(position) FILTER (WHERE kind = 'result') AS first_result"),
+        F.expr("count_if(kind = 'call') != 1 OR count_if(kind = 'result') > 1 AS is_irregular"),
     )
-    is_first = "position <=> first_call OR position <=> first_result AS is_first"
-    marked = lookup(events, materialize(earliest), _CALL)
-    return marked.selectExpr(*events.columns, is_first, "first_call IS NOT NULL AS called")
+    # An id with one call and at most one result needs no entry, so a sound log has a tiny table.
+    marked = lookup(events, materialize(earliest.where("is_irregular")), _CALL)
+    regular = "call_id IS NOT NULL AND is_irregular IS NULL"
+    return marked.selectExpr(
+        *events.columns,
+        f"{regular} OR position <=> first_call OR position <=> first_result AS is_first",
+        f"{regular} OR first_call IS NOT NULL AS called",
+    )
+
+
+def _long_conversations(events: DataFrame) -> DataFrame:
+    """The `conv_id` of each conversation with more steps than one task should number."""
+    sizes = events.groupBy("conv_id").count()
+    long = sizes.where(F.col("count") > limit(events.sparkSession, CELL_ROWS))
+    return id_list(long.select("conv_id"))
+
+
+def _numbered(steps: DataFrame, long: DataFrame) -> DataFrame:
+    """Add `step`. Only the `long` conversations pay for being cut into ranges."""
+    step = F.row_number().over(Window.partitionBy("conv_id").orderBy(*_STEP_ORDER)).cast("long")
+    if long.isEmpty():
+        return steps.withColumn("step", step)
+    # Ranges can only cut between rows that differ in the order, so copies are told apart.
+    steps = materialize(steps.withColumn("copy", F.monotonically_increasing_id()))
+    whole, cut = (steps.join(long, "conv_id", how) for how in ("left_anti", "left_semi"))
+    in_ranges = running_total(cut, ["conv_id"], [*_STEP_ORDER, "copy"], "1", "step")
+    return whole.withColumn("step", step).unionByName(in_ranges)
 
 
 def _dependency_order(calls: DataFrame) -> DataFrame:
@@ -179,7 +212,8 @@ def _steps(rows: DataFrame, fields: str, anchor: str = "position", delay: str =
         *_CALL,
         "turn",
         "kind",
-        "position",
+        # A step that stays is its own anchor, so its position need not be shuffled twice.
+        f"if({delay} > 0, position, NULL) AS position",
         f"{anchor} AS anchor",
         f"{delay} AS delay",
         "problems",

@@ -11,6 +11,7 @@ from tastegrid.llm.json_schema import violations
 from tastegrid.llm.tool_calls import MESSAGES, TOOLS, link_tool_calls
 from tastegrid.scaling.scratch import small_table
 from tests.llm.samples import docs_of
+from tests.support.compare import assert_rows
 from tests.support.spark import final_plan, rows_of
 
 TRIP = {
@@ -131,8 +132,14 @@ def test_nulls_and_repeated_rows(steps_of):
 
 def test_a_long_conversation_is_numbered_over_several_tasks(spark, tight_limits):
     log = [row for n in range(100) for row in (calls(0, n, echo(f"c{n}")), result(0, n, f"c{n}"))]
-    steps = rows_of(link(spark, log).select("step", "call_id", "problems"))
-    assert sorted(steps) == [(n + 1, f"c{n}", []) for n in range(100)]
+    short = [(None, 0, "user", "again", None, None)] * 2
+    linked = link(spark, log + short + [(0, 100, "user", "again", None, None)] * 50)
+    assert_rows(
+        linked.select("conv_id", "step", "call_id", "problems"),
+        [(0, n + 1, f"c{n}" if n < 100 else None, []) for n in range(150)]
+        + [(None, 1, None, []), (None, 2, None, [])],
+    )
+    assert "_range" in final_plan(linked)
 
 
 def test_an_empty_log_has_no_steps(spark):
