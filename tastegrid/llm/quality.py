@@ -9,7 +9,6 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +90,8 @@ def build_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame
     too short. Each row is measured whole and alone, whatever its id. Other columns are ignored.
 
     Args:
-        insults: The words that `n_insults` counts. The default knows English only.
+        insults: The words that `n_insults` counts, each time that one stands as a whole word, in
+            any case and with or without a plural s. The default knows English only.
     """
     return _with_failures(spread(docs.select("doc_id", "text"), "doc_id"), "doc_id", insults)
 
@@ -143,6 +143,7 @@ def _with_failures(rows: DataFrame, key: str, insults: Sequence[str]) -> DataFra
         lines=f"filter(split(text, '\\n'), line -> line RLIKE r'{_WORD}')",
         # Characters are classified in what is left without the commonest, a small part of a text.
         marked="regexp_replace(text, '[a-z ]+', '')",
+        lowered="lower(text)",
     )
     measured = _computed_once(
         parts.drop("text"),
@@ -153,11 +154,11 @@ def _with_failures(rows: DataFrame, key: str, insults: Sequence[str]) -> DataFra
         n_dup_lines="size(lines) - size(array_distinct(lines))",
         n_other=r"regexp_count(marked, r'[^\p{L}\p{M}\x09-\x0D]')",
         n_capitals=r"regexp_count(marked, r'\p{Lu}')",
-        n_insults=f"size(array_intersect(words, {_written_forms(insults)}))",
+        n_insults=_occurrences("lowered", insults),
         windows=_window_hashes("words"),
     )
     measured = _computed_once(
-        measured.drop("words", "lines", "marked"),
+        measured.drop("words", "lines", "marked", "lowered"),
         n_letters="word_chars - n_other",
         n_repeat_words=f"if(size(array_distinct(windows)) = size(windows), 0, {_REPEATED_WORDS})",
     )
@@ -166,11 +167,20 @@ def _with_failures(rows: DataFrame, key: str, insults: Sequence[str]) -> DataFra
     return ledger.withColumn("failures", F.expr(" | ".join(bits)))
 
 
-def _written_forms(words: Sequence[str]) -> str:
-    """SQL for an array of the words as texts have them: capitalized, plural or ending a clause."""
-    ways = product((str.lower, str.capitalize), words, ("", "s", ",", ".", "!"))
-    forms = (re.sub(r"['\\]", r"\\\g<0>", case(word) + ending) for case, word, ending in ways)
-    return "array({})".format(", ".join(f"'{form}'" for form in forms))
+def _occurrences(lowered: str, words: Sequence[str]) -> str:
+    """SQL for how often a lower-case text has any of the words or their plurals as whole words."""
+    words = [word.lower() for word in words if word]
+    if not words:
+        return "0"
+    # Unlike \b, these bounds also hold for a word that begins or ends with a symbol.
+    pattern = rf"(?U)(?<!\w)(?:{'|'.join(map(re.escape, words))})s?(?!\w)"
+    # Every match contains a word, so a plain search spares most texts the slower pattern.
+    has_any = f"exists(array({', '.join(map(_quoted, words))}), word -> contains({lowered}, word))"
+    return f"if({has_any}, regexp_count({lowered}, {_quoted(pattern)}), 0)"
+
+
+def _quoted(text: str) -> str:
+    return "'{}'".format(re.sub(r"['\\]", r"\\\g<0>", text))
 
 
 def _window_hashes(words: str) -> str:

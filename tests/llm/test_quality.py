@@ -44,6 +44,31 @@ def test_each_rule_sets_its_own_bit_without_python_or_a_shuffle(spark):
     assert not re.search("Python|Arrow|Exchange", final_plan(ledger))
 
 
+def test_every_insult_counts_in_any_case_and_beside_any_punctuation(spark):
+    # The abuse is made up for the test.
+    counts = {
+        "idiot idiot idiot": 3,
+        "IDIOT mOrOn LOSERS": 3,
+        "idiot? idiots! moron###": 3,
+        "\"jerk\" ('scum') \u201closer\u201d": 3,
+        "stupid,stupid/idiot-moron": 4,
+        "Idiot; idiotic oxymoron": 1,
+        "jerky scum_bag idiot2 \u00e9idiot": 0,
+    }
+    docs = docs_of(spark, [(i, f"{abuse} {CLEAN}") for i, abuse in enumerate(counts)])
+    ledger = quality.build_ledger(docs).select("doc_id", "n_insults", "failures")
+    expected = [(i, n, mask_of(["insults"]) * (n >= 2)) for i, n in enumerate(counts.values())]
+    assert_rows(ledger, expected)
+    assert_rows(quality.keep_passing(docs).select("doc_id"), [(5,), (6,)])
+
+
+def test_named_insults_are_taken_literally_and_in_any_case(spark):
+    # The words of abuse are made up for the test.
+    docs = docs_of(spark, enumerate(["GR\u00dcX gr\u00fcx?", "(z.$$) Z.$$", "zo$$ - gr", None]))
+    ledger = quality.build_ledger(docs, insults=["Gr\u00fcx", "z.$$", ""])
+    assert_rows(ledger.select("doc_id", "n_insults"), [(0, 2), (1, 2), (2, 0), (3, 0)])
+
+
 def test_a_caller_can_name_the_insults_of_another_language(spark):
     # The words of abuse are made up for the test.
     docs = docs_of(spark, [(0, SPOILED["insults"]), (1, f"{CLEAN} D'orp, gr\\\u00fcx!")])
