@@ -6,7 +6,7 @@ from tastegrid.plans.sql import with_terms
 from tastegrid.sources.output import Output
 from tastegrid.sources.streams import read_query_stream, read_rating_stream
 from tastegrid.sources.tables import Tables
-from tastegrid.streaming.backfill import Feed, backfill, backfill_ratings
+from tastegrid.streaming.backfill import Feed, backfill, backfill_ratings, replay_ratings
 from tastegrid.streaming.feedback import FEEDBACK, FeedbackJoin
 from tastegrid.streaming.matrix import CHANGE_COUNTS, ITEM_RATINGS, ChangeCounter, ItemRatingTracker
 from tastegrid.streaming.monitoring import GROWTH, HOURLY_ERRORS, GrowthMonitor, HourlyErrorMonitor
@@ -18,7 +18,7 @@ def stream_change_counts(
     """Report how many ratings each micro-batch added, changed and retracted."""
     output = Output(spark, output_dir, "stream_change_counts")
     job = ChangeCounter(output.store("matrix"))
-    backfill_ratings(job, Tables(spark, data_dir)["rating_log"], output.path("rating_feed"))
+    replay_ratings(job, Tables(spark, data_dir)["rating_log"], output.path("rating_feed"))
     return job.store.read_log(CHANGE_COUNTS)
 
 
@@ -55,7 +55,7 @@ def approx_matrix_growth(
     """Track, with fixed-size state, about how many users, items and pairs the model must hold."""
     output = Output(spark, output_dir, "approx_matrix_growth")
     job = GrowthMonitor(output.store("growth"))
-    backfill_ratings(job, Tables(spark, data_dir)["rating_log"], output.path("rating_feed"))
+    replay_ratings(job, Tables(spark, data_dir)["rating_log"], output.path("rating_feed"))
     return job.store.read_log(GROWTH).drop("users", "items", "pairs")
 
 

@@ -1,8 +1,9 @@
 """Backfills: running a streaming job over a table that was logged earlier.
 
-The table is laid out as the folders in which a producer would have delivered it, and these are
-moved into the job's inbox in order. Everything is kept in files, so a backfill that is
-interrupted can simply be run again.
+The table is staged as numbered folders. A job that splits a backlog by `batch_no` reads them where
+they lie. Where the ends of triggers matter, or a stream must stop midway, they are moved into the
+job's inbox in order. Everything is kept in files, so a backfill that is interrupted can simply be
+run again.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tastegrid.scaling.limits import parts_needed
 from tastegrid.sources.folder import Folder
 from tastegrid.sources.streams import read_rating_stream
-from tastegrid.streaming.job import StreamJob
+from tastegrid.streaming.job import NumberedBatchJob, StreamJob
 
 _SEGMENT_LINES = 100_000
 
@@ -64,6 +65,11 @@ class Feed:
         """The folder for a stream to watch."""
         return self.folder.path("inbox")
 
+    @property
+    def backlog(self) -> str:
+        """The path pattern for a stream to read all deliveries, whether handed over or not."""
+        return self.folder.path("{staged,gathered,inbox}")
+
     def deliver(self, through: int) -> None:
         """Move the deliveries up to and including a number into the inbox, as one lot.
 
@@ -135,6 +141,13 @@ def backfill(
                 feed.deliver(number)
 
 
+def replay_ratings(job: NumberedBatchJob, log: DataFrame, path: str) -> None:
+    """Stream a whole rating log through a job as one backlog, which it splits by `batch_no`."""
+    stream = read_rating_stream(log.sparkSession, Feed.of_batches(log, path).backlog)
+    with running(job.start(stream, availableNow=True)) as (query,):
+        query.awaitTermination()
+
+
 def backfill_ratings(job: StreamJob, log: DataFrame, path: str, through: float = math.inf) -> None:
     """Stream a rating log through a job, one micro-batch per `batch_no`, by way of a feed."""
     feed = Feed.of_batches(log, path)

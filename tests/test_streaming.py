@@ -95,6 +95,24 @@ def test_a_backlog_is_trained_batch_by_batch_and_a_redelivery_is_skipped(
     check_result("train_on_stream", store.current().read(FACTORS), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        case("train_on_stream", "model"),
+        case("approx_matrix_growth", "growth"),
+    ],
+)
+def test_a_logged_table_takes_one_trigger_and_a_version_per_batch(
+    spark, awkward_dir, tmp_path, job, name
+):
+    check_result(job, JOBS[job](spark, awkward_dir, str(tmp_path)), awkward_dir)
+
+    versions = Store(spark, str(tmp_path / name)).versions()
+    assert [version.batch_no for version in versions] == load(awkward_dir).batch_nos
+    assert len(list((tmp_path / name / "checkpoint" / "commits").glob("[0-9]*"))) == 1
+    assert not list((tmp_path / "rating_feed").glob("inbox/*"))
+
+
 def test_a_diverging_batch_leaves_the_last_good_version(spark, store):
     trainer = Trainer(store, Settings(rank=2))
     trainer.apply(log_of(spark, (0, 0, 0, 0, 3.0)), 0)
