@@ -2,6 +2,7 @@
 
 import gzip
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,6 +26,7 @@ from tastegrid.sources.text import (
 )
 from tastegrid.streaming.backfill import Feed, backfill
 from tastegrid.streaming.matrix import FILE_RATINGS, RatingFileUpserter
+from tests.support import built_tables
 from tests.support.brute_force import parse_rating
 from tests.support.compare import assert_rows
 from tests.support.jobs import load
@@ -167,3 +169,17 @@ def test_the_score_matrix_comes_with_its_columns(spark, tmp_path):
     exports.write_score_matrix(model, str(tmp_path))
     assert text_lines(tmp_path / "scores") == [f"5\t{2 / 3},0.5"]
     assert text_lines(tmp_path / "columns") == ["1\t3", "2\t9"]
+
+
+def test_the_exported_score_matrix_holds_every_digit_in_half_the_space(spark, tmp_path):
+    users, items = np.random.default_rng(0).random((2, 200, 100)).tolist()
+    tables = {"user_factors": list(enumerate(users)), "item_factors": list(enumerate(items))}
+    folder = built_tables.write(tmp_path, tables)
+    assert JOBS["export_score_matrix"](spark, folder, str(tmp_path / "out")).count() == 200
+
+    files = [file.read_bytes() for file in (tmp_path / "out" / "scores").glob("part-*")]
+    text = b"".join(map(gzip.decompress, files)).decode()
+    assert sum(map(len, files)) < len(text) / 2
+    lines = dict(line.split("\t") for line in text.splitlines())
+    scores = np.array([lines[str(user)].split(",") for user in range(200)], float)
+    np.testing.assert_allclose(scores, np.inner(users, items), rtol=1e-14)
