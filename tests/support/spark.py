@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 from tastegrid import Model, Settings, schemas
 from tastegrid.scaling.scratch import small_table
@@ -48,6 +49,21 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark, action) -> int:
+    """What the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def text_lines(folder: Path) -> list[str]:
     """The lines that Spark wrote anywhere under a folder, in the order of the files."""
     files = sorted(folder.rglob("part-*"))
