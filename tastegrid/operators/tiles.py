@@ -11,7 +11,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.ratings import per_side
+from tastegrid.scaling.aggregates import stack
+from tastegrid.scaling.limits import stage_width
 from tastegrid.schemas import PAIR
 from tastegrid.settings import DEFAULT_SETTINGS, Settings
 
@@ -96,10 +97,12 @@ def block_load(
     candidates = (replace(settings, num_blocks=count) for count in block_counts)
     places = ", ".join(f"({s.num_blocks}, {stratum(s)}, {user_block(s)})" for s in candidates)
     block = ["num_blocks", "stratum", "block_no"]
-    placed = ratings.selectExpr(*PAIR, f"inline(array({places})) AS ({', '.join(block)})")
-    vectors = per_side(placed, *block).groupBy(*block, "side", "id").count()
-    blocks = vectors.groupBy(*block).agg(
-        F.expr("sum(count) FILTER (WHERE side = 'u') AS n_ratings"), F.expr("count(*) AS n_vectors")
+    # With their ratings in one task, users are not held again by every task that meets them.
+    pairs = ratings.select(*PAIR).repartition(stage_width(ratings), "user_id")
+    placed = pairs.selectExpr(*PAIR, f"inline(array({places})) AS ({', '.join(block)})")
+    loads = stack(placed.selectExpr(*block, "1 AS n_ratings"), _vectors_in_blocks(placed))
+    blocks = loads.groupBy(*block).agg(
+        F.expr("sum(n_ratings) AS n_ratings"), F.expr("sum(n_vectors) AS n_vectors")
     )
     return blocks.groupBy("num_blocks", "stratum").agg(
         F.expr("sum(n_ratings) AS n_ratings"),
@@ -107,3 +110,18 @@ def block_load(
         F.expr("max(n_ratings) AS max_block_ratings"),
         F.expr("max(n_vectors) AS max_block_vectors"),
     )
+
+
+def _vectors_in_blocks(placed: DataFrame) -> DataFrame:
+    """One row for each vector in each block. A vector's strata are gathered as bits, 64 a key."""
+    sides = "'u', user_id, block_no, 'v', item_id, pmod(block_no + stratum, num_blocks)"
+    visits = placed.selectExpr(
+        "num_blocks", "stratum", f"stack(2, {sides}) AS (side, id, home)", "stratum >> 6 AS word"
+    )
+    words = visits.groupBy("num_blocks", "side", "id", "home", "word").agg(
+        F.expr("bit_or(shiftleft(1L, stratum % 64)) AS bits")
+    )
+    strata = "explode(sequence(64 * word, least(64 * word + 63, num_blocks - 1))) AS stratum"
+    visited = words.selectExpr("*", strata).where("getbit(bits, stratum % 64) = 1")
+    block_no = "if(side = 'u', home, pmod(home - stratum, num_blocks)) AS block_no"
+    return visited.selectExpr("num_blocks", "stratum", block_no, "1 AS n_vectors")

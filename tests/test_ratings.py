@@ -1,5 +1,7 @@
 import math
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tastegrid import Settings
@@ -13,13 +15,13 @@ from tastegrid.operators.ratings import (
     ratings_as_of,
     upsert_ratings,
 )
-from tastegrid.operators.tiles import assign_strata, assign_tiles
+from tastegrid.operators.tiles import assign_strata, assign_tiles, block_load
 from tastegrid.scaling.scratch import small_table
 from tastegrid.sources.tables import Tables
 from tests.support.brute_force import triples
 from tests.support.compare import assert_rows
 from tests.support.jobs import load
-from tests.support.spark import final_plan, log_of, rows_of, session_settings
+from tests.support.spark import final_plan, log_of, rows_of, session_settings, shuffled_bytes
 
 
 def test_ratings_near_zero_are_not_observed(spark):
@@ -89,3 +91,20 @@ def test_the_log_is_filtered_and_pruned_at_the_scan(spark, small_dir):
 def test_impossible_settings_are_rejected(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         Settings(**wrong)
+
+
+def test_block_loads_are_counted_without_a_row_for_each_vector_and_stratum(spark):
+    pairs = {*map(tuple, np.random.default_rng(0).integers(0, [300, 1500], (60_000, 2)).tolist())}
+    counts, expected, found = range(70, 128, 8), [], []
+    for n in counts:
+        strata = defaultdict(lambda: defaultdict(list))
+        for user, item in pairs:
+            strata[(item // 10 - user // 10) % n][user // 10 % n].append((user, item))
+        for stratum, blocks in strata.items():
+            sizes = [len(block) for block in blocks.values()]
+            vectors = [sum(len(set(ids)) for ids in zip(*block)) for block in blocks.values()]
+            expected.append((n, stratum, sum(sizes), len(sizes), max(sizes), max(vectors)))
+    loads = block_load(small_table(spark, pairs, "user_id BIGINT, item_id BIGINT"), counts)
+    shuffled = shuffled_bytes(spark, lambda: found.extend(rows_of(loads)))
+    assert sorted(found) == sorted(expected)
+    assert shuffled < 12 * len(counts) * len(pairs)
