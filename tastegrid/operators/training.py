@@ -12,8 +12,8 @@ from tastegrid.operators.factors import init_factors
 from tastegrid.operators.ratings import observed_ratings, upsert_ratings
 from tastegrid.operators.sgd import sgd_epoch, trains_in_place
 from tastegrid.scaling.aggregates import stack
-from tastegrid.scaling.limits import is_small
-from tastegrid.scaling.scratch import materialize, materialize_if_large, release_shuffles
+from tastegrid.scaling.limits import is_skew_safe, is_small
+from tastegrid.scaling.scratch import materialize, release_shuffles
 from tastegrid.scaling.threads import run_together
 from tastegrid.settings import Settings
 
@@ -29,7 +29,9 @@ class Trial:
 
 def with_new_ids(model: Model, ratings: DataFrame) -> Model:
     """The model with a starting vector for every rated id that it lacks."""
-    new = materialize_if_large(init_factors(ratings, model))
+    new = init_factors(ratings, model)
+    # Vectors far outweigh the ratings that name them, which shows only once they are written down.
+    new = new if is_skew_safe(ratings) and is_small(new) else materialize(new)
     return model.with_factors(stack(model.factors, new))
 
 
