@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.ratings import clamp
-from tastegrid.functions.vectors import seeded_vector
+from tastegrid.functions.vectors import norm, seeded_vector
 from tastegrid.model import Model, both_sides
 from tastegrid.operators.least_squares import Layout, Penalty, alternate, solve
 from tastegrid.operators.recommend import top_items
@@ -19,6 +19,8 @@ from tastegrid.scaling.threads import run_together
 from tastegrid.schemas import PAIR
 from tastegrid.settings import LIKED_RATING, MAX_RATING, MIN_RATING, Settings
 
+_ROUNDING_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class BiasedSettings:
@@ -155,4 +157,32 @@ def likely_favorites(
         tastes.users.selectExpr("id", "concat(array(1D), features) AS features"),
         tastes.items.join(fame, "id").selectExpr("id", "concat(array(fame), features) AS features"),
     )
-    return top_items(Model(factors, Settings(rank=settings.rank + 1)), ratings, k)
+    return top_items_by_fame(Model(factors, Settings(rank=settings.rank + 1)), ratings, k)
+
+
+def top_items_by_fame(
+    model: Model, rated: DataFrame, k: int = 10, n_famous: int = 2048
+) -> DataFrame:
+    """The exact `top_items` of a model whose users start with 1 and whose items with their fame.
+
+    Everyone is scored against the `n_famous` most famous items. No other item can score above its
+    fame plus the product of the lengths of the two remaining vectors. Only the users whose list
+    does not clear that ceiling are scored against the whole catalog.
+    """
+    taste = norm(f"slice(features, 2, {model.settings.rank - 1})")
+    items = model.items.selectExpr("id", "features")
+    if items.count() <= n_famous:
+        return top_items(model, rated, k)
+    items, users = materialize(items), model.users.selectExpr("id", "features")
+    famous = materialize(items.orderBy(F.expr("features[0]").desc(), "id").limit(n_famous))
+    others = items.join(famous, "id", "left_anti")
+    most_fame, most_taste = others.agg(F.expr("max(features[0])"), F.max(taste)).first()
+
+    lists = materialize(top_items(model.with_factors(both_sides(users, famous)), rated, k))
+    ceiling = taste * most_taste + most_fame + _ROUNDING_MARGIN
+    ceilings = users.select(F.col("id").alias("user_id"), ceiling.alias("ceiling"))
+    last = lists.where(f"place = {k}").join(ceilings, "user_id")
+    done = materialize(last.where("score > ceiling").select("user_id"))
+    unsure = materialize(users.join(done.toDF("id"), "id", "left_anti"))
+    searched = top_items(model.with_factors(both_sides(unsure, items)), rated, k)
+    return lists.join(unsure.selectExpr("id AS user_id"), "user_id", "left_anti").union(searched)

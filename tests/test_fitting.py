@@ -2,12 +2,14 @@ import numpy as np
 import pytest
 
 from tastegrid import schemas
-from tastegrid.operators.biased import BiasedSettings, cross_validate
+from tastegrid.operators import biased
+from tastegrid.operators.biased import BiasedSettings, cross_validate, top_items_by_fame
 from tastegrid.operators.clustering import segment_vectors
 from tastegrid.operators.co_rating import co_rated_items
 from tastegrid.operators.compression import compress
 from tastegrid.operators.explain import explain_requests
 from tastegrid.operators.least_squares import Penalty
+from tastegrid.operators.recommend import top_items
 from tastegrid.operators.score_matrix import score_all
 from tastegrid.plans.catalog import sql_of
 from tastegrid.scaling import limits
@@ -79,3 +81,21 @@ def test_similar_users_are_found_without_clusters_and_among_copies(spark, tmp_pa
     vectors[::3] = vectors[0]
     folder = built_tables.write(tmp_path, {"user_factors": list(enumerate(vectors.tolist()))})
     check_job(spark, "approx_similar_users", folder)
+
+
+def test_only_users_of_strong_taste_meet_the_whole_catalog_and_lists_stay_exact(spark, monkeypatch):
+    chance = np.random.default_rng(0)
+    vectors = {("v", key): [20 / (1 + key), *chance.normal(size=2)] for key in range(60)}
+    for key in range(40):
+        vectors["u", key] = [1, *chance.normal(size=2) * (30 if key < 5 else 0.01)]
+    model = model_of(spark, vectors)
+    rated = small_table(spark, [(9, item, 4.0) for item in range(7)], schemas.EVAL_RATINGS)
+    searches = []
+
+    def counted(part, *arguments):
+        searches.append((part.users.count(), part.items.count()))
+        return top_items(part, *arguments)
+
+    monkeypatch.setattr(biased, "top_items", counted)
+    assert_rows(top_items_by_fame(model, rated, 3, n_famous=8), rows_of(top_items(model, rated, 3)))
+    assert searches == [(40, 8), (6, 60)]
