@@ -27,7 +27,7 @@ from tastegrid.operators.ratings import per_side
 from tastegrid.operators.scoring import with_vectors
 from tastegrid.operators.shards import train_in_shards
 from tastegrid.operators.waves import Waves
-from tastegrid.scaling.aggregates import stack
+from tastegrid.scaling.cells import stack_for_python
 from tastegrid.scaling.limits import MOVING_MODEL_BYTES, input_bytes, is_small, limit
 from tastegrid.scaling.scratch import arrow_schema, materialize
 from tastegrid.schemas import PAIR
@@ -97,7 +97,7 @@ def train_in_place(
     vectors = model.factors.selectExpr(*VECTOR_KEY, "0L AS n_visits", "features")
     for leg in batched(sequence, _WAVES_PER_LEG_IN_PLACE):
         own = ratings.where(F.col("wave").isin(*leg)).drop("stratum")
-        cells = _in_cells(stack(_as_wave_rows(vectors), own), waves, leg[0])
+        cells = _in_cells(stack_for_python(_as_wave_rows(vectors), own), waves, leg[0])
         vectors = circulate(cells, waves, leg)
     return vectors
 
@@ -127,7 +127,7 @@ def train_in_waves(
 
 
 def _run_leg(ratings: DataFrame, vectors: DataFrame, waves: Waves, leg: Sequence[int]) -> DataFrame:
-    ratings = ratings.selectExpr("*", "0L AS n_visits", "NULL AS features")
+    ratings = ratings.selectExpr("*", "0L AS n_visits", "array() AS features")
     vectors = _as_wave_rows(vectors)
     train = partial(train_sorted, settings=waves.settings, schema=arrow_schema(_WAVE_ROWS))
     for wave in leg:

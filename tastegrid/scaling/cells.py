@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tastegrid.scaling.aggregates import count_rows, stack
 from tastegrid.scaling.joins import lookup
@@ -50,11 +51,28 @@ def run_cells(
         for result in kernel(**tables):
             yield pa.record_batch(list(result), schema=fields)
 
-    tagged = stack(*(rows.selectExpr("*", f"{i} _input") for i, rows in enumerate(inputs.values())))
+    numbered = (rows.selectExpr("*", f"{i} _input") for i, rows in enumerate(inputs.values()))
+    tagged = stack_for_python(*numbered)
     n_tasks = min(n_cells, _TASKS_PER_SLOT * stage_width(tagged))
     return tagged.repartitionById(n_tasks, "cell").groupBy("cell").applyInArrow(run, schema)
 
 
+def stack_for_python(*frames: DataFrame) -> DataFrame:
+    """Like `stack`, but with an empty array where a frame lacks an array column.
+
+    Spark measures an Arrow batch after every row, and walks back over all the null arrays at its
+    end each time. So a run of null arrays takes time in the square of its length.
+    """
+    fields = (field for frame in frames for field in frame.schema)
+    arrays = {each.name: each.dataType for each in fields if isinstance(each.dataType, ArrayType)}
+
+    def padded(frame: DataFrame) -> DataFrame:
+        lacking = (name for name in arrays if name not in frame.columns)
+        return frame.select("*", *(F.array().cast(arrays[name]).alias(name) for name in lacking))
+
+    return stack(*map(padded, frames))
+
+
 def bundle(rows: DataFrame) -> DataFrame:
     """Gather each cell's rows into one, which is far cheaper to shuffle again and again.
 
