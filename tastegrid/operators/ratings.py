@@ -72,20 +72,16 @@ def upsert_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.selectExpr(*PAIR, "rating", "previous_rating", outcome)
 
 
-def rating_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The pairs whose observed rating the arrived ones change, with `old_rating, new_rating`.
+def rating_changes(merged: DataFrame) -> DataFrame:
+    """The pairs whose observed rating a merge changed, with `old_rating, new_rating`.
 
-    Both inputs hold one row per pair. A rating that is not observed is null.
+    The input holds each pair's `rating` and its `previous` one. One that is not observed is null.
     """
-    order = ", ".join(ARRIVAL_ORDER)
-    old = stored.selectExpr(*PAIR, f"struct({order}) AS old")
-    joined = arrived.join(old, PAIR, "left")
-    both = joined.selectExpr(*PAIR, "old", f"greatest(old, struct({order})) AS new")
     observed = [
-        F.when(is_observed(f"{age}.rating"), F.col(f"{age}.rating")).alias(f"{age}_rating")
-        for age in ("old", "new")
+        F.when(is_observed(column), F.col(column)).alias(name)
+        for column, name in (("previous", "old_rating"), ("rating", "new_rating"))
     ]
-    return both.select(*PAIR, *observed).where("old_rating IS DISTINCT FROM new_rating")
+    return merged.select(*PAIR, *observed).where("old_rating IS DISTINCT FROM new_rating")
 
 
 def rating_history(log: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from itertools import chain
 from typing import Any
@@ -36,6 +36,10 @@ from tastegrid.sources.folder import Folder
 # A manifest lists up to this many folders of a log, and names the version that lists those before.
 LOG_PAGE = 512
 
+# An upsert merges each partition in this many shares, which become its files.
+_SHARES_PER_BUCKET = 16
+_SHARES_PER_STRIPE = 3
+
 
 @dataclass(frozen=True)
 class Table:
@@ -225,7 +229,10 @@ class Draft:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and give it as read back."""
         layout = table.layout()
-        written = self._write(table, _labelled(table, rows, layout), layout)
+        rows = _labelled(table, rows, layout)
+        if _needs_dealing(table, rows, layout):
+            rows = rows.hint("rebalance", *layout)
+        written = self._write(table, rows, layout)
         self._tables[table.name] = {"layout": layout, "n_buckets": 1, "partitions": written}
         return self.read(table)
 
@@ -235,6 +242,21 @@ class Draft:
         The rows may be read twice, and must be one per key unless the table has an `order_by`.
         A table is rewritten whole while it is small, and each time that it has doubled in size.
         """
+        self._merge(table, rows)
+
+    def upsert_tracking(self, table: Table, rows: DataFrame, column: str) -> DataFrame:
+        """Upsert, and give each arrived key's stored row with the `previous` value of a column.
+
+        That value is written beside the row, so learning what changed takes no join with the table.
+        """
+        folders = self._merge(table, rows, column).values()
+        kind = StructType.fromDDL(table.schema)[column].dataType.simpleString()
+        tracked = replace(table, schema=f"{table.schema}, _age INT, _previous {kind}")
+        written = self._store.scan(tracked, folders, self._tables[table.name]["layout"])
+        return written.where("_age = 1").selectExpr(*table.columns, "_previous AS previous")
+
+    def _merge(self, table: Table, rows: DataFrame, tracked: str | None = None) -> dict[str, str]:
+        """Upsert, and give the folder of each partition that was written."""
         stored, before = self.pending.scan(table), self._tables.get(table.name, {"n_buckets": 1})
         needed = parts_needed(input_bytes(stored), limit(self._store.spark, PARTITION_BYTES))
         n_buckets = max(before["n_buckets"], 1 << (needed - 1).bit_length())
@@ -247,13 +269,25 @@ class Draft:
             stored = self._store.scan(table, folders, layout)
 
         stored = _labelled(table, stored, layout)
-        if not table.order_by:
+        if tracked or not table.order_by:
             stored, arrived = stored.selectExpr("*", "0 _age"), arrived.selectExpr("*", "1 _age")
         both = spread(stored.union(arrived), *(["stripe"] if table.stripe else table.key))
-        key = list(dict.fromkeys([*layout, *table.key]))
-        merged = last_per_key(both, key, table.order_by or ["_age"]).drop("_age")
-        written = untouched | self._write(table, merged, layout)
-        self._tables[table.name] = {"layout": layout, "n_buckets": n_buckets, "partitions": written}
+        key = list(dict.fromkeys([*table.key, *layout]))
+        if _needs_dealing(table, both, layout):
+            # One shuffle brings together both the rows of a key and those of a file.
+            n_shares = _SHARES_PER_STRIPE if table.stripe else _SHARES_PER_BUCKET
+            share = f"pmod(hash({', '.join(table.key)}), {n_shares}) AS _share"
+            both = both.selectExpr("*", share).repartition(*layout, "_share")
+            key.append("_share")
+        order_by = table.order_by or ["_age"]
+        if tracked:
+            merged = _last_with_previous(both, key, order_by, tracked)
+        else:
+            merged = last_per_key(both, key, order_by).drop("_age")
+        written = self._write(table, merged.drop("_share"), layout)
+        kept = untouched | written
+        self._tables[table.name] = {"layout": layout, "n_buckets": n_buckets, "partitions": kept}
+        return written
 
     def append(self, log: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to a log, which `Store.read_log` reads whole, and give them as read back."""
@@ -289,9 +323,6 @@ class Draft:
         """Write labelled rows, and give the folder of each partition."""
         folder = self._store.folder
         target = f"data/{table.name}/write=v{self.number:06d}-{uuid.uuid4().hex}"
-        if layout.keys() - {table.divide_by} and not is_small(rows):
-            # Otherwise every task would write a small file into every partition.
-            rows = rows.hint("rebalance", *layout)
         write_parquet(rows, folder.path(target), list(layout))
         names = [""]
         for _ in layout:
@@ -308,5 +339,24 @@ def _labelled(table: Table, rows: DataFrame, layout: dict[str, str]) -> DataFram
     return table.conform(rows.selectExpr(*table.columns)).selectExpr("*", *derived)
 
 
+def _needs_dealing(table: Table, rows: DataFrame, layout: dict[str, str]) -> bool:
+    """Whether many tasks would otherwise each write a small file into every partition."""
+    return bool(layout.keys() - {table.divide_by}) and not is_small(rows)
+
+
+def _last_with_previous(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], column: str
+) -> DataFrame:
+    """Each key's greatest row. If a row of `_age` 1 came, `_previous` is the older one's column."""
+    values = [name for name in rows.columns if name not in (*key, "_age")]
+    merged = rows.groupBy(*key).agg(
+        F.expr(f"max(struct({', '.join(dict.fromkeys([*order_by, *values]))})) AS _last"),
+        F.expr("max(_age) AS _age"),
+        F.expr(f"max(if(_age = 0, {column}, NULL)) AS _previous"),
+    )
+    last = (f"_last.{name}" for name in values)
+    return merged.selectExpr(*key, *last, "_age", "if(_age = 1, _previous, NULL) AS _previous")
+
+
 def _partition_name(values) -> str:
     return "".join(f"/{name}={value}" for name, value in values.asDict().items())

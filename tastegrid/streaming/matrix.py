@@ -6,7 +6,7 @@ A batch reads and rewrites only the partitions of the matrix that hold its users
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.ratings import latest_ratings, rating_changes
+from tastegrid.operators.ratings import rating_changes, valid_ratings
 from tastegrid.scaling.scratch import materialize
 from tastegrid.schemas import PAIR
 from tastegrid.settings import LIKED_RATING
@@ -43,11 +43,9 @@ ITEM_RATINGS = Table(
 
 
 def merge_batch(draft: Draft, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert log rows into `RATINGS`. Gives their latest ratings and their `rating_changes`."""
-    arrived = materialize(latest_ratings(log))
-    draft.upsert(RATINGS, arrived)
-    stored = draft.base.read(RATINGS, keys=arrived.selectExpr(*PAIR))
-    return arrived, rating_changes(stored, arrived)
+    """Upsert log rows into `RATINGS`. Gives their pairs as now stored, and the `rating_changes`."""
+    arrived = draft.upsert_tracking(RATINGS, valid_ratings(log), "rating")
+    return arrived, rating_changes(arrived)
 
 
 class RatingFileUpserter(StreamJob):

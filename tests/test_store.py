@@ -178,3 +178,20 @@ def test_online_training_goes_on_from_a_refitted_model(spark, awkward_dir, tmp_p
     ratings = load(awkward_dir).observed()
     brute_force.run_pass(brute_force.add_new_ids(vectors, ratings), ratings)
     assert_rows(store.current().read(FACTORS), brute_force.vector_rows(vectors))
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_an_upsert_tells_what_it_replaced_without_another_shuffle(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    merge_ratings(store, log_of(spark, *((user, 1, 1, 0, 3.0) for user in range(4))))
+    late, newer, new = (0, 1, 0, 0, 1.0), (1, 1, 2, 1, 5.0), (9, 1, 2, 0, 2.0)
+    draft = store.begin()
+    batch = log_of(spark, late, (1, 1, 2, 0, 4.0), newer, new, new)
+    arrived = draft.upsert_tracking(RATINGS, batch, "rating")
+    assert_rows(arrived, [(0, 1, 1, 0, 3.0, 3.0), (*newer, 3.0), (*new, None)])
+    assert "Exchange" not in final_plan(arrived)
+
+    retracted = draft.upsert_tracking(RATINGS, log_of(spark, (9, 1, 3, 0, 0.0)), "rating")
+    assert_rows(retracted, [(9, 1, 3, 0, 0.0, 2.0)])
+    stored = draft.commit().read(RATINGS).select("user_id", "rating")
+    assert_rows(stored, [(0, 3.0), (1, 5.0), (2, 3.0), (3, 3.0), (9, 0.0)])
