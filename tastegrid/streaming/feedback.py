@@ -73,7 +73,9 @@ class FeedbackJoin(StreamJob):
         still_useful = ratings.where(f"(batch_no < {open_requests}) IS NOT TRUE")
         draft.meanwhile(draft.replace, RECENT_RATINGS, still_useful)
 
-        matched = lookup(requests, self._first_ratings(ratings), [*schemas.PAIR, "batch_no"])
+        asked = stack(draft.read(WAITING_REQUESTS), rows.where("is_request")).select(*schemas.PAIR)
+        wanted = lookup(ratings, asked.distinct(), schemas.PAIR, "inner")
+        matched = lookup(requests, self._first_ratings(wanted), [*schemas.PAIR, "batch_no"])
         matched = materialize(matched.withColumn("offer", F.least("offer", "new_offer")))
         decisive_batch = f"coalesce(offer.batch_no, batch_no + {self.patience}L)"
         done = f"({decisive_batch} < {open_ratings}) IS TRUE"

@@ -1,6 +1,7 @@
 """Streams that fail, restart and see batches twice must end like streams that never did."""
 
 from itertools import count
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -203,3 +204,15 @@ def test_a_list_goes_when_all_its_ratings_are_retracted(spark, store):
     assert_rows(job.read_lists(), [(5, 1, 1, 8.0), (6, 1, 1, 4.0)])
     job.apply(log_of(spark, (5, 0, 1, 1, 0.0)), 1)
     assert_rows(job.read_lists(), [(6, 1, 1, 4.0)])
+
+
+def test_only_ratings_of_requested_pairs_are_copied_for_each_batch_they_serve(spark, store):
+    job = FeedbackJoin(store, model_of(spark, {("u", 1): [1.0], ("v", 2): [3.0]}))
+    job._first_ratings = Mock(wraps=job._first_ratings)
+    ratings = log_of(spark, *((user, 2, 0, user, 4.0) for user in range(50)))
+    request = log_of(spark, (1, 2, 0, None, None)).selectExpr("*", "true is_request", "8L query_id")
+    job.apply(request.union(ratings.selectExpr("*", "false", "NULL")), 0)
+    assert job._first_ratings.call_args.args[0].count() == 1
+    assert store.current().read(RECENT_RATINGS).count() == 50
+    job.close()
+    assert_rows(store.read_log(FEEDBACK), [(8, 3.0, 0, 4.0, 1.0)])
