@@ -51,6 +51,15 @@ def final_plan(frame) -> str:
 
 def shuffled_bytes(spark, action) -> int:
     """What the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def written_bytes(spark, action) -> int:
+    """What the jobs of an action write to tables."""
+    return sum(stage.outputBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark, action) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -61,7 +70,8 @@ def shuffled_bytes(spark, action) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    # A long session forgets skipped stages first. They ran no task, so they wrote nothing.
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def text_lines(folder: Path) -> list[str]:
