@@ -50,6 +50,7 @@ def test_expiry_spares_readers_logs_and_earlier_runs(spark, tmp_path):
         "stream_test_then_train",
         "stream_train_with_forgetting",
         "train_and_predict_streams",
+        "learning_curve",
     ],
 )
 def test_a_training_stream_frees_the_models_that_it_has_replaced(spark, tmp_path, job):
