@@ -6,7 +6,7 @@ import pytest
 from tastegrid.scaling import limits
 from tastegrid.sources.models import FACTORS, save_model
 from tastegrid.sources.store import Store
-from tastegrid.streaming.training import Trainer
+from tastegrid.streaming.training import NewRatingsTrainer, Trainer
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.spark import (
@@ -27,7 +27,7 @@ def vectors():
     return {key: chance.random(100) / 5 for key in keys}
 
 
-@pytest.mark.parametrize("trainer", [Trainer])
+@pytest.mark.parametrize("trainer", [Trainer, NewRatingsTrainer])
 def test_a_batch_writes_a_large_model_once(spark, tmp_path, vectors, trainer):
     store = Store(spark, str(tmp_path))
     save_model(store, model_of(spark, vectors))
