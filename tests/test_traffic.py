@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
+from tastegrid import schemas
+from tastegrid.plans.training import refine_model
 from tastegrid.scaling import limits
+from tastegrid.scaling.scratch import small_table
 from tastegrid.sources.models import FACTORS, save_model
 from tastegrid.sources.store import Store
 from tastegrid.streaming.training import NewRatingsTrainer, Trainer
@@ -37,3 +40,18 @@ def test_a_batch_writes_a_large_model_once(spark, tmp_path, vectors, trainer):
         assert written_bytes(spark, lambda: trainer(store).apply(batch, 0)) < 1.5 * MODEL_BYTES
     brute_force.run_pass(vectors, ratings)
     assert_rows(store.current().read(FACTORS), brute_force.vector_rows(vectors))
+
+
+def test_refining_writes_only_the_imported_and_the_refined_model(spark, tmp_path, vectors):
+    def side(wanted):
+        return [(key, v.tolist()) for (side, key), v in vectors.items() if side == wanted]
+
+    tables = {
+        "user_factors": small_table(spark, side("u"), schemas.USER_FACTORS),
+        "item_factors": small_table(spark, side("v"), schemas.ITEM_FACTORS),
+        "rating_log": log_of(spark, (5, 1, 0, 0, 3.0)),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    with session_settings(spark, {limits.MOVING_MODEL_BYTES: 0}):
+        assert written_bytes(spark, lambda: refine_model(spark, str(tmp_path))) < 2.5 * MODEL_BYTES
