@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.ratings import clamp
 from tastegrid.functions.vectors import norm, seeded_vector
 from tastegrid.model import Model, both_sides
-from tastegrid.operators.least_squares import Layout, Penalty, alternate, solve
+from tastegrid.operators.least_squares import CrossLayout, Layout, Penalty, alternate, solve
 from tastegrid.operators.recommend import top_items
 from tastegrid.operators.scoring import predict
 from tastegrid.scaling.aggregates import stack
@@ -106,7 +106,7 @@ def fit_biased_model(
     mean = _mean_rating(ratings)
     penalty = Penalty(fixed=settings.penalty)
 
-    def refit(layout: Layout, others: DataFrame) -> DataFrame:
+    def refit(layout: Layout | CrossLayout, others: DataFrame) -> DataFrame:
         # The bias is one more unknown, whose coefficient in every rating is 1.
         design = "id", "concat(array(1D), features) AS features", f"{mean}D + bias AS offset"
         fitted = solve(layout, others.selectExpr(*design), penalty)

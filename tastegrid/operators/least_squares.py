@@ -2,27 +2,51 @@
 
 Unlike gradient descent this depends on no visiting order, so it spreads over any number of tasks.
 The normal equations of an id are sums over its ratings, which lets a hot id be split.
+It also lets items be summed up in the cells of their users, whose vectors are then never copied.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastegrid.functions.arrow import chunks, locate, numbers, to_lists, to_matrix
 from tastegrid.model import Model, both_sides
 from tastegrid.scaling.aggregates import sum_vectors
-from tastegrid.scaling.cells import Packing, bundle, map_batches, pack_groups, run_cells, wanted_ids
+from tastegrid.scaling.cells import (
+    Packing,
+    bundle,
+    fold_cells,
+    for_all_cores,
+    group_sizes,
+    home_cell,
+    map_batches,
+    pack_groups,
+    run_cells,
+    wanted_ids,
+)
 from tastegrid.scaling.joins import lookup
+from tastegrid.scaling.limits import CELL_ROWS, limit, parts_needed
 from tastegrid.scaling.scratch import materialize, materialize_if_large
 from tastegrid.scaling.threads import run_together
 from tastegrid.schemas import PAIR
 
 FITTED = "id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>"
 
+# A task that sums equations goes through up to this many cells, and holds up to this many numbers
+# for each row that a cell may have.
+_CELLS_PER_SUM = 32
+_NUMBERS_PER_ROW = 100
+
+# Merging the sums of the tasks takes about this many times their size in memory.
+_MERGE_COPIES = 8
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -50,28 +74,67 @@ class Layout:
     wanted: DataFrame
 
 
+@dataclass(frozen=True)
+class CrossLayout:
+    """Ratings packed by the id of the fixed side. Each task sums equations over its cells.
+
+    Attributes:
+        away: `cell, id` for the cells of a split id other than its home cell.
+        n_merges: The cells in which the sums of all tasks are merged and solved.
+    """
+
+    packing: Packing
+    away: DataFrame | None
+    n_tasks: int
+    n_merges: int
+
+
 def lay_out(ratings: DataFrame, key: str) -> Layout:
     """Lay stored ratings out for fitting the ids in `key`, which is "user_id" or "item_id"."""
     (other,) = set(PAIR) - {key}
-    rows = ratings.selectExpr(f"{key} AS id", f"{other} AS other_id", "rating")
+    rows = ratings.selectExpr(f"bigint({key}) AS id", f"{other} AS other_id", "rating")
     packing = pack_groups(rows, "id", "other_id")
     return Layout(packing, wanted_ids(packing.rows, "other_id"))
 
 
-def lay_out_both_sides(ratings: DataFrame) -> list[Layout]:
+def lay_out_both_sides(ratings: DataFrame, rank: int) -> tuple[Layout, Layout | CrossLayout]:
     """The layouts for fitting users and for fitting items, prepared for many sweeps."""
     spark = ratings.sparkSession
 
-    def prepare(key: str) -> Layout:
-        layout = lay_out(ratings, key)
+    def prepare(layout: Layout) -> Layout:
         parts = bundle(layout.packing.rows), layout.wanted
         rows, wanted = run_together(spark, *(partial(materialize, part) for part in parts))
         return Layout(replace(layout.packing, rows=rows), wanted)
 
-    return run_together(spark, *(partial(prepare, key) for key in PAIR))
+    loose = lay_out(ratings, "user_id")
+    by_user = prepare(loose)
+    by_item = _across(by_user, loose.packing.rows, rank) or prepare(lay_out(ratings, "item_id"))
+    return by_user, by_item
 
 
-def solve(layout: Layout, fixed: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
+def _across(layout: Layout, rows: DataFrame, rank: int) -> CrossLayout | None:
+    """The prepared layout of some packed rows, turned to fit the other side.
+
+    None if the sums would overfill a task, or outweigh a copy of a vector for each rating.
+    """
+    packing, spark = layout.packing, layout.wanted.sparkSession
+    needed = parts_needed(packing.n_cells, _CELLS_PER_SUM)
+    n_tasks = min(packing.n_cells, for_all_cores(spark, needed))
+    sums = layout.wanted.selectExpr(f"cell % {n_tasks} AS task", "id").distinct()
+    n_sums, most_in_task = group_sizes(sums, "task")
+    width, room = rank * (rank + 3) // 2, limit(spark, CELL_ROWS) * _NUMBERS_PER_ROW
+    if most_in_task * width > room or n_sums * width >= rows.count() * rank:
+        return None
+    away = None
+    if packing.any_split:
+        held = rows.where("is_split").select("cell", "id")
+        away = materialize(held.where(f"cell != {home_cell('id', packing.n_cells)}").distinct())
+    return CrossLayout(packing, away, n_tasks, parts_needed(_MERGE_COPIES * n_sums * width, room))
+
+
+def solve(
+    layout: Layout | CrossLayout, fixed: DataFrame, penalty: Penalty = DEFAULT_PENALTY
+) -> DataFrame:
     """For each id, the x that minimizes `sum((rating - dot(x, w))^2) + penalty * |x|^2`.
 
     Args:
@@ -83,12 +146,15 @@ def solve(layout: Layout, fixed: DataFrame, penalty: Penalty = DEFAULT_PENALTY)
     """
     packing = layout.packing
     offset = "offset" if "offset" in fixed.columns else "0D AS offset"
+    fixed = fixed.selectExpr("id", "features", offset)
+    if isinstance(layout, CrossLayout):
+        return _solve_across(layout, fixed, penalty)
     results = run_cells(
         partial(_solve_cell, penalty=penalty),
         f"{FITTED}, is_split BOOLEAN",
         packing.n_cells,
         ratings=packing.rows,
-        fixed=fixed.selectExpr("id", "features", offset).join(layout.wanted, "id"),
+        fixed=fixed.join(layout.wanted, "id"),
     )
     if not packing.any_split:
         return results.drop("is_split")
@@ -98,6 +164,54 @@ def solve(layout: Layout, fixed: DataFrame, penalty: Penalty = DEFAULT_PENALTY)
     return results.where("NOT is_split").drop("is_split").union(hot)
 
 
+def _solve_across(layout: CrossLayout, fixed: DataFrame, penalty: Penalty) -> DataFrame:
+    placed = fixed.selectExpr("*", f"{home_cell('id', layout.packing.n_cells)} AS cell")
+    if layout.away is not None:
+        placed = placed.unionByName(fixed.join(F.broadcast(layout.away), "id"))
+    add_up = partial(_sum_cells, penalty=penalty)
+    sums = fold_cells(add_up, FITTED, layout.n_tasks, ratings=layout.packing.rows, fixed=placed)
+    labels = "spark_partition_id() AS task", f"{home_cell('id', layout.n_merges)} AS cell"
+    merge = partial(_solve_merged, penalty=penalty)
+    return run_cells(merge, FITTED, layout.n_merges, sums=sums.selectExpr("*", *labels))
+
+
+def _sum_cells(cells: Iterable[dict[str, pa.Table]], penalty: Penalty) -> Iterator[tuple]:
+    """The upper triangle of the normal equations of each `other_id`, summed over some cells."""
+    totals, n_ratings = {}, Counter()
+    for cell in cells:
+        ratings = cell["ratings"].select(["other_id", "id", "rating"])
+        turned = ratings.rename_columns(["id", "other_id", "rating"])
+        turned = turned.append_column("is_split", pa.repeat(True, len(turned)))
+        for ids, counts, features, _ in _solve_cell(turned, cell["fixed"], penalty):
+            flat = features.flatten().to_numpy().reshape(len(ids), -1)
+            shares = flat.take(_triangle(math.isqrt(flat.shape[1])), axis=1)
+            for key, count, share in zip(ids.tolist(), counts.tolist(), shares):
+                totals[key] = totals.get(key, 0) + share
+                n_ratings[key] += count
+    ids = list(totals)
+    for chunk in chunks(len(ids), max(map(len, totals.values()), default=0)):
+        own = ids[chunk]
+        yield own, [n_ratings[key] for key in own], to_lists(np.stack([*map(totals.pop, own)]))
+
+
+def _triangle(rank: int) -> np.ndarray:
+    """The positions in flattened normal equations that the others mirror."""
+    return np.flatnonzero(np.triu(np.ones((rank, rank + 1))))
+
+
+def _solve_merged(sums: pa.Table, penalty: Penalty) -> Iterator[tuple]:
+    sums = sums.sort_by([("id", "ascending"), ("task", "ascending")])
+    ids, starts = np.unique(numbers(sums, "id"), return_index=True)
+    counts = np.add.reduceat(numbers(sums, "n_ratings"), starts)
+    totals = np.add.reduceat(to_matrix(sums), starts)
+    rank = (math.isqrt(9 + 8 * totals.shape[1]) - 3) // 2
+    flat = np.zeros((len(ids), rank * (rank + 1)))
+    flat[:, _triangle(rank)] = totals
+    equations = flat.reshape(-1, rank, rank + 1)
+    equations[..., :-1] += np.triu(equations[..., :-1], 1).mT
+    yield ids, counts, to_lists(_solve_equations(equations, penalty.weight(counts))[..., 0])
+
+
 def _solve_cell(ratings: pa.Table, fixed: pa.Table, penalty: Penalty) -> Iterator[tuple]:
     """Solve for the whole ids of a cell, and give a split id's share of its normal equations."""
     fixed = fixed.sort_by("id")
@@ -177,13 +291,14 @@ def alternating_refit(
 def alternate(
     ratings: DataFrame,
     items: DataFrame,
-    refit: Callable[[Layout, DataFrame], DataFrame],
+    refit: Callable[[Layout | CrossLayout, DataFrame], DataFrame],
     sweeps: int,
 ) -> DataFrame:
     """Refit the users from the items and then the items from the users, `sweeps` times over."""
     if sweeps < 1:
         raise ValueError(f"sweeps must be positive, not {sweeps}")
-    by_user, by_item = lay_out_both_sides(ratings)
+    rank = items.selectExpr("coalesce(max(size(features)), 0)").first()[0]
+    by_user, by_item = lay_out_both_sides(ratings, rank)
     for _ in range(sweeps - 1):
         items = materialize_if_large(refit(by_item, refit(by_user, items)))
     users = materialize(refit(by_user, items))

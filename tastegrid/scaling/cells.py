@@ -6,6 +6,7 @@ where a join would copy it once per rating.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,24 +40,58 @@ def run_cells(
 
     The kernel takes the tables by the names of `inputs` and yields columns in `schema` order.
     """
-    columns = {name: [c for c in rows.columns if c != "cell"] for name, rows in inputs.items()}
+    tagged, columns = _tagged(inputs)
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell = pa.Table.from_batches(batches)
-        tables = {
-            name: _unbundled(cell.select(names).filter(pc.equal(cell["_input"], index)))
-            for index, (name, names) in enumerate(columns.items())
-        }
-        for result in kernel(**tables):
+        for result in kernel(**_untagged(batches, columns)):
             yield pa.record_batch(list(result), schema=fields)
 
-    numbered = (rows.selectExpr("*", f"{i} _input") for i, rows in enumerate(inputs.values()))
-    tagged = stack_for_python(*numbered)
     n_tasks = min(n_cells, _TASKS_PER_SLOT * stage_width(tagged))
     return tagged.repartitionById(n_tasks, "cell").groupBy("cell").applyInArrow(run, schema)
 
 
+def fold_cells(
+    kernel: Callable[..., Iterable[Sequence]], schema: str, n_tasks: int, **inputs: DataFrame
+) -> DataFrame:
+    """Like `run_cells`, but call `kernel` once per task, which has the cells `cell % n_tasks`.
+
+    The kernel takes an iterator that gives the tables of one cell after another, as a dict.
+    """
+    tagged, columns = _tagged(inputs)
+    fields = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = chain.from_iterable(map(_cut_at_cells, batches))
+        cells = groupby(pieces, lambda piece: piece["cell"][0].as_py())
+        for result in kernel(_untagged(own, columns) for _, own in cells):
+            yield pa.record_batch(list(result), schema=fields)
+
+    dealt = tagged.repartitionById(n_tasks, "cell")
+    return dealt.sortWithinPartitions("cell").mapInArrow(run, schema)
+
+
+def _tagged(inputs: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, list[str]]]:
+    columns = {name: [c for c in rows.columns if c != "cell"] for name, rows in inputs.items()}
+    numbered = (rows.selectExpr("*", f"{i} _input") for i, rows in enumerate(inputs.values()))
+    return stack_for_python(*numbered), columns
+
+
+def _untagged(
+    batches: Iterable[pa.RecordBatch], columns: dict[str, list[str]]
+) -> dict[str, pa.Table]:
+    cell = pa.Table.from_batches(batches)
+    return {
+        name: _unbundled(cell.select(names).filter(pc.equal(cell["_input"], index)))
+        for index, (name, names) in enumerate(columns.items())
+    }
+
+
+def _cut_at_cells(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ends = pc.run_end_encode(batch["cell"]).run_ends.to_pylist()
+    return (batch[start:end] for start, end in pairwise([0, *ends]))
+
+
 def stack_for_python(*frames: DataFrame) -> DataFrame:
     """Like `stack`, but with an empty array where a frame lacks an array column.
 
@@ -105,10 +140,11 @@ def map_batches(
 def cells_for(rows: DataFrame, n_rows: int) -> int:
     """Enough cells for `n_rows` rows, and up to twice as many where that occupies idle cores."""
     needed = parts_needed(n_rows, limit(rows.sparkSession, CELL_ROWS))
-    return min(2 * needed, _for_all_cores(rows.sparkSession, needed))
+    return min(2 * needed, for_all_cores(rows.sparkSession, needed))
 
 
-def _for_all_cores(spark: SparkSession, n_cells: int) -> int:
+def for_all_cores(spark: SparkSession, n_cells: int) -> int:
+    """The next multiple of the number of cores."""
     return parts_needed(n_cells, core_count(spark)) * core_count(spark)
 
 
@@ -145,6 +181,11 @@ class Packing:
     any_split: bool
 
 
+def home_cell(key: str, n_cells: int) -> str:
+    """SQL for the cell in which `pack_groups` puts a key, or the first piece of a split one."""
+    return _block(key, n_cells)
+
+
 def pack_groups(rows: DataFrame, key: str, member: str, cell_rows: int | None = None) -> Packing:
     """Put the rows of each key into one cell, but split a hot key over several by `member`.
 
@@ -153,9 +194,9 @@ def pack_groups(rows: DataFrame, key: str, member: str, cell_rows: int | None =
     n_rows, largest = group_sizes(rows, key)
     n_cells = parts_needed(n_rows, cell_rows) if cell_rows else cells_for(rows, n_rows)
     piece_rows = parts_needed(cell_rows or limit(rows.sparkSession, CELL_ROWS), PIECES_PER_CELL)
-    home = f"pmod(xxhash64({key}), {n_cells})"
+    home = home_cell(key, n_cells)
     if largest <= piece_rows:
-        whole = rows.selectExpr("*", f"int({home}) AS cell", "false AS is_split")
+        whole = rows.selectExpr("*", f"{home} AS cell", "false AS is_split")
         return Packing(whole, n_cells, any_split=False)
 
     hot = rows.groupBy(key).count().where(f"count > {piece_rows}")
@@ -182,7 +223,7 @@ class Grid:
         spark = left.sparkSession
         counts = count_rows(left, right)
         n_left, n_right = (parts_needed(count, limit(spark, BLOCK_VECTORS)) for count in counts)
-        n_cells = _for_all_cores(spark, n_left * n_right)
+        n_cells = for_all_cores(spark, n_left * n_right)
         if counts[0] >= counts[1]:
             return cls(n_cells // n_right, n_right)
         return cls(n_left, n_cells // n_left)
