@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tastegrid import schemas
+from tastegrid.operators.sgd import sgd_epoch
 from tastegrid.plans.training import refine_model
 from tastegrid.scaling import limits
 from tastegrid.scaling.scratch import small_table
@@ -15,7 +16,9 @@ from tests.support.compare import assert_rows
 from tests.support.spark import (
     log_of,
     model_of,
+    rows_of,
     session_settings,
+    shuffled_bytes,
     written_bytes,
 )
 
@@ -55,3 +58,10 @@ def test_refining_writes_only_the_imported_and_the_refined_model(spark, tmp_path
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     with session_settings(spark, {limits.MOVING_MODEL_BYTES: 0}):
         assert written_bytes(spark, lambda: refine_model(spark, str(tmp_path))) < 2.5 * MODEL_BYTES
+
+
+def test_shards_do_not_shuffle_their_users_in_every_stratum(spark, vectors):
+    model = model_of(spark, vectors, num_blocks=4, shard_ratings=1000)
+    rows = [(user, item, 3.0) for user in range(N_USERS) for item in (1, 11, 21, 31)]
+    ratings = small_table(spark, rows, schemas.EVAL_RATINGS)
+    assert shuffled_bytes(spark, lambda: rows_of(sgd_epoch(ratings, model))) < 3 * MODEL_BYTES
