@@ -24,9 +24,10 @@ from tastegrid.operators.matching import (
 )
 from tastegrid.scaling.aggregates import count_rows
 from tastegrid.scaling.cells import Grid, run_cells
-from tastegrid.scaling.limits import parts_needed
+from tastegrid.scaling.joins import broadcast_if_few
+from tastegrid.scaling.limits import is_skew_safe, is_small, parts_needed
 from tastegrid.scaling.ordering import place_within
-from tastegrid.scaling.scratch import materialize, materialize_if_large, small_table
+from tastegrid.scaling.scratch import materialize, small_table
 
 # Far more than a matrix product's error, relative to the lengths of the two vectors.
 _ROUNDING = 1e-12
@@ -46,18 +47,35 @@ def allocate_items(model: Model, rated: DataFrame, headroom: int = 2) -> DataFra
     n_users, n_items = count_rows(users, items)
     quota = parts_needed(headroom * n_users, max(n_items, 1))
     excluded = materialize(rated.selectExpr("user_id AS id", "item_id AS match_id"))
+    if not is_small(excluded):
+        excluded = materialize(relevant_pairs(excluded, users, items))
     held = small_table(rated.sparkSession, [], CELL_MATCHES).drop("compared")
-    asking = users
+    asking, barred = users, excluded
     while True:
         bars = held.where(f"place = {quota}").selectExpr("match_id id", "score bar", "id bar_id")
-        asked = _best_open_items(asking, items.join(bars, "id", "left"), excluded)
-        offers = held.unionByName(materialize_if_large(asked)).drop("place")
-        ranked = materialize(place_within(offers, ["match_id"], [F.desc("score"), "id"]))
+        asked = _best_open_items(asking, items.join(bars, "id", "left"), barred)
+        ranked = materialize(_ranked_offers(held, asked, n_items))
         held, turned_away = ranked.where(f"place <= {quota}"), ranked.where(f"place > {quota}")
-        if turned_away.isEmpty():
+        n_left = turned_away.count()
+        if not n_left:
             everyone = users.join(held, "id", "left")
             return everyone.selectExpr("id AS user_id", "match_id AS item_id", "score")
-        asking = users.join(turned_away, "id", "left_semi")
+        left = broadcast_if_few(turned_away.select("id"), n_left)
+        asking, barred = (rows.join(left, "id", "left_semi") for rows in (users, excluded))
+
+
+def _ranked_offers(held: DataFrame, asked: DataFrame, n_items: int) -> DataFrame:
+    """Place each item's holders and askers. An item that nobody asked for keeps its order."""
+
+    def ranked(offers: DataFrame) -> DataFrame:
+        return place_within(offers.drop("place"), ["match_id"], [F.desc("score"), "id"])
+
+    if is_skew_safe(everyone := held.unionByName(asked)):
+        return ranked(everyone)
+    asked = materialize(asked)
+    wanted = broadcast_if_few(asked.select("match_id").distinct(), n_items)
+    contested = held.join(wanted, "match_id", "left_semi").unionByName(asked)
+    return held.join(wanted, "match_id", "left_anti").unionByName(ranked(materialize(contested)))
 
 
 def _best_open_items(users: DataFrame, items: DataFrame, excluded: DataFrame) -> DataFrame:
@@ -69,7 +87,7 @@ def _best_open_items(users: DataFrame, items: DataFrame, excluded: DataFrame) ->
         grid.n_cells,
         users=grid.place_left(users),
         items=grid.place_right(items.fillna({"bar": -np.inf, "bar_id": 0})),
-        excluded=grid.place_pairs(relevant_pairs(excluded, users, items), "id", "match_id"),
+        excluded=grid.place_pairs(excluded, "id", "match_id"),
     )
     return merge_matches(matches, 1) if grid.n_right > 1 else matches.drop("compared")
 

@@ -84,6 +84,16 @@ def lookup_two(
     return matched.selectExpr(*columns, "_found.*")
 
 
+def keys_fit_broadcast(keys: DataFrame, n_keys: int) -> bool:
+    """Whether a table of up to `n_keys` single numbers may be sent to every executor."""
+    return n_keys <= _broadcast_capacity(keys, row_bytes=8)
+
+
+def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
+    """Up to `n_keys` numbers for a join, by which few of them filter a table where it lies."""
+    return F.broadcast(keys) if keys_fit_broadcast(keys, n_keys) else keys
+
+
 def _columns(frame: DataFrame, without: Sequence[str] = ()) -> list[str]:
     return [f"`{name}`" for name in frame.columns if name not in without]
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tastegrid import schemas
+from tastegrid.operators.allocation import allocate_items
 from tastegrid.operators.sgd import sgd_epoch
 from tastegrid.plans.training import refine_model
 from tastegrid.scaling import limits
@@ -65,3 +66,19 @@ def test_shards_do_not_shuffle_their_users_in_every_stratum(spark, vectors):
     rows = [(user, item, 3.0) for user in range(N_USERS) for item in (1, 11, 21, 31)]
     ratings = small_table(spark, rows, schemas.EVAL_RATINGS)
     assert shuffled_bytes(spark, lambda: rows_of(sgd_epoch(ratings, model))) < 3 * MODEL_BYTES
+
+
+def test_later_sweeps_of_an_allocation_move_only_the_users_who_were_turned_away(spark, vectors):
+    """One user too many prefers item 0, and the one who scores it lowest gets item 1."""
+    users = {key: vector for key, vector in vectors.items() if key[0] == "u"}
+    for (_, key), vector in users.items():
+        vector[:2] = (9 - key / N_USERS, 1) if key <= N_USERS // 2 else (1, 2)
+    model = model_of(spark, users | {("v", key): np.eye(100)[key] for key in (0, 1)})
+    rated, rows = small_table(spark, [], schemas.EVAL_RATINGS), []
+    large = {limits.SKEW_SAFE_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, large):
+        shuffled = shuffled_bytes(
+            spark, lambda: rows.extend(rows_of(allocate_items(model, rated, headroom=1)))
+        )
+    assert sorted(row[:2] for row in rows) == [(u, 2 * u // N_USERS) for u in range(N_USERS)]
+    assert shuffled < 1.7 * MODEL_BYTES
