@@ -3,9 +3,12 @@
 import numpy as np
 
 from tastegrid import schemas
+from tastegrid.operators import least_squares
+from tastegrid.operators.biased import BiasedSettings, fit_biased_model
 from tastegrid.operators.least_squares import alternating_refit
 from tastegrid.scaling import limits
 from tastegrid.scaling.scratch import small_table
+from tests.support.compare import assert_rows
 from tests.support.spark import model_of, rows_of, session_settings, shuffled_bytes
 
 
@@ -46,3 +49,17 @@ def test_a_split_user_counts_toward_all_of_their_items(spark):
     matrix[1:, 5:] = 0
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         one_sweep(spark, matrix, rank=3, cell_rows=80)
+
+
+def test_a_model_with_biases_is_the_same_from_sums_and_shuffles_less(spark, monkeypatch):
+    ratings, models = table_of(spark, np.random.default_rng(0).integers(1, 6, (2000, 20))), []
+
+    def fit():
+        models.append(fit_biased_model(ratings, BiasedSettings(sweeps=2)))
+
+    with session_settings(spark, {limits.CELL_ROWS: 4000}):
+        with_sums = shuffled_bytes(spark, fit)
+        monkeypatch.setattr(least_squares, "_across", lambda *_: None)
+        with_copies = shuffled_bytes(spark, fit)
+    assert_rows(models[0].factors, rows_of(models[1].factors))
+    assert with_sums < 0.6 * with_copies
