@@ -12,7 +12,7 @@ from tastegrid.scaling import limits
 from tastegrid.scaling.scratch import small_table
 from tastegrid.schemas import EVAL_RATINGS
 from tests.support.compare import assert_rows
-from tests.support.spark import rows_of, session_settings
+from tests.support.spark import rows_of, session_settings, shuffled_bytes
 
 
 def vectors_of(spark, points):
@@ -65,3 +65,16 @@ def test_probing_every_cluster_is_the_exact_search(spark):
     vectors = vectors_of(spark, np.random.default_rng(1).normal(size=(100, 5)))
     found = approximate_top_matches(vectors, vectors, 3, search=Search(n_probes=10, passes=1))
     assert_rows(found, rows_of(top_matches(vectors, vectors, 3)))
+
+
+def test_a_query_travels_to_few_shards_when_its_clusters_lie_close_together(spark):
+    chance = np.random.default_rng(2)
+    tastes = np.repeat(5 * chance.normal(size=(8, 100)), 300, axis=0)
+    points = tastes + chance.normal(size=tastes.shape)
+    vectors, search = vectors_of(spark, points), Search(n_probes=5, passes=1)
+    large = {limits.BLOCK_VECTORS: 300, "spark.sql.autoBroadcastJoinThreshold": 20_000}
+    with session_settings(spark, large):
+        shuffled = shuffled_bytes(
+            spark, lambda: approximate_top_matches(vectors, vectors, 3, search=search)
+        )
+    assert shuffled < 6 * points.nbytes
