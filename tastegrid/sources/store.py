@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.scaling.aggregates import last_per_key
-from tastegrid.scaling.joins import lookup
+from tastegrid.scaling.joins import keys_fit_broadcast, lookup
 from tastegrid.scaling.limits import (
     PARTITION_BYTES,
     input_bytes,
@@ -40,6 +40,9 @@ LOG_PAGE = 512
 _SHARES_PER_BUCKET = 16
 _SHARES_PER_STRIPE = 3
 
+# With this many stored bytes per arriving row, broadcasting the keys is cheaper than a shuffle.
+_BYTES_PER_SPARSE_KEY = 512
+
 
 @dataclass(frozen=True)
 class Table:
@@ -262,7 +265,7 @@ class Draft:
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Merge rows into the partitions that they belong to, and leave all others as they are.
 
-        The rows may be read twice, and must be one per key unless the table has an `order_by`.
+        The rows may be read repeatedly, and must be one per key unless the table has an `order_by`.
         A table is rewritten whole while it is small, and each time that it has doubled in size.
         """
         self._merge(table, rows)
@@ -284,12 +287,17 @@ class Draft:
         needed = parts_needed(input_bytes(stored), limit(self._store.spark, PARTITION_BYTES))
         n_buckets = max(before["n_buckets"], 1 << (needed - 1).bit_length())
         layout, untouched = table.layout(n_buckets), {}
-        arrived = _labelled(table, rows, layout)
+        arrived, passing = _labelled(table, rows, layout), None
         if layout and layout == before.get("layout") and not is_small(stored):
             untouched = dict(before["partitions"])
-            touched = map(_partition_name, arrived.select(*layout).distinct().collect())
+            loads = arrived.groupBy(F.struct(*layout)).count().collect()
+            touched = (_partition_name(values) for values, _ in loads)
             folders = [untouched.pop(name) for name in touched if name in untouched]
             stored = self._store.scan(table, folders, layout)
+            n_arrived = sum(load for _, load in loads)
+            is_sparse = 0 < n_arrived * _BYTES_PER_SPARSE_KEY <= input_bytes(stored)
+            if is_sparse and not tracked and keys_fit_broadcast(arrived, n_arrived):
+                stored, passing = _split_by_keys(stored, arrived, table.key)
 
         stored = _labelled(table, stored, layout)
         if tracked or not table.order_by:
@@ -307,7 +315,10 @@ class Draft:
             merged = _last_with_previous(both, key, order_by, tracked)
         else:
             merged = last_per_key(both, key, order_by).drop("_age")
-        written = self._write(table, merged.drop("_share"), layout)
+        merged = merged.drop("_share")
+        if passing is not None:
+            merged = merged.unionByName(passing)
+        written = self._write(table, merged, layout)
         kept = untouched | written
         self._tables[table.name] = {"layout": layout, "n_buckets": n_buckets, "partitions": kept}
         return written
@@ -369,6 +380,14 @@ def _needs_dealing(table: Table, rows: DataFrame, layout: dict[str, str]) -> boo
     return bool(layout.keys() - {table.divide_by}) and not is_small(rows)
 
 
+def _split_by_keys(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+    """The stored rows that a few arrived ones may replace, and the rest, without a shuffle."""
+    digest = F.xxhash64(*key)
+    hashed, keys = stored.withColumn("_key", digest), arrived.select(digest.alias("_key"))
+    halves = (hashed.join(F.broadcast(keys), "_key", how) for how in ("left_semi", "left_anti"))
+    return [half.drop("_key") for half in halves]
+
+
 def _last_with_previous(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[str], column: str
 ) -> DataFrame:

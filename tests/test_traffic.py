@@ -9,7 +9,7 @@ from tastegrid.operators.sgd import sgd_epoch
 from tastegrid.plans.training import refine_model
 from tastegrid.scaling import limits
 from tastegrid.scaling.scratch import small_table
-from tastegrid.sources.models import FACTORS, save_model
+from tastegrid.sources.models import FACTORS, save_model, stage_changed_factors
 from tastegrid.sources.store import Store
 from tastegrid.streaming.training import NewRatingsTrainer, Trainer
 from tests.support import brute_force
@@ -82,3 +82,14 @@ def test_later_sweeps_of_an_allocation_move_only_the_users_who_were_turned_away(
         )
     assert sorted(row[:2] for row in rows) == [(u, 2 * u // N_USERS) for u in range(N_USERS)]
     assert shuffled < 1.7 * MODEL_BYTES
+
+
+def test_a_few_updates_do_not_shuffle_the_stored_vectors(spark, tmp_path, vectors):
+    store = Store(spark, str(tmp_path))
+    save_model(store, model_of(spark, vectors))
+    updates = {key: np.ones(100) for key in [("u", 3), ("u", N_USERS), ("v", 3)]}
+    draft, changed = store.begin(), model_of(spark, updates)
+    with session_settings(spark, {limits.SMALL_INPUT_BYTES: 0}):
+        shuffled = shuffled_bytes(spark, lambda: stage_changed_factors(draft, changed))
+    assert_rows(draft.commit().read(FACTORS), brute_force.vector_rows(vectors | updates))
+    assert shuffled < MODEL_BYTES / 10
