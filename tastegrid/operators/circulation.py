@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.functions.arrow import locate, numbers, to_lists
 from tastegrid.operators.descent import LiveVectors, descend
 from tastegrid.operators.waves import Waves
+from tastegrid.scaling.bundles import compressed
 from tastegrid.scaling.cells import map_batches
 from tastegrid.scaling.limits import CELL_ROWS, limit
 from tastegrid.scaling.scratch import Writer
@@ -105,11 +106,7 @@ def vector_table(spark: SparkSession, rows: RDD) -> DataFrame:
 
 
 def _serialized(batch: pa.RecordBatch) -> Iterator[tuple]:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    yield ([sink.getvalue().to_pybytes()],)
+    yield ([compressed(batch)],)
 
 
 def _keyed(cell: int, rows: Iterable[Sequence]) -> Iterator[tuple]:

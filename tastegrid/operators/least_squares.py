@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tastegrid.functions.arrow import chunks, locate, numbers, to_lists, to_matrix
 from tastegrid.model import Model, both_sides
 from tastegrid.scaling.aggregates import sum_vectors
+from tastegrid.scaling.bundles import bundle
 from tastegrid.scaling.cells import (
     Packing,
-    bundle,
     fold_cells,
     for_all_cores,
     group_sizes,
@@ -36,6 +36,7 @@ from tastegrid.scaling.limits import CELL_ROWS, limit, parts_needed
 from tastegrid.scaling.scratch import materialize, materialize_if_large
 from tastegrid.scaling.threads import run_together
 from tastegrid.schemas import PAIR
+from tastegrid.session import batches_by_rows
 
 FITTED = "id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>"
 
@@ -102,8 +103,11 @@ def lay_out_both_sides(ratings: DataFrame, rank: int) -> tuple[Layout, Layout |
     spark = ratings.sparkSession
 
     def prepare(layout: Layout) -> Layout:
-        parts = bundle(layout.packing.rows), layout.wanted
-        rows, wanted = run_together(spark, *(partial(materialize, part) for part in parts))
+        # Every sweep shuffles these bundles, and whole cells in order make the smallest ones.
+        cells = layout.packing.rows.repartitionById(layout.packing.n_cells, "cell")
+        parts = bundle(cells.sortWithinPartitions("id", "other_id")), layout.wanted
+        with batches_by_rows(spark):
+            rows, wanted = run_together(spark, *(partial(materialize, part) for part in parts))
         return Layout(replace(layout.packing, rows=rows), wanted)
 
     loose = lay_out(ratings, "user_id")

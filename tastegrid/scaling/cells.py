@@ -6,7 +6,7 @@ where a join would copy it once per rating.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tastegrid.scaling.aggregates import count_rows, stack
+from tastegrid.scaling.bundles import content_schema, cut_at_cells, unbundled
 from tastegrid.scaling.joins import lookup
 from tastegrid.scaling.limits import (
     BLOCK_VECTORS,
@@ -32,6 +33,9 @@ PIECES_PER_CELL = 8
 _TASKS_PER_SLOT = 4
 _COPIES_IN_PLACE = 16
 
+# The columns of each input, and those inside its bundles if it has any.
+_Columns = dict[str, tuple[list[str], pa.Schema | None]]
+
 
 def run_cells(
     kernel: Callable[..., Iterable[Sequence]], schema: str, n_cells: int, **inputs: DataFrame
@@ -62,7 +66,7 @@ def fold_cells(
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = chain.from_iterable(map(_cut_at_cells, batches))
+        pieces = chain.from_iterable(map(cut_at_cells, batches))
         cells = groupby(pieces, lambda piece: piece["cell"][0].as_py())
         for result in kernel(_untagged(own, columns) for _, own in cells):
             yield pa.record_batch(list(result), schema=fields)
@@ -71,25 +75,21 @@ def fold_cells(
     return dealt.sortWithinPartitions("cell").mapInArrow(run, schema)
 
 
-def _tagged(inputs: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, list[str]]]:
-    columns = {name: [c for c in rows.columns if c != "cell"] for name, rows in inputs.items()}
+def _tagged(inputs: dict[str, DataFrame]) -> tuple[DataFrame, _Columns]:
+    columns = {
+        name: ([c for c in rows.columns if c != "cell"], content_schema(rows))
+        for name, rows in inputs.items()
+    }
     numbered = (rows.selectExpr("*", f"{i} _input") for i, rows in enumerate(inputs.values()))
     return stack_for_python(*numbered), columns
 
 
-def _untagged(
-    batches: Iterable[pa.RecordBatch], columns: dict[str, list[str]]
-) -> dict[str, pa.Table]:
-    cell = pa.Table.from_batches(batches)
-    return {
-        name: _unbundled(cell.select(names).filter(pc.equal(cell["_input"], index)))
-        for index, (name, names) in enumerate(columns.items())
-    }
-
-
-def _cut_at_cells(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    ends = pc.run_end_encode(batch["cell"]).run_ends.to_pylist()
-    return (batch[start:end] for start, end in pairwise([0, *ends]))
+def _untagged(batches: Iterable[pa.RecordBatch], columns: _Columns) -> dict[str, pa.Table]:
+    cell, tables = pa.Table.from_batches(batches), {}
+    for index, (name, (names, content)) in enumerate(columns.items()):
+        rows = cell.select(names).filter(pc.equal(cell["_input"], index))
+        tables[name] = rows if content is None else unbundled(rows, content)
+    return tables
 
 
 def stack_for_python(*frames: DataFrame) -> DataFrame:
@@ -108,21 +108,6 @@ def stack_for_python(*frames: DataFrame) -> DataFrame:
     return stack(*map(padded, frames))
 
 
-def bundle(rows: DataFrame) -> DataFrame:
-    """Gather each cell's rows into one, which is far cheaper to shuffle again and again.
-
-    `run_cells` hands a bundled input to its kernel as the original rows.
-    """
-    columns = ", ".join(name for name in rows.columns if name != "cell")
-    return rows.groupBy("cell").agg(F.expr(f"collect_list(struct({columns})) AS _bundle"))
-
-
-def _unbundled(table: pa.Table) -> pa.Table:
-    if table.column_names != ["_bundle"]:
-        return table
-    return pa.Table.from_struct_array(table["_bundle"].combine_chunks().flatten())
-
-
 def map_batches(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str
 ) -> DataFrame:

@@ -63,3 +63,14 @@ def test_a_model_with_biases_is_the_same_from_sums_and_shuffles_less(spark, monk
         with_copies = shuffled_bytes(spark, fit)
     assert_rows(models[0].factors, rows_of(models[1].factors))
     assert with_sums < 0.6 * with_copies
+
+
+def test_a_further_sweep_shuffles_a_few_bytes_per_rating(spark):
+    matrix = np.random.default_rng(0).integers(1, 6, (500, 200))
+    ratings = table_of(spark, matrix)
+
+    def shuffled(sweeps: int) -> int:
+        settings = BiasedSettings(sweeps=sweeps)
+        return shuffled_bytes(spark, lambda: fit_biased_model(ratings, settings))
+
+    assert shuffled(2) - shuffled(1) < 8 * matrix.size
