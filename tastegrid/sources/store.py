@@ -29,8 +29,10 @@ from tastegrid.scaling.limits import (
     parts_needed,
     spread,
 )
+from tastegrid.scaling.merging import merge_with_previous
 from tastegrid.scaling.scratch import arrow_schema, small_table, write_parquet
 from tastegrid.scaling.threads import Background
+from tastegrid.session import batches_by_rows
 from tastegrid.sources.folder import Folder
 
 # A manifest lists up to this many folders of a log, and names the version that lists those before.
@@ -231,6 +233,21 @@ class Store:
         return reduce(DataFrame.union, scans).selectExpr(*table.columns, *derived)
 
 
+@dataclass(frozen=True)
+class _Rewrite:
+    """The stored rows of a table that a write takes up again, and the partitions that it leaves.
+
+    Attributes:
+        n_arrived: The number of new rows, or 0 if the table is rewritten without counting them.
+    """
+
+    stored: DataFrame
+    layout: dict[str, str]
+    n_buckets: int
+    untouched: dict[str, str] = field(default_factory=dict)
+    n_arrived: int = 0
+
+
 class Draft:
     """The next version of a store. Its tables are written at once but count only after `commit`."""
 
@@ -268,39 +285,15 @@ class Draft:
         The rows may be read repeatedly, and must be one per key unless the table has an `order_by`.
         A table is rewritten whole while it is small, and each time that it has doubled in size.
         """
-        self._merge(table, rows)
-
-    def upsert_tracking(self, table: Table, rows: DataFrame, column: str) -> DataFrame:
-        """Upsert, and give each arrived key's stored row with the `previous` value of a column.
-
-        That value is written beside the row, so learning what changed takes no join with the table.
-        """
-        folders = self._merge(table, rows, column).values()
-        kind = StructType.fromDDL(table.schema)[column].dataType.simpleString()
-        tracked = replace(table, schema=f"{table.schema}, _age INT, _previous {kind}")
-        written = self._store.scan(tracked, folders, self._tables[table.name]["layout"])
-        return written.where("_age = 1").selectExpr(*table.columns, "_previous AS previous")
-
-    def _merge(self, table: Table, rows: DataFrame, tracked: str | None = None) -> dict[str, str]:
-        """Upsert, and give the folder of each partition that was written."""
-        stored, before = self.pending.scan(table), self._tables.get(table.name, {"n_buckets": 1})
-        needed = parts_needed(input_bytes(stored), limit(self._store.spark, PARTITION_BYTES))
-        n_buckets = max(before["n_buckets"], 1 << (needed - 1).bit_length())
-        layout, untouched = table.layout(n_buckets), {}
+        rewrite = self._rewrite_for(table, rows)
+        stored, layout = rewrite.stored, rewrite.layout
         arrived, passing = _labelled(table, rows, layout), None
-        if layout and layout == before.get("layout") and not is_small(stored):
-            untouched = dict(before["partitions"])
-            loads = arrived.groupBy(F.struct(*layout)).count().collect()
-            touched = (_partition_name(values) for values, _ in loads)
-            folders = [untouched.pop(name) for name in touched if name in untouched]
-            stored = self._store.scan(table, folders, layout)
-            n_arrived = sum(load for _, load in loads)
-            is_sparse = 0 < n_arrived * _BYTES_PER_SPARSE_KEY <= input_bytes(stored)
-            if is_sparse and not tracked and keys_fit_broadcast(arrived, n_arrived):
-                stored, passing = _split_by_keys(stored, arrived, table.key)
+        is_sparse = 0 < rewrite.n_arrived * _BYTES_PER_SPARSE_KEY <= input_bytes(stored)
+        if is_sparse and keys_fit_broadcast(arrived, rewrite.n_arrived):
+            stored, passing = _split_by_keys(stored, arrived, table.key)
 
         stored = _labelled(table, stored, layout)
-        if tracked or not table.order_by:
+        if not table.order_by:
             stored, arrived = stored.selectExpr("*", "0 _age"), arrived.selectExpr("*", "1 _age")
         both = spread(stored.union(arrived), *(["stripe"] if table.stripe else table.key))
         key = list(dict.fromkeys([*table.key, *layout]))
@@ -310,17 +303,52 @@ class Draft:
             share = f"pmod(hash({', '.join(table.key)}), {n_shares}) AS _share"
             both = both.selectExpr("*", share).repartition(*layout, "_share")
             key.append("_share")
-        order_by = table.order_by or ["_age"]
-        if tracked:
-            merged = _last_with_previous(both, key, order_by, tracked)
-        else:
-            merged = last_per_key(both, key, order_by).drop("_age")
-        merged = merged.drop("_share")
+        merged = last_per_key(both, key, table.order_by or ["_age"]).drop("_age", "_share")
         if passing is not None:
             merged = merged.unionByName(passing)
-        written = self._write(table, merged, layout)
-        kept = untouched | written
-        self._tables[table.name] = {"layout": layout, "n_buckets": n_buckets, "partitions": kept}
+        self._finish(table, rewrite, merged)
+
+    def upsert_tracking(self, table: Table, rows: DataFrame, column: str) -> DataFrame:
+        """Upsert, and give each arrived key's stored row with the `previous` value of a column.
+
+        That value is written beside the row, so learning what changed takes no join with the table.
+        The table must have no nested columns.
+        """
+        rewrite = self._rewrite_for(table, rows)
+        layout = rewrite.layout
+        partition = f"({layout.get('stripe', 0)}) * {rewrite.n_buckets} + {layout.get('bucket', 0)}"
+        stored, arrived = _labelled(table, rewrite.stored, {}), _labelled(table, rows, {})
+        merged = merge_with_previous(stored, arrived, table.key, table.order_by, column, partition)
+        with batches_by_rows(merged.sparkSession):
+            folders = self._finish(table, rewrite, merged.selectExpr("*", *_labels(table, layout)))
+        tracked = replace(table, schema=merged.schema.toDDL())
+        written = self._store.scan(tracked, folders.values(), layout)
+        return written.where("_age = 1").selectExpr(*table.columns, "_previous AS previous")
+
+    def _rewrite_for(self, table: Table, keys: DataFrame) -> _Rewrite:
+        """Find the partitions of some rows, which need no more columns than the table's key."""
+        stored, before = self.pending.scan(table), self._tables.get(table.name, {"n_buckets": 1})
+        needed = parts_needed(input_bytes(stored), limit(self._store.spark, PARTITION_BYTES))
+        n_buckets = max(before["n_buckets"], 1 << (needed - 1).bit_length())
+        layout = table.layout(n_buckets)
+        if not layout or layout != before.get("layout") or is_small(stored):
+            return _Rewrite(stored, layout, n_buckets)
+        untouched = dict(before["partitions"])
+        arrived = table.conform(keys).selectExpr("*", *_labels(table, layout))
+        loads = arrived.groupBy(F.struct(*layout)).count().collect()
+        touched = (_partition_name(values) for values, _ in loads)
+        folders = [untouched.pop(name) for name in touched if name in untouched]
+        stored = self._store.scan(table, folders, layout)
+        return _Rewrite(stored, layout, n_buckets, untouched, sum(load for _, load in loads))
+
+    def _finish(self, table: Table, rewrite: _Rewrite, rows: DataFrame) -> dict[str, str]:
+        """Write the labelled rows of a rewrite, and give the folder of each of its partitions."""
+        written = self._write(table, rows, rewrite.layout)
+        self._tables[table.name] = {
+            "layout": rewrite.layout,
+            "n_buckets": rewrite.n_buckets,
+            "partitions": rewrite.untouched | written,
+        }
         return written
 
     def append(self, log: Table, rows: DataFrame) -> DataFrame:
@@ -370,9 +398,12 @@ def _manifest(number: int) -> str:
     return f"versions/{number:06d}.json"
 
 
+def _labels(table: Table, layout: dict[str, str]) -> list[str]:
+    return [f"{sql} AS {name}" for name, sql in layout.items() if name != table.divide_by]
+
+
 def _labelled(table: Table, rows: DataFrame, layout: dict[str, str]) -> DataFrame:
-    derived = (f"{sql} AS {name}" for name, sql in layout.items() if name != table.divide_by)
-    return table.conform(rows.selectExpr(*table.columns)).selectExpr("*", *derived)
+    return table.conform(rows.selectExpr(*table.columns)).selectExpr("*", *_labels(table, layout))
 
 
 def _needs_dealing(table: Table, rows: DataFrame, layout: dict[str, str]) -> bool:
@@ -388,19 +419,5 @@ def _split_by_keys(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) ->
     return [half.drop("_key") for half in halves]
 
 
-def _last_with_previous(
-    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], column: str
-) -> DataFrame:
-    """Each key's greatest row. If a row of `_age` 1 came, `_previous` is the older one's column."""
-    values = [name for name in rows.columns if name not in (*key, "_age")]
-    merged = rows.groupBy(*key).agg(
-        F.expr(f"max(struct({', '.join(dict.fromkeys([*order_by, *values]))})) AS _last"),
-        F.expr("max(_age) AS _age"),
-        F.expr(f"max(if(_age = 0, {column}, NULL)) AS _previous"),
-    )
-    last = (f"_last.{name}" for name in values)
-    return merged.selectExpr(*key, *last, "_age", "if(_age = 1, _previous, NULL) AS _previous")
-
-
 def _partition_name(values) -> str:
     return "".join(f"/{name}={value}" for name, value in values.asDict().items())
