@@ -216,6 +216,14 @@ def _solve_merged(sums: pa.Table, penalty: Penalty) -> Iterator[tuple]:
     yield ids, counts, to_lists(_solve_equations(equations, penalty.weight(counts))[..., 0])
 
 
+def solve_whole(ratings: pa.Table, fixed: pa.Table, penalty: Penalty) -> pa.Table:
+    """Within a task, `solve` for ids whose `id, other_id, rating` are all there, one at least."""
+    ratings = ratings.append_column("is_split", pa.repeat(False, len(ratings)))
+    fixed = fixed.append_column("offset", pa.repeat(0.0, len(fixed)))
+    ids, _, features, _ = zip(*_solve_cell(ratings, fixed, penalty))
+    return pa.table({"id": np.concatenate(ids), "features": pa.concat_arrays(features)})
+
+
 def _solve_cell(ratings: pa.Table, fixed: pa.Table, penalty: Penalty) -> Iterator[tuple]:
     """Solve for the whole ids of a cell, and give a split id's share of its normal equations."""
     fixed = fixed.sort_by("id")
